@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import json_text as js
+from tickloom.functions.sharing import bind
 from tickloom.functions.times import HOUR, SECOND, floor_div, millis_between, slot_no, slot_start
 from tickloom.operators.frames import check_frames, is_valid
 from tickloom.operators.series import Series, previous
@@ -56,7 +57,7 @@ def schema_drift(frames: DataFrame) -> DataFrame:
         return F.when(js.is_object(node), described).otherwise(F.array())
 
     def all_keys(message: Column) -> Column:
-        elements = js.bind(
+        elements = bind(
             js.fields(message, "data")["data"],
             lambda data: F.when(js.is_array(data), js.elements(data)).otherwise(F.array()),
         )
@@ -69,7 +70,7 @@ def schema_drift(frames: DataFrame) -> DataFrame:
         )
 
     # Marking a frame's first use of each key here spares a distinct count over the frames.
-    keys = js.bind(F.sort_array(js.bind(js.parse(F.col("payload")), all_keys)), first_of_each_run)
+    keys = bind(F.sort_array(bind(js.parse(F.col("payload")), all_keys)), first_of_each_run)
     return (
         frames.select("received_ts", F.inline(keys))
         .groupBy("key_scope", "key_name", "json_type")

@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.sharing import expand_once
 from tickloom.functions.times import utc_date
 from tickloom.functions.values import notional, pair_parts
 from tickloom.operators.keyed import top_per_key
@@ -15,8 +16,7 @@ from tickloom.runtime import materialize, materialize_and_measure
 def _pairs(rows: DataFrame) -> DataFrame:
     """The rows of pair symbols, with their parts. Meant for rows that are already aggregated."""
     parts = F.struct(*[part.alias(name) for name, part in pair_parts().items()])
-    # Behind a generator, the test is not pushed down to run its pattern on every single trade.
-    return rows.select("*", F.inline(F.array(parts))).where(F.col("venue").isNotNull())
+    return rows.select("*", expand_once(parts)).where(F.col("venue").isNotNull())
 
 
 def cross_venue_spreads(trades: DataFrame) -> DataFrame:

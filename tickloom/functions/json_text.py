@@ -7,11 +7,12 @@ starts with a mark. ``kind``, ``members``, ``elements`` and ``text`` take nodes
 """
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickloom.functions.sharing import bind
+
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _MARK = "'"
@@ -20,11 +21,6 @@ _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 _END = uuid.uuid4().hex
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def parse(payload: Column) -> Column:
     """The node of a payload that is exactly one standard JSON value, else null."""
     marked = F.regexp_replace(payload, _STRING_TOKEN, f'"{_MARK}$1')

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import json_text as js
+from tickloom.functions.sharing import bind, expand_once
 from tickloom.schemas import MESSAGE, WIRE_TRADE
 
 VALID = "valid"
@@ -31,15 +32,14 @@ def check_frames(frames: DataFrame) -> DataFrame:
     type, which tells pings and error notices from broken frames.
     """
     payload = F.col("payload")
-    usual = js.bind(
+    usual = bind(
         F.from_json(payload, MESSAGE),
         lambda message: _checked(F.lit(VALID), message["data"], message["type"]),
     )
     checked = F.when(payload.rlike(_USUAL_MESSAGE), usual).otherwise(
-        js.bind(js.parse(payload), _check_value)
+        bind(js.parse(payload), _check_value)
     )
-    # As a generator's output the check runs once per frame; filters cannot copy it downwards.
-    return frames.select("*", F.inline(F.array(checked)))
+    return frames.select("*", expand_once(checked))
 
 
 def is_valid() -> Column:
@@ -65,9 +65,9 @@ def _check_value(value: Column) -> Column:
             )
             return _checked(verdict, F.when(verdict == VALID, trades), message_type)
 
-        return js.bind(F.when(js.is_array(data), F.transform(js.elements(data), _trade)), conclude)
+        return bind(F.when(js.is_array(data), F.transform(js.elements(data), _trade)), conclude)
 
-    return js.bind(js.fields(value, "data", "type"), check_envelope)
+    return bind(js.fields(value, "data", "type"), check_envelope)
 
 
 def _trade(element: Column) -> Column:
@@ -86,4 +86,4 @@ def _trade(element: Column) -> Column:
             fits &= field.isNotNull()
         return F.when(fits, F.struct(F.transform(codes, js.text), *required).cast(WIRE_TRADE))
 
-    return js.bind(js.fields(element, "c", "p", "s", "t", "v"), typed)
+    return bind(js.fields(element, "c", "p", "s", "t", "v"), typed)

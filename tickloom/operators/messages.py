@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.sharing import expand_once
 from tickloom.functions.times import floor_div, from_epoch_millis
 from tickloom.functions.values import is_finite
 from tickloom.functions.wire import decode_message
@@ -11,8 +12,8 @@ from tickloom.operators.series import Series, row_no
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Add ``decoded``, ``data`` and ``type`` to topic records; the last two null if undecodable."""
-    return records.withColumn("message", decode_message("value")).select(
-        *records.columns, F.col("message.type").isNotNull().alias("decoded"), "message.*"
+    return records.select("*", expand_once(decode_message("value"))).select(
+        *records.columns, F.col("type").isNotNull().alias("decoded"), "data", "type"
     )
 
 

@@ -14,9 +14,14 @@ from tickloom.plans.sql_views import FRAME_KEYS, IN_FORCE
 from tickloom.runtime import run_folder
 from tickloom.settings import TEMPLATE, Settings, TableSettings, TopicSettings, load_settings
 from tickloom.sources.captures import capture_glob, read_capture, stream_capture
-from tickloom.sources.store import STORED_TRADES, StoreTable
 from tickloom.sources.topic import read_topic_folder
-from tickloom.streaming.processor import RunningAverage, TradeIngest, market_tables, run_processor
+from tickloom.streaming.processor import (
+    RunningAverage,
+    TradeIngest,
+    market_tables,
+    run_processor,
+    store_tables,
+)
 from tickloom.streaming.producer import Producer
 from tickloom.streaming.recovery import deliver_in_order
 
@@ -114,5 +119,5 @@ def broker_to_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         store = {"keyspace": "market", "format": "parquet", "folder": f"{folder}/store"}
         settings = _catch_up_settings(capture_glob(data_dir, "topic_records"), folder, store=store)
     run_processor(spark, settings, live=False)
-    written = StoreTable(spark, settings.tables.trades, STORED_TRADES, settings.store).read()
-    return last_per_key(written, TRADE_KEY, ["ingestion_ts"])
+    trades, _ = store_tables(spark, settings)
+    return last_per_key(trades.read(), TRADE_KEY, ["ingestion_ts"])

@@ -107,7 +107,7 @@ frames as (
         case when verdict = 'valid' then json_array_length(document, '$.data')::bigint end
             as trade_count,
         case when json_type(document, '$.type') = 'VARCHAR' then document ->> '$.type' end as type
-    from documents
+    from verdicts
 ),
 frame_trades as (
     select frame_id, received_ts, type, trade_index, item ->> '$.s' as s,

@@ -2,6 +2,7 @@
 
 import configparser
 import json
+import re
 from collections.abc import Mapping
 from dataclasses import MISSING, dataclass, field, fields
 from importlib.resources import files
@@ -56,6 +57,11 @@ class TriggerSettings:
     trades: str = "5 seconds"
     averages: str = "10 seconds"
 
+    def __post_init__(self) -> None:
+        for interval in (self.trades, self.averages):
+            if not re.fullmatch(r"\d+ (millisecond|second|minute|hour)s?", interval):
+                raise SettingsError(f"[triggers] needs an interval like '5 seconds': {interval}")
+
 
 @dataclass(frozen=True)
 class Settings:

@@ -99,6 +99,14 @@ def market_tables(spark: SparkSession, tables: TableSettings) -> tuple[Table, Ta
     )
 
 
+def store_tables(spark: SparkSession, settings: Settings) -> tuple[StoreTable, StoreTable]:
+    """The same two tables in the wide-column store."""
+    return (
+        StoreTable(spark, settings.tables.trades, STORED_TRADES, settings.store),
+        StoreTable(spark, settings.tables.averages, STORED_AVERAGES, settings.store),
+    )
+
+
 def run_processor(spark: SparkSession, settings: Settings, live: bool = True) -> None:
     """Run both queries side by side, each with its own trigger and progress, until either ends.
 
@@ -106,8 +114,7 @@ def run_processor(spark: SparkSession, settings: Settings, live: bool = True) ->
     """
     tables = settings.tables
     if settings.store:
-        trades = StoreTable(spark, tables.trades, STORED_TRADES, settings.store)
-        averages = StoreTable(spark, tables.averages, STORED_AVERAGES, settings.store)
+        trades, averages = store_tables(spark, settings)
     else:
         trades, averages = market_tables(spark, tables)
     ingest = TradeIngest(
