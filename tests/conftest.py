@@ -8,7 +8,7 @@ from tests.odd_market import write_empty_market, write_odd_market
 from tickloom.models.factors import MAX_BLOCK_CELLS
 from tickloom.operators.correlation import TILE_SERIES, TILE_SLOTS
 from tickloom.operators.joins import MAX_BROADCAST_BYTES
-from tickloom.operators.series import MAX_KEY_ROWS
+from tickloom.operators.skew import MAX_KEY_ROWS
 from tickloom.runtime import session_settings
 from tickloom.streaming.producer import MAX_INLINE_SYMBOLS
 

@@ -4,18 +4,20 @@ import math
 import random
 import re
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.compare import assert_same_rows, records
-from tickloom.functions.times import DAY, HOUR, MINUTE
+from tests.compare import assert_same_rows, records, tuples
+from tickloom.analytics.capacity import intake_backlog
+from tickloom.functions.times import DAY, HOUR, MINUTE, SECOND
 from tickloom.operators.recurrences import AnchoredMoves
 from tickloom.plans import market, prices, tables
-from tickloom.sources.captures import read_log, read_trades
+from tickloom.sources.captures import read_capture, read_log, read_trades
 
 
 @pytest.fixture
@@ -135,3 +137,21 @@ def test_distinct_key_estimates_are_within_five_percent(spark, data_dir):
         assert row["write_count"] == len(keys)
         assert math.isclose(row["key_estimate"], len(set(keys)), rel_tol=0.04, abs_tol=2)
         assert math.isclose(row["symbol_estimate"], len(dict(keys)), rel_tol=0.04, abs_tol=2)
+
+
+def test_backlog_equals_that_of_taking_batches_one_by_one(spark, data_dir):
+    topic, limits = read_capture(spark, data_dir, "topic_records"), (1, 4, 1000)
+    times, expected = [time for (time,) in tuples(topic.select("append_ts"))], []
+    for seconds, limit in product((5, 10), limits):
+        arrivals = Counter(time // (seconds * SECOND) for time in times)
+        waiting, hours = 0, defaultdict(list)
+        for slot in range(min(arrivals), max(arrivals) + 1):
+            waiting = max(0, waiting + arrivals[slot] - limit)
+            if arrivals[slot]:
+                hours[slot * seconds // 3600 * HOUR].append((arrivals[slot], waiting))
+        for hour, slots in hours.items():
+            counts, backlogs = zip(*slots)
+            drain = math.ceil(max(backlogs) / limit) * seconds
+            expected.append((hour, seconds, limit, sum(counts), max(backlogs), drain))
+    assert any(row[-1] for row in expected)
+    assert_same_rows(intake_backlog(topic, limits), expected)

@@ -11,11 +11,15 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.odd_market import MIDNIGHT, table
 from tickloom.analytics.charts import ChartSource
 from tickloom.cli import main
+from tickloom.jobs.loading import archive_frames
 from tickloom.plans.catalog import PLANS
 from tickloom.plans.feed import VALIDATE_TICKERS_SQL
+from tickloom.plans.live import CANDLES_STREAM_SQL
 from tickloom.plans.sql_views import FRAME_KEYS
 from tickloom.runtime import CHECKPOINT_DIR, session_settings, shared_folder
 from tickloom.settings import RESOURCES, SettingsError, load_settings
+from tickloom.sources.captures import read_capture
+from tickloom.streaming.processor import market_tables
 
 
 @pytest.fixture
@@ -87,6 +91,21 @@ def test_publish_process_compact_and_serve(spark, odd_market, settings_file, tmp
     assert "AX:BTC-USD" in capsys.readouterr().out
 
 
+def test_watching_messages_and_showing_the_result(spark, odd_market, tmp_path):
+    job, output = ["candles", "--folder", str(tmp_path / "job")], str(tmp_path / "result")
+    main(["watch", *job, "--catch-up", "--messages", f"{odd_market}/trade_messages*"])
+    main(["show", *job, "--output", output])
+    assert_matches_sql(spark.read.parquet(output), CANDLES_STREAM_SQL, odd_market)
+
+
+def test_backfilling_the_processor_s_table(spark, odd_market, settings_file, tmp_path):
+    archive_frames(read_capture(spark, odd_market, "feed_frames"), str(tmp_path / "archive"))
+    main(["backfill", "--settings", str(settings_file), "--archive", str(tmp_path / "archive")])
+    trades, _ = market_tables(spark, load_settings(settings_file).tables)
+    expected = f"with {FRAME_KEYS} select s as symbol, trade_ts from frame_keys"
+    assert_matches_sql(trades.read().select("symbol", "trade_ts"), expected, odd_market)
+
+
 def test_listing_and_running_plans(spark, odd_market, tmp_path, capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(PLANS)

@@ -16,6 +16,7 @@ SQL = {
 # The plans that change their route when a key or a lookup is large.
 SIZE_DEPENDENT = [
     "average_validity_periods",
+    "batch_stalls",
     "comoving_groups",
     "dashboard_refresh",
     "feed_connection_health",
@@ -40,9 +41,12 @@ SIZE_DEPENDENT = [
     "symbol_silences",
     "time_weighted_price",
     "topic_offset_gaps",
+    "trade_change_feed",
+    "trade_markouts",
     "trade_tape",
     "trades_against_average",
     "trading_bursts_stream",
+    "trailing_average_notional",
     "watermark_loss_report",
 ]
 

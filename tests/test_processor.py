@@ -15,8 +15,9 @@ from tickloom.analytics.charts import newest_averages
 from tickloom.plans import processing
 from tickloom.plans.feed import validate_tickers
 from tickloom.plans.sql_views import IN_FORCE
+from tickloom.schemas import TOPIC_RECORDS
 from tickloom.settings import TEMPLATE, TableSettings, TopicSettings, load_settings
-from tickloom.sources.captures import read_capture
+from tickloom.sources.captures import read_capture, stream_files
 from tickloom.sources.topic import read_topic_folder, stream_topic
 from tickloom.streaming.processor import RunningAverage, TradeIngest, market_tables, run_processor
 from tickloom.streaming.producer import Producer
@@ -132,6 +133,15 @@ def test_ingest_is_the_same_for_shuffled_and_replayed_batches(spark, inbox, tmp_
     assert_same_rows(job.dead_letters.read(), dead)
 
 
+def test_batches_of_a_query_with_new_progress_are_not_taken_for_replays(spark, inbox, tmp_path):
+    trades, _ = market_tables(spark, TableSettings(str(tmp_path)))
+    for folder in ("first", "second", "third"):
+        inbox.deliver()
+        everything = stream_files(spark, str(inbox.folder), TOPIC_RECORDS)
+        TradeIngest(spark, str(tmp_path / folder), trades).catch_up(everything)
+    assert_same_rows(trades.read().select(*TRADE_COLUMNS), process_by_hand(inbox.rows)[0])
+
+
 def test_history_gains_one_row_per_touched_symbol_and_batch(spark, inbox, tmp_path):
     expected_rows = 0
     while inbox.waiting:

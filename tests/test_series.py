@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, tuples
 from tickloom.operators import series
-from tickloom.operators.series import MAX_KEY_ROWS, Series
+from tickloom.operators.series import Series
+from tickloom.operators.skew import MAX_KEY_ROWS
 from tickloom.runtime import session_settings
 
 
@@ -66,6 +67,12 @@ def test_cuts_drawn_from_other_rows_may_leave_slices_empty(rows, max_key_rows):
     assert_same_rows(numbered.scan(p=series.previous("id")).rows, tuples(expected))
 
 
+def test_planning_stays_quick_for_a_key_with_very_many_slices(spark):
+    with session_settings(spark, {MAX_KEY_ROWS: "1"}):
+        numbered = Series.of(spark.range(100_000), [], ["id"]).scan(no=series.row_no()).rows
+    assert numbered.where(F.col("no") == F.col("id") + 1).count() == 100_000
+
+
 def test_a_third_of_all_rows_in_one_instant_is_spread_over_the_tasks(spark):
     is_hot = F.col("id") % 3 == 0
     rows = spark.range(900_000).select(

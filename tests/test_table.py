@@ -65,7 +65,8 @@ def test_a_write_that_fails_midway_changes_nothing_and_can_be_repeated(spark, ta
     with pytest.raises(PySparkException):
         write(table, update.withColumn("value", failing))
     assert content(table) == {1: 1}
-    write(table, update)
+    assert table.superseded() == []
+    write(table.create(), update)
     assert content(table) == {1: 2, 2: 2}
 
 

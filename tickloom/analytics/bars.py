@@ -120,10 +120,13 @@ def filled_price_grid(trades: DataFrame, max_age_minutes: int = 30) -> DataFrame
 def order_flow(trades: DataFrame) -> DataFrame:
     """Buying and selling per minute by the tick rule: a trade takes the side of the last change."""
     tick = F.nullif(F.signum(F.col("price") - F.col("before")), F.lit(0.0))
-    sided = trade_series(trades).scan(before=previous("price")).scan(side=latest(tick)).rows
+    # Only the sign counts. With the volume in it, both scans need the same columns of the
+    # shuffled trades, and Spark shuffles them once.
+    signed_volume = tick * F.col("volume")
+    sided = trade_series(trades).scan(before=previous("price")).scan(side=latest(signed_volume))
     is_buy, is_sell = F.col("side") > 0, F.col("side") < 0
     return (
-        sided.groupBy("symbol", slot_start("trade_ts", MINUTE).alias("minute_start"))
+        sided.rows.groupBy("symbol", slot_start("trade_ts", MINUTE).alias("minute_start"))
         .agg(
             F.count_if(is_buy).alias("buy_count"),
             F.count_if(is_sell).alias("sell_count"),

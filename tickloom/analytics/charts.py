@@ -252,8 +252,9 @@ def trace_uuids(lookups: DataFrame, log: DataFrame) -> DataFrame:
 
 def trade_tape(log: DataFrame) -> DataFrame:
     """Each symbol's stored trades, numbered in time order, with the step from the one before."""
+    # Looking back at the whole trade lets all passes over the stored trades share one shuffle.
     tape = Series.of(stored_trades(log), ["symbol"], ["trade_ts"], spread_like=log).scan(
-        trade_no=row_no(), previous_price=previous("price"), previous_ts=previous("trade_ts")
+        trade_no=row_no(), before=previous(F.struct("trade_ts", "price", "volume"))
     )
     return tape.rows.select(
         "symbol",
@@ -261,8 +262,8 @@ def trade_tape(log: DataFrame) -> DataFrame:
         "price",
         "volume",
         "trade_no",
-        "previous_price",
-        millis_between("previous_ts", "trade_ts").alias("gap_ms"),
+        F.col("before.price").alias("previous_price"),
+        millis_between("before.trade_ts", "trade_ts").alias("gap_ms"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import json_text as js
 from tickloom.functions.sharing import bind
 from tickloom.functions.times import HOUR, SECOND, floor_div, millis_between, slot_no, slot_start
-from tickloom.operators.frames import check_frames, is_valid
+from tickloom.operators.frames import blank_values, check_frames, is_valid
 from tickloom.operators.series import Series, previous
 
 
@@ -43,7 +43,11 @@ def connection_health(frames: DataFrame) -> DataFrame:
 
 
 def schema_drift(frames: DataFrame) -> DataFrame:
-    """Every key and JSON type that the feed sent, at message level and at trade level."""
+    """Every key and JSON type that the feed sent, at message level and at trade level.
+
+    Most frames differ only in their values, so they are counted by shape and each shape is parsed
+    once.
+    """
 
     def keys_of(node: Column, scope: str) -> Column:
         described = F.transform(
@@ -72,14 +76,20 @@ def schema_drift(frames: DataFrame) -> DataFrame:
     # Marking a frame's first use of each key here spares a distinct count over the frames.
     keys = bind(F.sort_array(bind(js.parse(F.col("payload")), all_keys)), first_of_each_run)
     return (
-        frames.select("received_ts", F.inline(keys))
-        .groupBy("key_scope", "key_name", "json_type")
+        frames.groupBy(blank_values(F.col("payload")).alias("payload"))
         .agg(
-            F.count("*").alias("occurrences"),
-            F.count_if("is_first").alias("frame_count"),
+            F.count("*").alias("frames"),
             F.min("received_ts").alias("first_seen"),
             F.max("received_ts").alias("last_seen"),
         )
+        .select("frames", "first_seen", "last_seen", F.inline(keys))
+        .groupBy("key_scope", "key_name", "json_type")
+        .agg(
+            F.sum("frames").alias("occurrences"),
+            F.sum(F.when(F.col("is_first"), F.col("frames"))).alias("frame_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )
 
 

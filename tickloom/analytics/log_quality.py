@@ -47,6 +47,26 @@ def upsert_losses(log: DataFrame) -> DataFrame:
     )
 
 
+def change_feed(log: DataFrame) -> DataFrame:
+    """What each write did to the keyed table, with the row that it replaced.
+
+    A key's first write is an ``insert``. A later one is a ``repeat`` if it leaves price, volume,
+    conditions and type as they were, and else an ``update``.
+    """
+    content = ["price", "volume", "trade_conditions", "type"]
+    writes = Series.of(log, TRADE_KEY, ["write_id"]).scan(old=previous(F.struct("uuid", *content)))
+    change = (
+        F.when(F.col("old").isNull(), "insert")
+        .when(F.col("old").dropFields("uuid") == F.struct(*content), "repeat")
+        .otherwise("update")
+    )
+    shown = ["uuid", "price", "volume"]
+    replaced = [F.col("old")[name].alias(f"old_{name}") for name in shown]
+    return writes.rows.select(
+        "write_id", "symbol", "trade_ts", "ingestion_ts", change.alias("change"), *shown, *replaced
+    )
+
+
 def reconcile(messages: DataFrame, log: DataFrame) -> DataFrame:
     """Per symbol and day, the keys on which received messages and stored trades agree or not."""
     values = F.struct("price", "volume")

@@ -1,6 +1,6 @@
 """Each trade set against what came before or after it. All functions take ``priced_trades``."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import MINUTE, SECOND, shifted, slot_no, utc_date
 from tickloom.functions.values import is_finite, notional
 from tickloom.operators.averages import one_snapshot_per_instant
+from tickloom.operators.joins import salted_join
 from tickloom.operators.series import Series, latest, running_sum
+from tickloom.operators.skew import KeySizes
 from tickloom.operators.trades import TRADE_KEY, TRADE_ORDER
 
 _HORIZONS_PER_BLOCK = 10
 
+# What one trade contributes to a result, and the aggregate that merges such contributions.
+_Part = tuple[Column, Callable[[Column], Column]]
+
 
 def running_vwap(trades: DataFrame) -> DataFrame:
     """The day's volume and volume-weighted price up to and including each trade."""
@@ -29,35 +34,36 @@ def trailing_average(trades: DataFrame, span: int = MINUTE) -> DataFrame:
 
     A sliding frame would add up its trades anew for every row. With time cut into cells one span
     long, a span is the head of its own cell plus the tail of the cell before: two running
-    aggregates. They run over distinct instants, so a window holds at most two spans' milliseconds.
+    aggregates.
     """
-    parts = {"trades": F.sum, "value": F.sum, "high": F.max, "low": F.min}
-    instants = trades.groupBy(*TRADE_KEY).agg(
-        F.count("*").alias("trades"),
-        F.sum(notional()).alias("value"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-    )
+    parts = {
+        "trades": (F.lit(1), F.sum),
+        "value": (notional(), F.sum),
+        "high": (F.col("price"), F.max),
+        "low": (F.col("price"), F.min),
+    }
     cell, is_own = Window.partitionBy("cell", "symbol"), F.col("step") == 0
-    head, tail = cell.orderBy("phase"), cell.orderBy(F.desc("phase"))
-    own = {name: fold(F.when(is_own, F.col(name))).over(head) for name, fold in parts.items()}
-    lent = {name: fold(F.when(~is_own, F.col(name))).over(tail) for name, fold in parts.items()}
-    count = own["trades"] + F.zeroifnull(lent["trades"])
-    spans = (
-        instants.withColumn("step", F.explode(F.lit([0, 1])))
-        .withColumn("cell", slot_no("trade_ts", span) + F.col("step"))
-        .withColumn("phase", F.pmod(F.unix_micros("trade_ts"), F.lit(span)))
-        .select(
-            *TRADE_KEY,
-            "step",
-            count.alias("span_count"),
-            (own["value"] + F.zeroifnull(lent["value"])).alias("span_value"),
-            F.greatest(own["high"], lent["high"]).alias("high_price"),
-            F.least(own["low"], lent["low"]).alias("low_price"),
-        )
-        .where(is_own)
+    head, tail = (
+        {name: merge(F.when(rows, F.col(name))).over(window) for name, (_, merge) in parts.items()}
+        for rows, window in [(is_own, cell.orderBy("phase")), (~is_own, cell.orderBy(F.desc("phase")))]
     )
-    return _per_trade(trades, spans).select(
+    results = {
+        "span_count": head["trades"] + F.zeroifnull(tail["trades"]),
+        "span_value": head["value"] + F.zeroifnull(tail["value"]),
+        "high_price": F.greatest(head["high"], tail["high"]),
+        "low_price": F.least(head["low"], tail["low"]),
+    }
+
+    def look_back(points: DataFrame) -> DataFrame:
+        return (
+            points.withColumn("step", F.explode(F.lit([0, 1])))
+            .withColumn("cell", slot_no("trade_ts", span) + F.col("step"))
+            .withColumn("phase", F.pmod(F.unix_micros("trade_ts"), F.lit(span)))
+            .withColumns(results)
+            .where(is_own)
+        )
+
+    return _around_each_trade(trades, span, parts, look_back).select(
         "write_id",
         "symbol",
         "trade_ts",
@@ -71,8 +77,8 @@ def trailing_average(trades: DataFrame, span: int = MINUTE) -> DataFrame:
 def markouts(trades: DataFrame, horizons_seconds: Sequence[int] = (1, 10, 60)) -> DataFrame:
     """The price in force at each horizon after every trade, and the trades up to the longest.
 
-    Windows run over the distinct instants of one block of time, followed by copies of the instants
-    within the longest horizon after it.
+    Windows run over one block of time, followed by copies of what lies within the longest horizon
+    after it.
     """
     longest = max(horizons_seconds) * SECOND
     width = _HORIZONS_PER_BLOCK * longest
@@ -83,16 +89,21 @@ def markouts(trades: DataFrame, horizons_seconds: Sequence[int] = (1, 10, 60)) -
     def up_to(value: Column, horizon: int) -> Column:
         return value.over(in_block.rangeBetween(Window.unboundedPreceding, horizon))
 
-    results = {f"price_{h}s": up_to(F.last("close"), h * SECOND) for h in horizons_seconds}
+    parts = {"trades": (F.lit(1), F.sum), "last": (F.struct(*TRADE_ORDER, "price"), F.max)}
+    results = {f"price_{h}s": up_to(F.max("last"), h * SECOND)["price"] for h in horizons_seconds}
     results["later_count"] = up_to(F.sum("trades"), longest) - up_to(F.sum("trades"), 0)
-    outlooks = (
-        trades.groupBy(*TRADE_KEY)
-        .agg(F.max_by("price", "write_id").alias("close"), F.count("*").alias("trades"))
-        .select("*", F.unix_micros("trade_ts").alias("micros"), F.explode(blocks).alias("block"))
-        .withColumns(results)
-        .where(F.col("block") == own_block)
+
+    def look_ahead(points: DataFrame) -> DataFrame:
+        return (
+            points.withColumn("block", F.explode(blocks))
+            .withColumn("micros", F.unix_micros("trade_ts"))
+            .withColumns(results)
+            .where(F.col("block") == own_block)
+        )
+
+    return _around_each_trade(trades, width, parts, look_ahead).select(
+        "write_id", "symbol", "trade_ts", "price", *results
     )
-    return _per_trade(trades, outlooks).select("write_id", "symbol", "trade_ts", "price", *results)
 
 
 def against_average(trades: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -132,9 +143,18 @@ def against_average(trades: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _per_trade(trades: DataFrame, instants: DataFrame) -> DataFrame:
-    """Hand each instant's results to its trades.
+def _around_each_trade(
+    trades: DataFrame,
+    width: int,
+    parts: Mapping[str, _Part],
+    add_results: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Run windows that span one symbol and ``width`` of time and treat an instant's trades alike.
 
-    As the last step of a plan this join is free for Spark to split where one instant is crowded.
+    As a rule they run on the trades, in one shuffle. If some such stretch is too crowded for a
+    task, they run on the distinct instants, whose number its length bounds, and are joined back.
     """
-    return trades.join(instants, list(TRADE_KEY))
+    if KeySizes.of(trades, ["symbol", slot_no("trade_ts", width)]).all_fit:
+        return add_results(trades.withColumns({name: part for name, (part, _) in parts.items()}))
+    merged = [merge(part).alias(name) for name, (part, merge) in parts.items()]
+    return salted_join(trades, add_results(trades.groupBy(*TRADE_KEY).agg(*merged)), TRADE_KEY)

@@ -1,4 +1,4 @@
-"""Market-trade streams on Spark: run the producer, the processor, a chart request or any plan."""
+"""Market-trade streams on Spark: run a stream, load or read the tables, or run any plan."""
 
 import argparse
 from collections.abc import Callable, Mapping, Sequence
@@ -7,16 +7,37 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.analytics.charts import AGGREGATES, TRADES, ChartSource
+from tickloom.jobs.loading import backfill
 from tickloom.plans.catalog import PLANS
 from tickloom.plans.feed import validate_tickers
-from tickloom.schemas import FEED_FRAMES
+from tickloom.runtime import run_folder
+from tickloom.schemas import FEED_FRAMES, TRADE_MESSAGES
 from tickloom.settings import Settings, SettingsError, load_settings
 from tickloom.sources.captures import stream_files
 from tickloom.sources.files import write_parquet
 from tickloom.sources.store import STORED_AVERAGES, STORED_TRADES
+from tickloom.streaming.alerts import PriceJumpAlerts
+from tickloom.streaming.bursts import TradingBursts
+from tickloom.streaming.deduplicate import MessageDeduplicator
 from tickloom.streaming.job import supervise
 from tickloom.streaming.processor import market_tables, run_processor, store_tables
 from tickloom.streaming.producer import Producer
+from tickloom.streaming.symbol_state import FrequentLotSizes
+from tickloom.streaming.trade_log import TradeLog
+from tickloom.streaming.windows import LiveCandles, SlidingVwap, TumblingAverage, WatermarkedAverage
+
+# The live jobs whose only input is a stream of messages.
+LIVE_JOBS = {
+    "trade-log": TradeLog,
+    "deduplicate": MessageDeduplicator,
+    "tumbling-average": TumblingAverage,
+    "watermarked-average": WatermarkedAverage,
+    "sliding-vwap": SlidingVwap,
+    "candles": LiveCandles,
+    "bursts": TradingBursts,
+    "price-jumps": PriceJumpAlerts,
+    "lot-sizes": FrequentLotSizes,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -37,6 +58,27 @@ def _publish(args: argparse.Namespace) -> None:
     supervise([producer.start(stream_files(spark, args.frames, FEED_FRAMES), live=live)], live)
 
 
+def _watch(args: argparse.Namespace) -> None:
+    """Run one live job on the messages that arrive in a folder."""
+    spark, live = _session({}), not args.catch_up
+    messages = stream_files(spark, args.messages, TRADE_MESSAGES)
+    supervise([LIVE_JOBS[args.job](spark, args.folder).start(messages, live=live)], live)
+
+
+def _show(args: argparse.Namespace) -> None:
+    """Give the current result of a live job, running or not."""
+    _deliver(LIVE_JOBS[args.job](_session({}), args.folder).read(), args.output)
+
+
+def _backfill(args: argparse.Namespace) -> None:
+    """Rebuild the trades table's days from archived frames, and print where the rejects are."""
+    spark = _session(args.settings.spark)
+    trades, _ = market_tables(spark, args.settings.tables)
+    checked_frames = run_folder(spark, "checked-frames")
+    backfill(spark, args.archive, trades, checked_frames)
+    print(checked_frames)
+
+
 def _recent(args: argparse.Namespace) -> None:
     """Give a symbol's recent trades or running averages."""
     spark = _session(args.settings.spark)
@@ -97,7 +139,9 @@ def _settings(path: str) -> Settings:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickloom", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    settings, catch_up, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    settings, job, catch_up, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    job.add_argument("job", choices=LIVE_JOBS)
+    job.add_argument("--folder", required=True, help="holds the job's tables and its progress")
     settings.add_argument("--settings", type=_settings, required=True, help="the settings file")
     catch_up.add_argument("--catch-up", action="store_true", help="stop when the input is used up")
     output.add_argument("--output", help="a new folder for the whole result; else a preview")
@@ -111,6 +155,11 @@ def _parser() -> argparse.ArgumentParser:
     publish = command("publish", _publish, settings, catch_up)
     publish.add_argument("--frames", required=True, help="the folder that feed frames arrive in")
     publish.add_argument("--tickers", required=True, help="holds subscriptions and symbol_lookups")
+    watch = command("watch", _watch, job, catch_up)
+    watch.add_argument("--messages", required=True, help="the folder that messages arrive in")
+    command("show", _show, job, output)
+    reload = command("backfill", _backfill, settings)
+    reload.add_argument("--archive", required=True, help="frames as JSON lines")
     recent = command("recent", _recent, settings, output)
     recent.add_argument("table", choices=(TRADES, AGGREGATES))
     recent.add_argument("symbol")

@@ -4,8 +4,9 @@ Spark's Avro functions are an optional package, and they accept values with byte
 with broken UTF-8. These two Arrow functions need no package and hold values to the exact layout.
 """
 
-import struct
-from array import array
+import re
+from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,22 @@ from pyspark.sql import functions as F
 from tickloom.schemas import MESSAGE
 
 _LONGEST_VARINT = 10
-_NOT_A_MESSAGE = (IndexError, ValueError, OverflowError, struct.error)
+_DOUBLE_BYTES = 8
+_TRADE_FIELDS = "cpstv"
+
+
+def _counted(item: str, most: int) -> str:
+    """A pattern for a one-byte count and then that many items."""
+    return "|".join(rf"\x{2 * count:02x}(?:{item}){{{count}}}" for count in range(1, most + 1))
+
+
+# The five fields of a trade with few codes and short ASCII texts, which is nearly every trade.
+_ASCII = r"[\x00-\x7f]"
+_CODE = rf"\x02(?:{_counted(_ASCII, 4)})"
+_USUAL_TRADE = (
+    rf"(\x02|\x00(?:{_counted(_CODE, 6)})?\x00)(.{{8}})({_counted(_ASCII, 32)})"
+    r"([\x80-\xff]{0,8}+[\x00-\x7f])(.{8})"
+)
 
 
 def decode_message(value: Column | str) -> Column:
@@ -30,15 +46,13 @@ def encode_message(data: Column | str, message_type: Column | str) -> Column:
 
 
 def _read_long(value: bytes, at: int) -> tuple[int, int]:
-    zigzag = shift = 0
-    for byte in value[at : at + _LONGEST_VARINT]:
-        at += 1
-        if byte < 0x80:
-            zigzag |= byte << shift
-            return (zigzag >> 1) ^ -(zigzag & 1), at
-        zigzag |= (byte - 0x80) << shift
-        shift += 7
-    raise ValueError("unfinished number")
+    zigzag, shift = value[at] & 0x7F, 0
+    while value[at] > 0x7F:
+        at, shift = at + 1, shift + 7
+        if value[at] << shift >> 64:
+            raise ValueError("more than 64 bits")
+        zigzag |= (value[at] & 0x7F) << shift
+    return (zigzag >> 1) ^ -(zigzag & 1), at + 1
 
 
 def _read_text(value: bytes, at: int) -> tuple[str, int]:
@@ -76,40 +90,59 @@ def _read_conditions(value: bytes, at: int) -> tuple[list | None, int]:
     return codes, at
 
 
+def _cut_trade(value: bytes, start: int) -> tuple[list[bytes], int]:
+    """The bytes of each field of any trade, once it is known that they can be read."""
+    price = _read_conditions(value, start)[1]
+    symbol = price + _DOUBLE_BYTES
+    time = _read_text(value, symbol)[1]
+    volume = _read_long(value, time)[1]
+    end = volume + _DOUBLE_BYTES
+    return [value[a:b] for a, b in pairwise((start, price, symbol, time, volume, end))], end
+
+
 def _decode(values: pa.Array) -> pa.Array:
-    read_double = struct.Struct("<d").unpack_from
-    columns = conditions, prices, symbols, times, volumes = [], [], [], array("q"), []
-    ends, types = [0], []
-    for value in values.fill_null(b"").to_pylist():
+    """Cut each value into the bytes of its trades' fields, then convert whole columns of those."""
+    match_usual_trade = re.compile(_USUAL_TRADE.encode(), re.DOTALL).match
+    fields, ends, types = [], [0], []
+    for value in values.fill_null(b"").to_numpy(zero_copy_only=False):
         try:
             count, at = _read_block_size(value, 0)
             while count:
                 for _ in range(count):
-                    codes, at = _read_conditions(value, at)
-                    conditions.append(codes)
-                    prices += read_double(value, at)
-                    symbol, at = _read_text(value, at + 8)
-                    symbols.append(symbol)
-                    time, at = _read_long(value, at)
-                    times.append(time)
-                    volumes += read_double(value, at)
-                    at += 8
+                    usual = match_usual_trade(value, at)
+                    trade, at = (usual.groups(), usual.end()) if usual else _cut_trade(value, at)
+                    fields += trade
                 count, at = _read_block_size(value, at)
             message_type, at = _read_text(value, at)
             if at != len(value):
                 raise ValueError("cut, or bytes left over")
-        except _NOT_A_MESSAGE:
+        except (IndexError, ValueError):
             message_type = None
-            for column in columns:
-                del column[ends[-1] :]
-        ends.append(len(times))
+            del fields[ends[-1] :]
+        ends.append(len(fields))
         types.append(message_type)
-    kinds = pa.list_(pa.string()), pa.float64(), pa.string(), pa.int64(), pa.float64()
-    trades = pa.StructArray.from_arrays(list(map(pa.array, columns, kinds)), list("cpstv"))
-    types = pa.array(types, pa.string())
-    return pa.StructArray.from_arrays(
-        [pa.ListArray.from_arrays(ends, trades), types], ["data", "type"], mask=types.is_null()
-    )
+    width, types = len(_TRADE_FIELDS), pa.array(types, pa.string())
+    trades = _trades(*(fields[column::width] for column in range(width)))
+    data = pa.ListArray.from_arrays(np.array(ends) // width, trades)
+    return pa.StructArray.from_arrays([data, types], ["data", "type"], mask=types.is_null())
+
+
+def _trades(conditions: list, prices: list, symbols: list, times: list, volumes: list) -> pa.Array:
+    def read_distinct(fields: list[bytes], read: Callable, kind: pa.DataType) -> pa.Array:
+        coded = pa.array(fields, pa.binary()).dictionary_encode()
+        distinct = [read(field, 0)[0] for field in coded.dictionary.to_pylist()]
+        return pa.array(distinct, kind).take(coded.indices)
+
+    groups = np.array(times, f"S{_LONGEST_VARINT}").view(np.uint8).reshape(-1, _LONGEST_VARINT)
+    zigzag = (groups & 0x7F) @ (1 << 7 * np.arange(_LONGEST_VARINT, dtype=np.uint64))
+    columns = [
+        read_distinct(conditions, _read_conditions, pa.list_(pa.string())),
+        np.frombuffer(b"".join(prices), "<f8"),
+        read_distinct(symbols, _read_text, pa.string()),
+        ((zigzag >> 1) ^ -(zigzag & 1)).view(np.int64),
+        np.frombuffer(b"".join(volumes), "<f8"),
+    ]
+    return pa.StructArray.from_arrays(columns, list(_TRADE_FIELDS))
 
 
 def _longs(numbers: pa.Array) -> pa.Array:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, MINUTE, SECOND, instant, shifted, slot_no, slot_start
+from tickloom.functions.values import sum_where
 from tickloom.operators.joins import join_lookup
 from tickloom.operators.series import Series, row_no, running_sum
 from tickloom.operators.trades import minute_series, trade_series
@@ -139,17 +140,25 @@ def predict_tick_direction(trades: DataFrame, test_day: Column) -> DataFrame:
             "next_ts": F.lead("trade_ts").over(in_order),
         }
 
-    examples = (
+    # One pass serves both ends: earlier examples are merely counted, the test day's stay apart.
+    asked = F.when(_on_day("trade_ts", test_day), F.struct("write_id", "symbol"))
+    examples = materialize(
         trade_series(trades)
         .rolling(_TICKS_IN_PATTERN, 1, context)
         .rows.where(F.col("next_price") != price)
-        .withColumn("went_up", F.col("next_price") > price)
+        .where(asked.isNotNull() | (F.col("next_ts") < test_day))
+        .groupBy(asked.alias("asked"), "pattern", (F.col("next_price") > price).alias("went_up"))
+        .count()
     )
-    rises = (F.count_if("went_up") + _PRIOR_WEIGHT) / (F.count("*") + 2 * _PRIOR_WEIGHT)
+    rises = sum_where(F.col("went_up"), "count") + _PRIOR_WEIGHT
     # One row for each of the 27 patterns at most.
-    model = examples.where(F.col("next_ts") < test_day).groupBy("pattern").agg(rises.alias("rises"))
+    model = (
+        examples.where(F.col("asked").isNull())
+        .groupBy("pattern")
+        .agg((rises / (F.sum("count") + 2 * _PRIOR_WEIGHT)).alias("chance"))
+    )
     return (
-        examples.where(_on_day("trade_ts", test_day))
-        .join(F.broadcast(materialize(model)), "pattern", "left")
-        .select("write_id", "symbol", "went_up", F.coalesce("rises", F.lit(0.5)).alias("up_probability"))
+        examples.where(F.col("asked").isNotNull())
+        .join(F.broadcast(model), "pattern", "left")
+        .select("asked.*", "went_up", F.coalesce("chance", F.lit(0.5)).alias("up_probability"))
     )

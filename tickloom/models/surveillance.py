@@ -9,7 +9,10 @@ from tickloom.functions.times import millis_between
 from tickloom.operators.joins import join_lookup
 from tickloom.operators.series import previous
 from tickloom.operators.trades import trade_series
+from tickloom.runtime import run_folder
+from tickloom.sources.files import save_parquet
 
+_TRADE = ("write_id", "symbol", "trade_ts", "price", "volume")
 _FEATURES = ("size", "price_step", "timing")
 _PAIRS = list(combinations_with_replacement(range(len(_FEATURES)), 2))
 # Each symbol starts from this many imagined trades with independent features of variance 1.
@@ -25,17 +28,7 @@ def score_trades(trades: DataFrame) -> DataFrame:
     the previous trade. ``main_cause`` names the one furthest out. A symbol's first trade is judged
     by its size alone, and an only trade scores 0.
     """
-    step = 10_000 * F.abs(F.log("price") - F.log("previous_price"))
-    described = (
-        trade_series(trades)
-        .scan(previous_price=previous("price"), previous_ts=previous("trade_ts"))
-        .with_columns(
-            size=F.log("volume"),
-            price_step=F.log1p(step),
-            timing=F.log1p(millis_between("previous_ts", "trade_ts")),
-        )
-        .rows
-    )
+    described = _describe(trades)
     offsets = [F.zeroifnull(F.col(name) - F.col(f"mean_{name}")) for name in _FEATURES]
     distance = sum(
         (1 if i == j else 2) * offsets[i] * offsets[j] * F.col(f"precision_{i}{j}") for i, j in _PAIRS
@@ -47,11 +40,7 @@ def score_trades(trades: DataFrame) -> DataFrame:
     return (
         join_lookup(described, _fit_profiles(described), ["symbol"], "left")
         .select(
-            "write_id",
-            "symbol",
-            "trade_ts",
-            "price",
-            "volume",
+            *_TRADE,
             F.sqrt(F.greatest(distance, F.lit(0.0))).alias("score"),
             F.greatest(*causes)["name"].alias("main_cause"),
         )
@@ -59,6 +48,20 @@ def score_trades(trades: DataFrame) -> DataFrame:
     )
 
 
+def _describe(trades: DataFrame) -> DataFrame:
+    """The trades with their features, written once so that fitting and scoring share one sort."""
+    steps = trade_series(trades).scan(before=previous(F.struct("trade_ts", "price")))
+    saved = save_parquet(
+        steps.rows.select(*_TRADE, "before"), run_folder(trades.sparkSession, "trade-steps")
+    )
+    return saved.select(
+        *_TRADE,
+        F.log("volume").alias("size"),
+        F.log1p(10_000 * F.abs(F.log("price") - F.log("before.price"))).alias("price_step"),
+        F.log1p(millis_between("before.trade_ts", "trade_ts")).alias("timing"),
+    )
+
+
 def _fit_profiles(described: DataFrame) -> DataFrame:
     """Per symbol the features' means, their covariance matrix and its inverse."""
     own_weight = F.count("*") / (F.count("*") + _PRIOR_TRADES)
@@ -77,7 +80,7 @@ def _fit_profiles(described: DataFrame) -> DataFrame:
     }
     determinant = sum(covariance(0, j) * cofactor(0, j) for j in range(3))
     return (
-        described.where(F.col("previous_ts").isNotNull())
+        described.where(F.col("timing").isNotNull())
         .groupBy("symbol")
         .agg(
             *[F.avg(name).alias(f"mean_{name}") for name in _FEATURES],

@@ -19,8 +19,9 @@ _STRING = r'"[^"\\\x00-\x1f]*+"'
 _INTEGER = r"-?+(?:0|[1-9][0-9]{0,17}+)"
 _NUMBER = rf"{_INTEGER}(?:\.[0-9]{{1,30}}+)?+(?:[eE][-+]?+[0-9]{{1,2}}+)?+"
 _CODE = rf"(?:{_STRING}|null)"
-_CONDITIONS = rf"(?:null|\[(?:{_CODE}(?:,{_CODE})*+)?+\])"
-_TRADE = rf'\{{(?:"c":{_CONDITIONS},)?+"p":{_NUMBER},"s":{_STRING},"t":{_INTEGER},"v":{_NUMBER}\}}'
+_CODES = rf"\[(?:{_CODE}(?:,{_CODE})*+)?+\]"
+_REQUIRED = rf'"p":{_NUMBER},"s":{_STRING},"t":{_INTEGER},"v":{_NUMBER}'
+_TRADE = rf'\{{(?:"c":(?:null|{_CODES}),)?+{_REQUIRED}\}}'
 _USUAL_MESSAGE = rf'\A\{{"data":\[(?:{_TRADE}(?:,{_TRADE})*+)?+\],"type":{_STRING}\}}\z'
 
 
@@ -46,6 +47,13 @@ def is_valid() -> Column:
     return F.col("verdict") == VALID
 
 
+def blank_values(payload: Column) -> Column:
+    """The payload with the same keys and JSON types but, if it is a usual message, empty trades."""
+    without_codes = F.regexp_replace(payload, rf'"c":{_CODES}', '"c":[]')
+    blank = F.regexp_replace(without_codes, _REQUIRED, '"p":0,"s":"","t":0,"v":0')
+    return F.when(payload.rlike(_USUAL_MESSAGE), blank).otherwise(payload)
+
+
 def _checked(verdict: Column, data: Column, message_type: Column) -> Column:
     return F.struct(verdict.alias("verdict"), data.alias("data"), message_type.alias("type"))
 

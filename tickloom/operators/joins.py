@@ -23,11 +23,14 @@ def join_lookup(
     lookup, size = materialize_and_measure(lookup, F.sum(F.octet_length(F.to_json(F.struct("*")))))
     if size <= int_setting(rows.sparkSession, MAX_BROADCAST_BYTES, 64 << 20):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return _salted_join(rows, lookup, list(on), how)
+    return salted_join(rows, lookup, on, how)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
-    """Spread each key that would overfill a task over as many salts as it fills tasks."""
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffle join that spreads each hot key of ``rows`` over as many salts as it fills tasks."""
+    on = list(on)
     samples = _SAMPLES_PER_TASK * shuffle_partitions(rows.sparkSession)
     # Every key here fills a task, so there are no more of them than shuffle partitions.
     hot_keys = F.broadcast(

@@ -1,12 +1,12 @@
 """Order-dependent computations per key that do not put a whole key into one task.
 
 A window partitioned by symbol sends the busiest symbol's whole history through one task. A
-``Series`` first counts the rows per key. If every key fits a task's share, it uses plain windows.
+``Series`` first measures its keys. If every key fits a task's share, it uses plain windows.
 Otherwise it cuts long keys into consecutive *slices* at positions drawn from a sample, runs the
 windows per slice, and hands each slice what it needs to know about the others:
 
 * ``scan``: running sums, extremes, row numbers and neighbours, from one summary row per slice;
-* ``rolling``: frames of a few rows, from copies of the rows at the edges of the next slices;
+* ``rolling``: frames of a few rows, from copies of the rows just before the slice;
 * ``fold``: recurrences, from the state in which the slice is entered.
 
 The sample decides only how evenly the work is spread; results are exact for any cuts. The cuts are
@@ -26,13 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickloom.runtime import int_setting, materialize, shuffle_partitions
+from tickloom.operators.skew import KeySizes
+from tickloom.runtime import materialize_and_measure
 
-MAX_KEY_ROWS = "spark.tickloom.series.maxKeyRows"
-
-# A key is cut when it exceeds a task's even share of the rows, kept within these bounds.
-_NEVER_CUT_BELOW = 50_000
-_ALWAYS_CUT_ABOVE = 4_000_000
 # Bounds everything that is broadcast or ordered per key here: cuts, summaries and edge rows.
 _MAX_SLICES = 1 << 18
 _SLICES_PER_TASK = 8
@@ -40,6 +36,7 @@ _SAMPLES_PER_SLICE = 16
 
 _SLICE = "_slice"
 _IS_CUT = "_is_cut"
+_CLOSING_SLICE = 2**31 - 1
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
 
@@ -167,18 +164,15 @@ class Series:
         """
         keys, order = tuple(keys), tuple(order)
         basis = rows if spread_like is None else spread_like
-        row_count, longest = basis.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-        share = (row_count or 0) // shuffle_partitions(rows.sparkSession)
-        limit = int_setting(
-            rows.sparkSession, MAX_KEY_ROWS, min(max(share, _NEVER_CUT_BELOW), _ALWAYS_CUT_ABOVE)
-        )
-        if (longest or 0) <= limit:
+        sizes = KeySizes.of(basis, keys)
+        if sizes.all_fit:
             return cls(rows, keys, order, has_cuts=False)
-        slice_rows = max(1, limit // _SLICES_PER_TASK, row_count // _MAX_SLICES)
+        slice_rows = max(1, sizes.limit // _SLICES_PER_TASK, sizes.rows // _MAX_SLICES)
         cut_by = [name for name in order if name in basis.columns]
-        cuts = _draw_cuts(basis, keys, cut_by, slice_rows)
-        depth = (2 * longest // slice_rows).bit_length()
-        return cls(_number_slices(rows, cuts, keys, cut_by, depth), keys, order, has_cuts=True)
+        cuts, most_cuts = materialize_and_measure(
+            _draw_cuts(basis, keys, cut_by, slice_rows), F.max(F.size("_cuts"))
+        )
+        return cls(_number_slices(rows, cuts, keys, cut_by, most_cuts), keys, order, has_cuts=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -203,14 +197,20 @@ class Series:
     def rolling(
         self, before: int, after: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
     ) -> Series:
-        """Add window columns that look at most ``before`` rows back and ``after`` rows ahead."""
+        """Add window columns that look at most ``before`` rows back and ``after`` rows ahead.
+
+        A row is computed by the slice in which its frame ends, so slices borrow from one side only.
+        """
+        window = self._window()
         if not self.has_cuts:
-            return self.with_columns(**columns(self._window()))
+            return self.with_columns(**columns(window))
         padded = self.sliced.withColumn("_is_own", F.lit(True)).unionByName(
-            self._edge_copies(before, after).withColumn("_is_own", F.lit(False))
+            self._lead_ins(before + after).withColumn("_is_own", F.lit(False))
         )
-        rows = padded.withColumns(dict(columns(self._window())))
-        return replace(self, sliced=rows.where("_is_own").drop("_is_own"))
+        ends_key = ~F.col(_IS_CUT) | (F.col(_SLICE) == _CLOSING_SLICE)
+        ends_here = F.coalesce(F.lead("_is_own", after).over(window), ends_key)
+        rows = padded.withColumns({**columns(window), "_ends_here": ends_here})
+        return replace(self, sliced=rows.where("_ends_here").drop("_is_own", "_ends_here"))
 
     def fold(self, recurrence: Recurrence, inputs: Sequence[str], schema: str) -> DataFrame:
         """Run a recurrence over the key, order and ``inputs`` columns, a slice at a time."""
@@ -238,7 +238,7 @@ class Series:
     def _with_inherited(self, measures: Mapping[str, Measure]) -> DataFrame:
         position = F.struct(*self.order)
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        groups = {name: f"_of_{name}" for name in (*self.keys, _SLICE)}
+        groups = [*self.keys, _SLICE]
         inherited = (
             self.sliced.where(_IS_CUT)
             .groupBy(*groups)
@@ -246,30 +246,24 @@ class Series:
             .withColumns(
                 {f"_from_{n}": m.carried(F.col(f"_from_{n}"), slices) for n, m in measures.items()}
             )
-            .withColumnsRenamed(groups)
         )
-        return _join_bounded(self.sliced, inherited, groups)
+        return _join_bounded(self.sliced, inherited, groups, F.col(_IS_CUT))
 
-    def _edge_copies(self, before: int, after: int) -> DataFrame:
-        """The rows near a cut, once for every other slice whose frames reach them."""
-        cut_rows = self.sliced.where(_IS_CUT)
-        one_slice = Window.partitionBy(*self.keys, _SLICE)
-
-        def outermost(count: int, direction: Callable[[str], Column]) -> DataFrame:
-            depth = F.row_number().over(one_slice.orderBy(*map(direction, self.order)))
-            return cut_rows.withColumn("_depth", depth).where(F.col("_depth") <= count)
-
-        edges = (
-            outermost(before, F.desc)
-            .unionByName(outermost(after, F.asc))
-            .dropDuplicates([*self.keys, *self.order])
+    def _lead_ins(self, count: int) -> DataFrame:
+        """For each slice, and an empty one that closes its key, the ``count`` rows before it."""
+        backwards = Window.partitionBy(*self.keys, _SLICE).orderBy(*map(F.desc, self.order))
+        tails = (
+            self.sliced.where(_IS_CUT)
+            .withColumn("_depth", F.row_number().over(backwards))
+            .where(F.col("_depth") <= count)
         )
-        readers = Window.partitionBy(*self.keys).orderBy(*self.order).rowsBetween(-after, before)
-        others = F.array_remove(F.collect_set(_SLICE).over(readers), F.col(_SLICE))
+        in_key = Window.partitionBy(*self.keys).orderBy(*self.order)
+        borrowers = F.collect_set("_next").over(in_key.rowsBetween(0, count - 1))
         return (
-            edges.withColumn("_others", others)
-            .withColumn(_SLICE, F.explode("_others"))
-            .drop("_others", "_depth")
+            tails.withColumn("_next", F.lead(_SLICE, 1, _CLOSING_SLICE).over(in_key))
+            .withColumn("_borrowers", F.array_remove(borrowers, F.col(_SLICE)))
+            .withColumn(_SLICE, F.explode("_borrowers"))
+            .select(*self.sliced.columns)
         )
 
     def _entry_states(self, recurrence: Recurrence, columns: Sequence[str]) -> DataFrame:
@@ -312,7 +306,7 @@ def _draw_cuts(
     """Per long key, the sorted positions at which a new slice begins."""
     step = min(slice_rows, _SAMPLES_PER_SLICE)
     sample = basis.select(*keys, *order).sample(step / slice_rows, seed=0).distinct()
-    return materialize(
+    return (
         sample.withColumn("_no", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(F.col("_no") % step == 0)
         .groupBy(*keys)
@@ -321,24 +315,26 @@ def _draw_cuts(
 
 
 def _number_slices(
-    rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str], depth: int
+    rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str], most_cuts: int
 ) -> DataFrame:
     """Count the cuts at or before each row, by a binary search that stays in generated code."""
-    if keys:
-        renamed = {name: f"_of_{name}" for name in keys}
-        rows = _join_bounded(rows, cuts.withColumnsRenamed(renamed), renamed)
-    else:
-        rows = rows.withColumn("_cuts", cuts.scalar())
+    rows = _join_bounded(rows, cuts, keys) if keys else rows.withColumn("_cuts", cuts.scalar())
     rows = rows.withColumns(
         {_SLICE: F.lit(0), _IS_CUT: F.col("_cuts").isNotNull(), "_position": F.struct(*order)}
     )
-    for stride in (1 << level for level in reversed(range(depth))):
+    for stride in (1 << level for level in reversed(range(most_cuts.bit_length()))):
         passed = f"get(_cuts, {_SLICE} + {stride - 1}) <= _position"
         rows = rows.withColumn(_SLICE, F.expr(f"{_SLICE} + if({passed}, {stride}, 0)"))
-    return rows.drop("_cuts", "_position")
+    # Without this barrier the optimizer, tracing a join key to its source, would inline each step
+    # into the next: work that doubles with every step.
+    return rows.drop("_cuts", "_position").withColumn(_SLICE, F.explode(F.array(_SLICE)))
 
 
-def _join_bounded(rows: DataFrame, per_slice: DataFrame, on: Mapping[str, str]) -> DataFrame:
+def _join_bounded(
+    rows: DataFrame, per_slice: DataFrame, on: Sequence[str], *conditions: Column
+) -> DataFrame:
     """Left join to a table with at most one entry per slice. Null keys match each other."""
-    matches = [F.col(left).eqNullSafe(F.col(right)) for left, right in on.items()]
-    return rows.join(F.broadcast(per_slice), matches, "left").drop(*on.values())
+    renamed = {name: f"_of_{name}" for name in on}
+    matches = [F.col(left).eqNullSafe(F.col(right)) for left, right in renamed.items()]
+    small = F.broadcast(per_slice.withColumnsRenamed(renamed))
+    return rows.join(small, [*matches, *conditions], "left").drop(*renamed.values())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.analytics import log_quality
+from tickloom.analytics import capacity, log_quality
 from tickloom.jobs import intake
 from tickloom.plans.sql_views import IN_TRADE_ORDER, RECEIVED, STORED, millis, slot
 from tickloom.runtime import run_folder
@@ -31,6 +31,23 @@ from writes group by symbol
 """
 
 
+def trade_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each write an insert, update or repeat of its key, for consumers that keep a copy."""
+    return log_quality.change_feed(read_log(spark, data_dir))
+
+
+TRADE_CHANGE_FEED_SQL = """
+select write_id, symbol, trade_ts, ingestion_ts,
+       case when row_number() over w = 1 then 'insert'
+            when lag(content) over w is not distinct from content then 'repeat'
+            else 'update' end as change,
+       uuid, price, volume, lag(uuid) over w as old_uuid, lag(price) over w as old_price,
+       lag(volume) over w as old_volume
+from (select *, struct_pack(price, volume, trade_conditions, type) as content from trade_log)
+window w as (partition by symbol, trade_ts order by write_id)
+"""
+
+
 def reconcile_messages_with_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the keys on which received messages and stored trades agree, differ or are missing."""
     messages = read_capture(spark, data_dir, "trade_messages")
@@ -135,3 +152,40 @@ select * replace ('spike' as reason), quantile_disc(price, 0.5) over (
 ) as median_price
 from tested where tested.reason is null qualify price > 2 * median_price or price < median_price / 2
 """
+
+
+def batch_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find pauses between the trade query's batches, and tell a hold-up from an idle feed."""
+    return capacity.batch_stalls(read_log(spark, data_dir))
+
+
+BATCH_STALLS_SQL = f"""
+with batches as (
+    select lag(ingestion_ts) over (order by ingestion_ts) as paused_ts, ingestion_ts as resumed_ts,
+           count(*) as write_count,
+           count(*) filter (ingestion_ts > trade_ts + interval 10 second) as waited_count
+    from trade_log group by ingestion_ts
+)
+select paused_ts, resumed_ts, {millis("paused_ts", "resumed_ts")} as pause_ms, write_count,
+       waited_count, if(2 * waited_count > write_count, 'held_up', 'idle') as cause
+from batches where resumed_ts > paused_ts + interval 10 second
+"""
+
+
+def store_partition_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size each symbol's partition in the wide-column store, and say when it passes 100 MB."""
+    return capacity.partition_sizes(read_log(spark, data_dir))
+
+
+STORE_PARTITION_SIZES_SQL = f"""
+with {STORED},
+days as (
+    select symbol, count(*) as trades,
+           sum(48 + strlen(concat(to_json(trade_conditions), type)))::bigint as bytes
+    from stored group by symbol, trade_ts::date
+)
+select symbol, sum(trades)::bigint as stored_trades, sum(bytes)::bigint as stored_bytes,
+       max(bytes) as busiest_day_bytes,
+       greatest(104857600 - stored_bytes, 0) // busiest_day_bytes as days_left
+from days group by symbol
+"""

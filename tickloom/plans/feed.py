@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.analytics import feed_health
+from tickloom.analytics import capacity, feed_health
 from tickloom.jobs import intake
 from tickloom.operators.tickers import active_symbols, check_tickers
 from tickloom.plans.sql_views import FRAMES, IN_FORCE, millis, slot
@@ -140,3 +140,8 @@ select hour_start, count(*) as record_count,
        max(in_5s) as peak_5s, max(in_10s) as peak_10s, max(in_10s) / 1000 as limit_use
 from counted group by hour_start
 """
+
+
+def intake_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Help choose the intake limit: how far each query would fall behind at 10, 100 and 1000."""
+    return capacity.intake_backlog(read_capture(spark, data_dir, "topic_records"))

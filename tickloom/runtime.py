@@ -39,7 +39,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(rows: DataFrame, count: Column) -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and compute a count or sum over them in the same pass."""
+    """Materialize ``rows`` and compute one integer aggregate over them in the same pass."""
     observation = Observation()
     saved = materialize(rows.observe(observation, count.alias("count")))
     return saved, observation.get["count"] or 0

@@ -27,12 +27,17 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[tuple[str, ...]]:
-    """The paths below ``folder`` that match a glob, each as its names from there on."""
-    storage, glob = _locate(spark, f"{literal(folder)}/{pattern}")
-    depth = pattern.count("/") + 1
-    matches = storage.globStatus(glob) or []
-    return sorted(tuple(match.getPath().toString().split("/")[-depth:]) for match in matches)
+def exists(spark: SparkSession, path: str) -> bool:
+    storage, location = _locate(spark, path)
+    return storage.exists(location)
+
+
+def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The plain names in ``folder`` that start with ``prefix``, fetched from the JVM all at once."""
+    storage, glob = _locate(spark, f"{literal(folder)}/{prefix}*")
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(storage.globStatus(glob))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(re.findall(rf"/({re.escape(prefix)}[^/,}}]*)[,}}]", listing))
 
 
 def write_text_once(spark: SparkSession, path: str, text: str) -> str:

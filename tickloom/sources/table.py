@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.times import utc_date
 from tickloom.operators.keyed import last_per_key
-from tickloom.sources.files import find, literal, write_parquet, write_text_once
+from tickloom.sources.files import exists, literal, names_in, write_parquet, write_text_once
 
 REMOVED = "removed"
 
@@ -61,29 +61,34 @@ class _Commit(NamedTuple):
         last, first, kind, token, _ = name.removeprefix("commit=").split("-")
         return cls(int(last), int(first), kind == "days", token, name)
 
+    def covers(self, other: _Commit) -> bool:
+        return self.first <= other.first and other.last <= self.last
+
 
 class Table:
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
         self.spark, self.path, self.spec = spark, path, spec
         self._fields = StructType.fromDDL(spec.schema)
         self._dates = [spec.date] if spec.time else []
-        self._written: list[_Commit] | None = None
+        self._complete: set[_Commit] = set()
+        self._known: list[_Commit] | None = None
 
     def create(self) -> Table:
         """Create the table if it is absent. An existing one must have the same columns."""
         stored = write_text_once(self.spark, f"{self.path}/_schema", self.spec.schema)
         if StructType.fromDDL(stored) != self._fields:
             raise ValueError(f"the table at {self.path} has other columns: {stored}")
-        self._written = self._list_commits()
+        self._known = self._list_commits()
         return self
 
     def is_empty(self) -> bool:
         """Whether the writer knows of no commit."""
-        return not self._own_commits()
+        return self._next_number() == 1
 
     def commit_no(self, token: str) -> int | None:
         """The number of the write made under ``token``, if there is one."""
-        return next((c.last for c in reversed(self._own_commits()) if c.token == token), None)
+        attempts = (commit for commit in self._own_commits() if commit.token == token)
+        return next((commit.last for commit in attempts if self._is_complete(commit)), None)
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows. ``where`` may test keys and times; it applies before versions meet."""
@@ -133,31 +138,44 @@ class Table:
         """The folders of commits that no new reader will open."""
         commits = self._list_commits()
         live = self._live_folders(commits)
-        return [f"{self.path}/{commit.name}" for commit in commits if commit not in live]
+        return [
+            f"{self.path}/{commit.name}"
+            for commit in commits
+            if commit not in live and any(successor.covers(commit) for successor in live)
+        ]
 
     def _list_commits(self) -> list[_Commit]:
-        return [_Commit.named(name) for name, _ in find(self.spark, self.path, "commit=*/_SUCCESS")]
+        """Every commit that was begun. Most are superseded, so none is opened here."""
+        return [_Commit.named(name) for name in names_in(self.spark, self.path, "commit=")]
+
+    def _is_complete(self, commit: _Commit) -> bool:
+        marker = f"{self.path}/{commit.name}/_SUCCESS"
+        if commit not in self._complete and exists(self.spark, marker):
+            self._complete.add(commit)
+        return commit in self._complete
 
     def _own_commits(self) -> list[_Commit]:
         """The writer lists the table once and then remembers its own commits."""
-        if self._written is None:
+        if self._known is None:
             self.create()
-        return self._written
+        return self._known
 
     def _next_number(self) -> int:
-        return max((commit.last for commit in self._own_commits()), default=0) + 1
+        newest_first = sorted(self._own_commits(), reverse=True)
+        return next((commit.last for commit in newest_first if self._is_complete(commit)), 0) + 1
 
     def _live_folders(self, commits: Sequence[_Commit]) -> dict[_Commit, list[str]]:
         """Newest first, the commits that no other covers, each with its folders still in force."""
         live: dict[_Commit, list[str]] = {}
         replaced_days: set[str] = set()
         for commit in sorted(commits, key=lambda c: (-c.last, c.first)):
-            if live and commit.last >= next(reversed(live)).first:
+            is_covered = live and commit.last >= next(reversed(live)).first
+            if is_covered or not self._is_complete(commit):
                 continue
             folder = f"{self.path}/{commit.name}"
             live[commit] = [folder]
             if replaced_days or commit.replaces_days:
-                days = {day for (day,) in find(self.spark, folder, f"{self.spec.date}=*")}
+                days = set(names_in(self.spark, folder, f"{self.spec.date}="))
                 live[commit] = [f"{folder}/{day}" for day in sorted(days - replaced_days)]
                 replaced_days |= days if commit.replaces_days else set()
         return live

@@ -40,6 +40,7 @@ class PriceJumpAlerts(StreamJob):
             complete_trades(batch, "message_id")
             .where(is_positive("price"))
             .select(*_ARRIVAL_ORDER, "symbol", "trade_ts", "price")
+            .distinct()
         )
         with cached(ticks):
             self.alerts.add(self._jumps(ticks), token)
@@ -52,7 +53,7 @@ class PriceJumpAlerts(StreamJob):
         remembered = self.last_ticks.read()
         # A redelivered message beyond this id held only stale trades, which are stale again.
         seen_up_to = remembered.agg(F.max("message_id")).scalar()
-        new = ticks.where(F.coalesce(F.col("message_id") > seen_up_to, F.lit(True))).distinct()
+        new = ticks.where(F.coalesce(F.col("message_id") > seen_up_to, F.lit(True)))
         newest = running_max(F.struct(*LAST_TICKS.version, "price"), inclusive=False)
         ratio = F.col("price") / F.col("before.price")
         return (

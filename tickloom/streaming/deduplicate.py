@@ -31,7 +31,7 @@ class MessageDeduplicator(StreamJob):
     def write(self, batch: DataFrame, token: str) -> None:
         with cached(unseen_messages(batch, self.messages).withColumn("digest", _digest())) as new:
             earlier = read_near(self.messages, new, "arrival_ts", self.tolerance)
-            alike = earlier.join(new.select("digest"), "digest", "left_semi")
+            alike = earlier.join(new.select("digest").distinct(), "digest", "left_semi")
             self.resends.add(find_resends(new.unionByName(alike), self.tolerance), token)
             self.messages.add(new, token)
 

@@ -1,5 +1,6 @@
 """What all streaming jobs share: tables, saved progress, triggers and supervision."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from typing import Protocol
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.runtime import int_setting, session_settings
+from tickloom.sources.files import write_text_once
 from tickloom.sources.table import Table, TableSpec
 
 STATE_PARTITIONS = "spark.tickloom.stream.statePartitions"
@@ -60,11 +62,15 @@ class StreamJob(ABC):
         stream = self.prepare(*sources)
         for sink in self.sinks:
             sink.create()
+        progress = f"{self.folder}/_progress"
+        # With new progress, batch numbers start again at 0. Those batches are not replays.
+        run = write_text_once(self.spark, f"{progress}/run", uuid.uuid4().hex[:8])
         trigger = {"processingTime": self.every} if live else {"availableNow": True}
         writer = (
-            stream.writeStream.foreachBatch(lambda batch, no: self.write(batch, f"batch{no:09d}"))
+            stream.writeStream.queryName(self.folder)
+            .foreachBatch(lambda batch, number: self.write(batch, f"batch{number:09d}_{run}"))
             .outputMode(self.aggregate_mode or "append")
-            .option("checkpointLocation", f"{self.folder}/_progress")
+            .option("checkpointLocation", progress)
             .trigger(**trigger)
         )
         with session_settings(self.spark, self._state_settings()):
