@@ -104,7 +104,9 @@ def check_frame(payload: str | None) -> tuple[str, list[dict] | None, str | None
         return "bad_type", None, None
     if not all(map(_is_trade, data)):
         return "bad_trade", None, message_type
-    trades = [dict(c=d.get("c"), p=float(d["p"]), s=d["s"], t=d["t"], v=float(d["v"])) for d in data]
+    trades = [
+        dict(c=d.get("c"), p=float(d["p"]), s=d["s"], t=d["t"], v=float(d["v"])) for d in data
+    ]
     return "valid", trades, message_type
 
 

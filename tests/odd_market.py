@@ -91,7 +91,9 @@ class _Market(random.Random):
     def moment(self, minutes: int = 25) -> int:
         """Around one of two midnights, often exactly on a five-second boundary."""
         tick = self.randrange(-12 * minutes, 12 * minutes) * 5000
-        return MIDNIGHT + self.sometimes(0.2, [86_400_000], 0) + tick + self.choice([0, 0, 0, 1, -1, 777])
+        return MIDNIGHT + self.sometimes(0.2, [86_400_000], 0) + tick + self.choice(
+            [0, 0, 0, 1, -1, 777]
+        )
 
     def uuid(self) -> str:
         return str(uuid.UUID(int=self.getrandbits(128)))
@@ -102,9 +104,12 @@ class _Market(random.Random):
     def trade(self, near: int, bad_numbers: list) -> dict:
         symbol = self.choices(SYMBOLS, [45] + [8] * 7 + [1] * (len(SYMBOLS) - 8))[0]
         late = [0, 0, 0, 1, 5000, 10_000, 20_000, 60_000, -10_000, -10_001, -90_000]
-        time = self.sometimes(0.01, [0, 1_741_132_800, near - 7 * 86_400_000], near - self.choice(late))
+        time = self.sometimes(
+            0.01, [0, 1_741_132_800, near - 7 * 86_400_000], near - self.choice(late)
+        )
         wave = math.sin(time // 60_000 * (1 + SYMBOLS.index(symbol) // 3))
-        price = round(100 + 3 * wave + self.choice([-0.5, 0, 0, 0.5]), 1) * self.sometimes(0.01, [10], 1)
+        price = round(100 + 3 * wave + self.choice([-0.5, 0, 0, 0.5]), 1)
+        price *= self.sometimes(0.01, [10], 1)
         odd_numbers = bad_numbers if symbol != HOT else [0.0, -3.0]
         return dict(
             c=self.choice(CONDITIONS),
@@ -133,7 +138,9 @@ class _Market(random.Random):
 
     def uuid_lookups(self, log: list[tuple]) -> list[tuple]:
         known = [self.choice(log)[1] for _ in range(120)]
-        spoiled = [self.sometimes(0.4, [None, u.upper(), u[:8], f" {u}", self.uuid()], u) for u in known]
+        spoiled = [
+            self.sometimes(0.4, [None, u.upper(), u[:8], f" {u}", self.uuid()], u) for u in known
+        ]
         return list(enumerate(spoiled))
 
     def trade_messages(self) -> list[tuple]:
@@ -147,7 +154,9 @@ class _Market(random.Random):
             content = self.sometimes(0.03, [None], data), self.choice(TYPES)
             if rows and self.random() < 0.3:
                 _, original_arrival, *content = self.choice(rows[:20])
-                arrival = original_arrival + self.choice([0, 1, 9999, 10_000, -10_000, 10_001, 25_000])
+                arrival = original_arrival + self.choice(
+                    [0, 1, 9999, 10_000, -10_000, 10_001, 25_000]
+                )
             rows.append((message_id, arrival, *content))
         last_trade = dict(c=None, p=1.0, s="FAR", t=by_hand.LAST_MILLISECOND, v=1.0)
         rows.append((2**40, MIDNIGHT, [last_trade], "trade"))
@@ -158,22 +167,29 @@ class _Market(random.Random):
         for frame_id in self.ids(400):
             received = self.moment(minutes=2)
             data = self.wire_trades(received, [None, 0, -3.0, "1", 1e-7])
-            message = {"data": data, "type": self.choice(TYPES)} | self.sometimes(0.1, [{"seq": 1}], {})
+            message = {"data": data, "type": self.choice(TYPES)}
+            message |= self.sometimes(0.1, [{"seq": 1}], {})
             text = json.dumps(
                 message,
                 separators=self.sometimes(0.2, [(" , ", " :\n")], (",", ":")),
                 ensure_ascii=self.random() < 0.5,
             )
             others = [None, "", text[:-3], f"{text} x", "[]", '{"type":"ping"}', '{"type":"error"}']
-            rows.append((frame_id, self.choice([1, 1, 2]), received, self.sometimes(0.15, others, text)))
+            rows.append(
+                (frame_id, self.choice([1, 1, 2]), received, self.sometimes(0.15, others, text))
+            )
         return [*rows, (2**40, 9, MIDNIGHT, None)]
 
     def topic_records(self) -> list[tuple]:
         rows = []
         for offset in self.sample(range(2**31 - 200, 2**31 + 300), 400):
             appended = self.moment(minutes=2)
-            value = by_hand.encode(self.wire_trades(appended, BAD_NUMBERS[1:]), self.choice(TYPES[:-1]))
-            value = self.sometimes(0.1, [None, b"", value[:-1], value + b"\0", b"\0" * 5 + value], value)
+            value = by_hand.encode(
+                self.wire_trades(appended, BAD_NUMBERS[1:]), self.choice(TYPES[:-1])
+            )
+            value = self.sometimes(
+                0.1, [None, b"", value[:-1], value + b"\0", b"\0" * 5 + value], value
+            )
             rows.append((self.choice([0, 0, 0, 1, 2]), offset, appended, value))
         unstored = by_hand.encode([dict(c=None, p=2.0, s="UNSTORED", t=-5, v=3.0)], "trade")
         return [*rows, (7, 0, MIDNIGHT, unstored)]

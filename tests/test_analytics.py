@@ -42,7 +42,9 @@ def test_exponential_averages(spark, data_dir, histories):
         for trade in trades:
             fast += 2 / 13 * (trade["price"] - fast)
             slow += 2 / 27 * (trade["price"] - slow)
-            expected.append((trade["write_id"], symbol, trade["trade_ts"], trade["price"], fast, slow))
+            expected.append(
+                (trade["write_id"], symbol, trade["trade_ts"], trade["price"], fast, slow)
+            )
     assert_same_rows(prices.exponential_averages(spark, data_dir), expected)
 
 
@@ -103,9 +105,13 @@ def test_usd_cross_rates(spark, data_dir, histories):
                 for asset, other, power in ((base, quote, 1), (quote, base, -1)):
                     if other in nearer and asset not in rates:
                         hops, _, price = nearer[other]
-                        frontier.setdefault(asset, (hops + 1, symbol, price * pairs[symbol][-1] ** power))
+                        frontier.setdefault(
+                            asset, (hops + 1, symbol, price * pairs[symbol][-1] ** power)
+                        )
         for asset in {asset for pair in assets.values() for asset in pair}:
-            expected.append((date(1970, 1, 1) + timedelta(day), asset, *rates.get(asset, [None] * 3)))
+            expected.append(
+                (date(1970, 1, 1) + timedelta(day), asset, *rates.get(asset, [None] * 3))
+            )
     assert {None, 0, 3} <= {row[2] for row in expected}
     assert_same_rows(market.usd_cross_rates(spark, data_dir), expected)
 

@@ -97,7 +97,9 @@ def test_each_list_gets_one_folder_whatever_its_name(spark, odd_market, log, tmp
 def test_exported_lines_are_valid_feed_messages(log, tmp_path):
     exports.export_messages(log, str(tmp_path / "lines"))
     files = (tmp_path / "lines").glob("*.json")
-    checked = [by_hand.check_frame(line) for file in files for line in file.read_bytes().splitlines()]
+    checked = [
+        by_hand.check_frame(line) for file in files for line in file.read_bytes().splitlines()
+    ]
     assert {verdict for verdict, _, _ in checked} == {"valid"}
     assert max(len(data) for _, data, _ in checked) == 25
 

@@ -85,7 +85,8 @@ def test_publish_process_compact_and_serve(spark, odd_market, settings_file, tmp
     main(["process", *settings, "--catch-up"])
     main(["compact", *settings])
     main(["recent", *settings, "trades", "AX:BTC-USD", "--minutes", "99999999", "--output", output])
-    expected = f"with {FRAME_KEYS} select trade_ts, p as price from frame_keys where s = 'AX:BTC-USD'"
+    expected = f"""with {FRAME_KEYS}
+        select trade_ts, p as price from frame_keys where s = 'AX:BTC-USD'"""
     assert_matches_sql(spark.read.parquet(output).select("trade_ts", "price"), expected, odd_market)
     main(["recent", *settings, "aggregates", "AX:BTC-USD", "--minutes", "10"])
     assert "AX:BTC-USD" in capsys.readouterr().out
@@ -110,7 +111,9 @@ def test_listing_and_running_plans(spark, odd_market, tmp_path, capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(PLANS)
     main(["run", "validate_tickers", odd_market, "--output", str(tmp_path / "result")])
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), VALIDATE_TICKERS_SQL, odd_market)
+    assert_matches_sql(
+        spark.read.parquet(str(tmp_path / "result")), VALIDATE_TICKERS_SQL, odd_market
+    )
 
 
 def test_the_store_schema_never_drops_anything(settings_file, capsys):
@@ -123,8 +126,12 @@ def test_the_store_schema_never_drops_anything(settings_file, capsys):
 def test_a_chart_sees_what_was_stored_from_a_whole_second_on(spark):
     now, bound, symbol = MIDNIGHT + 30_900, MIDNIGHT - 30_000, "A' or ''='"
     writes = [(1, bound - 1, now), (2, bound, now - 1), (3, bound, now), (4, bound, now + 1)]
-    log = [(i, str(i), None, 1.0, symbol, traded, written, 1.0, "") for i, traded, written in writes]
-    averages = [(str(i), symbol, 1.0, time) for i, time in enumerate([bound - 1, bound, now, now + 1])]
+    log = [
+        (i, str(i), None, 1.0, symbol, traded, written, 1.0, "") for i, traded, written in writes
+    ]
+    averages = [
+        (str(i), symbol, 1.0, time) for i, time in enumerate([bound - 1, bound, now, now + 1])
+    ]
     source = ChartSource(
         spark.createDataFrame(table("trade_log", log)),
         spark.createDataFrame(table("avg_snapshots", averages)),

@@ -27,7 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @pytest.fixture
 def connector(spark, tmp_path) -> Path:
-    """Registers the format ``stand_in``, which reads ``topic`` in the folder and records its calls."""
+    """Registers the format ``stand_in``, which reads the file ``topic`` and records its calls."""
 
     class Reader(SimpleDataSourceStreamReader):
         def initialOffset(self) -> dict:

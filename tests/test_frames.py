@@ -30,7 +30,8 @@ TEXTS = r""" "" "1" "NaN" "Infinity" "null" "'" "[]" "{}" "\"" "\\" "\u00e9\n" "
 OTHERS = ["null", "true", "[]", "{}", '["1",null]', "[1]", '[["1"]]', '["1",]', '"a\tb"', "[true]"]
 ENVELOPES = [
     None,
-    *["", " ", "null", "1", '"text"', "true", "[]", "{}", "1 2", "1,2", "1]", "{},{}", "{} x", "{}]"],
+    *["", " ", "null", "1", '"text"', "true", "[]", "{}", "1 2", "1,2", "1]"],
+    *["{},{}", "{} x", "{}]"],
     *['{"type":"ping"}', '{"type":1}', '{"data":[]}', '{"data":[],"type":null}', '"unclosed'],
     *['{"data":"[]","type":"t"}', '{"data":{},"type":"t"}', '{"Data":[],"type":"t"}'],
     *['{"data":[],"type":"t",}', '{"data":[null],"type":"t"}', '{"data":[[]],"type":"t"}'],

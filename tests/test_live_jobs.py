@@ -89,14 +89,18 @@ def test_deduplication_keeps_whole_messages(spark, odd_market, inbox, tmp_path):
 
 def test_alerts_ignore_redeliveries_in_later_batches(spark, odd_market, inbox, tmp_path):
     in_order = inbox.rows.sort_by("message_id")
-    inbox.waiting = [in_order[:250], in_order[200:500], pa.concat_tables([in_order[500:], in_order])]
+    inbox.waiting = [
+        in_order[:250], in_order[200:500], pa.concat_tables([in_order[500:], in_order])
+    ]
     job = run_roughly(spark, lambda: PriceJumpAlerts(spark, str(tmp_path / "job")), inbox)
     assert_matches_sql(job.read(), live.PRICE_JUMP_ALERTS_STREAM_SQL, odd_market)
 
 
 @pytest.mark.parametrize("turns", ["LLSS", "SSLL", "LSSL"])
 def test_freshness_whichever_stream_runs_ahead(spark, odd_market, tmp_path, turns):
-    log, snapshots = (Inbox(odd_market, name, tmp_path, 2) for name in ("trade_log", "avg_snapshots"))
+    log, snapshots = (
+        Inbox(odd_market, name, tmp_path, 2) for name in ("trade_log", "avg_snapshots")
+    )
     for turn in turns:
         (log if turn == "L" else snapshots).deliver()
         job = AverageFreshness(spark, str(tmp_path / "job"))
@@ -121,7 +125,9 @@ def test_one_late_trade_joins_two_bursts_across_midnight(spark, inbox, tmp_path)
     apart = [("A", time, 1.0) for time in (-50_001, -40_000, -30_000, -20_000, 0, 10_000, 20_000)]
     run_batches(spark, job, inbox, [message(1, *apart)])
     assert sorted(row.trade_count for row in job.read().collect()) == [1, 3, 3]
-    run_batches(spark, job, inbox, [message(2, ("A", -10_000, 1.0))], [message(3, ("A", -9000, 1.0))])
+    run_batches(
+        spark, job, inbox, [message(2, ("A", -10_000, 1.0))], [message(3, ("A", -9000, 1.0))]
+    )
     assert sorted(row.trade_count for row in job.read().collect()) == [1, 8]
 
 
@@ -143,12 +149,15 @@ def test_the_watermark_closes_windows_and_drops_what_comes_behind_it(spark, inbo
         [message(3, ("A", 200_000, 30.0), arrival=200_000)],
         [message(4, ("B", 1, 7.0), arrival=200_000)],
     )
-    found = job.read().select("symbol", F.unix_millis("window_start") - MIDNIGHT, "avg_price_x_volume")
+    found = job.read().select(
+        "symbol", F.unix_millis("window_start") - MIDNIGHT, "avg_price_x_volume"
+    )
     assert_same_rows(found, [("A", 0, 10.0), ("B", 0, 5.0), ("A", 100_000, 20.0)])
 
 
 def assert_lot_sizes_within_bounds(result, data_dir) -> None:
-    sizes = f"with {RECEIVED} select s, v from elements where s is not null and isfinite(v) and v > 0"
+    sizes = f"""with {RECEIVED}
+        select s, v from elements where s is not null and isfinite(v) and v > 0"""
     counts = Counter(tuples(run_sql(sizes, data_dir)))
     totals = Counter(symbol for symbol, _ in counts.elements())
     found = {(row["symbol"], row["lot_size"]): row for row in records(result)}

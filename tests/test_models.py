@@ -1,4 +1,4 @@
-"""Models: accuracy on a held-out day, blindness to the future, and recovery of planted structure."""
+"""Models: accuracy on a held-out day, blindness to the future, and finding planted structure."""
 
 import numpy as np
 import pandas as pd
@@ -73,7 +73,8 @@ def test_activity_forecast_beats_repeating_the_count_and_any_constant(spark, rea
 
 def test_volatility_bound_is_calibrated_and_beats_a_constant(spark, real_dir):
     found = frame(learning.forecast_volatility(spark, real_dir))
-    earlier = f"with {RETURNS} select quantile(abs(r), 0.95) from returns where minute_start < {TEST_DAY}"
+    earlier = f"""with {RETURNS}
+        select quantile(abs(r), 0.95) from returns where minute_start < {TEST_DAY}"""
     ((constant,),) = tuples(run_sql(earlier, real_dir))
 
     def loss(bound) -> float:
@@ -114,7 +115,8 @@ def test_clusters_are_tight(spark, real_dir):
     result = learning.cluster_symbols(spark, real_dir)
     assert_matches_sql(
         result.drop("cluster_no"),
-        f"""with {PRICED} select symbol, ln(count(*)) as log_trades, geomean(notional) as typical_notional,
+        f"""with {PRICED}
+        select symbol, ln(count(*)) as log_trades, geomean(notional) as typical_notional,
         avg(coalesce(len(trade_conditions) > 0, false)::int) as coded_share
         from priced group by symbol having count(*) >= 10""",
         real_dir,
@@ -136,7 +138,10 @@ def test_there_are_as_many_clusters_as_distinct_points_allow(spark, distinct_poi
 
 def test_factors_are_the_leading_eigenvectors(spark, data_dir, any_limits):
     returns = frame(
-        run_sql(f"with {RETURNS} from returns qualify count(*) over (partition by symbol) >= 10", data_dir)
+        run_sql(
+            f"with {RETURNS} from returns qualify count(*) over (partition by symbol) >= 10",
+            data_dir,
+        )
     )
     series = returns.pivot(index="minute_start", columns="symbol", values="r").fillna(0)
     matrix = series.loc[:, series.nunique() > 1].corr()
@@ -152,7 +157,12 @@ def test_factors_are_the_leading_eigenvectors(spark, data_dir, any_limits):
 def test_planted_oddities_get_the_highest_scores(spark, any_limits):
     dice = np.random.default_rng(0)
     trades = [
-        (symbol, 1000 * i + int(dice.integers(500)), dice.normal(100, 0.02), size * dice.lognormal(0, 0.3))
+        (
+            symbol,
+            1000 * i + int(dice.integers(500)),
+            dice.normal(100, 0.02),
+            size * dice.lognormal(0, 0.3),
+        )
         for symbol, size in (("SMALL", 1), ("LARGE", 5000))
         for i in range(300)
     ]
@@ -162,7 +172,9 @@ def test_planted_oddities_get_the_highest_scores(spark, any_limits):
     found = frame(score_trades(made_trades(spark, [*trades, ("ONCE", 0, 1.0, 1.0)])))
     top = found.nlargest(3, "score").sort_values("write_id")
     assert len(found) == 601 and np.isfinite(found.score).all()
-    assert dict(zip(top.write_id, top.main_cause)) == {100: "size", 299: "price_step", 599: "timing"}
+    assert dict(zip(top.write_id, top.main_cause)) == {
+        100: "size", 299: "price_step", 599: "timing"
+    }
     assert top.is_unusual.all() and found.is_unusual.sum() < 10
 
 
@@ -171,7 +183,9 @@ def test_planted_regimes_are_recovered(spark):
     regimes = {"calm": (0.0003, 10), "busy": (0.0005, 200), "turbulent": (0.008, 200)}
     for symbol, scale in (("A", 1), ("B", 3), ("C", 0.5)):
         price = 100.0
-        for minute, name in enumerate(np.repeat(dice.permutation(list(regimes) * 5), 40), start=-300):
+        for minute, name in enumerate(
+            np.repeat(dice.permutation(list(regimes) * 5), 40), start=-300
+        ):
             move, volume = regimes[name]
             price *= np.exp(dice.normal(0, move * scale))
             trades.append((symbol, minute * 60_000, price, volume * scale * dice.lognormal(0, 0.5)))
@@ -184,7 +198,9 @@ def test_planted_regimes_are_recovered(spark):
 
 def test_every_trade_is_scored_and_every_minute_labelled(spark, data_dir):
     scores = learning.score_unusual_trades(spark, data_dir).where(F.col("score").between(0, 1e6))
-    assert_matches_sql(scores.select("write_id"), f"with {PRICED} select write_id from priced", data_dir)
+    assert_matches_sql(
+        scores.select("write_id"), f"with {PRICED} select write_id from priced", data_dir
+    )
     labels = learning.market_regimes(spark, data_dir).where(F.col("probability").between(1 / 3, 1))
     minutes = f"with {CLOSES} select symbol, minute_start from closes"
     assert_matches_sql(labels.select("symbol", "minute_start"), minutes, data_dir)

@@ -20,7 +20,9 @@ from tickloom.runtime import session_settings
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(spark, any_limits, how):
     rows = spark.createDataFrame(enumerate([1] * 300 + [2, 3, None] * 5), "id int, key int")
-    lookup = spark.createDataFrame([(1, "a"), (1, "b"), (2, None), (None, "c")], "key int, x string")
+    lookup = spark.createDataFrame(
+        [(1, "a"), (1, "b"), (2, None), (None, "c")], "key int, x string"
+    )
     assert_same_rows(join_lookup(rows, lookup, ["key"], how), tuples(rows.join(lookup, "key", how)))
 
 
@@ -39,7 +41,8 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(spark, tiny_limits)
 def test_components_of_long_shuffled_chains_and_a_star(spark):
     nodes = random.Random(2).sample(range(1000), 260)
     chains, (hub, *spokes) = [nodes[:200], nodes[200:202]], nodes[202:]
-    edges = [pair for chain in chains for pair in zip(chain, chain[1:])] + [(hub, s) for s in spokes]
+    edges = [pair for chain in chains for pair in zip(chain, chain[1:])]
+    edges += [(hub, s) for s in spokes]
     both_ways = spark.createDataFrame(edges + [e[::-1] for e in edges], "node int, neighbour int")
     expected = [(node, min(group)) for group in (*chains, nodes[202:]) for node in group]
     assert_same_rows(connected_components(both_ways), expected)
@@ -77,7 +80,8 @@ def test_slots_and_dates_round_down_also_before_the_epoch(spark):
 
 def test_row_ids_are_distinct_well_formed_uuids(spark):
     parts = spark.createDataFrame([(1, 23), (12, 3), (-1, 23)], "a int, b int")
-    ids = [text for row in parts.select(row_uuid("x", "a", "b"), row_uuid("y", "a", "b")).collect() for text in row]
+    rows = parts.select(row_uuid("x", "a", "b"), row_uuid("y", "a", "b")).collect()
+    ids = [text for row in rows for text in row]
     assert len(set(ids)) == 6
     assert all(str(uuid.UUID(text)) == text and uuid.UUID(text).version == 3 for text in ids)
 

@@ -48,14 +48,18 @@ def publish_by_hand(spark, data_dir) -> list[tuple]:
         verdict, data, message_type = by_hand.check_frame(frame["payload"])
         if verdict == "valid":
             kept = [trade for trade in data if trade["s"] in active]
-            published.append((frame["frame_id"], len(kept), by_hand.encode(kept, message_type).hex()))
+            published.append(
+                (frame["frame_id"], len(kept), by_hand.encode(kept, message_type).hex())
+            )
     return published
 
 
 def assert_stamped(rows) -> None:
     stamps = tuples(rows.select("uuid", "ingestion_ts"))
     assert len({str(uuid.UUID(row_id)) for row_id, _ in stamps}) == len(stamps)
-    assert all(micros % 1000 == 0 and abs(micros / 1e6 - time.time()) < 3600 for _, micros in stamps)
+    assert all(
+        micros % 1000 == 0 and abs(micros / 1e6 - time.time()) < 3600 for _, micros in stamps
+    )
 
 
 def settings_for(inbox, tmp_path, **sections):
@@ -69,7 +73,9 @@ def inbox(odd_market, tmp_path) -> Inbox:
 
 
 def test_published_records(spark, data_dir, any_limits):
-    assert_same_rows(processing.publish_feed_to_topic(spark, data_dir), publish_by_hand(spark, data_dir))
+    assert_same_rows(
+        processing.publish_feed_to_topic(spark, data_dir), publish_by_hand(spark, data_dir)
+    )
 
 
 def test_tables_of_a_capture(spark, data_dir):
@@ -104,18 +110,24 @@ def test_the_producer_handles_each_frame_once_across_crashes(spark, odd_market,
     topic = TopicSettings(str(tmp_path / "topic"), max_records_per_batch=100, records_per_file=50)
     while frames.waiting:
         frames.deliver()
-        producer = Producer(spark, str(tmp_path / "job"), topic, validate_tickers(spark, odd_market))
+        producer = Producer(
+            spark, str(tmp_path / "job"), topic, validate_tickers(spark, odd_market)
+        )
         rehearse_crash(producer, frames.stream(spark))
         producer.catch_up(frames.stream(spark))
-    expected = [(frame_id, bytes.fromhex(value)) for frame_id, _, value in publish_by_hand(spark, odd_market)]
-    assert_same_rows(read_topic_folder(spark, topic.folder).select("record_offset", "value"), expected)
+    published = publish_by_hand(spark, odd_market)
+    expected = [(frame_id, bytes.fromhex(value)) for frame_id, _, value in published]
+    assert_same_rows(
+        read_topic_folder(spark, topic.folder).select("record_offset", "value"), expected
+    )
     rejected = [row for row in tuples(frames.rows) if row[0] not in dict(expected)]
     assert_same_rows(producer.quarantine.read().drop("verdict"), rejected)
     assert "invalid tickers" in caplog.text
 
     batch_sizes = []
     writer = stream_topic(spark, topic).writeStream.trigger(availableNow=True)
-    writer.foreachBatch(lambda batch, _: batch_sizes.append(batch.count())).start().awaitTermination()
+    writer.foreachBatch(lambda batch, _: batch_sizes.append(batch.count()))
+    writer.start().awaitTermination()
     assert sum(batch_sizes) == len(expected) and max(batch_sizes) <= 100
 
 
@@ -128,7 +140,9 @@ def test_ingest_is_the_same_for_shuffled_and_replayed_batches(spark, inbox, tmp_
         before_replay = tuples(trades.read())
         job.catch_up(inbox.stream(spark))
         assert_same_rows(trades.read(), before_replay, tolerance=0)
-    assert_same_rows(trades.read().select(*TRADE_COLUMNS), process_by_hand(inbox.rows)[0], tolerance=0)
+    assert_same_rows(
+        trades.read().select(*TRADE_COLUMNS), process_by_hand(inbox.rows)[0], tolerance=0
+    )
     dead = [row for row in tuples(inbox.rows) if not by_hand.decode(row[-1])]
     assert_same_rows(job.dead_letters.read(), dead)
 

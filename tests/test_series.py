@@ -20,7 +20,9 @@ def rows(spark):
         (dice.choice(["hot"] * 8 + ["", None]), dice.choice([0, dice.randrange(50)]), i, value)
         for i, value in enumerate(dice.choices([None, None, None, -4, 1, 9], k=400))
     ]
-    return spark.createDataFrame([*made, ("single", 0, 400, 1)], "key string, time int, id int, x int")
+    return spark.createDataFrame(
+        [*made, ("single", 0, 400, 1)], "key string, time int, id int, x int"
+    )
 
 
 @pytest.fixture(params=[1, 30, 200, 10_000])
@@ -51,7 +53,9 @@ def test_measures_equal_plain_windows(rows, max_key_rows, keys):
 
 
 @pytest.mark.parametrize(("before", "after"), [(5, 5), (19, 0), (0, 2)])
-def test_rolling_frames_reach_across_slices_shorter_than_they_are(rows, max_key_rows, before, after):
+def test_rolling_frames_reach_across_slices_shorter_than_they_are(
+    rows, max_key_rows, before, after
+):
     def frame(in_order):
         return {"ids": F.collect_list("id").over(in_order.rowsBetween(-before, after))}
 
@@ -63,7 +67,9 @@ def test_rolling_frames_reach_across_slices_shorter_than_they_are(rows, max_key_
 def test_cuts_drawn_from_other_rows_may_leave_slices_empty(rows, max_key_rows):
     few = rows.where(F.col("x") == 9)
     numbered = Series.of(few, ["key"], ["time", "id"], spread_like=rows.drop("id"))
-    expected = few.withColumn("p", F.lag("id").over(Window.partitionBy("key").orderBy("time", "id")))
+    expected = few.withColumn(
+        "p", F.lag("id").over(Window.partitionBy("key").orderBy("time", "id"))
+    )
     assert_same_rows(numbered.scan(p=series.previous("id")).rows, tuples(expected))
 
 

@@ -1,4 +1,7 @@
-"""The wire format against a codec written by hand. Values are made up, many corrupted on purpose."""
+"""The wire format against a codec written by hand.
+
+All values here are made up for the tests, and many are corrupted on purpose.
+"""
 
 import math
 import random
@@ -10,7 +13,7 @@ from tests import by_hand
 from tests.by_hand import array, encode, encode_trade, long, text
 from tests.compare import assert_same_rows, records
 from tests.odd_market import CONDITIONS, SYMBOLS, table
-from tickloom.functions.wire import encode_message
+from tickloom.functions.wire import encode_message, trade_count
 from tickloom.jobs.intake import decode_dump
 from tickloom.operators.messages import decode_records, flatten
 from tickloom.plans.feed import decode_topic_records
@@ -43,7 +46,9 @@ def decoded_by_hand(topic) -> list[tuple]:
 
 
 def assert_decodes_like_by_hand(spark, values: list[bytes | None]) -> None:
-    topic = spark.createDataFrame(table("topic_records", [(0, i, 0, v) for i, v in enumerate(values)]))
+    topic = spark.createDataFrame(
+        table("topic_records", [(0, i, 0, v) for i, v in enumerate(values)])
+    )
     decoded = decode_records(topic).drop("append_ts", "value")
     assert_same_rows(decoded, decoded_by_hand(topic), tolerance=0)
 
@@ -122,3 +127,9 @@ def test_flattening_decodes_each_record_once(spark, capture, capsys):
     trades = flatten(decode_records(read_capture(spark, capture, "topic_records")), "type")
     trades.where(F.col("type") == "trade").explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_the_trade_count_is_read_without_decoding(spark):
+    counts = [0, 1, 63, 64, 400, 8191, 8192, 2**31 - 1]
+    values = spark.createDataFrame([(long(count) + b"\xff" * 9,) for count in counts], ["value"])
+    assert_same_rows(values.select(trade_count("value")), zip(counts))

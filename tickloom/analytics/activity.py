@@ -50,7 +50,7 @@ def largest_trades(trades: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def notional_quantiles(trades: DataFrame, rank_error: float = 0.0002) -> DataFrame:
-    """Median and tail values of each symbol's trades, from a sketch whose ranks are nearly exact."""
+    """Median and tail values of each symbol's trades, from a sketch with nearly exact ranks."""
     quantiles = F.percentile_approx(notional(), [0.5, 0.9, 0.99], int(1 / rank_error))
     return trades.groupBy("symbol").agg(
         F.count("*").alias("trade_count"),

@@ -38,7 +38,9 @@ def intake_backlog(
     slots = materialize(
         records.withColumn("trigger_seconds", F.explode(F.lit(list(triggers_seconds))))
         .groupBy(trigger, slot_no("append_ts", trigger.cast("bigint") * SECOND).alias("slot"))
-        .agg(F.count("*").alias("records"), slot_start(F.min("append_ts"), HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("records"), slot_start(F.min("append_ts"), HOUR).alias("hour_start")
+        )
     )
     unused = {
         f"unused_{limit}": running_max(limit * slot - (arrived - F.col("records")))

@@ -46,7 +46,7 @@ class ChartSource:
     write_order: Sequence[str] = ("write_id",)
 
     def recent(self, table: str, symbol: str, minutes: int, as_of: datetime) -> DataFrame:
-        """A symbol's rows of the last ``minutes`` as they were stored at ``as_of``, in time order."""
+        """A symbol's rows of the last ``minutes`` as stored at ``as_of``, in time order."""
         if table not in (TRADES, AGGREGATES):
             raise ValueError(f"unknown table {table!r}: choose {TRADES!r} or {AGGREGATES!r}")
         if as_of.tzinfo is None:
@@ -88,9 +88,10 @@ def _rows_per_request(
         F.explode(F.array_append(slots, ahead)).alias("slot"),
     )
     own_slot = slot_no(time, width)
+    is_ahead = own_slot > slot_no("ingestion_ts", width)
     offered = rows.where(
         (F.col(time) >= instant(earliest or 0)) & (F.col("ingestion_ts") <= instant(newest or 0))
-    ).withColumn("slot", F.when(own_slot > slot_no("ingestion_ts", width), ahead).otherwise(own_slot))
+    ).withColumn("slot", F.when(is_ahead, ahead).otherwise(own_slot))
     return (
         join_lookup(offered, wanted, ["symbol", "slot"])
         .where((F.col(time) >= F.col("bound")) & (F.col("ingestion_ts") <= F.col("requested_ts")))
@@ -191,7 +192,8 @@ def _alias_series(rows: DataFrame, ids: Sequence[str], metrics: Sequence[str]) -
 
 def price_volume_series(aliases: DataFrame, log: DataFrame) -> DataFrame:
     """Each alias's stored trades in long form, one row for the price and one for the volume."""
-    trades = last_per_key(join_lookup(log, aliases, ["symbol"]), ["trade_ts", "alias"], ["write_id"])
+    writes = join_lookup(log, aliases, ["symbol"])
+    trades = last_per_key(writes, ["trade_ts", "alias"], ["write_id"])
     return _alias_series(trades, ["trade_ts", "ingestion_ts"], ["price", "volume"])
 
 
@@ -201,7 +203,9 @@ def average_series(aliases: DataFrame, snapshots: DataFrame) -> DataFrame:
     return _alias_series(history, ["uuid", "ingestion_ts"], ["avg_price_x_volume"])
 
 
-def downsample_prices(log: DataFrame, max_points: int = 2000, min_width_ms: int = 1000) -> DataFrame:
+def downsample_prices(
+    log: DataFrame, max_points: int = 2000, min_width_ms: int = 1000
+) -> DataFrame:
     """At most ``max_points`` buckets of ingestion time per symbol, each keeping its extremes."""
     start, span_ms = log.agg(
         F.unix_micros(F.min("ingestion_ts")),

@@ -43,9 +43,10 @@ def trailing_average(trades: DataFrame, span: int = MINUTE) -> DataFrame:
         "low": (F.col("price"), F.min),
     }
     cell, is_own = Window.partitionBy("cell", "symbol"), F.col("step") == 0
+    forwards, backwards = cell.orderBy("phase"), cell.orderBy(F.desc("phase"))
     head, tail = (
         {name: merge(F.when(rows, F.col(name))).over(window) for name, (_, merge) in parts.items()}
-        for rows, window in [(is_own, cell.orderBy("phase")), (~is_own, cell.orderBy(F.desc("phase")))]
+        for rows, window in [(is_own, forwards), (~is_own, backwards)]
     )
     results = {
         "span_count": head["trades"] + F.zeroifnull(tail["trades"]),

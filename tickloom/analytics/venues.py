@@ -44,14 +44,18 @@ def turnover_rollup(trades: DataFrame) -> DataFrame:
     def grain(name: str, member: str) -> Column:
         return F.struct(F.lit(name).alias("grain"), F.col(member).alias("member_name"))
 
-    grains = F.array(grain("symbol", "symbol"), grain("venue", "venue"), grain("quote", "quote_asset"))
+    grains = F.array(
+        grain("symbol", "symbol"), grain("venue", "venue"), grain("quote", "quote_asset")
+    )
     quote_turnover = F.max(F.when(F.col("grain") == "quote", F.col("turnover"))).over(
         Window.partitionBy("trade_date", "quote_asset")
     )
     return (
         trades.groupBy(utc_date("trade_ts").alias("trade_date"), "symbol")
         .agg(F.count("*").alias("trades"), F.sum(notional()).alias("value"))
-        .withColumns({name: F.coalesce(part, F.lit("other")) for name, part in pair_parts().items()})
+        .withColumns(
+            {name: F.coalesce(part, F.lit("other")) for name, part in pair_parts().items()}
+        )
         .select("*", F.inline(grains))
         .groupBy("trade_date", "quote_asset", "grain", "member_name")
         .agg(
@@ -111,4 +115,5 @@ def _one_hop_further(rates: DataFrame, links: DataFrame, hops: int) -> DataFrame
     )
     best_first = [F.asc_nulls_last("hops"), F.desc("trades"), "via_symbol"]
     known_or_offered = rates.unionByName(offers, allowMissingColumns=True)
-    return top_per_key(known_or_offered, ["trade_date", "asset"], best_first, 1).select(*rates.columns)
+    best = top_per_key(known_or_offered, ["trade_date", "asset"], best_first, 1)
+    return best.select(*rates.columns)

@@ -92,7 +92,8 @@ def members(node: Column) -> Column:
 
     def last_of_each_key(pairs: Column) -> Column:
         keys = F.map_keys(pairs)
-        return F.when(F.size(F.array_distinct(keys)) == F.size(keys), F.map_entries(pairs)).otherwise(
+        are_distinct = F.size(F.array_distinct(keys)) == F.size(keys)
+        return F.when(are_distinct, F.map_entries(pairs)).otherwise(
             F.filter(
                 F.map_entries(pairs),
                 lambda pair, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), pair["key"]),

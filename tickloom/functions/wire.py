@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tickloom.schemas import MESSAGE
 
 _LONGEST_VARINT = 10
+_LONGEST_COUNT = 5
 _DOUBLE_BYTES = 8
 _TRADE_FIELDS = "cpstv"
 
@@ -45,6 +46,15 @@ def encode_message(data: Column | str, message_type: Column | str) -> Column:
     return F.arrow_udf(_encode, "binary")(data, message_type)
 
 
+def trade_count(value: Column | str) -> Column:
+    """The number of trades in a value from ``encode_message``, which starts with that number."""
+    zigzag = F.lit(0)
+    for position in range(_LONGEST_COUNT, 0, -1):
+        byte = F.conv(F.hex(F.substring(value, position, 1)), 16, 10).cast("bigint")
+        zigzag = F.when(byte < 0x80, byte).otherwise(byte - 0x80 + F.shiftleft(zigzag, 7))
+    return F.shiftright(zigzag, 1)
+
+
 def _read_long(value: bytes, at: int) -> tuple[int, int]:
     zigzag, shift = value[at] & 0x7F, 0
     while value[at] > 0x7F:

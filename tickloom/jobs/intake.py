@@ -26,7 +26,7 @@ def split_frames(frames: DataFrame, folder: str) -> DataFrame:
 
 
 def decode_dump(records: DataFrame, folder: str) -> DataFrame:
-    """Write messages to ``outcome=decoded`` and other values, untouched, to ``outcome=dead_letter``."""
+    """Write messages to ``outcome=decoded`` and the rest, as it is, to ``outcome=dead_letter``."""
     decoded = F.col("decoded")
     sorted_records = decode_records(records).withColumns(
         {
@@ -38,6 +38,6 @@ def decode_dump(records: DataFrame, folder: str) -> DataFrame:
 
 
 def split_ticks(log: DataFrame, folder: str) -> DataFrame:
-    """Write each logged trade whole to ``outcome=clean`` or ``outcome=rejected``, with its reason."""
+    """Write each trade whole to ``outcome=clean`` or ``outcome=rejected``, with its reason."""
     outcome = F.when(F.col("reason").isNull(), "clean").otherwise("rejected")
     return save_parquet(screen_ticks(log).withColumn("outcome", outcome), folder, ["outcome"])

@@ -101,7 +101,7 @@ class Retention:
 
 
 def sketch_keys(log: DataFrame, path: str) -> DataFrame:
-    """Write one mergeable sketch of distinct keys and one of distinct symbols per ingestion hour."""
+    """Write mergeable sketches of the distinct keys and distinct symbols per ingestion hour."""
 
     def sketch(*names: str) -> Column:
         return F.hll_sketch_agg(F.xxhash64(*names), _SKETCH_BITS)
@@ -123,7 +123,9 @@ def estimate_keys(hours: DataFrame) -> DataFrame:
         F.hll_union_agg("symbols").alias("symbols"),
     ]
     days = hours.groupBy(F.lit("day").alias("grain"), day.alias("period_start")).agg(*merged)
-    overall = hours.groupBy(F.lit("all").alias("grain")).agg(F.min(day).alias("period_start"), *merged)
+    overall = hours.groupBy(F.lit("all").alias("grain")).agg(
+        F.min(day).alias("period_start"), *merged
+    )
     periods = hours.withColumn("grain", F.lit("hour")).unionByName(days).unionByName(overall)
     return periods.select(
         "grain",

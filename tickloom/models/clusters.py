@@ -12,7 +12,7 @@ _MOST_STARTS = 20
 
 
 def cluster_symbols(trades: DataFrame, clusters: int = 4, min_trades: int = 10) -> DataFrame:
-    """K-means over each symbol's standardized activity, typical trade value and use of conditions."""
+    """K-means over each symbol's standardized activity, trade value and use of conditions."""
     profiles = materialize(
         trades.groupBy("symbol")
         .agg(
@@ -48,7 +48,8 @@ def _best_model(points: DataFrame, clusters: int) -> KMeansModel:
     fits = []
     with cached(points.select("features")) as features:
         for seed in range(_MOST_STARTS):
-            model = KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster_no").fit(features)
+            k_means = KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster_no")
+            model = k_means.fit(features)
             empty = clusters - sum(size > 0 for size in model.summary.clusterSizes)
             fits.append((empty, model.summary.trainingCost, seed, model))
             if len(fits) >= _STARTS and not min(fits)[0]:

@@ -60,15 +60,15 @@ def forecast_activity(trades: DataFrame, test_day: Column) -> DataFrame:
             F.count("*").alias("trade_count"), F.count_if(is_closing).alias("closing_count")
         )
     )
-    market = Series.of(minutes.groupBy(minute).agg(F.sum(count).alias("pace")), [], ["minute"]).scan(
-        market_so_far=running_sum("pace")
-    )
+    paces = minutes.groupBy(minute).agg(F.sum(count).alias("pace"))
+    market = Series.of(paces, [], ["minute"]).scan(market_so_far=running_sum("pace"))
 
     def recent(in_order: WindowSpec) -> dict[str, Column]:
         def total(first: int, last: int) -> Column:
             return F.zeroifnull(F.sum(count).over(in_order.rangeBetween(first, last)))
 
-        return {"next_count": total(1, 1)} | {f"rate_{n}": total(-n, -1) / n for n in _LOOKBACK_MINUTES}
+        rates = {f"rate_{n}": total(-n, -1) / n for n in _LOOKBACK_MINUTES}
+        return {"next_count": total(1, 1), **rates}
 
     history = (
         Series.of(minutes, ["symbol"], ["minute"])
@@ -100,7 +100,9 @@ def forecast_volatility(returns: DataFrame, test_day: Column, coverage: float =
     sizes = minute_series(returns.withColumn("abs_return", F.abs("log_return")))
 
     def recent(in_order: WindowSpec) -> dict[str, Column]:
-        return {f"mean_{n}": F.avg(size).over(in_order.rowsBetween(-n, -1)) for n in _LOOKBACK_MINUTES}
+        return {
+            f"mean_{n}": F.avg(size).over(in_order.rowsBetween(-n, -1)) for n in _LOOKBACK_MINUTES
+        }
 
     typical = sizes.rows.where(is_known).agg(F.avg(size)).first()[0] or _SMALLEST_MOVE
     examples = materialize(

@@ -31,10 +31,13 @@ def score_trades(trades: DataFrame) -> DataFrame:
     described = _describe(trades)
     offsets = [F.zeroifnull(F.col(name) - F.col(f"mean_{name}")) for name in _FEATURES]
     distance = sum(
-        (1 if i == j else 2) * offsets[i] * offsets[j] * F.col(f"precision_{i}{j}") for i, j in _PAIRS
+        (1 if i == j else 2) * offsets[i] * offsets[j] * F.col(f"precision_{i}{j}")
+        for i, j in _PAIRS
     )
     causes = [
-        F.struct((offset * offset / F.col(f"covariance_{i}{i}")).alias("by"), F.lit(name).alias("name"))
+        F.struct(
+            (offset * offset / F.col(f"covariance_{i}{i}")).alias("by"), F.lit(name).alias("name")
+        )
         for i, (name, offset) in enumerate(zip(_FEATURES, offsets))
     ]
     return (

@@ -89,7 +89,9 @@ def _trade(element: Column) -> Column:
             js.integer(nodes["t"]),
             js.number(nodes["v"]),
         ]
-        fits = nodes["c"].isNull() | F.forall(codes, lambda code: code.isNull() | js.is_string(code))
+        fits = nodes["c"].isNull() | F.forall(
+            codes, lambda code: code.isNull() | js.is_string(code)
+        )
         for field in required:
             fits &= field.isNotNull()
         return F.when(fits, F.struct(F.transform(codes, js.text), *required).cast(WIRE_TRADE))

@@ -42,8 +42,11 @@ def salted_join(
         )
     )
     salts = F.coalesce("_salts", F.lit(1))
+    # A task that runs again must draw the same salts. Ids and times tell rows apart, and texts
+    # that nothing else needs stay unread.
+    ids = [name for name, kind in rows.dtypes if kind in ("int", "bigint", "timestamp")]
     spread = rows.join(hot_keys, on, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*rows.columns), salts)
+        "_salt", F.pmod(F.xxhash64(*(ids or rows.columns)), salts)
     )
     copied = lookup.join(hot_keys, on, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))

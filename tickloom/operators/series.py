@@ -61,7 +61,7 @@ def row_no() -> Measure:
     return Measure(
         lambda position: F.count("*"),
         lambda count, slices: F.sum(count).over(slices.rowsBetween(_START, -1)),
-        lambda before, rows: F.row_number().over(rows).cast("bigint") + F.coalesce(before, F.lit(0)),
+        lambda before, rows: F.row_number().over(rows).cast("bigint") + F.zeroifnull(before),
     )
 
 

@@ -64,10 +64,11 @@ def minute_moves(trades: DataFrame) -> DataFrame:
     minutes = Window.partitionBy("symbol", "day").orderBy("minute_start")
     is_adjacent = F.lag("minute_start").over(minutes) == shifted("minute_start", -MINUTE)
     log_return = F.log(F.col("close_price") / F.lag("close_price").over(minutes))
+    is_plausible = F.abs(log_return) <= MAX_RETURN
     return (
         minute_closes(trades)
         .withColumn("day", F.explode(days))
-        .withColumn("log_return", F.when(is_adjacent & (F.abs(log_return) <= MAX_RETURN), log_return))
+        .withColumn("log_return", F.when(is_adjacent & is_plausible, log_return))
         .where(F.col("day") == own_day)
     )
 

@@ -19,7 +19,8 @@ UPSERT_LOSS_REPORT_SQL = f"""
 with {STORED},
 writes as (
     select symbol, l.write_id = s.write_id as is_stored,
-           l.price is not distinct from s.price and l.volume is not distinct from s.volume as is_alike,
+           l.price is not distinct from s.price and l.volume is not distinct from s.volume
+               as is_alike,
            if(isfinite(l.price) and isfinite(l.volume), l.price * l.volume, null) as value
     from trade_log l join stored s using (symbol, trade_ts)
 )
@@ -129,7 +130,7 @@ qualify silent_until > silent_from + interval 5 minute
 
 
 def screen_bad_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set apart the trades with impossible values or times, or with prices far off; return those."""
+    """Set apart and return the trades with impossible values or times, or with prices far off."""
     written = intake.split_ticks(read_log(spark, data_dir), run_folder(spark, "screened-ticks"))
     return written.where(F.col("outcome") == "rejected").select(
         "write_id", "symbol", "trade_ts", "price", "reason", "median_price"

@@ -96,7 +96,9 @@ PRICE_VOLUME_SERIES_SQL = f"""
 with {STORED}
 select alias, metric, trade_ts, ingestion_ts, metric || '_' || lower(alias) as series_name,
        if(metric = 'price', price, volume) as point_value
-from (select *, unnest(['price', 'volume']) as metric from symbol_aliases join stored using (symbol))
+from (
+    select *, unnest(['price', 'volume']) as metric from symbol_aliases join stored using (symbol)
+)
 """
 
 
@@ -122,8 +124,9 @@ DOWNSAMPLE_PRICE_HISTORY_SQL = f"""
 with {STORED},
 placed as (
     select *, (select epoch_us(min(ingestion_ts)) from trade_log) as origin,
-           (select 1000 * greatest(1000, {millis("min(ingestion_ts)", "max(ingestion_ts)")} // 2000 + 1)
-            from trade_log) as width
+           1000 * greatest(1000, (
+               select {millis("min(ingestion_ts)", "max(ingestion_ts)")} // 2000 + 1 from trade_log
+           )) as width
     from stored where isfinite(price)
 )
 select symbol, make_timestamp(origin + (epoch_us(ingestion_ts) - origin) // width * width)

@@ -48,7 +48,8 @@ counted as (
     select symbol, symbol in (select ticker from in_force) as is_active,
            (select count(*) from symbol_aliases a where a.symbol = s.symbol) as alias_count,
            (select count(*) from trade_log l where l.symbol = s.symbol) as write_count,
-           (select max(ingestion_ts) from trade_log l where l.symbol = s.symbol) as last_ingestion_ts
+           (select max(ingestion_ts) from trade_log l where l.symbol = s.symbol)
+               as last_ingestion_ts
     from symbols s
 )
 select *, case when is_active then if(write_count > 0, 'live', 'silent')

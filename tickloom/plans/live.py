@@ -32,7 +32,9 @@ def resume_trade_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RESUME_TRADE_LOG_STREAM_SQL = f"""
 with {RECEIVED},
-logged as (select distinct *, md5(concat_ws('|', 'message', message_id, trade_index)) as h from received)
+logged as (
+    select distinct *, md5(concat_ws('|', 'message', message_id, trade_index)) as h from received
+)
 select message_id, trade_index, s as symbol, trade_ts, p as price, v as volume,
        c as trade_conditions, type,
        concat_ws('-', h[1:8], h[9:12], '3' || h[14:16], '8' || h[18:20], h[21:32]) as uuid
@@ -62,7 +64,7 @@ where not exists (
 
 
 def tumbling_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 10-second average of price times volume by trade time, allowing 10 seconds of lateness."""
+    """The 10-second average of price times volume by trade time, up to 10 seconds late."""
     job = TumblingAverage(spark, run_folder(spark, "tumbling-average"))
     job.catch_up(_messages(spark, data_dir))
     return job.read()
@@ -147,12 +149,13 @@ from numbered group by s, burst
 
 
 def price_jump_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on price jumps of 2% or more, replaying the messages in order with a restart halfway."""
+    """Alert on price jumps of 2% or more, replaying the messages in order across a restart."""
     folder = run_folder(spark, "price-jumps")
     inbox = f"{folder}/inbox"
     messages = read_capture(spark, data_dir, "trade_messages")
     for _ in deliver_in_order(messages, F.col("message_id"), inbox, parts=2):
-        PriceJumpAlerts(spark, folder).catch_up(stream_files(spark, inbox, TRADE_MESSAGES, ALL_FILES))
+        delivered = stream_files(spark, inbox, TRADE_MESSAGES, ALL_FILES)
+        PriceJumpAlerts(spark, folder).catch_up(delivered)
     return PriceJumpAlerts(spark, folder).read()
 
 
@@ -198,7 +201,9 @@ def average_freshness_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag written trades that no new running average follows within 30 seconds."""
     job = AverageFreshness(spark, run_folder(spark, "average-freshness"))
     job.catch_up(
-        stream_capture(spark, data_dir, "trade_log"), stream_capture(spark, data_dir, "avg_snapshots")
+        stream_capture(spark, data_dir, "trade_log"), stream_capture(
+            spark, data_dir, "avg_snapshots"
+        )
     )
     return job.read()
 

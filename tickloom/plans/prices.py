@@ -56,7 +56,8 @@ holds as (
 ),
 hours as (select distinct symbol, epoch_us({slot("trade_ts", 3600)}) as opens from priced),
 overlaps_hour as (
-    select hours.symbol, opens, price, least(until, opens + 3600000000) - greatest(since, opens) as held
+    select hours.symbol, opens, price,
+           least(until, opens + 3600000000) - greatest(since, opens) as held
     from hours join holds
       on holds.symbol = hours.symbol and since < opens + 3600000000 and until > opens
 )
@@ -90,7 +91,9 @@ def order_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ORDER_FLOW_SQL = f"""
 with {PRICED},
-ticks as (select *, nullif(sign(price - lag(price) over ({IN_TRADE_ORDER})), 0) as tick from priced),
+ticks as (
+    select *, nullif(sign(price - lag(price) over ({IN_TRADE_ORDER})), 0) as tick from priced
+),
 sided as (select *, last_value(tick ignore nulls) over ({IN_TRADE_ORDER}) as side from ticks)
 select symbol, {slot("trade_ts", 60)} as minute_start, count(*) filter (side > 0) as buy_count,
        count(*) filter (side < 0) as sell_count, count(*) filter (side is null) as unsigned_count,
@@ -199,8 +202,10 @@ troughs as (
     qualify row_number() over (partition by symbol order by price / peak, trade_no) = 1
 )
 select symbol,
-       (select min(trade_ts) from falls f where f.symbol = t.symbol and f.price = t.peak) as peak_ts,
-       peak as peak_price, trade_ts as trough_ts, price as trough_price, 1 - price / peak as drawdown,
+       (select min(trade_ts) from falls f where f.symbol = t.symbol and f.price = t.peak)
+           as peak_ts,
+       peak as peak_price, trade_ts as trough_ts, price as trough_price,
+       1 - price / peak as drawdown,
        (select min(trade_ts) from falls f
         where f.symbol = t.symbol and f.trade_no > t.trade_no and f.price >= t.peak
           and t.price < t.peak) as recovered_ts

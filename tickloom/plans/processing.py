@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.analytics import charts
+from tickloom.functions.wire import trade_count
 from tickloom.operators.keyed import last_per_key
-from tickloom.operators.messages import decode_records
 from tickloom.operators.trades import TRADE_KEY
 from tickloom.plans.feed import validate_tickers
 from tickloom.plans.sql_views import FRAME_KEYS, IN_FORCE
 from tickloom.runtime import run_folder
-from tickloom.settings import TEMPLATE, Settings, TableSettings, TopicSettings, load_settings
+from tickloom.settings import TEMPLATE, Settings, TopicSettings, load_settings
 from tickloom.sources.captures import capture_glob, read_capture, stream_capture
-from tickloom.sources.topic import read_topic_folder
+from tickloom.sources.topic import read_topic_folder, stream_topic
 from tickloom.streaming.processor import (
     RunningAverage,
     TradeIngest,
@@ -30,7 +30,9 @@ DEPLOYMENT_FILE = "spark.tickloom.settingsFile"
 
 def _catch_up_settings(topic: str, folder: str, **sections: dict[str, Any]) -> Settings:
     topic_section = {"folder": topic, "max_records_per_batch": 0, **sections.pop("source", {})}
-    return load_settings(TEMPLATE, {"topic": topic_section, "tables": {"folder": folder}, **sections})
+    return load_settings(
+        TEMPLATE, {"topic": topic_section, "tables": {"folder": folder}, **sections}
+    )
 
 
 def _publish_feed(spark: SparkSession, data_dir: str, folder: str) -> str:
@@ -43,9 +45,9 @@ def _publish_feed(spark: SparkSession, data_dir: str, folder: str) -> str:
 def publish_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the producer over the raw frames and return the records it published."""
     topic = _publish_feed(spark, data_dir, run_folder(spark, "producer"))
-    return decode_records(read_topic_folder(spark, topic)).select(
+    return read_topic_folder(spark, topic).select(
         F.col("record_offset").alias("frame_id"),
-        F.array_size("data").cast("bigint").alias("trade_count"),
+        trade_count("value").alias("trade_count"),
         F.lower(F.hex("value")).alias("value_hex"),
     )
 
@@ -53,16 +55,18 @@ def publish_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_trades_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into the keyed trades table and return that table."""
     folder = run_folder(spark, "ingest")
-    trades, _ = market_tables(spark, TableSettings(folder))
-    TradeIngest(spark, folder, trades).catch_up(stream_capture(spark, data_dir, "topic_records"))
+    settings = _catch_up_settings(capture_glob(data_dir, "topic_records"), folder)
+    trades, _ = market_tables(spark, settings.tables)
+    TradeIngest(spark, folder, trades).catch_up(stream_topic(spark, settings.topic))
     return trades.read().drop("write_order", "trade_date")
 
 
 def running_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into the average history and return each symbol's newest row."""
     folder = run_folder(spark, "running-average")
-    _, history = market_tables(spark, TableSettings(folder))
-    RunningAverage(spark, folder, history).catch_up(stream_capture(spark, data_dir, "topic_records"))
+    settings = _catch_up_settings(capture_glob(data_dir, "topic_records"), folder)
+    _, history = market_tables(spark, settings.tables)
+    RunningAverage(spark, folder, history).catch_up(stream_topic(spark, settings.topic))
     return charts.newest_averages(history.read()).drop("ingestion_date")
 
 
@@ -108,7 +112,7 @@ from symbol_aliases left join (averages left join stored using (s)) on s = symbo
 def broker_to_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the processor through its external connectors and return the store's trades.
 
-    The broker and the store are those of the settings file named in ``spark.tickloom.settingsFile``.
+    The broker and the store come from the settings file named in ``spark.tickloom.settingsFile``.
     Without one this is a dry run: the captured topic takes the place of the broker, and Parquet
     folders, written in the store's column types, that of the store.
     """

@@ -27,7 +27,7 @@ from elements where p is not null and s is not null and v is not null group by s
 
 
 def replay_average_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the history of running averages from the log, as the trigger would have emitted it."""
+    """Rebuild the history of running averages from the log, as the trigger would emit it."""
     folder = run_folder(spark, "average-history")
     return maintenance.replay_averages(read_log(spark, data_dir), folder).drop("uuid", "day")
 

@@ -72,7 +72,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while a block uses them several times."""
-    rows.persist()
+    # Otherwise a small batch is cached, and later written, in one piece per shuffle partition.
+    fit_to_size = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with session_settings(rows.sparkSession, fit_to_size):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -33,7 +33,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    """The plain names in ``folder`` that start with ``prefix``, fetched from the JVM all at once."""
+    """The plain names in ``folder`` that start with ``prefix``, fetched in a single call."""
     storage, glob = _locate(spark, f"{literal(folder)}/{prefix}*")
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(storage.globStatus(glob))
     listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)

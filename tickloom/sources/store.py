@@ -63,7 +63,9 @@ def in_store_types(rows: DataFrame) -> DataFrame:
     def convert(column: StructField) -> Column:
         if isinstance(column.dataType, TimestampType):
             return slot_start(column.name, MILLISECOND)
-        return F.to_json(column.name) if isinstance(column.dataType, ArrayType) else F.col(column.name)
+        if isinstance(column.dataType, ArrayType):
+            return F.to_json(column.name)
+        return F.col(column.name)
 
     return rows.select(*[convert(column).alias(column.name) for column in rows.schema])
 
@@ -71,7 +73,7 @@ def in_store_types(rows: DataFrame) -> DataFrame:
 class StoreTable:
     """A sink that the streaming jobs take in place of a Parquet table.
 
-    ``settings`` go to the connector. For a dry run they may name a file ``format`` and a ``folder``.
+    ``settings`` go to the connector. For a dry run they name a file ``format`` and a ``folder``.
     """
 
     def __init__(
@@ -87,7 +89,8 @@ class StoreTable:
 
         The store's administrator creates the tables, from ``python -m tickloom store-schema``.
         """
-        columns = [f"{name} {_SPARK_TYPES.get(kind, kind)}" for name, kind in self.layout.columns.items()]
+        kinds = self.layout.columns.items()
+        columns = [f"{name} {_SPARK_TYPES.get(kind, kind)}" for name, kind in kinds]
         self.add(self.spark.createDataFrame([], ", ".join(columns)).limit(0), "probe")
         return self
 

@@ -94,7 +94,8 @@ class Table:
         """The current rows. ``where`` may test keys and times; it applies before versions meet."""
         live = self._live_folders(self._list_commits())
         rows = self._scan(live) if where is None else self._scan(live).where(where)
-        return self._without_removed(self._resolve(rows) if len(live) > 1 else rows).drop("commit_no")
+        current = self._resolve(rows) if len(live) > 1 else rows
+        return self._without_removed(current).drop("commit_no")
 
     def versions(self) -> DataFrame:
         """Every row that compaction has not yet folded away, with its ``commit_no``."""

@@ -44,8 +44,9 @@ def read_topic_folder(spark: SparkSession, folder: str) -> DataFrame:
 def publish(records: DataFrame, topic: TopicSettings, token: str) -> None:
     """Publish a batch: to a folder exactly once per token, to a broker at least once."""
     if topic.folder:
-        file_size = {"spark.sql.files.maxRecordsPerFile": str(topic.records_per_file)}
-        with session_settings(records.sparkSession, file_size if topic.max_records_per_batch else {}):
+        per_file = topic.records_per_file if topic.max_records_per_batch else 0
+        file_size = {"spark.sql.files.maxRecordsPerFile": str(per_file)}
+        with session_settings(records.sparkSession, file_size):
             publish_parquet(records, topic.folder, token)
     else:
         options = {"kafka.bootstrap.servers": topic.servers, "topic": topic.name}

@@ -29,7 +29,9 @@ class PriceJumpAlerts(StreamJob):
 
     every = "5 seconds"
 
-    def __init__(self, spark: SparkSession, folder: str, up: float = 1.02, down: float = 0.98) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, up: float = 1.02, down: float = 0.98
+    ) -> None:
         super().__init__(spark, folder)
         self.up, self.down = up, down
         self.alerts = self.table("alerts", ALERTS)

@@ -78,6 +78,8 @@ class TradingBursts(StreamJob):
             .where("is_new")
         )
         if not self.bursts.is_empty():
-            absorbed = labelled.where(~F.col("is_new")).join(grown, ["symbol", "burst"], "left_semi")
+            absorbed = labelled.where(~F.col("is_new")).join(
+                grown, ["symbol", "burst"], "left_semi"
+            )
             grown = grown.unionByName(absorbed.drop("reach"))
         return grown.withColumn(REMOVED, ~F.col("is_new"))

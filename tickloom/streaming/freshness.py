@@ -91,5 +91,7 @@ class AverageFreshness(StreamJob):
             .withColumn("next", F.last(offer, ignorenulls=True).over(from_here_on))
             .where(F.col("block") == own_block)
             .where(F.col("is_new") | (in_time & F.col("next.is_new")))
-            .withColumn("answer", F.when(in_time & (F.col("write_count") > 0), F.col("next.snapshot")))
+            .withColumn(
+                "answer", F.when(in_time & (F.col("write_count") > 0), F.col("next.snapshot"))
+            )
         )

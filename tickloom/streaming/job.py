@@ -85,7 +85,8 @@ class StreamJob(ABC):
         if not self.aggregate_mode:
             return {}
         default = min(64, max(2, self.spark.sparkContext.defaultParallelism // 8))
-        return {"spark.sql.shuffle.partitions": str(int_setting(self.spark, STATE_PARTITIONS, default))}
+        partitions = int_setting(self.spark, STATE_PARTITIONS, default)
+        return {"spark.sql.shuffle.partitions": str(partitions)}
 
 
 def add_aggregates(sink: Sink, rows: DataFrame, token: str) -> None:

@@ -57,14 +57,17 @@ class TradeIngest(StreamJob):
             if not self.strict:
                 self.dead_letters.add(records.where(is_dead), token)
             elif dead := records.where(is_dead).first():
-                raise UndecodableRecord(f"partition {dead.partition_id}, offset {dead.record_offset}")
+                raise UndecodableRecord(
+                    f"partition {dead.partition_id}, offset {dead.record_offset}"
+                )
             self.trades.add(self._last_trades(records), token)
 
     def _last_trades(self, records: DataFrame) -> DataFrame:
         appended = F.lit(0) if self.ordered_by_offset else F.unix_micros("append_ts")
-        carried = appended.alias("appended"), "partition_id", "record_offset", "type", "ingestion_ts"
+        place = appended.alias("appended"), "partition_id", "record_offset"
+        trades = complete_trades(records, *place, "type", "ingestion_ts")
         order = ["appended", *_PLACE_IN_TOPIC]
-        return last_per_key(complete_trades(records, *carried), TRADE_KEY, order).withColumns(
+        return last_per_key(trades, TRADE_KEY, order).withColumns(
             {"uuid": row_uuid("record", *_PLACE_IN_TOPIC), "write_order": F.array(*order)}
         )
 
@@ -126,5 +129,7 @@ def run_processor(spark: SparkSession, settings: Settings, live: bool = True) ->
     )
     average = RunningAverage(spark, f"{tables.folder}/average_query", averages)
     ingest.every, average.every = settings.triggers.trades, settings.triggers.averages
-    queries = (job.start(stream_topic(spark, settings.topic), live=live) for job in (ingest, average))
+    queries = (
+        job.start(stream_topic(spark, settings.topic), live=live) for job in (ingest, average)
+    )
     supervise(queries, live)

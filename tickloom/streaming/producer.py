@@ -69,7 +69,9 @@ class Producer(StreamJob):
     def _keep_active(self, messages: DataFrame) -> DataFrame:
         if self._inline_filter is not None:
             return messages.withColumn("data", self._inline_filter)
-        mentions = messages.select("frame_id", F.explode(F.array_distinct("data.s")).alias("symbol"))
+        mentions = messages.select(
+            "frame_id", F.explode(F.array_distinct("data.s")).alias("symbol")
+        )
         active = (
             join_lookup(mentions, active_symbols(self.ticker_report.read()), ["symbol"])
             .groupBy("frame_id")

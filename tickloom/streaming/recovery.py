@@ -13,7 +13,7 @@ _CRASH = "rehearsed crash between a batch's write and its commit"
 
 
 def deliver_in_order(rows: DataFrame, position: Column, folder: str, parts: int) -> Iterator[int]:
-    """Publish ``rows`` to a folder in consecutive ranges of a non-null integer, pausing after each."""
+    """Publish ``rows`` to a folder in rising ranges of a non-null integer, pausing after each."""
     shares = [part / parts for part in range(1, parts + 1)]
     cuts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or [0] * parts
     for part in range(parts):

@@ -39,12 +39,13 @@ class LastPrices(StreamJob):
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         day, price = utc_date("trade_ts").alias("day"), F.col("price")
+        tick = F.struct("trade_ts", "message_id", "trade_index", price, "volume")
         return (
             complete_trades(messages, "message_id")
             .where(is_positive("price"))
             .groupBy("symbol")
             .agg(
-                F.max(F.struct("trade_ts", "message_id", "trade_index", price, "volume")).alias("last"),
+                F.max(tick).alias("last"),
                 F.max(F.struct(day, price))["price"].alias("day_high"),
                 (-F.max(F.struct(day, (-price).alias("price")))["price"]).alias("day_low"),
             )
@@ -85,7 +86,9 @@ class FrequentLotSizes(StreamJob):
         return (
             self.sizes.read()
             .where(F.col("symbol_trades") >= min_trades)
-            .select("symbol", "symbol_trades", F.inline("sizes").alias("lot_size", "count_estimate"))
+            .select(
+                "symbol", "symbol_trades", F.inline("sizes").alias("lot_size", "count_estimate")
+            )
             .where(F.col("count_estimate") >= _REPORTED_SHARE * F.col("symbol_trades"))
             .select("symbol", "lot_size", "symbol_trades", "count_estimate")
         )

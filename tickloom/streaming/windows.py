@@ -58,7 +58,11 @@ class TumblingAverage(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, width: int = 10 * SECOND, lateness: int = 10 * SECOND
+        self,
+        spark: SparkSession,
+        folder: str,
+        width: int = 10 * SECOND,
+        lateness: int = 10 * SECOND,
     ) -> None:
         super().__init__(spark, folder)
         self.width, self.lateness = width, lateness
