@@ -10,11 +10,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.compare import assert_same_rows, records, tuples
+from tests.compare import assert_matches_sql, assert_same_rows, records, tuples
 from tests.odd_market import BAD_NUMBERS, MIDNIGHT, table
 from tickloom.functions.times import DAY, MINUTE
 from tickloom.jobs import exports, intake, loading, maintenance
 from tickloom.plans.feed import validate_tickers
+from tickloom.plans.tables import RETIRE_OLD_TRADES_SQL
 from tickloom.sources.captures import read_capture, read_log
 from tickloom.sources.market_tables import TRADES
 from tickloom.sources.table import Table
@@ -71,8 +72,9 @@ def test_replaying_the_averages_again_adds_no_rows(log, tmp_path):
 
 def test_retention_moves_rows_out_of_the_raw_tier_as_the_log_grows(spark, log, tmp_path):
     retention = maintenance.Retention(spark, str(tmp_path))
-    retention.rebuild(log.where(F.unix_millis("ingestion_ts") < MIDNIGHT))
-    retention.rebuild(log)
+    is_early = F.unix_millis("ingestion_ts") < MIDNIGHT
+    retention.take_in(log.where(is_early), "early")
+    retention.take_in(log.where(~is_early), "late")
     times = records(log.select("trade_ts", "ingestion_ts"))
     cutoff = (max(row["ingestion_ts"] for row in times) - DAY) // MINUTE * MINUTE
     recent = log.where(F.unix_micros("trade_ts") >= cutoff)
@@ -80,6 +82,27 @@ def test_retention_moves_rows_out_of_the_raw_tier_as_the_log_grows(spark, log, t
     assert retention.minutes().agg(F.sum("trade_count")).first()[0] == len(times)
 
 
+def test_retention_counts_nothing_twice_across_a_stop_and_reruns(spark, odd_market, log, tmp_path):
+    def fail(rows, token):
+        raise OSError("made-up outage")
+
+    even, odd = (log.where(F.pmod("write_id", F.lit(2)) == rest) for rest in (0, 1))
+    stopping = maintenance.Retention(spark, str(tmp_path))
+    stopping.take_in(even, "even")
+    before = tuples(stopping.minutes())
+    stopping.raw.replace = fail
+    with pytest.raises(OSError):
+        stopping.take_in(odd, "odd")
+
+    retention = maintenance.Retention(spark, str(tmp_path))
+    assert_same_rows(retention.minutes(), before)
+    with pytest.raises(RuntimeError, match="stopped midway"):
+        retention.take_in(odd, "another")
+    for writes, delivery in [(odd, "odd"), (odd, "odd"), (even, "even")]:
+        retention.take_in(writes, delivery)
+    assert_matches_sql(retention.minutes(), RETIRE_OLD_TRADES_SQL, odd_market)
+
+
 def test_screening_puts_every_row_whole_into_one_folder(spark, log, tmp_path):
     intake.split_ticks(log, str(tmp_path / "ticks"))
     folders = [str(tmp_path / "ticks" / f"outcome={name}") for name in ("clean", "rejected")]

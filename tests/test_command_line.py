@@ -7,11 +7,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests import by_hand
+from tests.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.odd_market import MIDNIGHT, table
 from tickloom.analytics.charts import ChartSource
 from tickloom.cli import main
 from tickloom.jobs.loading import archive_frames
+from tickloom.operators.trades import stored_trades
 from tickloom.plans.catalog import PLANS
 from tickloom.plans.feed import VALIDATE_TICKERS_SQL
 from tickloom.plans.live import CANDLES_STREAM_SQL
@@ -99,6 +101,31 @@ def test_watching_messages_and_showing_the_result(spark, odd_market, tmp_path):
     assert_matches_sql(spark.read.parquet(output), CANDLES_STREAM_SQL, odd_market)
 
 
+def test_a_live_job_can_read_the_topic(spark, odd_market, settings_file, tmp_path):
+    records = read_capture(spark, odd_market, "topic_records")
+    records.write.parquet(str(tmp_path / "topic"))
+    job, output = ["trade-log", "--folder", str(tmp_path / "job")], str(tmp_path / "result")
+    main(["watch", *job, "--catch-up", "--settings", str(settings_file)])
+    main(["show", *job, "--output", output])
+    messages = filter(None, (by_hand.decode(row.value) for row in records.collect()))
+    trades = [(trade["s"], trade["t"]) for data, _ in messages for trade in data]
+    expected = [(s, 1000 * t) for s, t in trades if 0 <= t <= by_hand.LAST_MILLISECOND]
+    assert_same_rows(spark.read.parquet(output).select("symbol", "trade_ts"), expected)
+
+
+def test_a_capture_of_the_tables_is_a_write_log(spark, odd_market, settings_file, any_limits):
+    folder = settings_file.parent
+    read_capture(spark, odd_market, "topic_records").repartition(2).write.parquet(f"{folder}/topic")
+    main(["process", "--settings", str(settings_file), "--catch-up"])
+    main(["capture", "--settings", str(settings_file), f"{folder}/capture"])
+    trades, history = market_tables(spark, load_settings(settings_file).tables)
+    log = read_capture(spark, f"{folder}/capture", "trade_log")
+    assert_same_rows(log.select("write_id"), zip(range(1, trades.versions().count() + 1)))
+    assert_same_rows(stored_trades(log).select("uuid"), trades.read().select("uuid").collect())
+    snapshots = read_capture(spark, f"{folder}/capture", "avg_snapshots")
+    assert_same_rows(snapshots, tuples(history.read().select(*snapshots.columns)))
+
+
 def test_backfilling_the_processor_s_table(spark, odd_market, settings_file, tmp_path):
     archive_frames(read_capture(spark, odd_market, "feed_frames"), str(tmp_path / "archive"))
     main(["backfill", "--settings", str(settings_file), "--archive", str(tmp_path / "archive")])

@@ -151,7 +151,9 @@ def refresh_panels(
     in_span = (F.col("ingestion_ts") > shifted(now, -span)) & (F.col("ingestion_ts") <= now)
     # Only a later write can overwrite a trade of the span, so older ones need not be read.
     first_write = log.where(in_span).agg(F.min("write_id")).scalar()
-    writes = log.where(F.col("write_id") >= first_write).join(targets, "symbol", "left_semi")
+    writes = join_lookup(
+        log.where(F.col("write_id") >= first_write), targets.select("symbol"), ["symbol"], "semi"
+    )
     trade_points = (
         stored_trades(writes)
         .where(in_span)

@@ -7,7 +7,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.analytics.charts import AGGREGATES, TRADES, ChartSource
+from tickloom.jobs.exports import capture_tables
 from tickloom.jobs.loading import backfill
+from tickloom.operators.messages import topic_messages
 from tickloom.plans.catalog import PLANS
 from tickloom.plans.feed import validate_tickers
 from tickloom.runtime import run_folder
@@ -16,6 +18,7 @@ from tickloom.settings import Settings, SettingsError, load_settings
 from tickloom.sources.captures import stream_files
 from tickloom.sources.files import write_parquet
 from tickloom.sources.store import STORED_AVERAGES, STORED_TRADES
+from tickloom.sources.topic import stream_topic
 from tickloom.streaming.alerts import PriceJumpAlerts
 from tickloom.streaming.bursts import TradingBursts
 from tickloom.streaming.deduplicate import MessageDeduplicator
@@ -59,9 +62,12 @@ def _publish(args: argparse.Namespace) -> None:
 
 
 def _watch(args: argparse.Namespace) -> None:
-    """Run one live job on the messages that arrive in a folder."""
-    spark, live = _session({}), not args.catch_up
-    messages = stream_files(spark, args.messages, TRADE_MESSAGES)
+    """Run one live job on the topic, or on the messages that arrive in a folder."""
+    spark, live = _session(args.settings.spark if args.settings else {}), not args.catch_up
+    if args.settings:
+        messages = topic_messages(stream_topic(spark, args.settings.topic))
+    else:
+        messages = stream_files(spark, args.messages, TRADE_MESSAGES)
     supervise([LIVE_JOBS[args.job](spark, args.folder).start(messages, live=live)], live)
 
 
@@ -79,6 +85,11 @@ def _backfill(args: argparse.Namespace) -> None:
     print(checked_frames)
 
 
+def _capture(args: argparse.Namespace) -> None:
+    """Write both Parquet tables to a folder that plans can be run over."""
+    capture_tables(*market_tables(_session(args.settings.spark), args.settings.tables), args.folder)
+
+
 def _recent(args: argparse.Namespace) -> None:
     """Give a symbol's recent trades or running averages."""
     spark = _session(args.settings.spark)
@@ -156,10 +167,13 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--frames", required=True, help="the folder that feed frames arrive in")
     publish.add_argument("--tickers", required=True, help="holds subscriptions and symbol_lookups")
     watch = command("watch", _watch, job, catch_up)
-    watch.add_argument("--messages", required=True, help="the folder that messages arrive in")
+    source = watch.add_mutually_exclusive_group(required=True)
+    source.add_argument("--settings", type=_settings, help="the settings file that names the topic")
+    source.add_argument("--messages", help="the folder that messages arrive in")
     command("show", _show, job, output)
     reload = command("backfill", _backfill, settings)
     reload.add_argument("--archive", required=True, help="frames as JSON lines")
+    command("capture", _capture, settings).add_argument("folder")
     recent = command("recent", _recent, settings, output)
     recent.add_argument("table", choices=(TRADES, AGGREGATES))
     recent.add_argument("symbol")

@@ -1,13 +1,16 @@
-"""Batch jobs that hand logged trades to others. Each writes a new folder and reads it back."""
+"""Batch jobs that hand trades to others, each in a new folder."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.operators.messages import pack_messages
+from tickloom.operators.series import Series, row_no
 from tickloom.operators.tickers import route_to_lists
-from tickloom.schemas import MESSAGE
-from tickloom.sources.files import save_parquet
+from tickloom.schemas import CAPTURES, MESSAGE
+from tickloom.sources.files import save_parquet, write_parquet
 from tickloom.sources.store import in_store_types
+from tickloom.sources.table import Table
 from tickloom.sources.text_files import read_csv, read_json_lines, write_csv, write_json_lines
 
 REPLAY_LINE = f"ingestion_ts timestamp, message_no bigint, {MESSAGE}"
@@ -17,6 +20,18 @@ EXPORTED_TRADE = (
 )
 
 
+def capture_tables(trades: Table, history: Table, folder: str) -> None:
+    """Write the processor's tables as the ``trade_log`` and ``avg_snapshots`` that reports read.
+
+    The log numbers the stored versions in the order in which they beat each other. Writes that
+    their own batch or a compaction has collapsed are no longer there.
+    """
+    versions = trades.versions().withColumn("write_order", F.coalesce("write_order", F.array()))
+    log = Series.of(versions, [], ["write_order", "commit_no", "uuid"]).scan(write_id=row_no()).rows
+    for name, rows in (("trade_log", log), ("avg_snapshots", history.read())):
+        write_parquet(rows.to(StructType.fromDDL(CAPTURES[name])), f"{folder}/{name}.parquet")
+
+
 def export_messages(log: DataFrame, folder: str, size: int = 25) -> DataFrame:
     """Write the log as JSON lines, each a valid feed message that also names its batch."""
     write_json_lines(pack_messages(log, size), folder)

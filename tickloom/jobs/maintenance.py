@@ -7,7 +7,7 @@ from tickloom.functions.ids import row_uuid
 from tickloom.functions.times import DAY, HOUR, MINUTE, instant, shifted, slot_start
 from tickloom.functions.values import is_positive, notional, sum_where
 from tickloom.operators.averages import average_history, validity_periods
-from tickloom.operators.trades import TRADE_KEY, last_price
+from tickloom.operators.trades import TRADE_KEY, TRADE_ORDER
 from tickloom.schemas import TRADE_LOG
 from tickloom.sources.table import Table, TableSpec
 
@@ -17,7 +17,7 @@ COMPACTED_LOG = TableSpec(f"{TRADE_LOG}, write_count bigint", keys=TRADE_KEY, **
 RECENT_LOG = TableSpec(TRADE_LOG, time="trade_ts", date="trade_date")
 MINUTE_SUMMARIES = TableSpec(
     "symbol string, minute_start timestamp, trade_count bigint, volume double, notional double, "
-    "last_price double",
+    "last struct<trade_ts:timestamp,write_id:bigint,price:double>",
     time="minute_start",
 )
 REPLAYED_AVERAGES = TableSpec(
@@ -63,31 +63,48 @@ def compact_averages(snapshots: DataFrame, path: str) -> DataFrame:
 
 
 class Retention:
-    """The log in two tiers: recent trades whole, older ones as minute summaries."""
+    """The log in two tiers: recent trades whole, older ones as minute summaries.
+
+    Each delivery makes one commit in each tier, the summaries first. They count only once the raw
+    tier has the commit of the same number, so a stop in between counts nothing twice.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.raw = Table(spark, f"{folder}/raw", RECENT_LOG)
         self.summaries = Table(spark, f"{folder}/summaries", MINUTE_SUMMARIES)
 
-    def rebuild(self, log: DataFrame, keep: int = DAY) -> None:
-        """Split the log on the whole minute ``keep`` before its last write.
+    def take_in(self, writes: DataFrame, delivery: str, keep: int = DAY) -> None:
+        """Add new writes, and retire the minutes that ended ``keep`` before the last write.
 
-        If this stops between its two writes, it must be run again before the tiers are read.
+        Only the delivery and the raw tier are read. A delivery that was taken in is skipped.
         """
+        if self.raw.commit_no(delivery) is not None:
+            return
+        if self.summaries.commit_no(delivery) is None and self._is_unfinished():
+            raise RuntimeError("the last delivery stopped midway; take it in again first")
+        log = writes.unionByName(self.raw.read().drop(RECENT_LOG.date))
         last_write = log.agg(F.max(F.unix_micros("ingestion_ts"))).first()[0] or 0
         is_recent = F.col("trade_ts") >= slot_start(shifted(instant(last_write), -keep), MINUTE)
-        self.summaries.replace(self._summarize(log.where(~is_recent)))
-        self.raw.replace(log.where(is_recent))
+        self.summaries.add(self._summarize(log.where(~is_recent)), delivery, fold=False)
+        self.raw.replace(log.where(is_recent), delivery)
 
     def minutes(self) -> DataFrame:
-        """Minute summaries of the whole history, from both tiers."""
-        values = "trade_count", "volume", "notional", "last_price"
-
-        def tier(name: str, rows: DataFrame) -> DataFrame:
-            return rows.select("symbol", "minute_start", F.lit(name).alias("tier"), *values)
+        """Minute summaries of the whole history. Late trades add to minutes already retired."""
+        retired = self.summaries.versions().where(F.col("commit_no") <= self.raw.last_commit_no())
+        tier = F.when(F.count("commit_no") > 0, "summary").otherwise("raw")
+        return (
+            self._summarize(self.raw.read())
+            .unionByName(retired, allowMissingColumns=True)
+            .groupBy("symbol", "minute_start")
+            .agg(
+                tier.alias("tier"),
+                *[F.sum(name).alias(name) for name in ("trade_count", "volume", "notional")],
+                F.max("last")["price"].alias("last_price"),
+            )
+        )
 
-        recent = tier("raw", self._summarize(self.raw.read()))
-        return recent.unionByName(tier("summary", self.summaries.read()))
+    def _is_unfinished(self) -> bool:
+        return self.summaries.last_commit_no() > self.raw.last_commit_no()
 
     @staticmethod
     def _summarize(log: DataFrame) -> DataFrame:
@@ -96,7 +113,7 @@ class Retention:
             F.count("*").alias("trade_count"),
             sum_where(is_priced, "volume").alias("volume"),
             sum_where(is_priced, notional()).alias("notional"),
-            last_price().alias("last_price"),
+            F.max(F.struct(*TRADE_ORDER, "price")).alias("last"),
         )
 
 

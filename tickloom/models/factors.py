@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickloom.analytics.returns import with_enough_returns
 from tickloom.functions.times import MINUTE, slot_no
+from tickloom.operators.skew import slots_per_task
 from tickloom.runtime import int_setting
 
 MAX_BLOCK_CELLS = "spark.tickloom.factors.maxBlockCells"
@@ -39,10 +40,11 @@ def return_factors(returns: DataFrame, factors: int = 3, min_returns: int = 10)
 
     factors = min(factors, symbols)
     width = max(int_setting(spark, MAX_BLOCK_CELLS, 1 << 22) // symbols, factors + _SPARE_VECTORS)
+    stretch = slots_per_task(spark, minutes, at_most=width)
     images = np.random.default_rng(0).normal(size=(symbols, min(width, symbols)))
     for _ in range(_MAX_PASSES):
         block = np.linalg.qr(images).Q
-        images = _correlation_times(block, returns, scales, minutes, width)
+        images = _correlation_times(block, returns, scales, minutes, stretch)
         values, rotation = np.linalg.eigh(block.T @ images)
         values, rotation = values[::-1][:factors], rotation[:, ::-1][:, :factors]
         loadings = block @ rotation

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import floor_div
+from tickloom.operators.skew import slots_per_task
 from tickloom.runtime import int_setting
 
 TILE_SERIES = "spark.tickloom.correlation.tileSeries"
@@ -29,7 +30,8 @@ def pairwise_correlation(points: DataFrame, min_shared: int) -> DataFrame:
     is constant over the shared slots. ``points`` is read twice and should be materialized.
     """
     spark = points.sparkSession
-    names = points.agg(F.approx_count_distinct("name")).first()[0]
+    names, slots = points.agg(*map(F.approx_count_distinct, ("name", "slot"))).first()
+    period = slots_per_task(spark, slots, at_most=int_setting(spark, TILE_SLOTS, 8192))
     blocks = names // int_setting(spark, TILE_SERIES, 256) + 1
     own, other = F.col("block"), F.col("other_block")
     sums = (
@@ -38,7 +40,7 @@ def pairwise_correlation(points: DataFrame, min_shared: int) -> DataFrame:
         .groupBy(
             F.least(own, other).alias("left"),
             F.greatest(own, other).alias("right"),
-            floor_div(F.col("slot"), int_setting(spark, TILE_SLOTS, 8192)).alias("period"),
+            floor_div(F.col("slot"), period).alias("period"),
         )
         .applyInPandas(_multiply_tiles, _TILE_RESULT)
         .groupBy("name_a", "name_b")

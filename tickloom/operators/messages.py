@@ -9,6 +9,8 @@ from tickloom.functions.values import is_finite
 from tickloom.functions.wire import decode_message
 from tickloom.operators.series import Series, row_no
 
+_MAX_PARTITIONS = 1 << 16
+
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Add ``decoded``, ``data`` and ``type`` to topic records; the last two null if undecodable."""
@@ -17,6 +19,24 @@ def decode_records(records: DataFrame) -> DataFrame:
     )
 
 
+def topic_messages(records: DataFrame) -> DataFrame:
+    """The decodable records as the live jobs take them; ids rise with a partition's offsets."""
+    partition = F.col("partition_id")
+    fitting = F.when(partition < _MAX_PARTITIONS, partition).otherwise(
+        F.raise_error(f"message ids need a topic of at most {_MAX_PARTITIONS} partitions")
+    )
+    return (
+        decode_records(records)
+        .where("decoded")
+        .select(
+            (F.col("record_offset") * _MAX_PARTITIONS + fitting).alias("message_id"),
+            F.col("append_ts").alias("arrival_ts"),
+            "data",
+            "type",
+        )
+    )
+
+
 def flatten(messages: DataFrame, *carried: Column | str) -> DataFrame:
     """One row per element of ``data``, under the tables' column names, with ``carried`` beside it.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.runtime import int_setting, shuffle_partitions
@@ -17,6 +17,8 @@ _ALWAYS_FITS = 50_000
 _NEVER_FITS = 4_000_000
 # Enough to measure a key at the limit to within a few percent.
 _SAMPLES_AT_LIMIT = 500
+# With fewer, a task's partial sums would far outweigh the points that they sum up.
+_FEWEST_SLOTS = 256
 
 
 @dataclass(frozen=True)
@@ -42,3 +44,8 @@ class KeySizes:
     @property
     def all_fit(self) -> bool:
         return self.largest <= self.limit
+
+
+def slots_per_task(spark: SparkSession, slots: int, at_most: int) -> int:
+    """How many time slots to hand to a task, so that a short history is shared out too."""
+    return min(at_most, max(_FEWEST_SLOTS, slots // shuffle_partitions(spark)))

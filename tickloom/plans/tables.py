@@ -136,7 +136,7 @@ from trade_log qualify write_id = max(write_id) over (partition by symbol, trade
 def retire_old_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the last day of the log in full and older trades as minute summaries."""
     retention = maintenance.Retention(spark, run_folder(spark, "retention"))
-    retention.rebuild(read_log(spark, data_dir))
+    retention.take_in(read_log(spark, data_dir), "capture")
     return retention.minutes()
 
 

@@ -85,6 +85,10 @@ class Table:
         """Whether the writer knows of no commit."""
         return self._next_number() == 1
 
+    def last_commit_no(self) -> int:
+        """The number of the newest write that a reader sees now; 0 if there is none."""
+        return max((commit.last for commit in self._live_folders(self._list_commits())), default=0)
+
     def commit_no(self, token: str) -> int | None:
         """The number of the write made under ``token``, if there is one."""
         attempts = (commit for commit in self._own_commits() if commit.token == token)
@@ -114,9 +118,9 @@ class Table:
         if fold and span:
             self.compact(since=number - span + 1)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(self._clustered(rows), 1, self._next_number(), "rows", "replace")
+    def replace(self, rows: DataFrame, token: str = "replace") -> None:
+        """Make ``rows`` the whole table, whether or not ``token`` was written before."""
+        self._write(self._clustered(rows), 1, self._next_number(), "rows", token)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the days they fall on; other days stay."""

@@ -80,11 +80,14 @@ class StreamJob(ABC):
         """Process the input that is present now, then stop."""
         supervise([self.start(*sources, live=False)], live=False)
 
+    def state_partitions(self, cores: int) -> int:
+        """State that is per symbol and fed by partial aggregates needs few partitions."""
+        return min(64, max(2, cores // 8))
+
     def _state_settings(self) -> dict[str, str]:
-        """State is per symbol and fed by partial aggregates, so it needs few partitions."""
         if not self.aggregate_mode:
             return {}
-        default = min(64, max(2, self.spark.sparkContext.defaultParallelism // 8))
+        default = self.state_partitions(self.spark.sparkContext.defaultParallelism)
         partitions = int_setting(self.spark, STATE_PARTITIONS, default)
         return {"spark.sql.shuffle.partitions": str(partitions)}
 

@@ -105,6 +105,10 @@ class WatermarkedAverage(StreamJob):
         self.width, self.lateness, self.max_lead = width, lateness, max_lead
         self.windows = self.table("windows", CLOSED_WINDOWS)
 
+    def state_partitions(self, cores: int) -> int:
+        """A batch that catches up opens as many windows as its trades fall in."""
+        return cores
+
     def prepare(self, messages: DataFrame) -> DataFrame:
         return (
             complete_trades(messages, "arrival_ts")
