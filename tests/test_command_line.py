@@ -137,6 +137,8 @@ def test_backfilling_the_processor_s_table(spark, odd_market, settings_file, tmp
 def test_listing_and_running_plans(spark, odd_market, tmp_path, capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(PLANS)
+    main(["describe", "validate_tickers"])
+    assert "One row per list and ticker" in capsys.readouterr().out
     main(["run", "validate_tickers", odd_market, "--output", str(tmp_path / "result")])
     assert_matches_sql(
         spark.read.parquet(str(tmp_path / "result")), VALIDATE_TICKERS_SQL, odd_market

@@ -1,6 +1,7 @@
 """Market-trade streams on Spark: run a stream, load or read the tables, or run any plan."""
 
 import argparse
+import inspect
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
@@ -129,6 +130,11 @@ def _list(args: argparse.Namespace) -> None:
         print(f"{name:30}{plan.__doc__.splitlines()[0]}")
 
 
+def _describe(args: argparse.Namespace) -> None:
+    """Say what one plan is for and which rows it returns."""
+    print(inspect.getdoc(PLANS[args.plan]))
+
+
 def _session(options: Mapping[str, str]) -> SparkSession:
     return SparkSession.builder.config(map=dict(options)).getOrCreate()
 
@@ -185,4 +191,5 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("plan", choices=PLANS, metavar="plan")
     run.add_argument("data_dir")
     command("list", _list)
+    command("describe", _describe).add_argument("plan", choices=PLANS, metavar="plan")
     return parser

@@ -11,7 +11,11 @@ from tickloom.sources.captures import read_capture, read_log
 
 
 def upsert_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what the key of symbol and millisecond overwrites, and how that moves the average."""
+    """Measure the cost of keying trades by symbol and millisecond.
+
+    One row per symbol. An overwritten write is a repeat if its price and volume survive, and lost
+    if not. The two means show why the table and the running average disagree.
+    """
     return log_quality.upsert_losses(read_log(spark, data_dir))
 
 
@@ -33,7 +37,10 @@ from writes group by symbol
 
 
 def trade_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each write an insert, update or repeat of its key, for consumers that keep a copy."""
+    """Describe what each write did to the keyed table, for consumers that keep a copy of it.
+
+    One row per write: an ``insert``, an ``update`` or a ``repeat``, with the row that it replaced.
+    """
     return log_quality.change_feed(read_log(spark, data_dir))
 
 
@@ -50,7 +57,11 @@ window w as (partition by symbol, trade_ts order by write_id)
 
 
 def reconcile_messages_with_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the keys on which received messages and stored trades agree, differ or are missing."""
+    """Check that what was received is what was stored.
+
+    One row per symbol and day, counting the keys whose price and volume agree, those that differ,
+    and those on one side only.
+    """
     messages = read_capture(spark, data_dir, "trade_messages")
     return log_quality.reconcile(messages, read_log(spark, data_dir))
 
@@ -67,7 +78,11 @@ group by 1, 2
 
 
 def ingestion_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact percentiles of the delay from trade to table, per symbol and day."""
+    """Show how long trades take to reach the table.
+
+    One row per symbol and ingestion day. Percentiles are lags that really occurred; a write is late
+    after 10 seconds.
+    """
     return log_quality.lag_percentiles(read_log(spark, data_dir))
 
 
@@ -86,7 +101,11 @@ from days
 
 
 def watermark_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the trades that 10-second windows would lose at each watermark delay."""
+    """Show what a watermark would cost before one is switched on.
+
+    One row per symbol and delay of 0, 10, 60 or 600 seconds: the writes whose 10-second window the
+    earlier batches would already have closed.
+    """
     return log_quality.watermark_losses(read_log(spark, data_dir))
 
 
@@ -111,7 +130,10 @@ from trials group by all
 
 
 def symbol_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find long pauses in each symbol's trades, and tell a quiet symbol from an outage."""
+    """List the times when a symbol did not trade for over five minutes.
+
+    One row per pause. If the rest of the market has no writes in it either, the feed was down.
+    """
     return log_quality.symbol_silences(read_log(spark, data_dir))
 
 
@@ -130,7 +152,11 @@ qualify silent_until > silent_from + interval 5 minute
 
 
 def screen_bad_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set apart and return the trades with impossible values or times, or with prices far off."""
+    """Separate implausible trades from clean ones, and return the former.
+
+    One row per reject: a price or volume that is not positive, a time over a week behind or 10
+    seconds ahead, or a price off by a factor of two from the median of the eleven around it.
+    """
     written = intake.split_ticks(read_log(spark, data_dir), run_folder(spark, "screened-ticks"))
     return written.where(F.col("outcome") == "rejected").select(
         "write_id", "symbol", "trade_ts", "price", "reason", "median_price"
@@ -156,7 +182,10 @@ from tested where tested.reason is null qualify price > 2 * median_price or pric
 
 
 def batch_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pauses between the trade query's batches, and tell a hold-up from an idle feed."""
+    """Find pauses between the trade query's batches, and tell a hold-up from an idle feed.
+
+    One row per pause of over 10 seconds, with the writes of the batch that ended it.
+    """
     return capacity.batch_stalls(read_log(spark, data_dir))
 
 
@@ -174,7 +203,10 @@ from batches where resumed_ts > paused_ts + interval 10 second
 
 
 def store_partition_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size each symbol's partition in the wide-column store, and say when it passes 100 MB."""
+    """Size each symbol's partition in the wide-column store, and say when it passes 100 MB.
+
+    One row per symbol. A partition with few days left needs a time bucket in its key, or retention.
+    """
     return capacity.partition_sizes(read_log(spark, data_dir))
 
 

@@ -14,7 +14,11 @@ _REQUESTS = f"""requests as (
 
 
 def live_chart_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every request of the price and volume chart with the trades stored at its moment."""
+    """Replay the saved requests of the price and volume chart.
+
+    One row per request and point, numbered in time order. A request names an alias or a symbol and
+    sees only what had been written by its own moment, so it gets the answer it got then.
+    """
     return charts.answer_trade_requests(
         read_capture(spark, data_dir, "chart_requests"),
         read_capture(spark, data_dir, "symbol_aliases"),
@@ -37,7 +41,11 @@ from points
 
 
 def live_chart_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every request of the aggregated chart with the recent running averages."""
+    """Replay the saved requests of the running-average chart.
+
+    One row per request and snapshot written in the minutes that it looks back, numbered in time
+    order.
+    """
     return charts.answer_average_requests(
         read_capture(spark, data_dir, "chart_requests"),
         read_capture(spark, data_dir, "symbol_aliases"),
@@ -56,7 +64,11 @@ where source_table = 'aggregates' and ingestion_ts between bound and requested_t
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh every panel's series for the last 30 minutes, within its point limits."""
+    """Compute what all dashboard panels show at the moment of the log's last write.
+
+    One row per series and point of the last 30 minutes. Where a panel limits its points or their
+    spacing, the newest point of each interval stays.
+    """
     return charts.refresh_panels(
         read_capture(spark, data_dir, "panel_targets"),
         read_log(spark, data_dir),
@@ -87,7 +99,10 @@ qualify row_number() over (
 
 
 def price_volume_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole price and volume history of every alias, as named series for a two-axis chart."""
+    """Give each alias's stored trades as two named series, for a chart with two axes.
+
+    Two rows per alias and stored trade. Nulls stay, so that both series line up.
+    """
     aliases = read_capture(spark, data_dir, "symbol_aliases")
     return charts.price_volume_series(aliases, read_log(spark, data_dir))
 
@@ -103,7 +118,10 @@ from (
 
 
 def average_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole running-average history of every alias, as a named series."""
+    """Give each alias's whole history of running averages as a named series.
+
+    One row per alias and snapshot, retried batches included.
+    """
     aliases = read_capture(spark, data_dir, "symbol_aliases")
     return charts.average_series(aliases, read_capture(spark, data_dir, "avg_snapshots"))
 
@@ -116,7 +134,11 @@ from symbol_aliases join avg_snapshots using (symbol)
 
 
 def downsample_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce each symbol's stored history to at most 2000 points without hiding spikes."""
+    """Make each symbol's whole history small enough to draw.
+
+    One row per symbol and bucket of ingestion time, 2000 at most. A bucket keeps its lowest and
+    highest price beside the last, so spikes stay visible.
+    """
     return charts.downsample_prices(read_log(spark, data_dir))
 
 
@@ -138,7 +160,11 @@ from placed group by all
 
 
 def lookup_trades_by_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace many row ids at once, and tell whether each trade is still in the keyed table."""
+    """Find out what became of the trades with the given row ids.
+
+    One row per lookup: ``stored``, ``overwritten`` by a later write of its key, or ``unknown``. Ids
+    match in either case, but only in full.
+    """
     lookups = read_capture(spark, data_dir, "uuid_lookups")
     return charts.trace_uuids(lookups, read_log(spark, data_dir))
 
@@ -160,7 +186,11 @@ qualify row_number() over (partition by lookup_id order by write_id desc) = 1
 
 
 def trade_tape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's stored trades in time order, numbered for paging."""
+    """List each symbol's stored trades so that a client can page through them.
+
+    One row per stored trade, numbered from 1 by trade time, with the price before it and the wait
+    since.
+    """
     return charts.trade_tape(read_log(spark, data_dir))
 
 

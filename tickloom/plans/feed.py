@@ -12,7 +12,11 @@ from tickloom.sources.captures import read_capture
 
 
 def validate_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every subscription list against the symbol search."""
+    """Tell which tickers each list really receives, before a typo costs it a day of data.
+
+    One row per list and ticker. It is ``subscribed`` if a search for it found that very symbol,
+    ``invalid`` if not, and ``unchecked`` if the list waives validation.
+    """
     return check_tickers(
         read_capture(spark, data_dir, "subscriptions"),
         read_capture(spark, data_dir, "symbol_lookups"),
@@ -30,7 +34,11 @@ from subscriptions where ticker is not null group by list_name, ticker
 
 
 def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find tickers that never trade, trades that nobody asked for, and aliases without data."""
+    """Compare what is subscribed and shown with what actually trades.
+
+    One row per symbol: ``live`` or ``silent`` if some list receives it, ``unsolicited`` if it
+    trades unasked, and ``dead_alias`` if only a dashboard names it.
+    """
     return feed_health.subscription_coverage(
         active_symbols(validate_tickers(spark, data_dir)),
         read_capture(spark, data_dir, "symbol_aliases"),
@@ -59,7 +67,10 @@ from counted
 
 
 def quarantine_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split raw frames into valid messages and rejects, and give each frame's verdict."""
+    """Sort raw frames into messages and rejects, so that no frame is lost unnoticed.
+
+    One row per frame, with the first check that it fails as its verdict, or else its trade count.
+    """
     frames = read_capture(spark, data_dir, "feed_frames")
     written = intake.split_frames(frames, run_folder(spark, "checked-frames"))
     trade_count = F.array_size("data").cast("bigint")
@@ -70,7 +81,11 @@ QUARANTINE_FRAMES_SQL = f"with {FRAMES} select frame_id, verdict, trade_count fr
 
 
 def feed_connection_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each feed connection's lifetime, traffic, broken frames and longest silence."""
+    """Show how each socket connection behaved, to explain gaps in the data.
+
+    One row per connection. Its frames are counted as valid, ping, error or broken, beside the
+    longest wait between two of them.
+    """
     return feed_health.connection_health(read_capture(spark, data_dir, "feed_frames"))
 
 
@@ -94,19 +109,30 @@ from kinds group by connection_id
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the keys and JSON types that the feed really sends."""
+    """Take stock of the feed's keys and JSON types, to notice when the provider changes them.
+
+    One row per level (message or trade), key and type, with how often and when it was seen. Invalid
+    messages count too, as long as they are JSON objects.
+    """
     return feed_health.schema_drift(read_capture(spark, data_dir, "feed_frames"))
 
 
 def decode_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode a topic dump in bulk, setting undecodable records aside as dead letters."""
+    """Turn a dump of the topic back into nested messages.
+
+    One row per record. A value that is not exactly one message has ``decoded`` false, and its bytes
+    are kept in a dead-letter folder.
+    """
     records = read_capture(spark, data_dir, "topic_records")
     written = intake.decode_dump(records, run_folder(spark, "decoded-records"))
     return written.select("partition_id", "record_offset", "decoded", "data", "type")
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ranges of offsets missing from each topic partition."""
+    """Locate lost records by the holes they leave in a partition's offsets.
+
+    One row per hole, with the append times on both sides to narrow down when it happened.
+    """
     return feed_health.offset_gaps(read_capture(spark, data_dir, "topic_records"))
 
 
@@ -122,7 +148,10 @@ qualify missing_count > 0
 
 
 def topic_intake_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the topic's hourly load and skew against the processor's intake limit."""
+    """Show how close the topic's traffic comes to the processor's limit of 1000 records a batch.
+
+    One row per hour, with the busiest partition's share and the fullest 5 and 10 seconds.
+    """
     return feed_health.intake_load(read_capture(spark, data_dir, "topic_records"))
 
 
@@ -144,5 +173,9 @@ from counted group by hour_start
 
 
 def intake_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Help choose the intake limit: how far each query would fall behind at 10, 100 and 1000."""
+    """Help choose the intake limit: how far each query would fall behind at 10, 100 and 1000.
+
+    One row per hour with records, trigger interval and limit. A backlog carries over into later
+    hours.
+    """
     return capacity.intake_backlog(read_capture(spark, data_dir, "topic_records"))

@@ -8,38 +8,60 @@ from tickloom.sources.captures import read_log, read_trades
 
 
 def forecast_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each symbol's number of trades in the next minute, for load planning."""
+    """Forecast the load: each symbol's number of trades in the coming minute.
+
+    One row per symbol and traded minute of the test day, with the count that really followed.
+    """
     test_day = forecasts.last_ingestion_day(read_log(spark, data_dir))
     return forecasts.forecast_activity(read_trades(spark, data_dir), test_day)
 
 
 def forecast_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast a bound that each symbol's next one-minute move stays within 95% of the time."""
+    """Forecast a bound that 95% of one-minute moves stay within.
+
+    One row per symbol and return of the test day, with the size of the move that really came.
+    """
     test_day = forecasts.last_ingestion_day(read_log(spark, data_dir))
     return forecasts.forecast_volatility(minute_returns(read_trades(spark, data_dir)), test_day)
 
 
 def predict_tick_direction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict for each trade whether its symbol's next price change goes up."""
+    """Give the chance that a symbol's next price is higher than this one.
+
+    One row per trade of the test day that a different price follows, with what really happened.
+    """
     test_day = forecasts.last_ingestion_day(read_log(spark, data_dir))
     return forecasts.predict_tick_direction(read_trades(spark, data_dir), test_day)
 
 
 def cluster_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster symbols by activity, trade size and use of conditions."""
+    """Sort symbols into four kinds by how often, how large and under what conditions they trade.
+
+    One row per symbol with 10 priced trades. The clusters' numbers carry no meaning.
+    """
     return clusters.cluster_symbols(read_trades(spark, data_dir))
 
 
 def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three main common factors behind one-minute returns, and each symbol's loadings."""
+    """Explain the symbols' one-minute returns by three common factors.
+
+    One row per factor and symbol with 10 returns: the factor's variance and the symbol's weight in
+    it.
+    """
     return factors.return_factors(minute_returns(read_trades(spark, data_dir)))
 
 
 def score_unusual_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every trade by how far its size, price step and timing lie from its symbol's norm."""
+    """Point surveillance at the trades that least resemble their symbol's usual ones.
+
+    One row per priced trade, with a score and whether size, price step or timing drives it.
+    """
     return surveillance.score_trades(read_trades(spark, data_dir))
 
 
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each symbol's minutes as calm, busy or turbulent with a hidden Markov model."""
+    """Label each symbol's minutes as calm, busy or turbulent with a hidden Markov model.
+
+    One row per symbol and traded minute, with the probability of its label. Labels use hindsight.
+    """
     return regimes.market_regimes(read_trades(spark, data_dir))

@@ -22,7 +22,11 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_trade_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log every trade once, across a crash between a batch's write and its commit."""
+    """Log every trade once, across a crash between a batch's write and its commit.
+
+    One row per message and place in it, under an id that is the same in every run. Redeliveries add
+    nothing, and trades that share a millisecond all stay.
+    """
     job = TradeLog(spark, run_folder(spark, "trade-log"))
     rehearse_crash(job, _messages(spark, data_dir))
     restarted = TradeLog(spark, job.folder)
@@ -43,7 +47,11 @@ from logged
 
 
 def deduplicate_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove redelivered and resent messages from the stream."""
+    """Keep one copy of each message, since every copy would count in the averages.
+
+    One row per kept message. A copy repeats an id, or repeats the content of a message with a
+    smaller id that arrived within 10 seconds of it.
+    """
     job = MessageDeduplicator(spark, run_folder(spark, "deduplicate"))
     job.catch_up(_messages(spark, data_dir))
     element_count = F.array_size("data").cast("bigint").alias("element_count")
@@ -64,7 +72,11 @@ where not exists (
 
 
 def tumbling_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 10-second average of price times volume by trade time, up to 10 seconds late."""
+    """Average price times volume over each 10 seconds of trade time.
+
+    One row per symbol and window. Trades that arrive 10 seconds or more after their window's end go
+    to a table of their own.
+    """
     job = TumblingAverage(spark, run_folder(spark, "tumbling-average"))
     job.catch_up(_messages(spark, data_dir))
     return job.read()
@@ -79,7 +91,10 @@ from received where arrival_ts < window_start + interval 20 second group by all
 
 
 def watermarked_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 10-second averages that a 10-second watermark has closed, each written only once."""
+    """Give the 10-second averages to consumers that cannot take revisions.
+
+    One row per symbol and window that a 10-second watermark has closed; the newest are still open.
+    """
     job = WatermarkedAverage(spark, run_folder(spark, "watermarked-average"))
     job.catch_up(stream_capture(spark, data_dir, "trade_messages", ALL_FILES))
     return job.read()
@@ -96,7 +111,10 @@ group by all
 
 
 def sliding_vwap_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A one-minute volume-weighted price per symbol, advancing every 10 seconds."""
+    """Keep the volume-weighted price of the last minute current, in steps of 10 seconds.
+
+    One row per symbol and window with a priced trade. A trade counts in six windows, however late.
+    """
     job = SlidingVwap(spark, run_folder(spark, "sliding-vwap"))
     job.catch_up(_messages(spark, data_dir))
     return job.read()
@@ -111,7 +129,11 @@ from (select *, unnest(range(0, 60, 10)) as back from received_priced) group by
 
 
 def candles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-minute candles kept live, revised for late trades and blind to redeliveries."""
+    """Keep one-minute candles current as messages arrive.
+
+    One row per symbol and minute with a priced trade. A late trade revises its candle, even the
+    open; a redelivery does not.
+    """
     job = LiveCandles(spark, run_folder(spark, "live-candles"))
     job.catch_up(_messages(spark, data_dir))
     return job.read()
@@ -129,7 +151,10 @@ from (select distinct * from received_priced) group by all
 
 
 def trading_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each symbol's trades into bursts that pauses of over 10 seconds separate."""
+    """Keep track of the stretches in which a symbol trades without a break.
+
+    One row per burst. A pause of over 10 seconds ends one, and a late trade inside it may join two.
+    """
     job = TradingBursts(spark, run_folder(spark, "trading-bursts"))
     job.catch_up(_messages(spark, data_dir))
     return job.read()
@@ -149,7 +174,11 @@ from numbered group by s, burst
 
 
 def price_jump_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on price jumps of 2% or more, replaying the messages in order across a restart."""
+    """Alert on price jumps of 2% or more, replaying the messages in order across a restart.
+
+    One row per alert. Trades are compared as they arrive; one that is older than its symbol's
+    newest is ignored.
+    """
     folder = run_folder(spark, "price-jumps")
     inbox = f"{folder}/inbox"
     messages = read_capture(spark, data_dir, "trade_messages")
@@ -172,7 +201,11 @@ from fresh qualify p / previous_price >= 1.02 or p / previous_price <= 0.98
 
 
 def last_price_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each symbol's latest price and day range, labelled with its dashboard alias."""
+    """Keep a quote board current: each symbol's newest trade and that day's high and low.
+
+    One row per symbol, with its alias if it has one. Late trades may widen the range but never
+    replace a newer price.
+    """
     aliases = read_capture(spark, data_dir, "symbol_aliases")
     job = LastPrices(spark, run_folder(spark, "last-prices"), aliases)
     job.catch_up(_messages(spark, data_dir))
@@ -191,14 +224,22 @@ qualify row_number() over (partition by s order by t desc, message_id desc, trad
 
 
 def frequent_lot_sizes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each symbol's most frequent trade sizes in bounded memory."""
+    """Spot round lots and repeating orders, with a sketch of fixed size per symbol.
+
+    One row per symbol with 50 trades and frequent size. Every size above 2% of its trades is there,
+    and none below 1%.
+    """
     job = FrequentLotSizes(spark, run_folder(spark, "lot-sizes"))
     job.catch_up(_messages(spark, data_dir))
     return job.read()
 
 
 def average_freshness_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag written trades that no new running average follows within 30 seconds."""
+    """Check that the average query keeps up with the trade query.
+
+    One row per symbol and batch of writes, with the first average written in the 30 seconds from
+    then on. Without one the row is stale.
+    """
     job = AverageFreshness(spark, run_folder(spark, "average-freshness"))
     job.catch_up(
         stream_capture(spark, data_dir, "trade_log"), stream_capture(

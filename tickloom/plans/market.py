@@ -17,7 +17,10 @@ from tickloom.sources.captures import read_trades
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five biggest gainers and losers of every hour."""
+    """Rank each hour's five strongest risers and five strongest fallers.
+
+    One row per hour, direction and place, by the ratio of the hour's last price to its first.
+    """
     return activity.top_movers(read_trades(spark, data_dir))
 
 
@@ -40,7 +43,10 @@ from hours where price_ratio <> 1 qualify place <= 5
 
 
 def largest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten largest trades of each symbol and day, with their share of the day."""
+    """Pick out the ten block trades that weigh most in each symbol's day.
+
+    One row per symbol, day and place, with the trade's share of that day's whole value.
+    """
     return activity.largest_trades(read_trades(spark, data_dir))
 
 
@@ -54,12 +60,19 @@ from priced window w as (partition by symbol, trade_ts::date) qualify place <= 1
 
 
 def notional_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median and tail sizes of each symbol's trades."""
+    """Describe typical and extreme trade values, which a mean mixes up.
+
+    One row per symbol. The quantiles are real values whose rank is off by less than 0.1%.
+    """
     return activity.notional_quantiles(read_trades(spark, data_dir))
 
 
 def volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The volume traded at each price level per symbol and day, the busiest level marked."""
+    """Show at which prices each symbol's day was traded.
+
+    One row per symbol, day and price level, each about 0.1% wide. The level with most trades is
+    marked.
+    """
     return activity.volume_profile(read_trades(spark, data_dir))
 
 
@@ -78,7 +91,11 @@ from levels window w as (partition by symbol, trade_date)
 
 
 def condition_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each symbol's trading carries each condition code."""
+    """Break each symbol's trading down by condition code.
+
+    One row per symbol and code. A trade counts once under each of its codes, so shares may exceed 1
+    in sum.
+    """
     return activity.condition_usage(read_trades(spark, data_dir))
 
 
@@ -95,7 +112,11 @@ from coded group by all
 
 
 def cross_venue_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price gaps between venues that trade the same pair, minute by minute."""
+    """Find the minutes in which venues disagree on a pair's price.
+
+    One row per pair and minute with closes on two venues or more: the cheapest, the dearest, and
+    the gap in basis points.
+    """
     return venues.cross_venue_spreads(read_trades(spark, data_dir))
 
 
@@ -114,7 +135,11 @@ from pairs group by 1, 2 having venue_count >= 2
 
 
 def turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily turnover by symbol, venue and quote currency, with market shares."""
+    """Show where each day's value was traded.
+
+    Rows per symbol, per venue and in total, always within one quote currency, as currencies do not
+    add up. Symbols that are no pair count as ``other``.
+    """
     return venues.turnover_rollup(read_trades(spark, data_dir))
 
 
@@ -139,12 +164,19 @@ from members group by 1, 2, 3, 4
 
 
 def usd_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price every asset in USD each day, through the shortest chain of traded pairs."""
+    """Give every asset a daily USD price, also those that trade only against other assets.
+
+    One row per day and asset, with the number of pairs between it and USD and the last of them. An
+    asset with no way to USD has nulls.
+    """
     return venues.usd_cross_rates(read_trades(spark, data_dir))
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly realized volatility of each symbol from one-minute returns."""
+    """Measure how much each symbol's price shook in each hour.
+
+    One row per symbol and hour with a one-minute return. The figures are not annualized.
+    """
     return returns.realized_volatility(minute_returns(read_trades(spark, data_dir)))
 
 
@@ -158,7 +190,11 @@ from returns group by all
 
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each symbol moves with the rest of the market."""
+    """Tell how much of each symbol's movement is just the market's.
+
+    One row per symbol with 10 minutes to compare: the slope and fit of its returns on the mean
+    return of all other symbols.
+    """
     return returns.market_beta(minute_returns(read_trades(spark, data_dir)))
 
 
@@ -179,7 +215,10 @@ from paired where market is not null group by symbol having minute_count >= 10
 
 
 def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of one-minute returns between every two symbols."""
+    """Find the symbols whose one-minute returns go together.
+
+    One row per two symbols with returns in 10 of the same minutes, over those minutes only.
+    """
     return returns.return_correlations(minute_returns(read_trades(spark, data_dir)))
 
 
@@ -197,7 +236,11 @@ with {_CORRELATIONS} select * from correlations where symbol_a < symbol_b and mi
 
 
 def comoving_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group symbols that move together, directly or through a chain of others."""
+    """Gather symbols that carry the same risk.
+
+    One row per symbol with 15 returns. A correlation of 0.7 over 15 shared minutes links two
+    symbols, and a group is all that links connect.
+    """
     return returns.comoving_groups(minute_returns(read_trades(spark, data_dir)))
 
 

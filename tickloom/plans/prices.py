@@ -8,7 +8,11 @@ from tickloom.sources.captures import read_capture, read_trades
 
 
 def candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open, high, low, close and volume bars at five chart resolutions."""
+    """Build the bars of a candlestick chart, from 10 seconds to a day wide.
+
+    One row per symbol, width and bar with a priced trade. Late trades count in the bar of their own
+    time.
+    """
     return bars.candles(read_trades(spark, data_dir))
 
 
@@ -23,7 +27,10 @@ from (select *, unnest([10, 60, 300, 3600, 86400]) as width_seconds from priced)
 
 
 def notional_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bars that close on traded value instead of on the clock."""
+    """Sample prices by activity: a new bar for every 10,000 units of value traded.
+
+    One row per symbol and bar. Trades are not split, so a large one makes the bar numbers skip.
+    """
     return bars.notional_bars(read_trades(spark, data_dir))
 
 
@@ -43,7 +50,10 @@ from summed group by all
 
 
 def time_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly time-weighted average price, each price holding until the next trade."""
+    """Average each hour's price by how long it held, so that a flurry of trades cannot sway it.
+
+    One row per symbol and hour with a priced trade. The hour starts at the last price before it.
+    """
     return bars.time_weighted_prices(read_trades(spark, data_dir))
 
 
@@ -68,7 +78,11 @@ from overlaps_hour group by all
 
 
 def filled_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prices on a regular minute grid, carried through gaps of up to 30 minutes."""
+    """Give every symbol a price per minute, for tools that need evenly spaced series.
+
+    A minute without trades repeats the last close, for 30 minutes at most; ``age_minutes`` says how
+    old it is.
+    """
     return bars.filled_price_grid(read_trades(spark, data_dir))
 
 
@@ -85,7 +99,11 @@ qualify age_minutes = min(age_minutes) over (partition by symbol, minute_start)
 
 
 def order_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each minute's volume into buying and selling by the tick rule."""
+    """Estimate how much of each minute's volume was bought and how much sold.
+
+    One row per symbol and minute. An uptick is a buy, a downtick a sell, and an unchanged price
+    keeps the side before it.
+    """
     return bars.order_flow(read_trades(spark, data_dir))
 
 
@@ -104,7 +122,10 @@ from sided group by 1, 2
 
 
 def running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every trade the day's volume-weighted average price up to that trade."""
+    """Benchmark each trade against its day's volume-weighted price so far.
+
+    One row per priced trade, itself included. The sums start anew at midnight UTC.
+    """
     return trade_context.running_vwap(read_trades(spark, data_dir))
 
 
@@ -117,7 +138,11 @@ from priced window w as (partition by symbol, trade_ts::date order by trade_ts,
 
 
 def trailing_average_notional(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every trade the average of price times volume over its symbol's preceding minute."""
+    """Describe the 60 seconds that lead up to each trade.
+
+    One row per priced trade, with the count, mean value and price range of its symbol's trades in
+    that span, both ends included.
+    """
     return trade_context.trailing_average(read_trades(spark, data_dir))
 
 
@@ -132,7 +157,10 @@ window w as (partition by symbol order by epoch_us(trade_ts) range 60000000 prec
 
 
 def trade_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price impact: where the price stood 1, 10 and 60 seconds after every trade."""
+    """Measure each trade's impact by the price 1, 10 and 60 seconds later.
+
+    One row per priced trade. If nothing traded in between, the price of its own millisecond stands.
+    """
     return trade_context.markouts(read_trades(spark, data_dir))
 
 
@@ -154,7 +182,10 @@ asof join instants c on c.symbol = t.symbol and t.trade_ts + interval 60 second
 
 
 def trades_against_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every trade's value with the running average that was on show when it traded."""
+    """Tell how large each trade was beside the running average that the dashboard showed.
+
+    One row per priced trade, with the last finite snapshot up to its time, if there is one.
+    """
     snapshots = read_capture(spark, data_dir, "avg_snapshots")
     return trade_context.against_average(read_trades(spark, data_dir), snapshots)
 
@@ -172,7 +203,10 @@ from priced t asof left join shown s on s.symbol = t.symbol and trade_ts >= snap
 
 
 def price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A moving average of 20 minute closes with bands of two standard deviations."""
+    """Draw a channel around the price: the mean of 20 closes, two standard deviations each way.
+
+    One row per symbol and traded minute from the 20th on. Minutes without trades are skipped.
+    """
     return indicators.price_bands(read_trades(spark, data_dir))
 
 
@@ -187,7 +221,10 @@ qualify count(*) over w = 20
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's deepest fall from an earlier peak, and when it recovered."""
+    """Find the worst loss that a holder of each symbol could have suffered.
+
+    One row per symbol: the peak, the trough after it, and the first trade back at the peak, if any.
+    """
     return indicators.max_drawdown(read_trades(spark, data_dir))
 
 
@@ -214,15 +251,25 @@ from troughs t
 
 
 def exponential_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fast and slow exponential moving averages of price, updated with every trade."""
+    """Smooth prices with spans of 12 and 26 trades, whose crossings mark changes of trend.
+
+    One row per priced trade. Both averages start at the symbol's first price and never reset.
+    """
     return indicators.exponential_averages(read_trades(spark, data_dir))
 
 
 def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 14-period relative strength index of each symbol's minute closes."""
+    """Rate recent gains against recent losses on a scale of 0 to 100, over 14 minute closes.
+
+    One row per symbol and traded minute from the 15th on. A price that has not moved rates 50.
+    """
     return indicators.relative_strength(read_trades(spark, data_dir))
 
 
 def price_move_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark each time a price has moved 1% from the last marked price."""
+    """Thin a price series to its moves of 1% or more.
+
+    One row per trade that far from the anchor, which it then replaces. The first price is the first
+    anchor.
+    """
     return indicators.price_moves(read_trades(spark, data_dir))

@@ -43,7 +43,12 @@ def _publish_feed(spark: SparkSession, data_dir: str, folder: str) -> str:
 
 
 def publish_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the producer over the raw frames and return the records it published."""
+    """Run the producer over the raw frames and return the records it published.
+
+    One row per valid frame, with its bytes in hex. Trades in tickers that no list receives are left
+    out, but a frame is published even if that empties it. Invalid frames and tickers are reported
+    in the run's folder.
+    """
     topic = _publish_feed(spark, data_dir, run_folder(spark, "producer"))
     return read_topic_folder(spark, topic).select(
         F.col("record_offset").alias("frame_id"),
@@ -53,7 +58,11 @@ def publish_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_trades_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into the keyed trades table and return that table."""
+    """Stream the topic into the keyed trades table and return that table.
+
+    One row per symbol and millisecond: the trade appended last, with ties going to the higher
+    partition, offset and place in the message. Undecodable records become dead letters.
+    """
     folder = run_folder(spark, "ingest")
     settings = _catch_up_settings(capture_glob(data_dir, "topic_records"), folder)
     trades, _ = market_tables(spark, settings.tables)
@@ -62,7 +71,10 @@ def ingest_trades_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into the average history and return each symbol's newest row."""
+    """Stream the topic into the average history and return each symbol's newest row.
+
+    The mean covers every decoded trade since the first record, so one NaN spoils it for good.
+    """
     folder = run_folder(spark, "running-average")
     settings = _catch_up_settings(capture_glob(data_dir, "topic_records"), folder)
     _, history = market_tables(spark, settings.tables)
@@ -71,7 +83,10 @@ def running_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_processor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run both queries on the first half of the topic, stop, restart for the rest, and report."""
+    """Run both queries on the first half of the topic, stop, restart for the rest, and report.
+
+    One row per symbol, read from the two tables. It shows that a restart leaves no trace in them.
+    """
     folder = run_folder(spark, "processor")
     settings = _catch_up_settings(f"{folder}/topic", folder)
     records = read_capture(spark, data_dir, "topic_records")
@@ -82,7 +97,10 @@ def stream_processor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_to_ticker_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole system: raw frames through the producer and the processor to the ticker board."""
+    """The whole system: raw frames through the producer and the processor to the ticker board.
+
+    One row per dashboard alias, with its stored trades, the newest of them and its running average.
+    """
     folder = run_folder(spark, "ticker-board")
     topic = _publish_feed(spark, data_dir, folder)
     settings = _catch_up_settings(topic, folder, source={"ordered_by_offset": True})

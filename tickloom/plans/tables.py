@@ -14,7 +14,10 @@ from tickloom.sources.table import Table
 
 
 def running_average_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running average from nested messages in one batch, to check the stream's state."""
+    """Work out the running averages without a stream, to check or rebuild the stream's state.
+
+    One row per symbol. As in the stream, redeliveries count again and a trade's time plays no part.
+    """
     return running_average(flatten(read_capture(spark, data_dir, "trade_messages")))
 
 
@@ -27,7 +30,11 @@ from elements where p is not null and s is not null and v is not null group by s
 
 
 def replay_average_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the history of running averages from the log, as the trigger would emit it."""
+    """Recreate a lost average history from the write log.
+
+    One row per symbol and 10 seconds of ingestion in which it traded, stamped with their end.
+    Writes whose price or volume is not finite are left out.
+    """
     folder = run_folder(spark, "average-history")
     return maintenance.replay_averages(read_log(spark, data_dir), folder).drop("uuid", "day")
 
@@ -45,7 +52,10 @@ from slots window w as (partition by symbol order by snapshot_ts)
 
 
 def average_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the average history into a table of the periods in which each average was shown."""
+    """Shrink the average history to the periods during which each value was on show.
+
+    One row per run of equal finite averages. A period ends where the next begins; the last is open.
+    """
     snapshots = read_capture(spark, data_dir, "avg_snapshots")
     return maintenance.compact_averages(snapshots, run_folder(spark, "average-periods"))
 
@@ -71,7 +81,10 @@ from numbered group by symbol, run
 
 
 def backfill_trades_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the raw frames as text files and rebuild the trades table's days from them."""
+    """Archive the raw frames as text files and rebuild the trades table's days from them.
+
+    One row per symbol and millisecond, the latest frame winning. Tickers are not filtered here.
+    """
     folder = run_folder(spark, "backfill")
     trades = Table(spark, f"{folder}/trades", TRADES)
     loading.archive_frames(read_capture(spark, data_dir, "feed_frames"), f"{folder}/archive")
@@ -88,7 +101,11 @@ from frame_keys
 
 
 def merge_messages_into_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the trades table from the log, then upsert the captured messages into it."""
+    """Load the trades table from the log, then upsert the captured messages into it.
+
+    One row per key, marked ``kept``, ``updated`` or ``inserted``. An incoming trade replaces the
+    stored one whole.
+    """
     trades = Table(spark, run_folder(spark, "merged-trades"), TRADES)
     loading.load_from_log(read_log(spark, data_dir), trades)
     loading.merge_delivery(read_capture(spark, data_dir, "trade_messages"), trades, "capture")
@@ -109,7 +126,10 @@ from stored anti join received_last r on symbol = s and stored.trade_ts = r.trad
 
 
 def compact_trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the write log into a keyed table laid out by day, symbol and time."""
+    """Collapse the write log into a table that is quick to read by day, symbol and time.
+
+    One row per key: its last write, and how many writes it had.
+    """
     table = maintenance.compact_log(read_log(spark, data_dir), run_folder(spark, "compacted-log"))
     return table.select(
         "symbol",
@@ -134,7 +154,11 @@ from trade_log qualify write_id = max(write_id) over (partition by symbol, trade
 
 
 def retire_old_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the last day of the log in full and older trades as minute summaries."""
+    """Save space by keeping only the last 24 hours of trades whole.
+
+    One row per symbol and minute, read from both tiers. Volume and notional sum the priced trades;
+    the count and the last price cover all.
+    """
     retention = maintenance.Retention(spark, run_folder(spark, "retention"))
     retention.take_in(read_log(spark, data_dir), "capture")
     return retention.minutes()
@@ -155,13 +179,20 @@ from marked group by all
 
 
 def distinct_key_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct keys and symbols per hour, per day and overall from stored sketches."""
+    """Estimate how many rows and symbols the keyed table gains, without counting them.
+
+    One row per ingestion hour, per day and for all time. Longer periods merge the hours' stored
+    sketches, so a key that is written twice counts once. The error is about 1%.
+    """
     hours = maintenance.sketch_keys(read_log(spark, data_dir), run_folder(spark, "key-sketches"))
     return maintenance.estimate_keys(hours)
 
 
 def route_trades_to_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver to each subscription list, in a folder of its own, the trades of its tickers."""
+    """Hand each subscription list its own trades, in a folder of its own.
+
+    One row per list and write in a ticker that the list receives, overwritten writes included.
+    """
     tickers = validate_tickers(spark, data_dir)
     folder = run_folder(spark, "deliveries")
     return exports.deliver_to_lists(read_log(spark, data_dir), tickers, folder).drop("list")
@@ -175,7 +206,10 @@ from trade_log join in_force on ticker = symbol
 
 
 def reassemble_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack logged trades back into feed messages of at most 25, as JSON lines for replay."""
+    """Turn the write log back into feed messages, as JSON lines that the producer can replay.
+
+    One row per message: up to 25 trades of one batch and type, in the order they were written.
+    """
     lines = exports.export_messages(read_log(spark, data_dir), run_folder(spark, "messages"))
     return lines.select("ingestion_ts", "type", "message_no", "data")
 
@@ -194,7 +228,10 @@ from numbered group by all
 
 
 def export_trades_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the log as CSV in the store's column types and read it back intact."""
+    """Export the log as CSV for loading into the wide-column store, and read it back intact.
+
+    One row per write, with times in whole milliseconds and conditions as JSON text.
+    """
     return exports.export_csv(read_log(spark, data_dir), run_folder(spark, "csv-export"))
 
 
