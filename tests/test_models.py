@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql, assert_same_rows, records, run_sql, tuples
+from tests.compare import assert_matches_sql, records, run_sql, tuples
 from tests.odd_market import MIDNIGHT, table
 from tickloom.functions.times import DAY, MINUTE, instant
 from tickloom.models import forecasts

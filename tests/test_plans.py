@@ -16,8 +16,10 @@ SQL = {
 # The plans that change their route when a key or a lookup is large.
 SIZE_DEPENDENT = [
     "average_validity_periods",
+    "backfill_trades_from_files",
     "batch_stalls",
     "comoving_groups",
+    "compact_trade_log",
     "dashboard_refresh",
     "feed_connection_health",
     "feed_to_ticker_board",
@@ -27,6 +29,7 @@ SIZE_DEPENDENT = [
     "live_chart_trades",
     "lookup_trades_by_uuid",
     "max_drawdown",
+    "merge_messages_into_trades",
     "notional_bars",
     "order_flow",
     "price_bands",

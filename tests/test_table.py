@@ -1,6 +1,8 @@
 """Upserts, replays, failed writes and compaction of the Parquet tables."""
 
 import random
+import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -94,3 +96,31 @@ def test_many_commits_are_folded_without_changing_the_content(spark, table):
     assert content(table) == expected
     assert table.versions().count() == len(expected)
     assert table.create().commit_no("batch35") == 36
+
+
+def test_a_fold_that_overlaps_a_compaction_needs_no_expired_folder(spark, table):
+    for number in (1, 2, 3):
+        table.add(rows(spark, {number: number}), f"batch{number}")
+    maintenance = Table(spark, table.path, KEYED)
+    maintenance.compact()
+    # The writer starts its fold while that compaction is unfinished, and finishes after it.
+    (compacted,) = Path(table.path).glob("commit=*3-*1-rows-*/_SUCCESS")
+    compacted.unlink()
+    table.add(rows(spark, {4: 4}), "batch4")
+    table.compact(since=2)
+    (folded,) = Path(table.path).glob("commit=*4-*2-rows-*/_SUCCESS")
+    folded.rename(compacted)
+    expired = maintenance.superseded()
+    folded.touch()
+    for folder in expired:
+        shutil.rmtree(folder)
+    assert len(expired) == 3
+    assert content(table) == {1: 1, 2: 2, 3: 3, 4: 4}
+
+
+def test_a_missing_commit_is_an_error_and_not_a_smaller_table(spark, table):
+    for number in (1, 2):
+        table.add(rows(spark, {number: number}), f"batch{number}")
+    shutil.rmtree(next(Path(table.path).glob("commit=*-batch1-*")))
+    with pytest.raises(OSError, match="lacks commit 1"):
+        table.read()

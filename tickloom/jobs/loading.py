@@ -1,5 +1,7 @@
 """Batch loads of the keyed trades table that the processor streams into."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tickloom.functions.ids import row_uuid
 from tickloom.jobs.intake import split_frames
 from tickloom.operators.keyed import last_per_key
 from tickloom.operators.messages import complete_trades
-from tickloom.operators.trades import TRADE_KEY, stored_trades
+from tickloom.operators.trades import TRADE_KEY
 from tickloom.sources.table import Table
 from tickloom.sources.text_files import read_json_lines, write_json_lines
 
@@ -37,12 +39,13 @@ def backfill(spark: SparkSession, archive: str, trades: Table, checked_frames: s
         "uuid": row_uuid("frame", *order),
         "write_order": F.array(F.unix_micros("ingestion_ts"), *order),
     }
-    trades.replace_days(last_per_key(received, TRADE_KEY, order).withColumns(stamps))
+    trades.replace_days(received.withColumns(stamps), partial(last_per_key, order=order))
 
 
 def load_from_log(log: DataFrame, trades: Table) -> None:
     """Make the table hold the last write of each key of a log. Any later write beats these rows."""
-    trades.replace(stored_trades(log).withColumn("write_order", F.lit(None)))
+    last_write = partial(last_per_key, order=["write_id"])
+    trades.replace(log.withColumn("write_order", F.lit(None)), collapse=last_write)
 
 
 def merge_delivery(messages: DataFrame, trades: Table, delivery: str) -> None:

@@ -1,5 +1,7 @@
 """Batch jobs that rebuild derived tables. Each write is one commit, so any can be rerun."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tickloom.functions.values import is_positive, notional, sum_where
 from tickloom.operators.averages import average_history, validity_periods
 from tickloom.operators.trades import TRADE_KEY, TRADE_ORDER
 from tickloom.schemas import TRADE_LOG
-from tickloom.sources.table import Table, TableSpec
+from tickloom.sources.table import Collapse, Table, TableSpec
 
 _BY_DAY_AND_SYMBOL = {"time": "trade_ts", "date": "trade_date", "sort": ("symbol", "trade_ts")}
 
@@ -36,19 +38,23 @@ KEY_SKETCHES = TableSpec("period_start timestamp, write_count bigint, keys binar
 _SKETCH_BITS = 14
 
 
-def _rebuild(rows: DataFrame, path: str, spec: TableSpec) -> DataFrame:
+def _rebuild(
+    rows: DataFrame, path: str, spec: TableSpec, collapse: Collapse | None = None
+) -> DataFrame:
     table = Table(rows.sparkSession, path, spec)
-    table.replace(rows)
+    table.replace(rows, collapse=collapse)
     return table.read()
 
 
 def compact_log(log: DataFrame, path: str) -> DataFrame:
     """Write the last write of each key with its number of writes, by day, symbol and time."""
     values = F.struct(*[name for name in log.columns if name not in TRADE_KEY])
-    keys = log.groupBy(*TRADE_KEY).agg(
-        F.max_by(values, "write_id").alias("last"), F.count("*").alias("write_count")
-    )
-    return _rebuild(keys.select("*", "last.*"), path, COMPACTED_LOG)
+
+    def last_and_count(writes: DataFrame, keys: Sequence[str]) -> DataFrame:
+        last, count = F.max_by(values, "write_id").alias("last"), F.count("*").alias("write_count")
+        return writes.groupBy(*keys).agg(last, count).select("*", "last.*")
+
+    return _rebuild(log, path, COMPACTED_LOG, last_and_count)
 
 
 def replay_averages(log: DataFrame, path: str) -> DataFrame:
@@ -78,9 +84,10 @@ class Retention:
 
         Only the delivery and the raw tier are read. A delivery that was taken in is skipped.
         """
-        if self.raw.commit_no(delivery) is not None:
+        number, finished = self.summaries.commit_no(delivery), self.raw.last_commit_no()
+        if number is not None and number <= finished:
             return
-        if self.summaries.commit_no(delivery) is None and self._is_unfinished():
+        if number is None and self.summaries.last_commit_no() > finished:
             raise RuntimeError("the last delivery stopped midway; take it in again first")
         log = writes.unionByName(self.raw.read().drop(RECENT_LOG.date))
         last_write = log.agg(F.max(F.unix_micros("ingestion_ts"))).first()[0] or 0
@@ -103,9 +110,6 @@ class Retention:
             )
         )
 
-    def _is_unfinished(self) -> bool:
-        return self.summaries.last_commit_no() > self.raw.last_commit_no()
-
     @staticmethod
     def _summarize(log: DataFrame) -> DataFrame:
         is_priced = is_positive("price") & is_positive("volume")

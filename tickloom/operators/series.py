@@ -21,7 +21,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -169,8 +169,9 @@ class Series:
             return cls(rows, keys, order, has_cuts=False)
         slice_rows = max(1, sizes.limit // _SLICES_PER_TASK, sizes.rows // _MAX_SLICES)
         cut_by = [name for name in order if name in basis.columns]
+        is_long = F.size("_cuts") >= sizes.limit // (2 * slice_rows)
         cuts, most_cuts = materialize_and_measure(
-            _draw_cuts(basis, keys, cut_by, slice_rows), F.max(F.size("_cuts"))
+            _draw_cuts(basis, keys, cut_by, slice_rows).where(is_long), F.max(F.size("_cuts"))
         )
         return cls(_number_slices(rows, cuts, keys, cut_by, most_cuts), keys, order, has_cuts=True)
 
@@ -225,11 +226,13 @@ class Series:
             state = entry["_state"][0].values.to_numpy() if len(entry) else None
             return recurrence.run(rows.select(columns).sort_by(in_order), state).cast(output)
 
+        uncut = self.sliced.where(~F.col(_IS_CUT)) if self.has_cuts else self.sliced
+        results = uncut.select(*columns).groupBy(*self.keys).applyInArrow(run_whole, schema)
         if not self.has_cuts:
-            return self.sliced.select(*columns).groupBy(*self.keys).applyInArrow(run_whole, schema)
-        slices = self.sliced.select(*columns, _SLICE).groupBy(*self.keys, _SLICE)
-        entries = self._entry_states(recurrence, columns).groupBy(*self.keys, _SLICE)
-        return slices.cogroup(entries).applyInArrow(run_slice, schema)
+            return results
+        slices = self.sliced.where(_IS_CUT).select(*columns, _SLICE).groupBy(*self.keys, _SLICE)
+        entries = self._entry_states(recurrence, slices).groupBy(*self.keys, _SLICE)
+        return results.union(slices.cogroup(entries).applyInArrow(run_slice, schema))
 
     def _window(self) -> WindowSpec:
         groups = [*self.keys, _SLICE] if self.has_cuts else self.keys
@@ -266,7 +269,7 @@ class Series:
             .select(*self.sliced.columns)
         )
 
-    def _entry_states(self, recurrence: Recurrence, columns: Sequence[str]) -> DataFrame:
+    def _entry_states(self, recurrence: Recurrence, slices: GroupedData) -> DataFrame:
         """The state in which each slice but a key's first is entered."""
         keys = list(self.keys)
         in_order = [(name, "ascending") for name in self.order]
@@ -289,10 +292,7 @@ class Series:
                 yield batch.drop_columns("_state").append_column("_state", states)
 
         return (
-            self.sliced.where(_IS_CUT)
-            .select(*columns, _SLICE)
-            .groupBy(*keys, _SLICE)
-            .applyInArrow(summarize, schema)
+            slices.applyInArrow(summarize, schema)
             .repartition(*keys)
             .sortWithinPartitions(*keys, _SLICE)
             .mapInArrow(chain, schema)

@@ -6,14 +6,14 @@ skipped. An upsert writes only its own rows; readers keep the last version of ea
 compaction folds commits together. Files are never changed or deleted: ``superseded`` lists the
 folders that an operator may expire once no reader needs them.
 
-A table has one writer at a time. Readers and ``compact`` may run beside it.
+A table has one writer at a time. Readers and one ``compact`` may run beside it.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -23,10 +23,14 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.times import utc_date
 from tickloom.operators.keyed import last_per_key
+from tickloom.operators.skew import KeySizes
 from tickloom.sources.files import exists, literal, names_in, write_parquet, write_text_once
 
 REMOVED = "removed"
 
+# Reduces rows to one for each value of the given columns.
+Collapse = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 # After this many commits, those since the last such point are folded into one.
 _FOLD_EVERY = (32_768, 1_024, 32)
 
@@ -70,6 +74,7 @@ class Table:
         self.spark, self.path, self.spec = spark, path, spec
         self._fields = StructType.fromDDL(spec.schema)
         self._dates = [spec.date] if spec.time else []
+        self._newest_last = [*spec.version, "commit_no"]
         self._complete: set[_Commit] = set()
         self._known: list[_Commit] | None = None
 
@@ -87,7 +92,7 @@ class Table:
 
     def last_commit_no(self) -> int:
         """The number of the newest write that a reader sees now; 0 if there is none."""
-        return max((commit.last for commit in self._live_folders(self._list_commits())), default=0)
+        return max((commit.last for commit in self._in_force(self._list_commits())), default=0)
 
     def commit_no(self, token: str) -> int | None:
         """The number of the write made under ``token``, if there is one."""
@@ -98,8 +103,11 @@ class Table:
         """The current rows. ``where`` may test keys and times; it applies before versions meet."""
         live = self._live_folders(self._list_commits())
         rows = self._scan(live) if where is None else self._scan(live).where(where)
-        current = self._resolve(rows) if len(live) > 1 else rows
-        return self._without_removed(current).drop("commit_no")
+        if self.spec.keys and len(live) > 1:
+            rows = last_per_key(rows, [*self.spec.keys, *self._dates], self._newest_last)
+        if REMOVED in rows.columns:
+            rows = rows.where(~F.col(REMOVED))
+        return rows.drop(REMOVED, "commit_no")
 
     def versions(self) -> DataFrame:
         """Every row that compaction has not yet folded away, with its ``commit_no``."""
@@ -118,31 +126,38 @@ class Table:
         if fold and span:
             self.compact(since=number - span + 1)
 
-    def replace(self, rows: DataFrame, token: str = "replace") -> None:
-        """Make ``rows`` the whole table, whether or not ``token`` was written before."""
-        self._write(self._clustered(rows), 1, self._next_number(), "rows", token)
+    def replace(
+        self, rows: DataFrame, token: str = "replace", collapse: Collapse | None = None
+    ) -> None:
+        """Make ``rows`` the whole table. If they repeat keys, ``collapse`` must reduce them."""
+        self._write(self._clustered(rows, collapse), 1, self._next_number(), "rows", token)
 
-    def replace_days(self, rows: DataFrame) -> None:
+    def replace_days(self, rows: DataFrame, collapse: Collapse | None = None) -> None:
         """Make ``rows`` the whole content of the days they fall on; other days stay."""
         number = self._next_number()
-        self._write(self._clustered(rows), number, number, "days", "replace")
+        self._write(self._clustered(rows, collapse), number, number, "days", "replace")
 
     def compact(self, since: int = 1) -> None:
         """Fold the commits from number ``since`` on into one. The table reads the same after."""
         live = self._live_folders(self._list_commits())
         if not any(commit.replaces_days and commit.first >= since for commit in live):
             live = {commit: folders for commit, folders in live.items() if commit.first >= since}
-        if len(live) > 1:
-            first, newest = min(live).first, max(live)
-            rows = self._resolve(self._scan(live))
-            if first == 1 and REMOVED in rows.columns:
-                rows = rows.where(~F.col(REMOVED))
-            self._write(self._clustered(rows), first, newest.last, "rows", newest.token)
+        if len(live) < 2:
+            return
+        first, newest = min(live).first, max(live)
+
+        def collapse(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+            rows = last_per_key(versions, keys, self._newest_last)
+            # A removal is needed only while an older commit may still hold its key.
+            return rows.where(~F.col(REMOVED)) if first == 1 and REMOVED in rows.columns else rows
+
+        rows = self._clustered(self._scan(live), collapse if self.spec.keys else None)
+        self._write(rows, first, newest.last, "rows", newest.token)
 
     def superseded(self) -> list[str]:
         """The folders of commits that no new reader will open."""
         commits = self._list_commits()
-        live = self._live_folders(commits)
+        live = self._in_force(commits)
         return [
             f"{self.path}/{commit.name}"
             for commit in commits
@@ -169,14 +184,26 @@ class Table:
         newest_first = sorted(self._own_commits(), reverse=True)
         return next((commit.last for commit in newest_first if self._is_complete(commit)), 0) + 1
 
+    def _in_force(self, commits: Sequence[_Commit]) -> list[_Commit]:
+        """The commits that hold each write exactly once, taking the widest at every step.
+
+        Going from the oldest on, a compaction beats a fold of the writer's that overlaps it. So
+        what is superseded after a compaction stays so.
+        """
+        chain, missing = [], 1
+        for commit in sorted(commits, key=lambda c: (c.first, -c.last)):
+            if commit.first >= missing and self._is_complete(commit):
+                if commit.first > missing:
+                    raise OSError(f"the table at {self.path} lacks commit {missing}")
+                chain.append(commit)
+                missing = commit.last + 1
+        return chain
+
     def _live_folders(self, commits: Sequence[_Commit]) -> dict[_Commit, list[str]]:
-        """Newest first, the commits that no other covers, each with its folders still in force."""
+        """The commits in force, each with those of its folders that no later one replaces."""
         live: dict[_Commit, list[str]] = {}
         replaced_days: set[str] = set()
-        for commit in sorted(commits, key=lambda c: (-c.last, c.first)):
-            is_covered = live and commit.last >= next(reversed(live)).first
-            if is_covered or not self._is_complete(commit):
-                continue
+        for commit in reversed(self._in_force(commits)):
             folder = f"{self.path}/{commit.name}"
             live[commit] = [folder]
             if replaced_days or commit.replaces_days:
@@ -195,23 +222,24 @@ class Table:
         commit_no = F.substring_index("commit", "-", 1).cast("int").alias("commit_no")
         return rows.select(*self._fields.names, *self._dates, commit_no)
 
-    def _resolve(self, rows: DataFrame) -> DataFrame:
-        if not self.spec.keys:
-            return rows
-        keys = [*self.spec.keys, *self._dates]
-        return last_per_key(rows, keys, [*self.spec.version, "commit_no"])
-
-    def _without_removed(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col(REMOVED)).drop(REMOVED) if REMOVED in rows.columns else rows
-
     def _with_date(self, rows: DataFrame) -> DataFrame:
         columns = [F.col(field.name).cast(field.dataType) for field in self._fields]
         return rows.select(*columns, *(utc_date(self.spec.time).alias(d) for d in self._dates))
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """In a sorted table, give each file its own range; a busy symbol spreads over many."""
-        rows = self._with_date(rows)
-        return rows.repartitionByRange(*self._dates, *self.spec.sort) if self.spec.sort else rows
+    def _clustered(self, rows: DataFrame, collapse: Collapse | None = None) -> DataFrame:
+        """In a sorted table, give each file its own range; a busy symbol spreads over many.
+
+        The same shuffle brings each key's rows together for ``collapse``. Only if a key is too
+        large for one task are they collapsed beforehand, in a shuffle of their own.
+        """
+        rows = rows.withColumns({date: utc_date(self.spec.time) for date in self._dates})
+        layout = [*self._dates, *self.spec.sort]
+        sorts_by_key = set(self.spec.sort) == set(self.spec.keys)
+        if collapse and not (sorts_by_key and KeySizes.of(rows, self.spec.keys).all_fit):
+            rows, collapse = collapse(rows, [*self.spec.keys, *self._dates]), None
+        if self.spec.sort:
+            rows = rows.repartitionByRange(*layout)
+        return self._with_date(collapse(rows, layout) if collapse else rows)
 
     def _write(self, rows: DataFrame, first: int, last: int, kind: str, token: str) -> None:
         if not re.fullmatch(r"\w+", token, re.ASCII):
