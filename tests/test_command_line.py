@@ -1,5 +1,6 @@
 """The settings file, the commands, the serving entry point and the shared folder."""
 
+import re
 import shutil
 from datetime import UTC, datetime
 from pathlib import Path
@@ -126,13 +127,19 @@ def test_a_capture_of_the_tables_is_a_write_log(spark, odd_market, settings_file
     assert_same_rows(snapshots, tuples(history.read().select(*snapshots.columns)))
 
 
-def test_backfilling_the_processor_s_table(spark, odd_market, settings_file, tmp_path):
-    archive_frames(read_capture(spark, odd_market, "feed_frames"), str(tmp_path / "archive"))
-    main(["backfill", "--settings", str(settings_file), "--archive", str(tmp_path / "archive")])
-    trades, _ = market_tables(spark, load_settings(settings_file).tables)
-    expected = f"with {FRAME_KEYS} select s as symbol, trade_ts from frame_keys"
+def test_backfilling_one_day_and_reading_only_it(spark, odd_market, settings_file, capsys):
+    archive = str(settings_file.with_name("archive"))
+    archive_frames(read_capture(spark, odd_market, "feed_frames"), archive)
+    main(["backfill", "--settings", str(settings_file), "--archive", archive, "--days=2025-03-05"])
+    trades, history = market_tables(spark, load_settings(settings_file).tables)
+    expected = f"""with {FRAME_KEYS}
+        select s as symbol, trade_ts from frame_keys where trade_ts::date = '2025-03-05'"""
     assert_matches_sql(trades.read().select("symbol", "trade_ts"), expected, odd_market)
 
+    source = ChartSource(trades.versions(), history.read(), ["write_order"])
+    source.recent("trades", "A", 1, datetime(2025, 3, 5, 12, tzinfo=UTC)).explain("formatted")
+    assert re.search(r"PartitionFilters: .*trade_date#\d+ >= 2025-03-05", capsys.readouterr().out)
+
 
 def test_listing_and_running_plans(spark, odd_market, tmp_path, capsys):
     main(["list"])

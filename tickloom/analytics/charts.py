@@ -18,6 +18,7 @@ from tickloom.functions.times import (
     shifted,
     slot_no,
     slot_start,
+    utc_date,
 )
 from tickloom.functions.values import is_finite
 from tickloom.operators.joins import join_lookup
@@ -39,7 +40,10 @@ def recency_bound(now: Column | str, minutes: Column) -> Column:
 
 @dataclass(frozen=True)
 class ChartSource:
-    """The two tables behind the live charts, for answering one request at a time."""
+    """The two tables behind the live charts, for answering one request at a time.
+
+    Where a table is divided by day, a request reads only its own days.
+    """
 
     trade_writes: DataFrame
     averages: DataFrame
@@ -53,10 +57,16 @@ class ChartSource:
             raise ValueError("as_of needs a time zone")
         bound = recency_bound(F.lit(as_of), F.lit(minutes))
         is_seen = (F.col("symbol") == symbol) & (F.col("ingestion_ts") <= as_of)
+
+        def since_bound(rows: DataFrame, time: str, date: str) -> DataFrame:
+            if date in rows.columns:
+                rows = rows.where(F.col(date) >= utc_date(bound))
+            return rows.where(is_seen & (F.col(time) >= bound))
+
         if table == AGGREGATES:
-            rows = self.averages.where(is_seen & (F.col("ingestion_ts") >= bound))
+            rows = since_bound(self.averages, "ingestion_ts", "ingestion_date")
             return rows.orderBy("ingestion_ts", "uuid")
-        writes = self.trade_writes.where(is_seen & (F.col("trade_ts") >= bound))
+        writes = since_bound(self.trade_writes, "trade_ts", "trade_date")
         return last_per_key(writes, ["trade_ts"], self.write_order).orderBy("trade_ts")
 
 

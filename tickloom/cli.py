@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Mapping, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,7 +82,7 @@ def _backfill(args: argparse.Namespace) -> None:
     spark = _session(args.settings.spark)
     trades, _ = market_tables(spark, args.settings.tables)
     checked_frames = run_folder(spark, "checked-frames")
-    backfill(spark, args.archive, trades, checked_frames)
+    backfill(spark, args.archive, trades, checked_frames, args.days)
     print(checked_frames)
 
 
@@ -179,6 +179,9 @@ def _parser() -> argparse.ArgumentParser:
     command("show", _show, job, output)
     reload = command("backfill", _backfill, settings)
     reload.add_argument("--archive", required=True, help="frames as JSON lines")
+    reload.add_argument(
+        "--days", type=date.fromisoformat, nargs="+", required=True, help="the UTC days to rebuild"
+    )
     command("capture", _capture, settings).add_argument("folder")
     recent = command("recent", _recent, settings, output)
     recent.add_argument("table", choices=(TRADES, AGGREGATES))

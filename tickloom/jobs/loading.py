@@ -1,11 +1,14 @@
 """Batch loads of the keyed trades table that the processor streams into."""
 
+from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.ids import row_uuid
+from tickloom.functions.times import utc_date
 from tickloom.jobs.intake import split_frames
 from tickloom.operators.keyed import last_per_key
 from tickloom.operators.messages import complete_trades
@@ -21,9 +24,18 @@ def archive_frames(frames: DataFrame, archive: str) -> None:
     write_json_lines(frames.select("frame_id", "received_ts", "payload"), archive)
 
 
-def backfill(spark: SparkSession, archive: str, trades: Table, checked_frames: str) -> None:
+def backfill(
+    spark: SparkSession,
+    archive: str,
+    trades: Table,
+    checked_frames: str,
+    days: Sequence[date] | None = None,
+) -> None:
     """Rebuild the days on which the archive has trades; other days of the table stay.
 
+    An archive of some days also holds a few late trades of earlier ones. Name its ``days``, or
+    those few become all that is left of theirs.
+
     The frames are first sorted into the new folder ``checked_frames``, whose ``outcome=rejected``
     is the quarantine. A rerun replaces the same days with the same rows.
     """
@@ -35,6 +47,8 @@ def backfill(spark: SparkSession, archive: str, trades: Table, checked_frames: s
         "type",
         F.col("received_ts").alias("ingestion_ts"),
     )
+    if days is not None:
+        received = received.where(utc_date("trade_ts").isin(list(days)))
     stamps = {
         "uuid": row_uuid("frame", *order),
         "write_order": F.array(F.unix_micros("ingestion_ts"), *order),

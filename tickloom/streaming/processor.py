@@ -54,13 +54,14 @@ class TradeIngest(StreamJob):
         is_dead = ~F.col("decoded")
         records = decode_records(batch).withColumn("value", F.when(is_dead, F.col("value")))
         with cached(records):
-            if not self.strict:
-                self.dead_letters.add(records.where(is_dead), token)
-            elif dead := records.where(is_dead).first():
+            dead = records.where(is_dead)
+            if self.strict and (record := dead.first()):
                 raise UndecodableRecord(
-                    f"partition {dead.partition_id}, offset {dead.record_offset}"
+                    f"partition {record.partition_id}, offset {record.record_offset}"
                 )
             self.trades.add(self._last_trades(records), token)
+            if not dead.isEmpty():
+                self.dead_letters.add(dead, token)
 
     def _last_trades(self, records: DataFrame) -> DataFrame:
         appended = F.lit(0) if self.ordered_by_offset else F.unix_micros("append_ts")
