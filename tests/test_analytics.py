@@ -13,7 +13,8 @@ import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows, records, tuples
-from tickloom.analytics.capacity import intake_backlog
+from tests.odd_market import table
+from tickloom.analytics.capacity import batch_stalls, intake_backlog
 from tickloom.functions.times import DAY, HOUR, MINUTE, SECOND
 from tickloom.operators.recurrences import AnchoredMoves
 from tickloom.plans import market, prices, tables
@@ -161,3 +162,10 @@ def test_backlog_equals_that_of_taking_batches_one_by_one(spark, data_dir):
             expected.append((hour, seconds, limit, sum(counts), max(backlogs), drain))
     assert any(row[-1] for row in expected)
     assert_same_rows(intake_backlog(topic, limits), expected)
+
+
+def test_one_skipped_trigger_is_no_stall_however_the_clock_jitters(spark):
+    times = [(0, 0), (10_000, 10_030), (19_000, 20_010), (34_000, 35_000), (36_000, 95_000)]
+    log = [(i, "", None, 1.0, "A", *pair, 1.0, "trade") for i, pair in enumerate(times)]
+    stalls = batch_stalls(spark.createDataFrame(table("trade_log", log)))
+    assert_same_rows(stalls.select("pause_ms", "cause"), [(14_990, "idle"), (60_000, "held_up")])

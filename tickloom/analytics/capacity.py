@@ -66,11 +66,12 @@ def intake_backlog(
     )
 
 
-def batch_stalls(log: DataFrame, longer_than: int = 10 * SECOND) -> DataFrame:
+def batch_stalls(log: DataFrame, longer_than: int = 12 * SECOND) -> DataFrame:
     """The long pauses between the trade query's batches, each with the batch that ended it.
 
     If most of that batch's trades had waited that long too, the processor was ``held_up``.
-    Otherwise it was ``idle``: nothing had arrived for it.
+    Otherwise it was ``idle``: nothing had arrived for it. Batch times jitter, so ``longer_than``
+    should not be a multiple of the trigger interval.
     """
     has_waited = F.col("ingestion_ts") > shifted("trade_ts", longer_than)
     batches = log.groupBy(F.col("ingestion_ts").alias("resumed_ts")).agg(

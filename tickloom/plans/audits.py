@@ -184,7 +184,7 @@ from tested where tested.reason is null qualify price > 2 * median_price or pric
 def batch_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pauses between the trade query's batches, and tell a hold-up from an idle feed.
 
-    One row per pause of over 10 seconds, with the writes of the batch that ended it.
+    One row per pause of over 12 seconds, with the writes of the batch that ended it.
     """
     return capacity.batch_stalls(read_log(spark, data_dir))
 
@@ -193,12 +193,12 @@ BATCH_STALLS_SQL = f"""
 with batches as (
     select lag(ingestion_ts) over (order by ingestion_ts) as paused_ts, ingestion_ts as resumed_ts,
            count(*) as write_count,
-           count(*) filter (ingestion_ts > trade_ts + interval 10 second) as waited_count
+           count(*) filter (ingestion_ts > trade_ts + interval 12 second) as waited_count
     from trade_log group by ingestion_ts
 )
 select paused_ts, resumed_ts, {millis("paused_ts", "resumed_ts")} as pause_ms, write_count,
        waited_count, if(2 * waited_count > write_count, 'held_up', 'idle') as cause
-from batches where resumed_ts > paused_ts + interval 10 second
+from batches where resumed_ts > paused_ts + interval 12 second
 """
 
 
