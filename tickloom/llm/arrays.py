@@ -65,10 +65,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> 31)
 
 
-def octets(data: np.ndarray, padding: int = 0) -> np.ndarray:
+def octets(data: np.ndarray) -> np.ndarray:
     """For each byte, the eight from there on as one integer; zeros follow the end."""
-    padded = np.concatenate([data, np.zeros(padding + 8, np.uint8)])
-    return np.ndarray(len(data) + padding, "<u8", padded, strides=(1,))
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data), "<u8", padded, strides=(1,))
 
 
 def padded_rows(

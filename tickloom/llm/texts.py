@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from tickloom.llm.arrays import GOLDEN, bounds_of, mix, octets, ranges, sums
 
 WHITESPACE = b" \t\n\v\f\r"
+NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 # Working arrays are many times their text, and at this size they still fit a processor's cache.
 BLOCK_BYTES = 1 << 19
@@ -119,6 +120,13 @@ class Words:
     bounds: np.ndarray
     """The number of each text's first word."""
 
+    @classmethod
+    def of_phrases(cls, phrases: pa.Array) -> Words:
+        """The words of non-empty texts that have single spaces between them and no other."""
+        texts = Texts.of(pc.binary_join_element_wise(phrases.cast(pa.binary()), b"", b" "))
+        bounds = np.append(0, np.flatnonzero(texts.data == ord(" ")) + 1)
+        return cls(Texts(texts.raw, bounds), np.searchsorted(bounds, texts.bounds))
+
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)

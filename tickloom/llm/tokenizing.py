@@ -169,10 +169,10 @@ def _word_cuts(texts: Texts) -> np.ndarray:
     They are before the last blank of a gap, after it too if it is a line break, and between a
     letter or digit and punctuation.
     """
-    visible = texts.is_in(_VISIBLE)[1:]
-    line_ends = (texts.data[:-1] == ord("\n")) & visible
     cuts = np.zeros(len(texts.raw) + 1, bool)
-    cuts[:-2] = line_ends | (texts.data[:-1] == ord(" ")) & visible
-    cuts[1:-1] |= line_ends | texts.is_in(_ALPHANUMERIC)[:-1] & texts.is_in(_PUNCTUATION)[1:]
     cuts[texts.bounds] = True
+    visible = texts.is_in(_VISIBLE)[1:] & ~cuts[1:-1]
+    line_ends = (texts.data[:-1] == ord("\n")) & visible
+    cuts[:-2] |= line_ends | (texts.data[:-1] == ord(" ")) & visible
+    cuts[1:-1] |= line_ends | texts.is_in(_ALPHANUMERIC)[:-1] & texts.is_in(_PUNCTUATION)[1:]
     return np.flatnonzero(cuts)
