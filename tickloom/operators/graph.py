@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.joins import join_lookup
 from tickloom.runtime import materialize_and_measure
 
 
@@ -12,13 +13,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has columns ``node`` and ``neighbour``, lists each edge both ways, and should be
     materialized. In each step a node takes its label's label and offers it to its neighbours and
     their labels (Zhang, Azad and Hu, "FastSV", 2020), so a chain needs logarithmically many steps.
+    One component, or one node's edges, may be most of the graph; those joins are salted if large.
     """
     labels = edges.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("component"))
     while True:
         parents = labels.select(F.col("node").alias("component"), F.col("component").alias("offer"))
-        jumped = labels.join(parents, "component")
+        jumped = join_lookup(labels, parents, ["component"])
+        offers = jumped.select(F.col("node").alias("neighbour"), "offer")
         heard = (
-            edges.join(jumped.select(F.col("node").alias("neighbour"), "offer"), "neighbour")
+            join_lookup(edges, offers, ["neighbour"])
+            .groupBy("node")
+            .agg(F.min("offer").alias("offer"))
             .join(labels, "node")
             .select(F.explode(F.array("node", "component")).alias("node"), "offer")
         )
