@@ -1,44 +1,76 @@
 """The topic's binary format: one bare Avro datum per message (``resources/message.avsc``).
 
 Spark's Avro functions are an optional package, and they accept values with bytes left over or
-with broken UTF-8. These two Arrow functions need no package and hold values to the exact layout.
+with broken UTF-8. These Arrow functions need no package and hold values to the exact layout.
 """
 
-import re
+import struct
 from collections.abc import Callable
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from tickloom.schemas import MESSAGE
-
-_LONGEST_VARINT = 10
 _LONGEST_COUNT = 5
 _DOUBLE_BYTES = 8
-_TRADE_FIELDS = "cpstv"
+# A schema registry's serializer puts a zero byte and a four-byte schema id before the datum.
+_REGISTRY_HEADER_BYTES = 5
+_BROKEN = (IndexError, ValueError, struct.error)
+
+_TRADE_FIELDS = {
+    "c": pa.list_(pa.string()),
+    "p": pa.float64(),
+    "s": pa.string(),
+    "t": pa.int64(),
+    "v": pa.float64(),
+}
+_SALVAGED = pa.struct(
+    {"repair": pa.string(), "data": pa.list_(pa.struct(_TRADE_FIELDS)), "type": pa.string()}
+)
 
 
-def _counted(item: str, most: int) -> str:
-    """A pattern for a one-byte count and then that many items."""
-    return "|".join(rf"\x{2 * count:02x}(?:{item}){{{count}}}" for count in range(1, most + 1))
+def decode_message(value: Column | str, fields: str = "cpstv") -> Column:
+    """The struct (data, type) of a value that is exactly one message, else null.
 
+    The trades have only the named ``fields``, but all of theirs are checked.
+    """
+    trade = pa.struct({name: _TRADE_FIELDS[name] for name in fields})
+    message = pa.struct({"data": pa.list_(trade), "type": pa.string()})
+
+    def decode(values: pa.Array) -> pa.Array:
+        values = values.cast(pa.large_binary()).fill_null(b"")
+        usual, messages = _decode_usual(values, fields)
+        odd = np.setdiff1d(np.arange(len(values)), usual, assume_unique=True)
+        read = map(_read_message, values.take(odd).to_pylist())
+        others = [None if kind is None else {"data": data, "type": kind} for data, kind in read]
+        both = pa.concat_arrays([messages, pa.array(others, message)])
+        return both.take(np.argsort(np.concatenate([usual, odd]), kind="stable"))
+
+    return F.arrow_udf(decode, from_arrow_type(message))(value)
 
-# The five fields of a trade with few codes and short ASCII texts, which is nearly every trade.
-_ASCII = r"[\x00-\x7f]"
-_CODE = rf"\x02(?:{_counted(_ASCII, 4)})"
-_USUAL_TRADE = (
-    rf"(\x02|\x00(?:{_counted(_CODE, 6)})?\x00)(.{{8}})({_counted(_ASCII, 32)})"
-    r"([\x80-\xff]{0,8}+[\x00-\x7f])(.{8})"
-)
 
+def salvage_message(value: Column | str) -> Column:
+    """The struct (repair, data, type) of a value that does not decode.
 
-def decode_message(value: Column | str) -> Column:
-    """The struct (data, type) of a value that is exactly one message, else null."""
-    return F.arrow_udf(_decode, MESSAGE)(value)
+    The repair is ``header`` if it decodes without a schema registry's header, ``partial`` if it
+    starts with at least one whole trade, and else ``lost``. Only the first has a type.
+    """
+
+    def repair(broken: bytes) -> tuple:
+        if broken.startswith(b"\0"):
+            data, kind = _read_message(broken[_REGISTRY_HEADER_BYTES:])
+            if kind is not None:
+                return "header", data, kind
+        data, _ = _read_message(broken)
+        return "partial" if data else "lost", data, None
+
+    def salvage(values: pa.Array) -> pa.Array:
+        return pa.array([repair(broken or b"") for broken in values.to_pylist()], _SALVAGED)
+
+    return F.arrow_udf(salvage, from_arrow_type(_SALVAGED))(value)
 
 
 def encode_message(data: Column | str, message_type: Column | str) -> Column:
@@ -100,59 +132,151 @@ def _read_conditions(value: bytes, at: int) -> tuple[list | None, int]:
     return codes, at
 
 
-def _cut_trade(value: bytes, start: int) -> tuple[list[bytes], int]:
-    """The bytes of each field of any trade, once it is known that they can be read."""
-    price = _read_conditions(value, start)[1]
-    symbol = price + _DOUBLE_BYTES
-    time = _read_text(value, symbol)[1]
-    volume = _read_long(value, time)[1]
-    end = volume + _DOUBLE_BYTES
-    return [value[a:b] for a, b in pairwise((start, price, symbol, time, volume, end))], end
-
-
-def _decode(values: pa.Array) -> pa.Array:
-    """Cut each value into the bytes of its trades' fields, then convert whole columns of those."""
-    match_usual_trade = re.compile(_USUAL_TRADE.encode(), re.DOTALL).match
-    fields, ends, types = [], [0], []
-    for value in values.fill_null(b"").to_numpy(zero_copy_only=False):
+def _read_double(value: bytes, at: int) -> tuple[float, int]:
+    return struct.unpack_from("<d", value, at)[0], at + _DOUBLE_BYTES
+
+
+def _read_message(value: bytes) -> tuple[list[dict], str | None]:
+    """The whole trades that a value starts with, and its type if it is exactly one message."""
+    readers = _read_conditions, _read_double, _read_text, _read_long, _read_double
+    trades = []
+    try:
+        count, at = _read_block_size(value, 0)
+        while count:
+            for _ in range(count):
+                trade = {}
+                for name, read in zip(_TRADE_FIELDS, readers):
+                    trade[name], at = read(value, at)
+                trades.append(trade)
+            count, at = _read_block_size(value, at)
+        message_type, at = _read_text(value, at)
+    except _BROKEN:
+        return trades, None
+    return trades, message_type if at == len(value) else None
+
+
+def _decode_usual(values: pa.Array, fields: str) -> tuple[np.ndarray, pa.Array]:
+    """Which values are messages with one block of trades and no huge number, and those messages.
+
+    The fields are first located on trust. Each distinct text and list of conditions is then read
+    once by the exact readers, and a value counts only if all its fields were where they seemed.
+    """
+    bounds = np.frombuffer(values.buffers()[1], np.int64, len(values) + 1, 8 * values.offset)
+    data = np.frombuffer(values.buffers()[2].to_pybytes() + bytes(8), np.uint8)
+    octets = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    rows, counts, places, type_at = _locate_fields(data, octets, bounds)
+    trade_at, symbol_at, time_at, volume_at = places
+    price_at = symbol_at - _DOUBLE_BYTES
+
+    types, fine = _read_distinct(data, type_at, bounds[rows + 1], _read_text, pa.string())
+    codes, fine_codes = _read_distinct(data, trade_at, price_at, _read_conditions, _TRADE_FIELDS["c"])
+    symbols, fine_symbols = _read_distinct(data, symbol_at, time_at, _read_text, pa.string())
+    fine_trades = fine_codes & fine_symbols & (data[volume_at - 1] < 0x80)
+    fine[np.repeat(np.arange(len(rows)), counts)[~fine_trades]] = False
+
+    columns = {
+        "c": codes.dictionary_decode,
+        "p": lambda: octets[price_at].view("<f8"),
+        "s": symbols.dictionary_decode,
+        "t": lambda: _varints(octets[time_at], volume_at - time_at),
+        "v": lambda: octets[volume_at].view("<f8"),
+    }
+    trades = pa.StructArray.from_arrays([columns[name]() for name in fields], list(fields))
+    lists = pa.ListArray.from_arrays(np.append(0, counts.cumsum()), trades)
+    messages = pa.StructArray.from_arrays([lists, types.dictionary_decode()], ["data", "type"])
+    return rows[fine], messages if fine.all() else messages.filter(fine)
+
+
+def _locate_fields(data: np.ndarray, octets: np.ndarray, bounds: np.ndarray) -> tuple:
+    """Step through all values together, from the end of each trade to the next.
+
+    Returns the values that end plausibly and their numbers of trades; where each of those trades,
+    its symbol, its time and its volume start; and where each value's type starts.
+    """
+    places = _possible_trades(data, octets)
+    ends = places[-1] + _DOUBLE_BYTES
+    trade_from = np.full(len(octets), len(ends) - 1, np.int32)
+    trade_from[places[0]] = np.arange(len(ends))
+
+    (zigzag, cursors), stops = _short_numbers(octets, bounds[:-1]), bounds[1:]
+    plausible = (zigzag % 2 == 0) & (zigzag < 1 << 14) & (cursors + _DOUBLE_BYTES * zigzag < stops)
+    counts = zigzag // 2 * plausible
+    firsts, trades = counts.cumsum() - counts, np.empty(counts.sum(), np.intp)
+    active = np.flatnonzero(counts)
+    for step in range(counts.max(initial=0)):
+        active = active[counts[active] > step]
+        trades[firsts[active] + step] = found = trade_from.take(cursors[active], mode="clip")
+        cursors[active] = ends.take(found)
+
+    type_at = cursors + (counts > 0)
+    plausible &= (type_at < stops) & (data.take(type_at - 1, mode="clip") == 0)
+    rows, trades = np.flatnonzero(plausible), trades[np.repeat(plausible, counts)]
+    return rows, counts[rows], [place[trades] for place in places], type_at[rows]
+
+
+def _possible_trades(data: np.ndarray, octets: np.ndarray) -> list[np.ndarray]:
+    """Every byte that could start a trade, and where its symbol, time and volume would start.
+
+    A trade and each of its codes start with a union's branch, 0 or 2. The last of these trades lies
+    in the padding, beyond every value.
+    """
+    is_branch = data | 2 == 2
+    is_branch[len(octets) :] = False
+    trade_at = np.flatnonzero(is_branch)
+    has_list = data[trade_at] == 0
+    doubled_count, list_at = _short_numbers(octets, trade_at + 1)
+    codes, at = (doubled_count >> 1) * has_list, np.where(has_list, list_at, trade_at + 1)
+    unfinished, done = np.flatnonzero(codes), 0
+    while len(unfinished):
+        unfinished = unfinished[is_branch.take(at[unfinished], mode="clip")]
+        code_at = at[unfinished]
+        doubled_size, text_at = _short_numbers(octets, code_at + 1)
+        is_text = data.take(code_at, mode="clip")
+        at[unfinished], done = np.where(is_text, text_at + (doubled_size >> 1), code_at + 1), done + 1
+        unfinished = unfinished[codes[unfinished] > done]
+
+    symbol_at = at + (codes > 0) + _DOUBLE_BYTES
+    doubled_size, text_at = _short_numbers(octets, symbol_at)
+    time_at = np.minimum(text_at + (doubled_size >> 1), len(octets) - 1)
+    last_bytes = ~octets[time_at] & np.uint64(0x8080808080808080)
+    volume_at = time_at + (np.bitwise_count(last_bytes ^ (last_bytes - 1)) >> 3)
+    return [trade_at, symbol_at, time_at, volume_at]
+
+
+def _short_numbers(octets: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The zigzag codes of one or two bytes at these places, and the places after them."""
+    eight = octets[np.minimum(at, len(octets) - 1)].view(np.int64)
+    is_long = eight >> 7 & 1
+    return eight & 0x7F | (eight >> 1 & 0x7F80) * is_long, at + 1 + is_long
+
+
+def _read_distinct(
+    data: np.ndarray, starts: np.ndarray, stops: np.ndarray, read: Callable, kind: pa.DataType
+) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The values of fields that lie in rising order, and which of them ``read`` took exactly."""
+
+    def attempt(field: bytes) -> tuple[object, bool]:
         try:
-            count, at = _read_block_size(value, 0)
-            while count:
-                for _ in range(count):
-                    usual = match_usual_trade(value, at)
-                    trade, at = (usual.groups(), usual.end()) if usual else _cut_trade(value, at)
-                    fields += trade
-                count, at = _read_block_size(value, at)
-            message_type, at = _read_text(value, at)
-            if at != len(value):
-                raise ValueError("cut, or bytes left over")
-        except (IndexError, ValueError):
-            message_type = None
-            del fields[ends[-1] :]
-        ends.append(len(fields))
-        types.append(message_type)
-    width, types = len(_TRADE_FIELDS), pa.array(types, pa.string())
-    trades = _trades(*(fields[column::width] for column in range(width)))
-    data = pa.ListArray.from_arrays(np.array(ends) // width, trades)
-    return pa.StructArray.from_arrays([data, types], ["data", "type"], mask=types.is_null())
-
-
-def _trades(conditions: list, prices: list, symbols: list, times: list, volumes: list) -> pa.Array:
-    def read_distinct(fields: list[bytes], read: Callable, kind: pa.DataType) -> pa.Array:
-        coded = pa.array(fields, pa.binary()).dictionary_encode()
-        distinct = [read(field, 0)[0] for field in coded.dictionary.to_pylist()]
-        return pa.array(distinct, kind).take(coded.indices)
-
-    groups = np.array(times, f"S{_LONGEST_VARINT}").view(np.uint8).reshape(-1, _LONGEST_VARINT)
-    zigzag = (groups & 0x7F) @ (1 << 7 * np.arange(_LONGEST_VARINT, dtype=np.uint64))
-    columns = [
-        read_distinct(conditions, _read_conditions, pa.list_(pa.string())),
-        np.frombuffer(b"".join(prices), "<f8"),
-        read_distinct(symbols, _read_text, pa.string()),
-        ((zigzag >> 1) ^ -(zigzag & 1)).view(np.int64),
-        np.frombuffer(b"".join(volumes), "<f8"),
-    ]
-    return pa.StructArray.from_arrays(columns, list(_TRADE_FIELDS))
+            value, end = read(field, 0)
+        except _BROKEN:
+            return None, False
+        return value, end == len(field)
+
+    edges = np.append(0, np.stack([starts, stops], axis=1))
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+    gaps_and_fields = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+    coded = gaps_and_fields.take(np.arange(1, len(edges), 2)).dictionary_encode()
+    attempts = [attempt(field) for field in coded.dictionary.to_numpy(zero_copy_only=False)]
+    values = pa.array([value for value, _ in attempts], kind)
+    exact = np.array([exact for _, exact in attempts], bool)
+    return pa.DictionaryArray.from_arrays(coded.indices, values), exact[coded.indices.to_numpy()]
+
+
+def _varints(octets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The zigzag numbers that fill the first ``sizes`` of each eight bytes."""
+    groups = sum(octets >> place & 0x7F << 7 * place for place in range(8)).view(np.int64)
+    zigzag = groups & (1 << 7 * sizes) - 1
+    return (zigzag >> 1) ^ -(zigzag & 1)
 
 
 def _longs(numbers: pa.Array) -> pa.Array:
