@@ -2,6 +2,7 @@
 
 import random
 import shutil
+import threading
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY
-from tickloom.sources.table import Table, TableSpec
+from tickloom.sources.table import Table, TableSpec, tables_under
 
 KEYED = TableSpec(
     "key int, time timestamp, value int, removed boolean", keys=("key",), time="time", sort=("key",)
@@ -124,3 +125,42 @@ def test_a_missing_commit_is_an_error_and_not_a_smaller_table(spark, table):
     shutil.rmtree(next(Path(table.path).glob("commit=*-batch1-*")))
     with pytest.raises(OSError, match="lacks commit 1"):
         table.read()
+
+
+def test_a_large_fold_runs_beside_the_writer(spark, table, monkeypatch):
+    monkeypatch.setattr("tickloom.sources.table._SMALL_FOLD", 2)
+    monkeypatch.setattr("tickloom.sources.table._LARGE_FOLDS", (4,))
+    may_fold, compact = threading.Event(), Table.compact
+
+    def held_back(self, since: int, until: int) -> None:
+        assert until == 2 or may_fold.wait(60)
+        compact(self, since, until)
+
+    monkeypatch.setattr(Table, "compact", held_back)
+    for number in range(1, 6):
+        table.add(rows(spark, {number: number, 0: number}), f"batch{number}")
+    (fold,) = [thread for thread in threading.enumerate() if thread.name.endswith(table.path)]
+    assert len(table.superseded()) == 2
+    may_fold.set()
+    fold.join()
+    assert len(table.superseded()) == 5
+    assert content(table) == {0: 5, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5}
+
+
+def test_only_days_that_two_commits_wrote_are_shuffled(spark, table, capsys):
+    table.add(rows(spark, {1: 1, 11: 1}), "a")
+    table.add(rows(spark, {21: 2}), "b")
+    table.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
+    table.add(rows(spark, {11: 3}), "c")
+    assert content(table) == {1: 1, 11: 3, 21: 2}
+    opened = table.read(spans=[(DAY, 2 * DAY - 1)]).inputFiles()
+    assert [Path(file).parent.name for file in opened] == ["day=1970-01-02"] * 2
+
+
+def test_expirable_folders_are_found_for_every_table_in_a_folder(spark, tmp_path):
+    for name in ("raw", "job/state"):
+        for value in (1, 2):
+            Table(spark, str(tmp_path / name), KEYED).replace(rows(spark, {1: value}))
+    found = [path for table in tables_under(spark, str(tmp_path)) for path in table.superseded()]
+    assert sorted(found) == sorted(f"file:{path}" for path in tmp_path.rglob("commit=*01-*01-rows*"))

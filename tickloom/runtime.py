@@ -1,6 +1,7 @@
 """What the library needs from the caller's session: shared storage and a few settings."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -9,6 +10,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Per session and setting, its own value and then that of each block that is still open.
+_overrides: dict[tuple[str, str], dict[object, str | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it.
@@ -55,18 +60,35 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then hand the session back as it was."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply SQL settings for the length of a block, then hand the session back as it was.
+
+    Blocks of several threads may overlap and end in any order.
+    """
+    session, block = spark._jsparkSession.sessionUUID(), object()
+
+    def apply(name: str) -> None:
+        *earlier, value = _overrides[session, name].values()
+        if not earlier:
+            del _overrides[session, name]
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+    changed = []
     try:
+        with _overrides_lock:
+            for name, value in settings.items():
+                values = _overrides.setdefault((session, name), {None: spark.conf.get(name, None)})
+                values[block] = value
+                changed.append(name)
+                apply(name)
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _overrides_lock:
+            for name in changed:
+                del _overrides[session, name][block]
+                apply(name)
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """Listing and writing files on whatever storage a path names. Nothing here deletes."""
 
 import re
+import time
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
@@ -8,7 +9,7 @@ from contextlib import closing
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.runtime import session_settings
+from tickloom.runtime import session_settings, shuffle_partitions
 
 PARQUET_SETTINGS = {
     # Spark's default timestamp encoding has no statistics, so time filters could not skip anything.
@@ -40,12 +41,27 @@ def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return sorted(re.findall(rf"/({re.escape(prefix)}[^/,}}]*)[,}}]", listing))
 
 
+def folders_holding(spark: SparkSession, folder: str, name: str, depth: int) -> list[str]:
+    """The folders, down to ``depth`` levels below ``folder``, that hold a file of this name."""
+    globs = (_locate(spark, f"{literal(folder)}/{'*/' * n}{name}") for n in range(depth + 1))
+    files = (file for storage, glob in globs for file in storage.globStatus(glob) or ())
+    return [file.getPath().getParent().toString() for file in files]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file; empty if there is none."""
+    storage, location = _locate(spark, path)
+    if not storage.exists(location) or not storage.getFileStatus(location).getLen():
+        return ""
+    with closing(storage.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def write_text_once(spark: SparkSession, path: str, text: str) -> str:
     """Write a small file unless it has content already; return what it holds."""
+    if stored := read_text(spark, path):
+        return stored
     storage, location = _locate(spark, path)
-    if storage.exists(location) and storage.getFileStatus(location).getLen():
-        with closing(storage.open(location)) as stream:
-            return stream.readAllBytes().decode()
     with closing(storage.create(location)) as stream:
         stream.write(text.encode())
     return text
@@ -64,15 +80,30 @@ def save_parquet(rows: DataFrame, path: str, divided_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(path)).select(*rows.columns)
 
 
-def publish_parquet(rows: DataFrame, folder: str, name: str) -> None:
+def publish_parquet(rows: DataFrame, folder: str, name: str, file_no: str | None = None) -> None:
     """Make ``folder/name`` appear whole and only once, for a stream that is watching the folder.
 
+    With ``file_no``, each value of that column is one file, and a stream takes them in its order.
     Like a stream's saved progress, this needs storage that renames atomically.
     """
-    storage, target = _locate(rows.sparkSession, f"{folder}/{name}")
+    spark = rows.sparkSession
+    storage, target = _locate(spark, f"{folder}/{name}")
     if storage.exists(target):
         return
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-    write_parquet(rows, draft)
-    if not storage.rename(_locate(rows.sparkSession, draft)[1], target):
+    if file_no is None:
+        write_parquet(rows, draft)
+    else:
+        write_parquet(rows.repartition(shuffle_partitions(spark), file_no), draft, [file_no])
+        _date_in_order(spark, draft, file_no)
+    if not storage.rename(_locate(spark, draft)[1], target):
         raise OSError(f"could not publish {folder}/{name}")
+
+
+def _date_in_order(spark: SparkSession, folder: str, file_no: str) -> None:
+    """A stream takes the oldest file first, and tasks finish theirs in any order."""
+    storage, glob = _locate(spark, f"{literal(folder)}/{file_no}=*/part-*")
+    paths = [file.getPath() for file in storage.globStatus(glob)]
+    for path in sorted(paths, key=lambda path: int(path.getParent().getName().split("=")[1])):
+        storage.setTimes(path, time.time_ns() // 1_000_000, -1)
+        time.sleep(0.001)

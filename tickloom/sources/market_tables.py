@@ -1,10 +1,14 @@
 """The two tables that the processor keeps and the dashboards read."""
 
+from dataclasses import replace
+
 from tickloom.operators.trades import TRADE_KEY
 from tickloom.sources.table import TableSpec
 
 # Trades of one symbol and millisecond collapse into one row. `write_order` decides which stays:
-# it starts with the time, in microseconds, at which the trade reached the system.
+# it is the trade's place in the topic, as append time, partition, offset and index in its message.
+# A row from a batch load has the place of the row that it replaced, if any. So it beats that row,
+# as the later commit, and loses to the key's next trade in the topic.
 TRADES = TableSpec(
     "symbol string, trade_ts timestamp, price double, volume double, "
     "trade_conditions array<string>, type string, uuid string, ingestion_ts timestamp, "
@@ -14,6 +18,7 @@ TRADES = TableSpec(
     time="trade_ts",
     date="trade_date",
     sort=("symbol", "trade_ts"),
+    keeps_versions=True,
 )
 
 AVERAGE_HISTORY = TableSpec(
@@ -23,3 +28,11 @@ AVERAGE_HISTORY = TableSpec(
     date="ingestion_date",
     sort=("symbol", "ingestion_ts"),
 )
+
+# The history by intervals of append time. A record that is read late revises the rows from its own
+# interval on, for which each keeps its sum and the totals before it.
+INTERVAL_HISTORY = replace(
+    AVERAGE_HISTORY,
+    schema=f"{AVERAGE_HISTORY.schema}, own_sum double, count_before bigint, sum_before double",
+    keys=("ingestion_ts", "symbol"),
+)

@@ -6,33 +6,50 @@ skipped. An upsert writes only its own rows; readers keep the last version of ea
 compaction folds commits together. Files are never changed or deleted: ``superseded`` lists the
 folders that an operator may expire once no reader needs them.
 
-A table has one writer at a time. Readers and one ``compact`` may run beside it.
+A table has one writer at a time. Beside it may run any readers, and one call at a time of either
+``compact`` or ``superseded``.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
+from functools import reduce
+from threading import Thread
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.times import utc_date
+from tickloom.functions.times import DAY, utc_date
 from tickloom.operators.keyed import last_per_key
 from tickloom.operators.skew import KeySizes
-from tickloom.sources.files import exists, literal, names_in, write_parquet, write_text_once
+from tickloom.sources.files import (
+    exists,
+    folders_holding,
+    literal,
+    names_in,
+    read_text,
+    write_parquet,
+    write_text_once,
+)
 
 REMOVED = "removed"
 
 # Reduces rows to one for each value of the given columns.
 Collapse = Callable[[DataFrame, Sequence[str]], DataFrame]
 
+# Closed ranges of time, in microseconds.
+TimeSpans = Sequence[tuple[int, int]]
+
 # After this many commits, those since the last such point are folded into one.
-_FOLD_EVERY = (32_768, 1_024, 32)
+_SMALL_FOLD = 32
+_LARGE_FOLDS = (32_768, 1_024)
 
 
 @dataclass(frozen=True)
@@ -49,6 +66,8 @@ class TableSpec:
     """The name under which that date is stored."""
     sort: tuple[str, ...] = ()
     """The order of rows within a file."""
+    keeps_versions: bool = False
+    """Whether overwritten rows outlast compaction, so that any past state can be read."""
 
 
 class _Commit(NamedTuple):
@@ -76,14 +95,20 @@ class Table:
         self._dates = [spec.date] if spec.time else []
         self._newest_last = [*spec.version, "commit_no"]
         self._complete: set[_Commit] = set()
-        self._known: list[_Commit] | None = None
+        self._days: dict[_Commit, set[str]] = {}
+        # The writer lists the table once and then remembers its own commits.
+        self._attempts: dict[str, list[_Commit]] | None = None
+        self._last_written = 0
 
     def create(self) -> Table:
         """Create the table if it is absent. An existing one must have the same columns."""
         stored = write_text_once(self.spark, f"{self.path}/_schema", self.spec.schema)
         if StructType.fromDDL(stored) != self._fields:
             raise ValueError(f"the table at {self.path} has other columns: {stored}")
-        self._known = self._list_commits()
+        commits, self._attempts = self._list_commits(), defaultdict(list)
+        for commit in commits:
+            self._attempts[commit.token].append(commit)
+        self._last_written = max((commit.last for commit in self._in_force(commits)), default=0)
         return self
 
     def is_empty(self) -> bool:
@@ -96,35 +121,50 @@ class Table:
 
     def commit_no(self, token: str) -> int | None:
         """The number of the write made under ``token``, if there is one."""
-        attempts = (commit for commit in self._own_commits() if commit.token == token)
+        attempts = self._as_writer()._attempts.get(token, ())
         return next((commit.last for commit in attempts if self._is_complete(commit)), None)
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows. ``where`` may test keys and times; it applies before versions meet."""
-        live = self._live_folders(self._list_commits())
-        rows = self._scan(live) if where is None else self._scan(live).where(where)
-        if self.spec.keys and len(live) > 1:
-            rows = last_per_key(rows, [*self.spec.keys, *self._dates], self._newest_last)
+    def has(self, token: str) -> bool:
+        return self.commit_no(token) is not None
+
+    def read(self, where: Column | None = None, spans: TimeSpans | None = None) -> DataFrame:
+        """The current rows. Only days that several commits have written are shuffled.
+
+        ``where`` may test keys and times; it applies before versions meet. With ``spans``, no
+        other day than theirs is listed or opened.
+        """
+        live = self._live_days(spans)
+        writers = Counter(day for days in live.values() for day in days)
+        contested = {day for day in writers if writers[day] > 1 and self.spec.keys}
+
+        def scan(wanted: set[str]) -> DataFrame:
+            rows = self._scan({commit: days & wanted for commit, days in live.items()}, True)
+            return rows if where is None else rows.where(where)
+
+        keys = [*self.spec.keys, *self._dates]
+        parts = [last_per_key(scan(contested), keys, self._newest_last)] if contested else []
+        if not contested or len(contested) < len(writers):
+            parts.append(scan(writers.keys() - contested))
+        rows = reduce(DataFrame.union, parts)
         if REMOVED in rows.columns:
             rows = rows.where(~F.col(REMOVED))
         return rows.drop(REMOVED, "commit_no")
 
     def versions(self) -> DataFrame:
-        """Every row that compaction has not yet folded away, with its ``commit_no``."""
-        return self._scan(self._live_folders(self._list_commits()))
+        """Every stored row, overwritten ones too, with its ``commit_no``."""
+        return self._scan(self._live_days())
 
     def add(self, rows: DataFrame, token: str, fold: bool = True) -> None:
         """Append or upsert ``rows``, at most one per key, unless ``token`` was written before.
 
         With ``fold``, recent commits are compacted now and then, so that few are ever in force.
         """
-        if self.commit_no(token) is not None:
+        if self.has(token):
             return
         number = self._next_number()
         self._write(self._with_date(rows), number, number, "rows", token)
-        span = next((every for every in _FOLD_EVERY if number % every == 0), None)
-        if fold and span:
-            self.compact(since=number - span + 1)
+        if fold and number % _SMALL_FOLD == 0:
+            self._fold(number)
 
     def replace(
         self, rows: DataFrame, token: str = "replace", collapse: Collapse | None = None
@@ -137,11 +177,11 @@ class Table:
         number = self._next_number()
         self._write(self._clustered(rows, collapse), number, number, "days", "replace")
 
-    def compact(self, since: int = 1) -> None:
+    def compact(self, since: int = 1, until: int | None = None) -> None:
         """Fold the commits from number ``since`` on into one. The table reads the same after."""
-        live = self._live_folders(self._list_commits())
+        live = {c: days for c, days in self._live_days().items() if c.last <= (until or c.last)}
         if not any(commit.replaces_days and commit.first >= since for commit in live):
-            live = {commit: folders for commit, folders in live.items() if commit.first >= since}
+            live = {commit: days for commit, days in live.items() if commit.first >= since}
         if len(live) < 2:
             return
         first, newest = min(live).first, max(live)
@@ -151,7 +191,10 @@ class Table:
             # A removal is needed only while an older commit may still hold its key.
             return rows.where(~F.col(REMOVED)) if first == 1 and REMOVED in rows.columns else rows
 
-        rows = self._clustered(self._scan(live), collapse if self.spec.keys else None)
+        if self.spec.keeps_versions:
+            rows = self._with_history(self._scan(live))
+        else:
+            rows = self._clustered(self._scan(live), collapse if self.spec.keys else None)
         self._write(rows, first, newest.last, "rows", newest.token)
 
     def superseded(self) -> list[str]:
@@ -174,15 +217,22 @@ class Table:
             self._complete.add(commit)
         return commit in self._complete
 
-    def _own_commits(self) -> list[_Commit]:
-        """The writer lists the table once and then remembers its own commits."""
-        if self._known is None:
-            self.create()
-        return self._known
+    def _as_writer(self) -> Table:
+        return self.create() if self._attempts is None else self
 
     def _next_number(self) -> int:
-        newest_first = sorted(self._own_commits(), reverse=True)
-        return next((commit.last for commit in newest_first if self._is_complete(commit)), 0) + 1
+        return self._as_writer()._last_written + 1
+
+    def _fold(self, number: int) -> None:
+        """Fold the last few commits now. A larger fold runs beside the writer, which goes on."""
+        span = next((every for every in _LARGE_FOLDS if number % every == 0), _SMALL_FOLD)
+        since = number - span + 1
+        rewrites_all = any(c.replaces_days and c.first >= since for c in self._live_days())
+        if span == _SMALL_FOLD and not rewrites_all:
+            self.compact(since, number)
+        else:
+            beside = Table(self.spark, self.path, self.spec)
+            Thread(target=beside.compact, args=(since, number), name=f"fold {self.path}").start()
 
     def _in_force(self, commits: Sequence[_Commit]) -> list[_Commit]:
         """The commits that hold each write exactly once, taking the widest at every step.
@@ -199,28 +249,53 @@ class Table:
                 missing = commit.last + 1
         return chain
 
-    def _live_folders(self, commits: Sequence[_Commit]) -> dict[_Commit, list[str]]:
-        """The commits in force, each with those of its folders that no later one replaces."""
-        live: dict[_Commit, list[str]] = {}
-        replaced_days: set[str] = set()
-        for commit in reversed(self._in_force(commits)):
+    def _days_of(self, commit: _Commit) -> set[str]:
+        """The commit's folders of days. A table without a time has one, without a name."""
+        if not self.spec.time:
+            return {""}
+        if commit not in self._days:
             folder = f"{self.path}/{commit.name}"
-            live[commit] = [folder]
-            if replaced_days or commit.replaces_days:
-                days = set(names_in(self.spark, folder, f"{self.spec.date}="))
-                live[commit] = [f"{folder}/{day}" for day in sorted(days - replaced_days)]
-                replaced_days |= days if commit.replaces_days else set()
+            self._days[commit] = set(names_in(self.spark, folder, f"{self.spec.date}="))
+        return self._days[commit]
+
+    def _live_days(self, spans: TimeSpans | None = None) -> dict[_Commit, set[str]]:
+        """The commits in force, each with those of its days that no later one replaces."""
+        live: dict[_Commit, set[str]] = {}
+        replaced: set[str] = set()
+        for commit in reversed(self._in_force(self._list_commits())):
+            days = self._days_of(commit) - replaced
+            live[commit] = {day for day in days if spans is None or _may_overlap(day, spans)}
+            replaced |= days if commit.replaces_days else set()
         return live
 
-    def _scan(self, live: dict[_Commit, list[str]]) -> DataFrame:
-        schema = ", ".join([self.spec.schema, "commit string", *(f"{d} date" for d in self._dates)])
-        folders = [literal(folder) for folders in live.values() for folder in folders]
+    def _scan(self, live: dict[_Commit, set[str]], skip_overwritten: bool = False) -> DataFrame:
+        columns = [self.spec.schema, "commit string", *(f"{name} date" for name in self._dates)]
+        columns += ["written_in int", "overwritten boolean"] if self.spec.keeps_versions else []
+        folders = [
+            literal(f"{self.path}/{commit.name}/{day}")
+            for commit, days in live.items()
+            for day in ([""] if days and days == self._days_of(commit) else sorted(days))
+        ]
         if folders:
-            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+            reader = self.spark.read.schema(", ".join(columns)).option("basePath", self.path)
+            rows = reader.parquet(*folders)
         else:
-            rows = self.spark.createDataFrame([], schema).limit(0)
-        commit_no = F.substring_index("commit", "-", 1).cast("int").alias("commit_no")
-        return rows.select(*self._fields.names, *self._dates, commit_no)
+            rows = self.spark.createDataFrame([], ", ".join(columns)).limit(0)
+        commit_no = F.substring_index("commit", "-", 1).cast("int")
+        if self.spec.keeps_versions:
+            commit_no = F.coalesce("written_in", commit_no)
+            rows = rows.where("overwritten is not true") if skip_overwritten else rows
+        return rows.select(*self._fields.names, *self._dates, commit_no.alias("commit_no"))
+
+    def _with_history(self, versions: DataFrame) -> DataFrame:
+        """All versions, each with the commit it was ``written_in`` and if it is ``overwritten``."""
+        key = [*self._dates, *self.spec.keys]
+        newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, self._newest_last))
+        return (
+            versions.repartitionByRange(*self._dates, *(self.spec.sort or self.spec.keys))
+            .withColumn("overwritten", F.row_number().over(newest_first) > 1)
+            .withColumnRenamed("commit_no", "written_in")
+        )
 
     def _with_date(self, rows: DataFrame) -> DataFrame:
         columns = [F.col(field.name).cast(field.dataType) for field in self._fields]
@@ -232,7 +307,7 @@ class Table:
         The same shuffle brings each key's rows together for ``collapse``. Only if a key is too
         large for one task are they collapsed beforehand, in a shuffle of their own.
         """
-        rows = rows.withColumns({date: utc_date(self.spec.time) for date in self._dates})
+        rows = rows.withColumns({name: utc_date(self.spec.time) for name in self._dates})
         layout = [*self._dates, *self.spec.sort]
         sorts_by_key = set(self.spec.sort) == set(self.spec.keys)
         if collapse and not (sorts_by_key and KeySizes.of(rows, self.spec.keys).all_fit):
@@ -244,9 +319,24 @@ class Table:
     def _write(self, rows: DataFrame, first: int, last: int, kind: str, token: str) -> None:
         if not re.fullmatch(r"\w+", token, re.ASCII):
             raise ValueError(f"a token may hold only letters, digits and underscores: {token!r}")
-        written = self._own_commits()
+        attempts = self._as_writer()._attempts
         name = f"commit={last:09d}-{first:09d}-{kind}-{token}-{uuid.uuid4().hex[:8]}"
         layout = [*self._dates, *self.spec.sort]
         rows = rows.sortWithinPartitions(*layout) if layout else rows
         write_parquet(rows, f"{self.path}/{name}", self._dates)
-        written.append(_Commit.named(name))
+        attempts[token].append(_Commit.named(name))
+        self._last_written = max(self._last_written, last)
+
+
+def tables_under(spark: SparkSession, folder: str) -> list[Table]:
+    """The tables in a job's folder and in the folders of its parts, known only by their columns."""
+    paths = folders_holding(spark, folder, "_schema", depth=2)
+    return [Table(spark, path, TableSpec(read_text(spark, f"{path}/_schema"))) for path in paths]
+
+
+def _may_overlap(day_folder: str, spans: TimeSpans) -> bool:
+    try:
+        day = (date.fromisoformat(day_folder.partition("=")[2]) - date(1970, 1, 1)).days
+    except ValueError:
+        return True
+    return any(first // DAY <= day <= last // DAY for first, last in spans)

@@ -1,9 +1,9 @@
 """Bursts of trading: runs of a symbol's trades that no long pause interrupts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import SECOND, shifted, slot_no
+from tickloom.functions.times import SECOND, shifted, slot_no, utc_date
 from tickloom.functions.values import notional
 from tickloom.operators.messages import complete_trades
 from tickloom.operators.series import Series, running_max
@@ -27,7 +27,8 @@ class TradingBursts(StreamJob):
 
     Spark's session windows need a watermark and gather a symbol's trades in one task. Here a batch
     is first reduced to cells one ``pause`` long, which no burst boundary can cross, and the cells
-    are merged with the stored bursts around them.
+    are merged with the stored bursts around them. A burst is stored as one piece per day, so a
+    batch opens only the days of its own trades.
     """
 
     def __init__(self, spark: SparkSession, folder: str, pause: int = 10 * SECOND) -> None:
@@ -38,28 +39,42 @@ class TradingBursts(StreamJob):
     def write(self, batch: DataFrame, token: str) -> None:
         cells = (
             priced_trades(complete_trades(batch))
-            .groupBy("symbol", slot_no("trade_ts", self.pause).alias("cell"))
+            .withColumn("day", utc_date("trade_ts"))
+            .groupBy("symbol", "day", slot_no("trade_ts", self.pause).alias("cell"))
             .agg(
                 F.min("trade_ts").alias("first_ts"),
                 F.max("trade_ts").alias("last_ts"),
                 F.count("*").alias("trade_count"),
                 F.sum(notional()).alias("notional"),
             )
-            .drop("cell")
+            .drop("day", "cell")
         )
         with cached(cells):
             stored = read_near(self.bursts, cells, "first_ts", 2 * self.pause, since="first_ts")
             self.bursts.add(self._changes(stored, cells), token)
 
     def read(self) -> DataFrame:
-        return self.bursts.read().drop("day")
+        """The bursts, with their pieces joined across midnight."""
+        pieces = self.bursts.read().drop("day")
+        reach = shifted("last_ts", self.pause)
+        at_midnight = utc_date(shifted("first_ts", -self.pause)) != utc_date(reach)
+        in_time = Window.partitionBy("symbol").orderBy("first_ts")
+        joined = (
+            pieces.where(at_midnight)
+            .withColumn("begins", F.col("first_ts") > F.lag(reach).over(in_time))
+            .withColumn("burst", F.count_if("begins").over(in_time))
+            .groupBy("symbol", "burst")
+            .agg(*_merged())
+        )
+        return pieces.where(~at_midnight).unionByName(joined.drop("burst"))
 
     def _changes(self, stored: DataFrame, cells: DataFrame) -> DataFrame:
         """The bursts that gained trades, and a removal for each stored burst inside one of them."""
         pieces = cells.withColumn("is_new", F.lit(True)).unionByName(
             stored.withColumn("is_new", F.lit(False))
         )
-        continues = F.col("first_ts") <= shifted("reach", self.pause)
+        same_day = utc_date("first_ts") == utc_date("reach")
+        continues = same_day & (F.col("first_ts") <= shifted("reach", self.pause))
         labelled = (
             Series.of(pieces, ["symbol"], ["first_ts", "is_new"])
             .scan(reach=running_max("last_ts", inclusive=False))
@@ -68,13 +83,7 @@ class TradingBursts(StreamJob):
         )
         grown = (
             labelled.groupBy("symbol", "burst")
-            .agg(
-                F.min("first_ts").alias("first_ts"),
-                F.max("last_ts").alias("last_ts"),
-                F.sum("trade_count").alias("trade_count"),
-                F.sum("notional").alias("notional"),
-                F.bool_or("is_new").alias("is_new"),
-            )
+            .agg(*_merged(), F.bool_or("is_new").alias("is_new"))
             .where("is_new")
         )
         if not self.bursts.is_empty():
@@ -83,3 +92,12 @@ class TradingBursts(StreamJob):
             )
             grown = grown.unionByName(absorbed.drop("reach"))
         return grown.withColumn(REMOVED, ~F.col("is_new"))
+
+
+def _merged() -> list[Column]:
+    return [
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("trade_count").alias("trade_count"),
+        F.sum("notional").alias("notional"),
+    ]

@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import HOUR, instant, slot_no, utc_date
 from tickloom.runtime import cached
-from tickloom.sources.table import Table
+from tickloom.sources.table import Table, TableSpec, TimeSpans
+
+SEEN_MESSAGES = TableSpec(
+    "message_id bigint, arrival_ts timestamp", time="arrival_ts", sort=("arrival_ts",)
+)
 
 _MAX_HOURS = 10_000
 _MAX_SPANS = 16
@@ -31,24 +35,23 @@ def time_spans(rows: DataFrame, time: str) -> list[tuple[int, int]]:
     return [(spans[i][0], spans[j - 1][1]) for i, j in zip(starts, [*starts[1:], len(spans)])]
 
 
-def read_near(
-    table: Table, batch: DataFrame, time: str, margin: int = 0, since: str | None = None
-) -> DataFrame:
-    """At least those rows of ``table`` that lie within ``margin`` of a ``time`` in ``batch``.
+def read_within(table: Table, spans: TimeSpans, since: str | None = None) -> DataFrame:
+    """The rows of ``table`` whose time is in one of the spans.
 
-    If the table holds intervals that end at its time column, ``since`` names their start.
+    If the table holds intervals that end at its time column, ``since`` names their start, which
+    must be on the same day.
     """
-    stored_time, stored_date = F.col(table.spec.time), F.col(table.spec.date)
+    start, end = F.col(since or table.spec.time), F.col(table.spec.time)
+    within = ((end >= instant(first)) & (start <= instant(last)) for first, last in spans)
+    return table.read(reduce(operator.or_, within, F.lit(False)), spans).drop(table.spec.date)
 
-    def overlaps(first: Column, last: Column) -> Column:
-        not_before = (stored_time >= first) & (stored_date >= utc_date(first))
-        if since:
-            return not_before & (F.col(since) <= last)
-        return not_before & (stored_time <= last) & (stored_date <= utc_date(last))
 
+def read_near(
+    table: Table, batch: DataFrame, time: str, margin: int = 0, since: str | None = None
+) -> DataFrame:
+    """For the table's writer, at least the rows within ``margin`` of a ``time`` in ``batch``."""
     spans = [] if table.is_empty() else time_spans(batch, time)
-    near = (overlaps(instant(first - margin), instant(last + margin)) for first, last in spans)
-    return table.read(reduce(operator.or_, near, F.lit(False))).drop(table.spec.date)
+    return read_within(table, [(first - margin, last + margin) for first, last in spans], since)
 
 
 def accumulate(table: Table, parts: DataFrame, combine: Sequence[Column], token: str) -> None:
