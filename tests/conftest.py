@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_market import write_empty_market, write_odd_market
-from tickloom.models.factors import MAX_BLOCK_CELLS
 from tickloom.operators.correlation import TILE_SERIES, TILE_SLOTS
 from tickloom.operators.joins import MAX_BROADCAST_BYTES
 from tickloom.operators.skew import MAX_KEY_ROWS
@@ -17,7 +16,6 @@ TINY_LIMITS = {
     MAX_KEY_ROWS: "24",
     MAX_BROADCAST_BYTES: "1",
     MAX_INLINE_SYMBOLS: "2",
-    MAX_BLOCK_CELLS: "1",
     TILE_SERIES: "4",
     TILE_SLOTS: "16",
 }
@@ -62,14 +60,20 @@ def any_limits(request) -> None:
         request.getfixturevalue("tiny_limits")
 
 
+def tables_at(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def capture() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return tables_at("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_capture() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return tables_at("sf0.1")
 
 
 @pytest.fixture(scope="session")

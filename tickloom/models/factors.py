@@ -1,106 +1,145 @@
 """Principal components of the symbols' one-minute returns.
 
-The correlation matrix is never formed from pairs of rows. Tasks multiply sparse stretches of the
-returns with a block of trial vectors, and Spark adds up the products (subspace iteration). The
-block has a fixed number of cells: where that allows one vector per symbol, a single pass is exact;
-with more symbols the block is narrower and the passes repeat until they settle.
+The correlation matrix is never formed. Each symbol is a row that holds its entries of some trial
+vectors and of their images under that matrix, and two joins with the sparse returns give an image.
+Every step keeps the best combinations of the vectors and their last change, and adds what these
+still lack (Knyazev's LOBPCG, 2001). Only inner products of the vectors are collected, so any number
+of symbols takes the same route.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.analytics.returns import with_enough_returns
-from tickloom.functions.times import MINUTE, slot_no
-from tickloom.operators.skew import slots_per_task
-from tickloom.runtime import int_setting
-
-MAX_BLOCK_CELLS = "spark.tickloom.factors.maxBlockCells"
+from tickloom.runtime import materialize
 
 _RESULT = "symbol string, factor_no int, eigenvalue double, loading double"
-_SPARE_VECTORS = 8
-_MAX_SYMBOLS = 1_000_000
-_MAX_PASSES = 200
+# Factors that barely stand out from noise settle in few steps only beside many other vectors.
+_SPARE_VECTORS = 45
 _SETTLED = 1e-3
+_NEGLIGIBLE = 1e-6
 
 
 def return_factors(returns: DataFrame, factors: int = 3, min_returns: int = 10) -> DataFrame:
     """The leading eigenvectors of the symbols' correlation matrix, missing returns being 0."""
-    spark = returns.sparkSession
     returns = with_enough_returns(returns, min_returns)
     minutes = returns.select("minute_start").distinct().count()
-    scales = _scales(returns, minutes).limit(_MAX_SYMBOLS + 1).toArrow().sort_by("symbol")
-    symbols = len(scales)
-    if symbols > _MAX_SYMBOLS:
-        raise ValueError(f"a factor model holds at most {_MAX_SYMBOLS} symbols")
-    if not symbols:
-        return spark.createDataFrame([], _RESULT)
-
-    factors = min(factors, symbols)
-    width = max(int_setting(spark, MAX_BLOCK_CELLS, 1 << 22) // symbols, factors + _SPARE_VECTORS)
-    stretch = slots_per_task(spark, minutes, at_most=width)
-    images = np.random.default_rng(0).normal(size=(symbols, min(width, symbols)))
-    for _ in range(_MAX_PASSES):
-        block = np.linalg.qr(images).Q
-        images = _correlation_times(block, returns, scales, minutes, stretch)
-        values, rotation = np.linalg.eigh(block.T @ images)
-        values, rotation = values[::-1][:factors], rotation[:, ::-1][:, :factors]
-        loadings = block @ rotation
-        misfit = np.linalg.norm(images @ rotation - loadings * values, axis=0)
-        if np.all(misfit <= _SETTLED * np.maximum(values, 1)):
-            break
-    else:
-        raise RuntimeError(f"the factors did not settle; raise {MAX_BLOCK_CELLS}")
-    result = {
-        "symbol": scales["symbol"].take(np.repeat(np.arange(symbols), factors)),
-        "factor_no": np.tile(np.arange(1, factors + 1, dtype=np.int32), symbols),
-        "eigenvalue": np.tile(np.maximum(values, 0), symbols),
-        "loading": (loadings * np.where(loadings.sum(axis=0) < 0, -1, 1)).ravel(),
-    }
-    return spark.createDataFrame(pa.table(result), _RESULT)
+    width, nothing = factors + _SPARE_VECTORS, F.array().cast("array<double>")
+    draws = F.expr(f"transform(sequence(1, {width}), i -> xxhash64(symbol, i) / 1e19)")
+    symbols = materialize(_scales(returns, minutes).withColumn("trial", draws))
+    if symbols.isEmpty():
+        return returns.sparkSession.createDataFrame([], _RESULT)
+    means = _inner_products(symbols, "trial")[0, 1:]
+    symbols = symbols.withColumns({"basis": nothing, "image": nothing})
+
+    while True:
+        symbols = materialize(_extended(symbols, returns, minutes, means))
+        products = _inner_products(symbols, "basis", "image")
+        values, best = _best_combinations(products[1:, 1:], width)
+        lacking = np.vstack([-best * values, best])
+        misfit = np.sqrt(np.abs(np.diag(lacking.T @ products[1:, 1:] @ lacking)))
+        misfit /= np.maximum(values, 1)
+        if (misfit[:factors] <= _SETTLED).all():
+            return _loadings(symbols, values[:factors], best[:, :factors])
+
+        lacking = lacking[:, misfit > 10 * _NEGLIGIBLE]
+        change = best * (np.arange(len(best)) >= len(values))[:, None]
+        kept = np.hstack([best, change])
+        means = products[0, 1:] @ lacking
+        symbols = symbols.withColumns(
+            {
+                "trial": _times(F.concat("basis", "image"), lacking),
+                "basis": _times(F.col("basis"), kept),
+                "image": _times(F.col("image"), kept),
+            }
+        )
 
 
 def _scales(returns: DataFrame, minutes: int) -> DataFrame:
-    """Mean and standard deviation over all minutes, for the symbols that are not constant."""
+    """For each symbol that is not constant, its deviation over all minutes and its mean in those."""
     move, filled = F.col("log_return"), F.count("*") / max(minutes, 1)
-    variance = filled * (F.var_pop(move) + (1 - filled) * F.avg(move) ** 2)
-    return (
-        returns.groupBy("symbol")
-        .agg((filled * F.avg(move)).alias("mean"), F.sqrt(variance).alias("deviation"))
-        .where(F.col("deviation") > 0)
+    deviation = F.sqrt(filled * (F.var_pop(move) + (1 - filled) * F.avg(move) ** 2))
+    mean = F.try_divide(filled * F.avg(move), deviation)
+    scales = returns.groupBy("symbol").agg(deviation.alias("deviation"), mean.alias("mean"))
+    return scales.where(F.col("deviation") > 0)
+
+
+def _extended(symbols: DataFrame, returns: DataFrame, minutes: int, means: np.ndarray) -> DataFrame:
+    """Append the trial vectors to the basis, and the correlation matrix times them to the image.
+
+    A vector is a portfolio, and ``means`` are the mean returns of these. No key of the joins is
+    hot: a symbol has one row per minute at most, and a minute one per symbol.
+    """
+    sums = ", ".join(f"sum(log_return * weights[{i}])" for i in range(len(means)))
+    weighted_returns = F.expr(f"array({sums}) as weights")
+    holdings = symbols.selectExpr("symbol", "transform(trial, x -> x / deviation) as weights")
+    portfolios = returns.join(holdings, "symbol").groupBy("minute_start").agg(weighted_returns)
+    moments = returns.join(portfolios, "minute_start").groupBy("symbol").agg(weighted_returns)
+    image = F.zip_with(
+        "weights",
+        F.lit(means),
+        lambda moment, mean: moment / minutes / F.col("deviation") - mean * F.col("mean"),
     )
+    grown = {"basis": F.concat("basis", "trial"), "image": F.concat("image", image)}
+    return symbols.join(moments, "symbol").withColumns(grown).drop("trial", "weights")
+
 
+def _inner_products(symbols: DataFrame, *vectors: str) -> np.ndarray:
+    """Those between the symbols' means, which come first, and all the vectors in these columns."""
 
-def _correlation_times(
-    block: np.ndarray, returns: DataFrame, scales: pa.Table, minutes: int, stretch: int
-) -> np.ndarray:
-    """The correlation matrix times ``block``, summed over stretches of so many minutes."""
-    mean, deviation = (scales[name].to_numpy()[:, None] for name in ("mean", "deviation"))
-    scaled = block / deviation
-    shared = returns.sparkSession.sparkContext.broadcast((scales["symbol"], scaled))
-
-    def multiply(rows: pa.Table) -> pa.Table:
-        names, vectors = shared.value
-        rows = rows.append_column("row", pc.index_in(rows["symbol"], names)).drop_null()
-        present, row = np.unique(rows["row"], return_inverse=True)
-        times, column = np.unique(rows["minute"], return_inverse=True)
-        matrix = np.zeros((len(present), len(times)))
-        matrix[row, column] = rows["log_return"].to_numpy()
-        cells = present[:, None] * vectors.shape[1] + np.arange(vectors.shape[1])
-        product = matrix @ (matrix.T @ vectors[present])
-        return pa.table({"cell": cells.ravel(), "part": product.ravel()})
-
-    sums = (
-        returns.select("symbol", slot_no("minute_start", MINUTE).alias("minute"), "log_return")
-        .groupBy(F.floor(F.col("minute") / stretch))
-        .applyInArrow(multiply, "cell bigint, part double")
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (_matrix(batch[0]) for batch in batches if len(batch))
+        products = np.ravel(sum((block.T @ block for block in blocks), 0.0))
+        yield pa.record_batch({"cell": np.arange(len(products)), "part": products})
+
+    cells = (
+        symbols.select(F.concat(F.array("mean"), *vectors).alias("row"))
+        .mapInArrow(multiply, "cell bigint, part double")
         .groupBy("cell")
         .agg(F.sum("part").alias("sum"))
         .toArrow()
+        .sort_by("cell")
     )
-    shared.destroy()
-    raw = np.zeros(block.shape)
-    raw.flat[sums["cell"].to_numpy()] = sums["sum"].to_numpy()
-    return (raw / minutes - mean @ (mean.T @ scaled)) / deviation
+    return cells["sum"].to_numpy().reshape(round(len(cells) ** 0.5), -1)
+
+
+def _best_combinations(products: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The greatest variances within the basis, and the orthonormal combinations that have them."""
+    lengths, variances = np.hsplit(products[: len(products) // 2], 2)
+    scale = 1 / np.sqrt(np.maximum(np.diag(lengths), _NEGLIGIBLE**2))
+    sizes, axes = np.linalg.eigh(lengths * np.outer(scale, scale))
+    independent = sizes > _NEGLIGIBLE
+    orthonormal = scale[:, None] * axes[:, independent] / np.sqrt(sizes[independent])
+    values, rotation = np.linalg.eigh(orthonormal.T @ variances @ orthonormal)
+    return values[::-1][:count], orthonormal @ rotation[:, ::-1][:, :count]
+
+
+def _loadings(symbols: DataFrame, values: np.ndarray, best: np.ndarray) -> DataFrame:
+    """Each factor gets the sign under which its loadings add up to no less than zero."""
+    entries = F.posexplode(_times(F.col("basis"), best)).alias("factor", "loading")
+    loadings = materialize(symbols.select("symbol", entries))
+    totals = sorted(loadings.groupBy("factor").agg(F.sum("loading")).collect())
+    signs, factor = [-1 if total < 0 else 1 for _, total in totals], F.col("factor")
+    return loadings.select(
+        "symbol",
+        (factor + 1).alias("factor_no"),
+        F.lit(np.maximum(values, 0))[factor].alias("eigenvalue"),
+        (F.col("loading") * F.lit(signs)[factor]).alias("loading"),
+    )
+
+
+def _times(vectors: Column, matrix: np.ndarray) -> Column:
+    @F.arrow_udf("array<double>")
+    def combine(rows: pa.Array) -> pa.Array:
+        ends = np.arange(len(rows) + 1) * matrix.shape[1]
+        return pa.ListArray.from_arrays(ends, (_matrix(rows) @ matrix).ravel())
+
+    return combine(vectors)
+
+
+def _matrix(rows: pa.Array) -> np.ndarray:
+    return rows.flatten().to_numpy().reshape(len(rows), -1)
