@@ -23,6 +23,7 @@ MATCH = pa.struct(dict(description=TEXT, display_symbol=TEXT, symbol=TEXT, type=
 COLUMNS = {
     "feed_frames": dict(frame_id=LONG, connection_id=LONG, received_ts=TIME, payload=TEXT),
     "topic_records": dict(partition_id=LONG, record_offset=LONG, append_ts=TIME, value=pa.binary()),
+    "topic_appends": dict(partition_id=LONG, record_offset=LONG, append_ts=TIME),
     "trade_messages": dict(message_id=LONG, arrival_ts=TIME, data=pa.list_(TRADE), type=TEXT),
     "trade_log": dict(write_id=LONG, uuid=TEXT, trade_conditions=pa.list_(TEXT), price=DOUBLE)
     | dict(symbol=TEXT, trade_ts=TIME, ingestion_ts=TIME, volume=DOUBLE, type=TEXT),
@@ -81,6 +82,7 @@ def write_odd_market(folder: Path, seed: int = 7) -> str:
         symbol_aliases=list(ALIASES.items()),
         chart_requests=market.chart_requests(),
         panel_targets=market.panel_targets(),
+        topic_appends=[(n % 3, n, market.moment(minutes=1)) for n in range(3000)],
     )
 
 

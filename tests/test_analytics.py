@@ -147,14 +147,14 @@ def test_distinct_key_estimates_are_within_five_percent(spark, data_dir):
 
 
 def test_backlog_equals_that_of_taking_batches_one_by_one(spark, data_dir):
-    topic, limits = read_capture(spark, data_dir, "topic_records"), (1, 4, 1000)
+    topic, limits = read_capture(spark, data_dir, "topic_appends"), (1, 4, 1000)
     times, expected = [time for (time,) in tuples(topic.select("append_ts"))], []
     for seconds, limit in product((5, 10), limits):
         arrivals = Counter(time // (seconds * SECOND) for time in times)
         waiting, hours = 0, defaultdict(list)
-        for slot in range(min(arrivals), max(arrivals) + 1):
+        for slot in range(min(arrivals), max(arrivals) + len(times)):
             waiting = max(0, waiting + arrivals[slot] - limit)
-            if arrivals[slot]:
+            if arrivals[slot] or waiting:
                 hours[slot * seconds // 3600 * HOUR].append((arrivals[slot], waiting))
         for hour, slots in hours.items():
             counts, backlogs = zip(*slots)

@@ -62,8 +62,8 @@ def candles(
 def notional_bars(trades: DataFrame, bar_amount: int = 10_000) -> DataFrame:
     """Bars that close each time a symbol's traded value, in whole units, passes a multiple."""
     amount = F.ceil(notional())
-    running = trade_series(trades).scan(so_far=running_sum(amount)).rows
-    bar_no = floor_div(F.col("so_far") - amount, bar_amount)
+    running = trade_series(trades).scan(so_far=running_sum(amount.cast("decimal(38,0)"))).rows
+    bar_no = F.call_function("div", F.col("so_far") - amount, F.lit(bar_amount))
     return running.groupBy("symbol", bar_no.alias("bar_no")).agg(
         F.min("trade_ts").alias("first_ts"),
         F.max("trade_ts").alias("last_ts"),

@@ -12,10 +12,10 @@ from tickloom.functions.times import (
     millis_between,
     shifted,
     slot_no,
-    slot_start,
     utc_date,
 )
-from tickloom.operators.series import Series, previous, running_max, running_sum
+from tickloom.operators.joins import join_lookup
+from tickloom.operators.series import Series, following, previous, running_max, running_sum
 from tickloom.operators.trades import TRADE_KEY, stored_trades
 from tickloom.runtime import materialize
 
@@ -32,64 +32,73 @@ def intake_backlog(
 
     A batch at the end of each interval takes what waits, up to the limit. The backlog is the
     greatest excess of arrivals over capacity since any earlier interval, so a running sum and a
-    running maximum give it. ``drain_seconds`` is how long the last of those records waits on.
+    running maximum give it. An hour without records has a row if a backlog lasts into it.
+    ``drain_seconds`` is how long the last of the waiting records waits on.
     """
     trigger, slot, arrived = F.col("trigger_seconds"), F.col("slot"), F.col("arrived")
+    width, limit, waiting = trigger.cast("bigint") * SECOND, F.col("batch_limit"), F.col("waiting")
     slots = materialize(
         records.withColumn("trigger_seconds", F.explode(F.lit(list(triggers_seconds))))
-        .groupBy(trigger, slot_no("append_ts", trigger.cast("bigint") * SECOND).alias("slot"))
-        .agg(
-            F.count("*").alias("records"), slot_start(F.min("append_ts"), HOUR).alias("hour_start")
-        )
+        .groupBy(trigger, slot_no("append_ts", width).alias("slot"))
+        .agg(F.count("*").alias("records"))
     )
     unused = {
-        f"unused_{limit}": running_max(limit * slot - (arrived - F.col("records")))
-        for limit in batch_limits
+        f"unused_{size}": running_max(size * slot - (arrived - F.col("records")))
+        for size in batch_limits
     }
 
-    def backlog(limit: int) -> Column:
-        excess = arrived - limit * (slot + 1) + F.col(f"unused_{limit}")
-        return F.struct(F.lit(limit).alias("batch_limit"), excess.alias("excess"))
+    def backlog(size: int) -> Column:
+        excess = F.greatest(arrived - size * (slot + 1) + F.col(f"unused_{size}"), F.lit(0))
+        return F.struct(F.lit(size).alias("batch_limit"), excess.alias("waiting"))
 
-    batches_to_drain = -floor_div(-F.col("peak_backlog"), F.col("batch_limit"))
+    # Until the next arrival a backlog only shrinks, so each later hour peaks in its first slot.
+    last_slot = F.least(slot + floor_div(waiting - 1, limit), F.col("next_slot") - 1)
+    hours = F.sequence(*(floor_div(s * width, HOUR) for s in (slot, F.greatest(slot, last_slot))))
+    later_batches = F.greatest(-floor_div(-F.col("hour") * HOUR, width) - slot, F.lit(0))
     return (
         Series.of(slots, ["trigger_seconds"], ["slot"])
-        .scan(arrived=running_sum("records"))
+        .scan(arrived=running_sum("records"), next_slot=following("slot"))
         .scan(**unused)
         .rows.select("*", F.inline(F.array(*map(backlog, batch_limits))))
-        .groupBy("hour_start", trigger, "batch_limit")
+        .withColumn("hour", F.explode(hours))
+        .groupBy(F.timestamp_micros(F.col("hour") * HOUR).alias("hour_start"), trigger, limit)
         .agg(
-            F.sum("records").alias("record_count"),
-            F.greatest(F.max("excess"), F.lit(0)).alias("peak_backlog"),
+            F.sum(F.when(later_batches == 0, F.col("records")).otherwise(0)).alias("record_count"),
+            F.max(waiting - limit * later_batches).alias("peak_backlog"),
         )
-        .withColumn("drain_seconds", batches_to_drain * trigger)
+        .withColumn("drain_seconds", -floor_div(-F.col("peak_backlog"), limit) * trigger)
     )
 
 
-def batch_stalls(log: DataFrame, longer_than: int = 12 * SECOND) -> DataFrame:
+def batch_stalls(
+    log: DataFrame, longer_than: int = 12 * SECOND, trigger: int = 5 * SECOND
+) -> DataFrame:
     """The long pauses between the trade query's batches, each with the batch that ended it.
 
-    If most of that batch's trades had waited that long too, the processor was ``held_up``.
-    Otherwise it was ``idle``: nothing had arrived for it. Batch times jitter, so ``longer_than``
-    should not be a multiple of the trigger interval.
+    Of that batch's trades, ``new_count`` were made since the pause began, and ``waited_count`` of
+    those more than one ``trigger`` before it ended. If that is most of them, the feed was running
+    and the processor was ``held_up``. Otherwise it was ``idle``; late trades from before the pause
+    say nothing. Batch times jitter, so ``longer_than`` should not be a multiple of the trigger.
     """
-    has_waited = F.col("ingestion_ts") > shifted("trade_ts", longer_than)
-    batches = log.groupBy(F.col("ingestion_ts").alias("resumed_ts")).agg(
-        F.count("*").alias("write_count"), F.count_if(has_waited).alias("waited_count")
-    )
-    cause = F.when(2 * F.col("waited_count") > F.col("write_count"), "held_up").otherwise("idle")
-    return (
-        Series.of(materialize(batches), [], ["resumed_ts"])
+    writes = log.select("trade_ts", F.col("ingestion_ts").alias("resumed_ts"))
+    pauses = (
+        Series.of(materialize(writes.select("resumed_ts").distinct()), [], ["resumed_ts"])
         .scan(paused_ts=previous("resumed_ts"))
         .rows.where(F.col("resumed_ts") > shifted("paused_ts", longer_than))
-        .select(
-            "paused_ts",
-            "resumed_ts",
-            millis_between("paused_ts", "resumed_ts").alias("pause_ms"),
-            "write_count",
-            "waited_count",
-            cause.alias("cause"),
+    )
+    is_new = F.col("trade_ts") > F.col("paused_ts")
+    has_waited = is_new & (shifted("trade_ts", trigger) < F.col("resumed_ts"))
+    pause_ms = millis_between("paused_ts", "resumed_ts").alias("pause_ms")
+    cause = F.when(2 * F.col("waited_count") > F.col("new_count"), "held_up").otherwise("idle")
+    return (
+        join_lookup(writes, pauses, ["resumed_ts"])
+        .groupBy("paused_ts", "resumed_ts", pause_ms)
+        .agg(
+            F.count("*").alias("write_count"),
+            F.count_if(is_new).alias("new_count"),
+            F.count_if(has_waited).alias("waited_count"),
         )
+        .withColumn("cause", cause)
     )
 
 

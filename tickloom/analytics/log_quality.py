@@ -54,17 +54,16 @@ def change_feed(log: DataFrame) -> DataFrame:
     conditions and type as they were, and else an ``update``.
     """
     content = ["price", "volume", "trade_conditions", "type"]
-    writes = Series.of(log, TRADE_KEY, ["write_id"]).scan(old=previous(F.struct("uuid", *content)))
+    stamps = ["uuid", "ingestion_ts"]
+    row = [*content, *stamps]
+    writes = Series.of(log, TRADE_KEY, ["write_id"]).scan(old=previous(F.struct(*row))).rows
     change = (
         F.when(F.col("old").isNull(), "insert")
-        .when(F.col("old").dropFields("uuid") == F.struct(*content), "repeat")
+        .when(F.col("old").dropFields(*stamps) == F.struct(*content), "repeat")
         .otherwise("update")
     )
-    shown = ["uuid", "price", "volume"]
-    replaced = [F.col("old")[name].alias(f"old_{name}") for name in shown]
-    return writes.rows.select(
-        "write_id", "symbol", "trade_ts", "ingestion_ts", change.alias("change"), *shown, *replaced
-    )
+    replaced = [F.col("old")[name].alias(f"old_{name}") for name in row]
+    return writes.select("write_id", "symbol", "trade_ts", change.alias("change"), *row, *replaced)
 
 
 def reconcile(messages: DataFrame, log: DataFrame) -> DataFrame:

@@ -39,18 +39,21 @@ from writes group by symbol
 def trade_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe what each write did to the keyed table, for consumers that keep a copy of it.
 
-    One row per write: an ``insert``, an ``update`` or a ``repeat``, with the row that it replaced.
+    One row per write: an ``insert``, an ``update`` or a ``repeat``, with the whole new row and
+    the whole row that it replaced.
     """
     return log_quality.change_feed(read_log(spark, data_dir))
 
 
 TRADE_CHANGE_FEED_SQL = """
-select write_id, symbol, trade_ts, ingestion_ts,
+select write_id, symbol, trade_ts,
        case when row_number() over w = 1 then 'insert'
             when lag(content) over w is not distinct from content then 'repeat'
             else 'update' end as change,
-       uuid, price, volume, lag(uuid) over w as old_uuid, lag(price) over w as old_price,
-       lag(volume) over w as old_volume
+       price, volume, trade_conditions, type, uuid, ingestion_ts,
+       lag(price) over w as old_price, lag(volume) over w as old_volume,
+       lag(trade_conditions) over w as old_trade_conditions, lag(type) over w as old_type,
+       lag(uuid) over w as old_uuid, lag(ingestion_ts) over w as old_ingestion_ts
 from (select *, struct_pack(price, volume, trade_conditions, type) as content from trade_log)
 window w as (partition by symbol, trade_ts order by write_id)
 """
@@ -190,15 +193,17 @@ def batch_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BATCH_STALLS_SQL = f"""
-with batches as (
-    select lag(ingestion_ts) over (order by ingestion_ts) as paused_ts, ingestion_ts as resumed_ts,
-           count(*) as write_count,
-           count(*) filter (ingestion_ts > trade_ts + interval 12 second) as waited_count
-    from trade_log group by ingestion_ts
+with pauses as (
+    select lag(ingestion_ts) over (order by ingestion_ts) as paused_ts, ingestion_ts as resumed_ts
+    from (select distinct ingestion_ts from trade_log)
+    qualify resumed_ts > paused_ts + interval 12 second
 )
-select paused_ts, resumed_ts, {millis("paused_ts", "resumed_ts")} as pause_ms, write_count,
-       waited_count, if(2 * waited_count > write_count, 'held_up', 'idle') as cause
-from batches where resumed_ts > paused_ts + interval 12 second
+select paused_ts, resumed_ts, {millis("paused_ts", "resumed_ts")} as pause_ms,
+       count(*) as write_count, count(*) filter (trade_ts > paused_ts) as new_count,
+       count(*) filter (trade_ts > paused_ts and trade_ts < resumed_ts - interval 5 second)
+           as waited_count,
+       if(2 * waited_count > new_count, 'held_up', 'idle') as cause
+from pauses join trade_log on ingestion_ts = resumed_ts group by paused_ts, resumed_ts
 """
 
 

@@ -175,7 +175,7 @@ from counted group by hour_start
 def intake_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Help choose the intake limit: how far each query would fall behind at 10, 100 and 1000.
 
-    One row per hour with records, trigger interval and limit. A backlog carries over into later
-    hours.
+    One row per trigger interval, limit and hour that has records or inherits a backlog. It reads
+    the appends of the busy topic, whose surges exceed the deployed limit.
     """
-    return capacity.intake_backlog(read_capture(spark, data_dir, "topic_records"))
+    return capacity.intake_backlog(read_capture(spark, data_dir, "topic_appends"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.analytics import bars, indicators, trade_context
+from tickloom.analytics import backtests, bars, indicators, trade_context
 from tickloom.plans.sql_views import CLOSES, FIRST_PRICE, IN_TRADE_ORDER, LAST_PRICE, PRICED, slot
 from tickloom.sources.captures import read_capture, read_trades
 
@@ -273,3 +273,12 @@ def price_move_events(spark: SparkSession, data_dir: str) -> DataFrame:
     anchor.
     """
     return indicators.price_moves(read_trades(spark, data_dir))
+
+
+def backtest_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try a breakout rule on every symbol, looking back 5, 20 and 60 traded minutes.
+
+    One row per position: bought at the close after a new high, sold at the close after a new low,
+    with the equity compounded so far. A position that is still open has no exit and no equity.
+    """
+    return backtests.breakout_positions(read_trades(spark, data_dir))

@@ -4,7 +4,8 @@ WIRE_TRADE = "struct<c:array<string>,p:double,s:string,t:bigint,v:double>"
 MESSAGE = f"data array<{WIRE_TRADE}>, type string"
 
 FEED_FRAMES = "frame_id bigint, connection_id bigint, received_ts timestamp, payload string"
-TOPIC_RECORDS = "partition_id bigint, record_offset bigint, append_ts timestamp, value binary"
+TOPIC_APPENDS = "partition_id bigint, record_offset bigint, append_ts timestamp"
+TOPIC_RECORDS = f"{TOPIC_APPENDS}, value binary"
 TRADE_MESSAGES = f"message_id bigint, arrival_ts timestamp, {MESSAGE}"
 TRADE_LOG = (
     "write_id bigint, uuid string, trade_conditions array<string>, price double, symbol string, "
@@ -15,6 +16,7 @@ AVG_SNAPSHOTS = "uuid string, symbol string, avg_price_x_volume double, ingestio
 CAPTURES = {
     "feed_frames": FEED_FRAMES,
     "topic_records": TOPIC_RECORDS,
+    "topic_appends": TOPIC_APPENDS,
     "trade_messages": TRADE_MESSAGES,
     "trade_log": TRADE_LOG,
     "avg_snapshots": AVG_SNAPSHOTS,
