@@ -36,8 +36,9 @@ def encode(data: list[dict], message_type: str) -> bytes:
     return array([encode_trade(trade) for trade in data]) + text(message_type)
 
 
-def decode(value: bytes | None) -> tuple[list[dict], str] | None:
-    stream = io.BytesIO(value)
+def decode(value: bytes | None, met: list | None = None) -> tuple[list[dict], str] | None:
+    """The trades and type of exactly one message. ``met`` gets every whole trade that was read."""
+    stream, met = io.BytesIO(value), [] if met is None else met
 
     def take(count: int) -> bytes:
         chunk = stream.read(min(count, len(value or b"")))
@@ -71,7 +72,8 @@ def decode(value: bytes | None) -> tuple[list[dict], str] | None:
 
     def read_trade() -> dict:
         codes = {0: lambda: read_array(read_code), 1: lambda: None}[read_long()]()
-        return dict(c=codes, p=read_double(), s=read_text(), t=read_long(), v=read_double())
+        met.append(dict(c=codes, p=read_double(), s=read_text(), t=read_long(), v=read_double()))
+        return met[-1]
 
     try:
         message = read_array(read_trade), read_text()

@@ -1,6 +1,7 @@
 """Feeding a captured table to a stream in pieces."""
 
 import random
+import time
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +26,8 @@ class Inbox:
     def deliver(self, rows: pa.Table | None = None) -> pa.Table:
         rows = self.waiting.pop(0) if rows is None else rows
         draft = self.folder / "_draft"
+        # A stream orders files by their times, which a file system keeps only roughly.
+        time.sleep(0.02)
         pq.write_table(rows, draft)
         draft.rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
         return rows

@@ -56,6 +56,8 @@ def test_live_defaults(settings_file):
         ({"topic": {"max_record_per_batch": "5"}}, "unknown settings"),
         ({"triggers": {"averages": "often"}}, "interval"),
         ({"store": {}}, r"missing setting: \[store\] keyspace"),
+        ({"producer": {"tickers": "A, B"}}, "bad value"),
+        ({"producer": {"tickers": "[]", "validate_tickers": "1"}}, r"\[producer\] lookups"),
         ({"tabels": {}}, "unknown sections"),
     ],
 )
@@ -95,6 +97,28 @@ def test_publish_process_compact_and_serve(spark, odd_market, settings_file, tmp
     assert "AX:BTC-USD" in capsys.readouterr().out
 
 
+def test_tickers_aliases_and_panels_from_the_settings_alone(spark, odd_market, settings_file):
+    listed = '[producer]\ntickers = ["AX:BTC-USD", "TYPO"]\n[aliases]\nBTC = AX:BTC-USD\n'
+    settings_file.write_text(settings_file.read_text() + listed)
+    settings, folder = ["--settings", str(settings_file)], settings_file.parent
+    panels = ["--panels", f"{odd_market}/panel_targets.parquet"]
+    main(["publish", *settings, "--catch-up", "--frames", f"{odd_market}/feed_frames*"])
+    main(["process", *settings, "--catch-up", *panels])
+    main(["recover", *settings])
+    main(["recent", *settings, "trades", "BTC", "--minutes=99999999", f"--output={folder}/recent"])
+    main(["panels", *settings, *panels, f"--output={folder}/points"])
+
+    expected = f"""with {FRAME_KEYS}
+        select s as symbol, trade_ts from frame_keys where s = 'AX:BTC-USD'"""
+    trades, _ = market_tables(spark, load_settings(settings_file).tables)
+    for found in (trades.read(), spark.read.parquet(f"{folder}/recent")):
+        assert_matches_sql(found.select("symbol", "trade_ts"), expected, odd_market)
+    drawn = """select target_id from panel_targets
+        where symbol = 'AX:BTC-USD' and metric in ('price', 'volume', 'avg_price_x_volume')"""
+    points = spark.read.parquet(f"{folder}/points")
+    assert_matches_sql(points.select("target_id").distinct(), drawn, odd_market)
+
+
 def test_watching_messages_and_showing_the_result(spark, odd_market, tmp_path):
     job, output = ["candles", "--folder", str(tmp_path / "job")], str(tmp_path / "result")
     main(["watch", *job, "--catch-up", "--messages", f"{odd_market}/trade_messages*"])
@@ -194,3 +218,13 @@ def test_the_session_is_handed_back_unchanged(spark, odd_market):
         raise KeyError
     PLANS["feed_to_ticker_board"](spark, odd_market)
     assert spark.conf.getAll == before
+
+
+def test_blocks_of_settings_may_end_in_any_order(spark):
+    name = "spark.sql.parquet.outputTimestampType"
+    first, second = (session_settings(spark, {name: "TIMESTAMP_MICROS"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == "TIMESTAMP_MICROS"
+    assert name not in spark.conf.getAll

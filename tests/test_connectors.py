@@ -14,13 +14,17 @@ from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourceStreamReader
 from pyspark.sql.datasource import WriterCommitMessage as Done
 
-from tests.compare import assert_same_rows
+from tests import by_hand
+from tests.compare import assert_same_rows, tuples
 from tests.test_processor import process_by_hand
 from tickloom.settings import TEMPLATE, TopicSettings, load_settings
 from tickloom.sources.captures import read_capture
 from tickloom.sources.store import STORED_AVERAGES, STORED_TRADES
-from tickloom.sources.topic import publish, stream_topic
-from tickloom.streaming.processor import run_processor
+from tickloom.sources.topic import OFFSET_FETCHING, publish, stream_topic
+from tickloom.streaming.intake import consume_topic
+from tickloom.streaming.job import StreamJob, all_started
+from tickloom.streaming.processor import processor_jobs, run_processor, start_jobs
+from tickloom.streaming.recovery import CrashAfterWrite, await_crashes
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -98,18 +102,53 @@ def test_publishing_to_a_broker_sends_bare_values(spark, odd_market, connector):
     assert_same_rows(records.select("value"), [row.values() for row in rows])
 
 
-def test_both_tables_reach_the_store_under_their_keys(spark, odd_market, connector):
+def test_the_offset_fetching_mode_reaches_the_query_and_not_the_session(spark, connector):
+    modes = []
+
+    class Recorder(StreamJob):
+        every = "100 milliseconds"
+
+        def write(self, batch, token) -> None:
+            modes.append((batch.count(), batch.sparkSession.conf.get(OFFSET_FETCHING)))
+
+    (connector / "topic").write_bytes(pickle.dumps([(0, 0, None, b"")]))
+    topic = TopicSettings(servers="b.invalid", deprecated_offset_fetching=True, format="stand_in")
+    job = Recorder(spark, str(connector / "job"))
+    with all_started(consume_topic(topic, [job], job.folder, live=True)) as (query,):
+        query.processAllAvailable()
+    assert modes == [(1, "true")] and spark.conf.get(OFFSET_FETCHING) == "false"
+
+
+def test_both_tables_reach_the_store_once_under_their_keys(spark, odd_market, connector):
     sections = {
         "topic": {"folder": f"{odd_market}/topic_records*"},
         "tables": {"folder": connector / "progress"},
         "store": {"keyspace": "market", "format": "stand_in", "host": "store.invalid"},
     }
-    run_processor(spark, load_settings(TEMPLATE, sections), live=False)
+    settings = load_settings(TEMPLATE, sections)
+    ingest, average = processor_jobs(spark, settings)
+    await_crashes(start_jobs(settings, [CrashAfterWrite(ingest), CrashAfterWrite(average)], False))
+    run_processor(spark, settings, live=False)
     tables = {"trades": [], "running_averages": []}
     for options, rows in writes(connector):
         assert (options["keyspace"], options["host"]) == ("market", "store.invalid")
+        assert options.get("writetime") == ("write_time" if rows and "price" in rows[0] else None)
         tables[options["table"]] += rows
-    stored, averages = process_by_hand(read_capture(spark, odd_market, "topic_records"))
-    assert [len(rows) for rows in tables.values()] == [len(stored), len(averages)]
-    assert list(tables["trades"][0]) == list(STORED_TRADES.columns)
+
+    topic = read_capture(spark, odd_market, "topic_records")
+    stored, averages = process_by_hand(topic)
+    assert len(tables["trades"]) == sum(row[0] != "" for row in stored) < len(stored)
+    assert len(tables["running_averages"]) == len(averages)
+    assert list(tables["trades"][0]) == [*STORED_TRADES.columns, "write_time"]
     assert list(tables["running_averages"][0]) == list(STORED_AVERAGES.columns)
+
+    last_append, dead = {}, []
+    for record in sorted(tuples(topic), key=lambda record: record[2]):
+        message = by_hand.decode(record[3])
+        keys = [(trade["s"], trade["t"]) for trade in message[0]] if message else []
+        last_append |= dict.fromkeys(keys, record[2])
+        dead += [record] if not message or "" in dict(keys) else []
+    assert_same_rows(ingest.dead_letters.read(), dead)
+    for row in tables["trades"]:
+        key = row["symbol"], round(row["trade_ts"].timestamp() * 1000)
+        assert row["write_time"] == last_append[key]

@@ -1,16 +1,19 @@
 """The live jobs reach the batch result from shuffled batches, across restarts and crashes."""
 
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests import by_hand
 from tests.compare import assert_matches_sql, assert_same_rows, records, run_sql, tuples
 from tests.deliveries import Inbox
 from tests.odd_market import MIDNIGHT, table, write_tables
 from tickloom.functions.times import HOUR
+from tickloom.operators.messages import topic_messages
 from tickloom.plans import live
 from tickloom.plans.sql_views import RECEIVED
 from tickloom.sources.captures import read_capture
@@ -153,6 +156,48 @@ def test_the_watermark_closes_windows_and_drops_what_comes_behind_it(spark, inbo
         "symbol", F.unix_millis("window_start") - MIDNIGHT, "avg_price_x_volume"
     )
     assert_same_rows(found, [("A", 0, 10.0), ("B", 0, 5.0), ("A", 100_000, 20.0)])
+    assert_same_rows(job.early_trades.read().select("message_id", "symbol"), [(1, "WRONG CLOCK")])
+
+
+def test_the_replayed_watermark_plan_drops_a_trade_that_comes_an_hour_late(spark, tmp_path):
+    timely = [message(n, ("A", 600_000 * n, 1.0), arrival=600_000 * n) for n in range(7)]
+    late = message(-1, ("A", 1, 99.0), arrival=3_600_001)
+    found = live.watermarked_average_stream(spark, write_tables(tmp_path, trade_messages=[late, *timely]))
+    assert_same_rows(found.select("trade_count", "avg_price_x_volume"), [(1, 1.0)] * 6)
+
+
+@pytest.mark.parametrize("batch_size", [20, 7, 1])
+def test_alerts_on_uneven_partitions_do_not_depend_on_batches(spark, odd_market, tmp_path, batch_size):
+    """Every fourth record is in a slow partition, and each of those doubles the price."""
+
+    def record(n: int) -> tuple:
+        place = (1, n // 4) if n % 4 == 3 else (0, 1000 + n)
+        trade = dict(c=None, p=2.0 ** ((n + 1) // 4), s="A", t=MIDNIGHT + n // 2, v=1.0)
+        return *place, MIDNIGHT + n, by_hand.encode([trade], "trade")
+
+    topic = Inbox(odd_market, "topic_records", tmp_path)
+    for first in range(0, 20, batch_size):
+        topic.deliver(table("topic_records", [*map(record, range(20)[first : first + batch_size])]))
+    job = PriceJumpAlerts(spark, str(tmp_path / "job"))
+    job.catch_up(topic_messages(topic.stream(spark)))
+    expected = [(1.0, 2.0), (2.0, 4.0), (4.0, 8.0), (8.0, 16.0), (16.0, 32.0)]
+    assert_same_rows(job.read().select("previous_price", "price"), expected)
+
+
+def test_a_trade_stamped_1970_opens_no_other_day_of_bursts(spark, inbox, tmp_path):
+    job, opened = TradingBursts(spark, str(tmp_path / "job")), []
+    times = (-MIDNIGHT, -1, 0, 86_400_000)
+    run_batches(spark, job, inbox, [message(1, *[("A", time, 1.0) for time in times])])
+    read = job.bursts.read
+
+    def watched_read(*args):
+        opened.extend(Path(file).parent.name for file in read(*args).inputFiles())
+        return read(*args)
+
+    job.bursts.read = watched_read
+    run_batches(spark, job, inbox, [message(2, ("A", 5 - MIDNIGHT, 1.0))])
+    assert opened == ["day=1970-01-01"]
+    assert sorted(row.trade_count for row in job.read().collect()) == [1, 2, 2]
 
 
 def assert_lot_sizes_within_bounds(result, data_dir) -> None:

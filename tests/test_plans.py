@@ -3,6 +3,7 @@
 import inspect
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_matches_sql
 from tickloom.plans.catalog import PLANS
@@ -51,17 +52,34 @@ SIZE_DEPENDENT = [
     "trading_bursts_stream",
     "trailing_average_notional",
     "watermark_loss_report",
+    "watermarked_average_stream",
 ]
 
 
+@pytest.fixture
+def explain_what_is_stored(spark, monkeypatch) -> None:
+    """Print the plan of every checkpoint and table too, since most of a job's work is in those."""
+
+    def explaining(store, rows_of):
+        def explain_and_store(self, *args, **options):
+            rows_of(self).explain()
+            return store(self, *args, **options)
+
+        return explain_and_store
+
+    frame, writer = type(spark.range(0)), DataFrameWriter
+    monkeypatch.setattr(frame, "checkpoint", explaining(frame.checkpoint, lambda rows: rows))
+    monkeypatch.setattr(writer, "parquet", explaining(writer.parquet, lambda writer: writer._df))
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_plan_matches_its_sql(spark, data_dir, name, capsys):
+def test_plan_matches_its_sql(spark, data_dir, name, explain_what_is_stored, capsys):
     result = PLANS[name](spark, data_dir)
     assert_matches_sql(result, SQL[name], data_dir)
     result.explain()
-    physical_plan = capsys.readouterr().out
+    physical_plans = capsys.readouterr().out
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in physical_plan
+        assert operator not in physical_plans
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)

@@ -1,5 +1,6 @@
 """The producer and the processor, against frames and records decoded by hand."""
 
+import json
 import time
 import uuid
 from collections import defaultdict
@@ -11,10 +12,13 @@ from pyspark.errors import StreamingQueryException
 from tests import by_hand
 from tests.compare import assert_same_rows, records, run_sql, tuples
 from tests.deliveries import Inbox
+from tests.odd_market import MIDNIGHT, table
 from tickloom.analytics.charts import newest_averages
+from tickloom.jobs import loading
 from tickloom.plans import processing
 from tickloom.plans.feed import validate_tickers
 from tickloom.plans.sql_views import IN_FORCE
+from tickloom.runtime import session_settings
 from tickloom.schemas import TOPIC_RECORDS
 from tickloom.settings import TEMPLATE, TableSettings, TopicSettings, load_settings
 from tickloom.sources.captures import read_capture, stream_files
@@ -102,7 +106,7 @@ def test_a_dry_run_of_the_deployment_writes_the_store_s_column_types(spark, data
     written = processing.broker_to_store_stream(spark, data_dir)
     assert dict(written.dtypes)["trade_conditions"] == "string"
     columns = [*TRADE_COLUMNS[:4], "from_json(trade_conditions, 'array<string>')", "type"]
-    assert_same_rows(written.selectExpr(*columns), stored, tolerance=0)
+    assert_same_rows(written.selectExpr(*columns), [row for row in stored if row[0]], tolerance=0)
 
 
 def test_the_producer_handles_each_frame_once_across_crashes(spark, odd_market, tmp_path, caplog):
@@ -185,9 +189,9 @@ def test_live_queries_run_until_one_of_them_is_stopped(spark, inbox, tmp_path):
     settings = settings_for(inbox, tmp_path, triggers=triggers)
     with ThreadPoolExecutor() as pool:
         processor = pool.submit(run_processor, spark, settings)
-        while len(spark.streams.active) < 2 and not processor.done():
+        while len(spark.streams.active) < 3 and not processor.done():
             time.sleep(0.05)
-        queries = spark.streams.active
+        queries = sorted(spark.streams.active, key=lambda query: not query.name.endswith("intake"))
         try:
             inbox.deliver_all()
             for query in queries:
@@ -201,3 +205,83 @@ def test_live_queries_run_until_one_of_them_is_stopped(spark, inbox, tmp_path):
     stored, averages = process_by_hand(inbox.rows)
     assert_same_rows(trades.read().select(*TRADE_COLUMNS), stored, tolerance=0)
     assert_same_rows(newest_averages(history.read()).select(*AVERAGE_COLUMNS), averages)
+
+
+def test_one_large_file_is_taken_in_order_within_the_intake_limit(spark, capture, monkeypatch):
+    batches, write = [], TradeIngest.write
+
+    def watched_write(self, batch, token) -> None:
+        batches.append(sorted(time for (time,) in tuples(batch.select("append_ts"))))
+        write(self, batch, token)
+
+    monkeypatch.setattr(TradeIngest, "write", watched_write)
+    with session_settings(spark, {processing.MAX_RECORDS_PER_BATCH: "400"}):
+        trades = processing.ingest_trades_stream(spark, capture)
+    topic = read_capture(spark, capture, "topic_records")
+    times = sorted(time for (time,) in tuples(topic.select("append_ts")))
+    assert batches == [times[first : first + 400] for first in range(0, len(times), 400)]
+    assert_same_rows(trades.select(*TRADE_COLUMNS), process_by_hand(topic)[0], tolerance=0)
+
+
+@pytest.mark.parametrize("ordered_by_offset", [False, True])
+def test_the_last_write_wins_between_stream_merge_and_backfill(spark, inbox, ordered_by_offset):
+    folder = inbox.folder.parent
+    trades, _ = market_tables(spark, TableSettings(str(folder)))
+
+    def data(price: float) -> list[dict]:
+        return [dict(c=None, p=price, s="A", t=MIDNIGHT, v=1.0)]
+
+    def stream(price: float) -> None:
+        record = 0, int(price), MIDNIGHT + int(price), by_hand.encode(data(price), "trade")
+        inbox.deliver(table("topic_records", [record]))
+        job = TradeIngest(spark, f"{folder}/job", trades, ordered_by_offset=ordered_by_offset)
+        job.catch_up(inbox.stream(spark))
+
+    def merge(price: float) -> None:
+        delivery = table("trade_messages", [(1, MIDNIGHT, data(price), "trade")])
+        loading.merge_delivery(spark.createDataFrame(delivery), trades, f"delivery{price:.0f}")
+
+    def backfill(price: float) -> None:
+        frame = 1, 1, 2 * MIDNIGHT, json.dumps({"data": data(price), "type": "trade"})
+        loading.archive_frames(spark.createDataFrame(table("feed_frames", [frame])), f"{folder}/old")
+        loading.backfill(spark, f"{folder}/old", trades, f"{folder}/checked")
+
+    for price, write in enumerate([merge, stream, merge, stream, backfill, stream]):
+        write(float(price))
+        assert_same_rows(trades.read().select("price"), [(float(price),)])
+
+
+def recover_by_hand(topic) -> tuple[list[tuple], list[tuple]]:
+    """The report on the dead letters, and the rows of the trades table after recovery."""
+    letters, mended, winners = {}, [], {}
+    for partition, offset, appended, value in sorted(tuples(topic), key=lambda r: (r[2], *r[:2])):
+        message = by_hand.decode(value, met := [])
+        if not message:
+            message = by_hand.decode(value[5:]) if value and value[0] == 0 else None
+            repair = "header" if message else "partial" if met else "lost"
+            message = message or (met, "")
+            letters[partition, offset] = repair, message[0]
+        mended.append((partition, offset, appended // 1000, by_hand.encode(*message)))
+        dated = [trade for trade in message[0] if 0 <= trade["t"] <= by_hand.LAST_MILLISECOND]
+        winners |= {(trade["s"], trade["t"]): (partition, offset) for trade in dated}
+    report = [(*at, *letter, [*winners.values()].count(at)) for at, letter in letters.items()]
+    return report, process_by_hand(table("topic_records", mended))[0]
+
+
+def test_dead_letters_give_up_their_whole_trades(spark, data_dir):
+    report, _ = recover_by_hand(read_capture(spark, data_dir, "topic_records"))
+    assert {row[2] for row in report} == {"header", "partial", "lost"}
+    assert_same_rows(processing.recover_dead_letters(spark, data_dir), report, tolerance=0)
+
+
+def test_recovery_overwrites_no_later_trade_and_a_second_changes_nothing(spark, inbox, tmp_path):
+    inbox.deliver_all()
+    trades, _ = market_tables(spark, TableSettings(str(tmp_path)))
+    job = TradeIngest(spark, str(tmp_path / "job"), trades)
+    job.catch_up(inbox.stream(spark))
+    report, stored = recover_by_hand(inbox.rows)
+    loading.recover_dead_letters(job)
+    assert_same_rows(trades.read().select(*TRADE_COLUMNS[:-1]), [row[:-1] for row in stored])
+    recovered = tuples(trades.read())
+    assert_same_rows(loading.recover_dead_letters(job), report, tolerance=0)
+    assert_same_rows(trades.read(), recovered, tolerance=0)

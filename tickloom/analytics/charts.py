@@ -29,6 +29,7 @@ from tickloom.operators.trades import TRADE_KEY, stored_trades
 from tickloom.runtime import materialize
 
 TRADES, AGGREGATES = "trades", "aggregates"
+PANEL_SPAN = 30 * MINUTE
 
 _MAX_SLOTS_PER_REQUEST = 64
 
@@ -154,20 +155,30 @@ def answer_average_requests(
 
 
 def refresh_panels(
-    targets: DataFrame, log: DataFrame, snapshots: DataFrame, span: int = 30 * MINUTE
+    targets: DataFrame, log: DataFrame, snapshots: DataFrame, span: int = PANEL_SPAN
 ) -> DataFrame:
     """Every panel series over the ``span`` up to the last write, thinned to its point limits."""
     now = instant(log.agg(F.max(F.unix_micros("ingestion_ts"))).first()[0] or 0)
-    in_span = (F.col("ingestion_ts") > shifted(now, -span)) & (F.col("ingestion_ts") <= now)
     # Only a later write can overwrite a trade of the span, so older ones need not be read.
-    first_write = log.where(in_span).agg(F.min("write_id")).scalar()
+    first_write = log.where(_in_span(now, span)).agg(F.min("write_id")).scalar()
     writes = join_lookup(
         log.where(F.col("write_id") >= first_write), targets.select("symbol"), ["symbol"], "semi"
     )
-    trade_points = (
-        stored_trades(writes)
-        .where(in_span)
-        .unpivot(["symbol", "ingestion_ts", "write_id"], ["price", "volume"], "metric", "value")
+    return draw_panels(targets, stored_trades(writes), "write_id", snapshots, now, span)
+
+
+def draw_panels(
+    targets: DataFrame,
+    trades: DataFrame,
+    trade_order: str,
+    snapshots: DataFrame,
+    now: Column,
+    span: int,
+) -> DataFrame:
+    """The panels' points from stored trades and averages. ``trade_order`` breaks ties in time."""
+    in_span = _in_span(now, span)
+    trade_points = trades.where(in_span).unpivot(
+        ["symbol", "ingestion_ts", trade_order, "uuid"], ["price", "volume"], "metric", "value"
     )
     average_points = snapshots.where(in_span).unpivot(
         ["symbol", "ingestion_ts", "uuid"], ["avg_price_x_volume"], "metric", "value"
@@ -181,7 +192,7 @@ def refresh_panels(
     return (
         join_lookup(points.where(F.col("value").isNotNull()), drawn, ["symbol", "metric"])
         .groupBy(bucket.alias("bucket"), "target_id", "panel_id", "series_name")
-        .agg(F.max(F.struct("ingestion_ts", "write_id", "uuid", "value")).alias("latest"))
+        .agg(F.max(F.struct("ingestion_ts", trade_order, "uuid", "value")).alias("latest"))
         .select(
             "target_id",
             F.col("latest.ingestion_ts").alias("point_ts"),
@@ -192,6 +203,10 @@ def refresh_panels(
     )
 
 
+def _in_span(now: Column, span: int) -> Column:
+    return (F.col("ingestion_ts") > shifted(now, -span)) & (F.col("ingestion_ts") <= now)
+
+
 def _alias_series(rows: DataFrame, ids: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     return rows.unpivot(["alias", *ids], list(metrics), "metric", "point_value").select(
         "alias",

@@ -7,25 +7,27 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.analytics.charts import AGGREGATES, TRADES, ChartSource
+from tickloom.analytics.charts import AGGREGATES, TRADES
 from tickloom.jobs.exports import capture_tables
-from tickloom.jobs.loading import backfill
+from tickloom.jobs.loading import backfill, recover_dead_letters
 from tickloom.operators.messages import topic_messages
 from tickloom.plans.catalog import PLANS
 from tickloom.plans.feed import validate_tickers
 from tickloom.runtime import run_folder
-from tickloom.schemas import FEED_FRAMES, TRADE_MESSAGES
+from tickloom.schemas import CAPTURES, FEED_FRAMES, TRADE_MESSAGES
 from tickloom.settings import Settings, SettingsError, load_settings
 from tickloom.sources.captures import stream_files
-from tickloom.sources.files import write_parquet
+from tickloom.sources.files import literal, write_parquet
 from tickloom.sources.store import STORED_AVERAGES, STORED_TRADES
-from tickloom.sources.topic import stream_topic
+from tickloom.sources.table import tables_under
 from tickloom.streaming.alerts import PriceJumpAlerts
 from tickloom.streaming.bursts import TradingBursts
 from tickloom.streaming.deduplicate import MessageDeduplicator
+from tickloom.streaming.intake import consume_topic
 from tickloom.streaming.job import supervise
-from tickloom.streaming.processor import market_tables, run_processor, store_tables
-from tickloom.streaming.producer import Producer
+from tickloom.streaming.processor import market_tables, processor_jobs, run_processor
+from tickloom.streaming.producer import Producer, listed_tickers
+from tickloom.streaming.serving import Dashboard, recent
 from tickloom.streaming.symbol_state import FrequentLotSizes
 from tickloom.streaming.trade_log import TradeLog
 from tickloom.streaming.windows import LiveCandles, SlidingVwap, TumblingAverage, WatermarkedAverage
@@ -50,26 +52,37 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _process(args: argparse.Namespace) -> None:
-    """Keep the trades table and the average history from the topic."""
-    run_processor(_session(args.settings.spark), args.settings, live=not args.catch_up)
+    """Keep the trades table and the average history from the topic, and any panels current."""
+    if args.panels:
+        _dashboard(args).run_with_processor(live=not args.catch_up)
+    else:
+        run_processor(_session(args.settings.spark), args.settings, live=not args.catch_up)
 
 
 def _publish(args: argparse.Namespace) -> None:
     """Check raw feed frames and publish them to the topic."""
-    spark, live = _session(args.settings.spark), not args.catch_up
-    folder = f"{args.settings.tables.folder}/producer"
-    producer = Producer(spark, folder, args.settings.topic, validate_tickers(spark, args.tickers))
+    settings, live = args.settings, not args.catch_up
+    if not args.tickers and not settings.producer:
+        raise SystemExit("name the tickers: a [producer] section in the settings, or --tickers")
+    spark = _session(settings.spark)
+    if args.tickers:
+        tickers = validate_tickers(spark, args.tickers)
+    else:
+        tickers = listed_tickers(spark, settings.producer)
+    producer = Producer(spark, f"{settings.tables.folder}/producer", settings.topic, tickers)
     supervise([producer.start(stream_files(spark, args.frames, FEED_FRAMES), live=live)], live)
 
 
 def _watch(args: argparse.Namespace) -> None:
     """Run one live job on the topic, or on the messages that arrive in a folder."""
     spark, live = _session(args.settings.spark if args.settings else {}), not args.catch_up
+    job = LIVE_JOBS[args.job](spark, args.folder)
     if args.settings:
-        messages = topic_messages(stream_topic(spark, args.settings.topic))
+        intake = f"{args.folder}/intake"
+        queries = consume_topic(args.settings.topic, [job], intake, live, topic_messages)
     else:
-        messages = stream_files(spark, args.messages, TRADE_MESSAGES)
-    supervise([LIVE_JOBS[args.job](spark, args.folder).start(messages, live=live)], live)
+        queries = [job.start(stream_files(spark, args.messages, TRADE_MESSAGES), live=live)]
+    supervise(queries, live)
 
 
 def _show(args: argparse.Namespace) -> None:
@@ -91,25 +104,38 @@ def _capture(args: argparse.Namespace) -> None:
     capture_tables(*market_tables(_session(args.settings.spark), args.settings.tables), args.folder)
 
 
+def _recover(args: argparse.Namespace) -> None:
+    """Put the readable trades of the dead letters into the Parquet trades table."""
+    if args.settings.store:
+        raise SystemExit("dead letters are recovered into Parquet tables, not into a store")
+    ingest, _ = processor_jobs(_session(args.settings.spark), args.settings)
+    _deliver(recover_dead_letters(ingest), args.output)
+
+
 def _recent(args: argparse.Namespace) -> None:
-    """Give a symbol's recent trades or running averages."""
+    """Give the recent trades or running averages of a symbol or an alias."""
     spark = _session(args.settings.spark)
-    if args.settings.store:
-        trades, averages = store_tables(spark, args.settings)
-        source = ChartSource(trades.read(), averages.read(), ["ingestion_ts"])
-    else:
-        trades, averages = market_tables(spark, args.settings.tables)
-        source = ChartSource(trades.versions(), averages.read(), ["write_order", "commit_no"])
     as_of = args.as_of if args.as_of.tzinfo else args.as_of.replace(tzinfo=UTC)
-    _deliver(source.recent(args.table, args.symbol, args.minutes, as_of), args.output)
+    rows = recent(spark, args.settings, args.table, args.symbol, args.minutes, as_of)
+    _deliver(rows, args.output)
+
+
+def _panels(args: argparse.Namespace) -> None:
+    """Give the points that the dashboard's panels show now."""
+    _deliver(_dashboard(args).points(), args.output)
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Compact both Parquet tables and print the folders that may be expired."""
-    for table in market_tables(_session(args.settings.spark), args.settings.tables):
+    """Compact both Parquet tables and print the processor's folders that may be expired."""
+    spark = _session(args.settings.spark)
+    for table in market_tables(spark, args.settings.tables):
         table.compact()
-        for folder in table.superseded():
-            print(folder)
+    _print_expirable(spark, args.settings.tables.folder)
+
+
+def _expirable(args: argparse.Namespace) -> None:
+    """Print the folders that no table of a live job, of retention or of the processor needs."""
+    _print_expirable(_session({}), args.folder)
 
 
 def _store_schema(args: argparse.Namespace) -> None:
@@ -139,6 +165,17 @@ def _session(options: Mapping[str, str]) -> SparkSession:
     return SparkSession.builder.config(map=dict(options)).getOrCreate()
 
 
+def _dashboard(args: argparse.Namespace) -> Dashboard:
+    reader = _session(args.settings.spark).read.schema(CAPTURES["panel_targets"])
+    return Dashboard(args.settings, reader.parquet(literal(args.panels)))
+
+
+def _print_expirable(spark: SparkSession, folder: str) -> None:
+    for table in tables_under(spark, folder):
+        for superseded in table.superseded():
+            print(superseded)
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         write_parquet(result, output)
@@ -168,10 +205,11 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=action)
         return sub
 
-    command("process", _process, settings, catch_up)
+    targets = "the Parquet table of panel targets"
+    command("process", _process, settings, catch_up).add_argument("--panels", help=targets)
     publish = command("publish", _publish, settings, catch_up)
     publish.add_argument("--frames", required=True, help="the folder that feed frames arrive in")
-    publish.add_argument("--tickers", required=True, help="holds subscriptions and symbol_lookups")
+    publish.add_argument("--tickers", help="holds subscriptions and symbol_lookups, for many lists")
     watch = command("watch", _watch, job, catch_up)
     source = watch.add_mutually_exclusive_group(required=True)
     source.add_argument("--settings", type=_settings, help="the settings file that names the topic")
@@ -183,12 +221,16 @@ def _parser() -> argparse.ArgumentParser:
         "--days", type=date.fromisoformat, nargs="+", required=True, help="the UTC days to rebuild"
     )
     command("capture", _capture, settings).add_argument("folder")
-    recent = command("recent", _recent, settings, output)
-    recent.add_argument("table", choices=(TRADES, AGGREGATES))
-    recent.add_argument("symbol")
-    recent.add_argument("--minutes", type=int, default=1)
-    recent.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC))
+    command("recover", _recover, settings, output)
+    panels = command("panels", _panels, settings, output)
+    panels.add_argument("--panels", required=True, help=targets)
+    chart = command("recent", _recent, settings, output)
+    chart.add_argument("table", choices=(TRADES, AGGREGATES))
+    chart.add_argument("symbol", help="a symbol, or an alias from the settings")
+    chart.add_argument("--minutes", type=int, default=1)
+    chart.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC))
     command("compact", _compact, settings)
+    command("expirable", _expirable).add_argument("folder")
     command("store-schema", _store_schema, settings)
     run = command("run", _run, output)
     run.add_argument("plan", choices=PLANS, metavar="plan")

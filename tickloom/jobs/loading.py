@@ -8,13 +8,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.ids import row_uuid
+from tickloom.functions.sharing import expand_once
 from tickloom.functions.times import utc_date
+from tickloom.functions.wire import salvage_message
 from tickloom.jobs.intake import split_frames
 from tickloom.operators.keyed import last_per_key
-from tickloom.operators.messages import complete_trades
+from tickloom.operators.messages import complete_trades, keyed_trades
 from tickloom.operators.trades import TRADE_KEY
+from tickloom.runtime import materialize
 from tickloom.sources.table import Table
 from tickloom.sources.text_files import read_json_lines, write_json_lines
+from tickloom.streaming.history import read_near
+from tickloom.streaming.processor import TradeIngest
 
 ARCHIVED_FRAME = "frame_id bigint, received_ts timestamp, payload string"
 
@@ -37,7 +42,8 @@ def backfill(
     those few become all that is left of theirs.
 
     The frames are first sorted into the new folder ``checked_frames``, whose ``outcome=rejected``
-    is the quarantine. A rerun replaces the same days with the same rows.
+    is the quarantine. A rerun replaces the same days with the same rows. Any later write beats
+    them.
     """
     frames = split_frames(read_json_lines(spark, archive, ARCHIVED_FRAME), checked_frames)
     order = ["frame_id", "trade_index"]
@@ -49,10 +55,7 @@ def backfill(
     )
     if days is not None:
         received = received.where(utc_date("trade_ts").isin(list(days)))
-    stamps = {
-        "uuid": row_uuid("frame", *order),
-        "write_order": F.array(F.unix_micros("ingestion_ts"), *order),
-    }
+    stamps = {"uuid": row_uuid("frame", *order), "write_order": F.lit(None)}
     trades.replace_days(received.withColumns(stamps), partial(last_per_key, order=order))
 
 
@@ -65,18 +68,17 @@ def load_from_log(log: DataFrame, trades: Table) -> None:
 def merge_delivery(messages: DataFrame, trades: Table, delivery: str) -> None:
     """Upsert a delivery of messages over everything that reached the table before now.
 
-    Only the delivery is written, as one commit: a merge that stops midway changes nothing, and a
-    second merge under the same ``delivery`` name is skipped.
+    Only the delivery's days are read, and only it is written, as one commit: a merge that stops
+    midway changes nothing, and a second merge under the same ``delivery`` name is skipped. The
+    next streamed trade of a key beats the merged one.
     """
     order = ["message_id", "trade_index"]
     incoming = complete_trades(
         messages, "message_id", "type", F.col("arrival_ts").alias("ingestion_ts")
     )
-    stamps = {
-        "uuid": row_uuid("message", *order),
-        "write_order": F.array(F.unix_micros(F.current_timestamp())),
-    }
-    trades.add(last_per_key(incoming, TRADE_KEY, order).withColumns(stamps), delivery, fold=False)
+    replaced = read_near(trades, incoming, "trade_ts").select(*TRADE_KEY, "write_order")
+    merged = last_per_key(incoming, TRADE_KEY, order).join(replaced, list(TRADE_KEY), "left")
+    trades.add(merged.withColumn("uuid", row_uuid("message", *order)), delivery, fold=False)
 
 
 def merge_outcomes(trades: Table, delivery: str) -> DataFrame:
@@ -93,3 +95,28 @@ def merge_outcomes(trades: Table, delivery: str) -> DataFrame:
         .where(F.col("age") == 1)
         .drop("age", "commit_no")
     )
+
+
+def recover_dead_letters(ingest: TradeIngest) -> DataFrame:
+    """Upsert what can be read of a trade query's dead letters into its Parquet table.
+
+    A recovered trade takes its record's place in the topic, so it overwrites no later trade, and
+    recovering again writes nothing. The letters stay as they are. Returns each with its ``repair``,
+    its recovered ``data``, and the ``stored_count`` of those trades that the table now holds.
+    """
+    trades, place = ingest.trades, ["partition_id", "record_offset"]
+    salvaged = expand_once(salvage_message("value"))
+    letters = materialize(ingest.dead_letters.read().select(*place, "append_ts", salvaged))
+    recovered = keyed_trades(ingest.prepare(letters), ingest.ordered_by_offset)
+
+    def beside_stored() -> DataFrame:
+        stored = read_near(trades, recovered, "trade_ts")
+        orders = stored.select(*TRADE_KEY, F.col("write_order").alias("stored_order"))
+        return recovered.join(orders, list(TRADE_KEY), "left")
+
+    newer = beside_stored().where("stored_order is null or write_order > stored_order")
+    trades.add(newer, f"recovery{trades.last_commit_no()}", fold=False)
+    held = beside_stored().where("write_order = stored_order")
+    counts = held.groupBy(*place).agg(F.count("*").alias("stored_count"))
+    report = letters.select(*place, "repair", "data").join(counts, place, "left")
+    return report.fillna({"stored_count": 0})

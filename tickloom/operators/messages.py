@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.ids import row_uuid
 from tickloom.functions.sharing import expand_once
 from tickloom.functions.times import floor_div, from_epoch_millis
 from tickloom.functions.values import is_finite
 from tickloom.functions.wire import decode_message
+from tickloom.operators.keyed import last_per_key
 from tickloom.operators.series import Series, row_no
+from tickloom.operators.trades import TRADE_KEY
 
 _MAX_PARTITIONS = 1 << 16
 
@@ -19,8 +22,18 @@ def decode_records(records: DataFrame) -> DataFrame:
     )
 
 
+def traded_amounts(records: DataFrame, *carried: Column | str) -> DataFrame:
+    """Just the symbol, price and volume of every trade in the decodable records."""
+    trades = F.inline(decode_message("value", fields="spv")["data"])
+    return records.select(*carried, trades.alias("symbol", "price", "volume"))
+
+
 def topic_messages(records: DataFrame) -> DataFrame:
-    """The decodable records as the live jobs take them; ids rise with a partition's offsets."""
+    """The decodable records as the live jobs take them.
+
+    Ids rise only within a partition. The ``sequence`` orders all messages, by append time,
+    partition and offset.
+    """
     partition = F.col("partition_id")
     fitting = F.when(partition < _MAX_PARTITIONS, partition).otherwise(
         F.raise_error(f"message ids need a topic of at most {_MAX_PARTITIONS} partitions")
@@ -33,6 +46,7 @@ def topic_messages(records: DataFrame) -> DataFrame:
             F.col("append_ts").alias("arrival_ts"),
             "data",
             "type",
+            F.array(F.unix_micros("append_ts"), partition, "record_offset").alias("sequence"),
         )
     )
 
@@ -62,6 +76,16 @@ def complete_trades(messages: DataFrame, *carried: Column | str) -> DataFrame:
     return trades
 
 
+def keyed_trades(records: DataFrame, ordered_by_offset: bool = False) -> DataFrame:
+    """Decoded and stamped topic records as rows of the trades table: the last trade of each key."""
+    appended = F.col("record_offset") if ordered_by_offset else F.unix_micros("append_ts")
+    place = "partition_id", "record_offset", "trade_index"
+    trades = complete_trades(records, appended.alias("appended"), *place[:2], "type", "ingestion_ts")
+    return last_per_key(trades, TRADE_KEY, ["appended", *place]).withColumns(
+        {"uuid": row_uuid("record", *place), "write_order": F.array("appended", *place)}
+    )
+
+
 def pack_messages(log: DataFrame, size: int = 25) -> DataFrame:
     """Pack logged trades back into messages of at most ``size``, per batch and type.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import join_lookup
+from tickloom.operators.messages import traded_amounts
 
 INVALID = "invalid"
 
@@ -47,6 +48,17 @@ def active_symbols(checked: DataFrame) -> DataFrame:
     return subscriptions_in_force(checked).select("symbol").distinct()
 
 
+def published_counts(tickers: DataFrame, records: DataFrame) -> DataFrame:
+    """Add to each ``ticker`` how many topic records hold a trade of it, and how many trades."""
+    place = "partition_id", "record_offset"
+    counts = (
+        traded_amounts(records, *place)
+        .groupBy(F.col("symbol").alias("ticker"))
+        .agg(F.count_distinct(*place).alias("record_count"), F.count("*").alias("trade_count"))
+    )
+    return tickers.join(counts, "ticker", "left").fillna(0, ["record_count", "trade_count"])
+
+
 def resolve_choices(requests: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add the ``symbol`` meant by each ``choice``: that of its alias, or else the choice itself."""
     return requests.join(aliases.withColumnRenamed("alias", "choice"), "choice", "left").withColumn(

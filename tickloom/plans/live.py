@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from tickloom.plans.sql_views import RECEIVED, slot
 from tickloom.runtime import run_folder
-from tickloom.schemas import TRADE_MESSAGES
-from tickloom.sources.captures import ALL_FILES, read_capture, stream_capture, stream_files
+from tickloom.sources.captures import read_capture, stream_capture
 from tickloom.streaming.alerts import PriceJumpAlerts
 from tickloom.streaming.bursts import TradingBursts
 from tickloom.streaming.deduplicate import MessageDeduplicator
 from tickloom.streaming.freshness import AverageFreshness
-from tickloom.streaming.recovery import deliver_in_order, rehearse_crash
+from tickloom.streaming.intake import replay_in_order
+from tickloom.streaming.recovery import rehearse_crash
 from tickloom.streaming.symbol_state import FrequentLotSizes, LastPrices
 from tickloom.streaming.trade_log import TradeLog
 from tickloom.streaming.windows import LiveCandles, SlidingVwap, TumblingAverage, WatermarkedAverage
 
+_WATERMARK_BATCHES = 8
+
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_capture(spark, data_dir, "trade_messages")
@@ -94,18 +96,36 @@ def watermarked_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the 10-second averages to consumers that cannot take revisions.
 
     One row per symbol and window that a 10-second watermark has closed; the newest are still open.
+    Messages are replayed as they arrived, in eight batches or more. Trades behind the watermark are
+    lost, and those stamped over a minute ahead go to a table of their own.
     """
     job = WatermarkedAverage(spark, run_folder(spark, "watermarked-average"))
-    job.catch_up(stream_capture(spark, data_dir, "trade_messages", ALL_FILES))
+    messages, order = read_capture(spark, data_dir, "trade_messages"), ["arrival_ts", "message_id"]
+    job.catch_up(replay_in_order(messages, order, f"{job.folder}/inbox", _WATERMARK_BATCHES))
     return job.read()
 
 
+# A batch refuses the windows that the batch before it closed, by the trades before that one.
 WATERMARKED_AVERAGE_STREAM_SQL = f"""
-with {RECEIVED},
-timely as (select * from received where trade_ts <= arrival_ts + interval 1 minute)
+with trade_messages as (
+    select * replace (
+        (row_number() over (order by arrival_ts, message_id) - 1)
+            // ceil(count(*) over () / {_WATERMARK_BATCHES})::bigint as message_id
+    )
+    from main.trade_messages
+),
+{RECEIVED},
+timely as (
+    select *, max(trade_ts) over (
+        order by message_id range between unbounded preceding and 2 preceding
+    ) as newest_before
+    from received where trade_ts <= arrival_ts + interval 1 minute
+)
 select s as symbol, {slot("trade_ts", 10)} as window_start, count(*) as trade_count,
        avg(p * v) as avg_price_x_volume
-from timely where window_start + interval 20 second <= (select max(trade_ts) from timely)
+from timely
+where window_start + interval 20 second <= (select max(trade_ts) from timely)
+  and (window_start + interval 20 second <= newest_before) is not true
 group by all
 """
 
@@ -180,11 +200,10 @@ def price_jump_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     newest is ignored.
     """
     folder = run_folder(spark, "price-jumps")
-    inbox = f"{folder}/inbox"
     messages = read_capture(spark, data_dir, "trade_messages")
-    for _ in deliver_in_order(messages, F.col("message_id"), inbox, parts=2):
-        delivered = stream_files(spark, inbox, TRADE_MESSAGES, ALL_FILES)
-        PriceJumpAlerts(spark, folder).catch_up(delivered)
+    replay = replay_in_order(messages, ["message_id"], f"{folder}/inbox", min_batches=2)
+    rehearse_crash(PriceJumpAlerts(spark, folder), replay)
+    PriceJumpAlerts(spark, folder).catch_up(replay)
     return PriceJumpAlerts(spark, folder).read()
 
 

@@ -1,5 +1,6 @@
 """Plans that run the producer and the processor over a capture until it is used up."""
 
+import json
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,32 +8,47 @@ from pyspark.sql import functions as F
 
 from tickloom.analytics import charts
 from tickloom.functions.wire import trade_count
+from tickloom.jobs import loading
 from tickloom.operators.keyed import last_per_key
+from tickloom.operators.tickers import published_counts
 from tickloom.operators.trades import TRADE_KEY
 from tickloom.plans.feed import validate_tickers
-from tickloom.plans.sql_views import FRAME_KEYS, IN_FORCE
-from tickloom.runtime import run_folder
+from tickloom.plans.sql_views import FRAME_KEYS, FRAMES, IN_FORCE
+from tickloom.runtime import int_setting, run_folder
 from tickloom.settings import TEMPLATE, Settings, TopicSettings, load_settings
 from tickloom.sources.captures import capture_glob, read_capture, stream_capture
-from tickloom.sources.topic import read_topic_folder, stream_topic
+from tickloom.sources.topic import read_topic_folder
+from tickloom.streaming.job import supervise
 from tickloom.streaming.processor import (
-    RunningAverage,
-    TradeIngest,
     market_tables,
+    processor_jobs,
     run_processor,
+    start_jobs,
     store_tables,
 )
-from tickloom.streaming.producer import Producer
-from tickloom.streaming.recovery import deliver_in_order
+from tickloom.streaming.producer import Producer, listed_tickers
+from tickloom.streaming.recovery import CrashAfterWrite, await_crashes
+from tickloom.streaming.serving import Dashboard
 
 DEPLOYMENT_FILE = "spark.tickloom.settingsFile"
+MAX_RECORDS_PER_BATCH = "spark.tickloom.catchUp.maxRecordsPerBatch"
 
 
-def _catch_up_settings(topic: str, folder: str, **sections: dict[str, Any]) -> Settings:
-    topic_section = {"folder": topic, "max_records_per_batch": 0, **sections.pop("source", {})}
-    return load_settings(
-        TEMPLATE, {"topic": topic_section, "tables": {"folder": folder}, **sections}
-    )
+def _catch_up_settings(
+    spark: SparkSession, topic_folder: str, folder: str, **sections: dict[str, Any]
+) -> Settings:
+    """Batches are sized to the cluster, unless the session sets an intake limit."""
+    limit = int_setting(spark, MAX_RECORDS_PER_BATCH, 0)
+    sections.setdefault("topic", {}).update(folder=topic_folder, max_records_per_batch=limit)
+    sections.setdefault("tables", {}).update(folder=folder)
+    return load_settings(TEMPLATE, sections)
+
+
+def _replay_settings(
+    spark: SparkSession, data_dir: str, name: str, **sections: dict[str, Any]
+) -> Settings:
+    topic = capture_glob(data_dir, "topic_records")
+    return _catch_up_settings(spark, topic, run_folder(spark, name), **sections)
 
 
 def _publish_feed(spark: SparkSession, data_dir: str, folder: str) -> str:
@@ -57,17 +73,71 @@ def publish_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feed_producer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the dashboard's symbols from a settings file, with and without validating them.
+
+    One row per setting and ticker: its outcome, and its records and trades in that run's topic. It
+    shows what validation costs each ticker.
+    """
+    aliases = read_capture(spark, data_dir, "symbol_aliases")
+    listed = {
+        "tickers": json.dumps([row.symbol for row in aliases.select("symbol").collect()]),
+        "lookups": f"{data_dir}/symbol_lookups.parquet",
+    }
+
+    def producer(validate: int) -> Producer:
+        folder, section = run_folder(spark, "producer"), listed | {"validate_tickers": validate}
+        settings = _catch_up_settings(spark, f"{folder}/topic", folder, producer=section)
+        tickers = listed_tickers(spark, settings.producer)
+        return Producer(spark, f"{folder}/producer", settings.topic, tickers)
+
+    def account(validate: int) -> DataFrame:
+        job = producers[validate]
+        records = read_topic_folder(spark, job.topic.folder)
+        counts = published_counts(job.ticker_report.read().select("ticker", "outcome"), records)
+        return counts.select(F.lit(validate).alias("validate_tickers"), "*")
+
+    producers, frames = [producer(0), producer(1)], stream_capture(spark, data_dir, "feed_frames")
+    supervise((job.start(frames, live=False) for job in producers), live=False)
+    return account(0).union(account(1))
+
+
+FEED_PRODUCER_SQL = f"""
+with {FRAMES}, {IN_FORCE},
+outcomes as (
+    select distinct flag as validate_tickers, symbol as ticker,
+           case when flag = 0 then 'unchecked'
+                when symbol in (select ticker from listed) then 'subscribed'
+                else 'invalid' end as outcome
+    from (select symbol, unnest([0, 1]) as flag from symbol_aliases)
+)
+select outcomes.*, count(distinct frame_id) as record_count, count(frame_id) as trade_count
+from outcomes left join frame_trades on s = ticker and outcome <> 'invalid' group by all
+"""
+
+
 def ingest_trades_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into the keyed trades table and return that table.
 
     One row per symbol and millisecond: the trade appended last, with ties going to the higher
     partition, offset and place in the message. Undecodable records become dead letters.
     """
-    folder = run_folder(spark, "ingest")
-    settings = _catch_up_settings(capture_glob(data_dir, "topic_records"), folder)
-    trades, _ = market_tables(spark, settings.tables)
-    TradeIngest(spark, folder, trades).catch_up(stream_topic(spark, settings.topic))
-    return trades.read().drop("write_order", "trade_date")
+    settings = _replay_settings(spark, data_dir, "ingest")
+    ingest, _ = processor_jobs(spark, settings)
+    supervise(start_jobs(settings, [ingest], live=False), live=False)
+    return ingest.trades.read().drop("write_order", "trade_date")
+
+
+def recover_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the topic, then salvage the trades of the records that did not decode.
+
+    One row per dead letter: how it was repaired, its recovered trades, and how many of them the
+    table holds. A recovered trade never overwrites one that was appended after it.
+    """
+    settings = _replay_settings(spark, data_dir, "recovery")
+    ingest, _ = processor_jobs(spark, settings)
+    supervise(start_jobs(settings, [ingest], live=False), live=False)
+    return loading.recover_dead_letters(ingest)
 
 
 def running_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,23 +145,22 @@ def running_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The mean covers every decoded trade since the first record, so one NaN spoils it for good.
     """
-    folder = run_folder(spark, "running-average")
-    settings = _catch_up_settings(capture_glob(data_dir, "topic_records"), folder)
-    _, history = market_tables(spark, settings.tables)
-    RunningAverage(spark, folder, history).catch_up(stream_topic(spark, settings.topic))
-    return charts.newest_averages(history.read()).drop("ingestion_date")
+    settings = _replay_settings(spark, data_dir, "running-average")
+    _, average = processor_jobs(spark, settings)
+    supervise(start_jobs(settings, [average], live=False), live=False)
+    return charts.newest_averages(average.history.read()).drop("ingestion_date")
 
 
 def stream_processor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run both queries on the first half of the topic, stop, restart for the rest, and report.
+    """Run both queries, stop them midway, restart them for the rest, and report.
 
+    They stop at the worst moment: with a batch in the tables that their progress does not yet show.
     One row per symbol, read from the two tables. It shows that a restart leaves no trace in them.
     """
-    folder = run_folder(spark, "processor")
-    settings = _catch_up_settings(f"{folder}/topic", folder)
-    records = read_capture(spark, data_dir, "topic_records")
-    for _ in deliver_in_order(records, F.unix_micros("append_ts"), settings.topic.folder, parts=2):
-        run_processor(spark, settings, live=False)
+    settings = _replay_settings(spark, data_dir, "processor")
+    stopping = [CrashAfterWrite(job) for job in processor_jobs(spark, settings)]
+    await_crashes(start_jobs(settings, stopping, live=False))
+    run_processor(spark, settings, live=False)
     trades, history = market_tables(spark, settings.tables)
     return charts.symbol_status(trades.read(), history.read()).drop("last_volume")
 
@@ -103,7 +172,7 @@ def feed_to_ticker_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = run_folder(spark, "ticker-board")
     topic = _publish_feed(spark, data_dir, folder)
-    settings = _catch_up_settings(topic, folder, source={"ordered_by_offset": True})
+    settings = _catch_up_settings(spark, topic, folder, topic={"ordered_by_offset": True})
     run_processor(spark, settings, live=False)
     trades, history = market_tables(spark, settings.tables)
     aliases = read_capture(spark, data_dir, "symbol_aliases")
@@ -127,19 +196,31 @@ from symbol_aliases left join (averages left join stored using (s)) on s = symbo
 """
 
 
+def topic_to_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process the topic, refresh the panels from the growing tables, and return the last refresh.
+
+    One row per series and point of the last 30 minutes. Rows are stamped with the first trigger
+    after their record was appended, so the panels are those of a processor that kept up.
+    """
+    settings = _replay_settings(spark, data_dir, "dashboard", tables={"stamp_by_append_time": True})
+    dashboard = Dashboard(settings, read_capture(spark, data_dir, "panel_targets"))
+    dashboard.run_with_processor(live=False)
+    return dashboard.panels.read()
+
+
 def broker_to_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the processor through its external connectors and return the store's trades.
 
     The broker and the store come from the settings file named in ``spark.tickloom.settingsFile``.
     Without one this is a dry run: the captured topic takes the place of the broker, and Parquet
-    folders, written in the store's column types, that of the store.
+    folders, written in the store's column types, that of the store. The store takes no empty
+    symbol; records with one go to the dead letters.
     """
     if settings_file := spark.conf.get(DEPLOYMENT_FILE, None):
         settings = load_settings(settings_file)
     else:
-        folder = run_folder(spark, "deployment")
-        store = {"keyspace": "market", "format": "parquet", "folder": f"{folder}/store"}
-        settings = _catch_up_settings(capture_glob(data_dir, "topic_records"), folder, store=store)
+        store = {"keyspace": "market", "folder": run_folder(spark, "store")}
+        settings = _replay_settings(spark, data_dir, "deployment", store=store)
     run_processor(spark, settings, live=False)
     trades, _ = store_tables(spark, settings)
     return last_per_key(trades.read(), TRADE_KEY, ["ingestion_ts"])

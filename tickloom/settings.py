@@ -9,9 +9,13 @@ from importlib.resources import files
 from pathlib import Path
 from typing import Any, TypeVar
 
+from tickloom.functions.times import HOUR, MILLISECOND, MINUTE, SECOND
+
 RESOURCES = files("tickloom") / "resources"
 TEMPLATE = RESOURCES / "processor.ini"
 
+_UNITS = {"millisecond": MILLISECOND, "second": SECOND, "minute": MINUTE, "hour": HOUR}
+
 Section = TypeVar("Section")
 
 
@@ -19,6 +23,14 @@ class SettingsError(ValueError):
     """A setting is missing, unknown or unusable."""
 
 
+def duration(interval: str) -> int:
+    """The microseconds of an interval like ``5 seconds``."""
+    parts = re.fullmatch(rf"(\d+) ({'|'.join(_UNITS)})s?", interval)
+    if not parts:
+        raise SettingsError(f"[triggers] needs an interval like '5 seconds': {interval}")
+    return int(parts[1]) * _UNITS[parts[2]]
+
+
 @dataclass(frozen=True)
 class TopicSettings:
     folder: str = ""
@@ -28,7 +40,7 @@ class TopicSettings:
     min_partitions: int = 1
     deprecated_offset_fetching: bool = False
     max_records_per_batch: int = 1000
-    records_per_file: int = 1000
+    records_per_file: int = 100
     ordered_by_offset: bool = False
     format: str = "kafka"
 
@@ -37,6 +49,8 @@ class TopicSettings:
             raise SettingsError("[topic] needs exactly one of folder and servers")
         if self.max_records_per_batch < 0 or min(self.records_per_file, self.min_partitions) < 1:
             raise SettingsError("[topic] limits must be positive")
+        if 0 < self.max_records_per_batch < self.records_per_file:
+            object.__setattr__(self, "records_per_file", self.max_records_per_batch)
 
 
 @dataclass(frozen=True)
@@ -50,17 +64,29 @@ class TableSettings:
     folder: str
     trades: str = "trades"
     averages: str = "running_averages"
+    stamp_by_append_time: bool = False
 
 
 @dataclass(frozen=True)
 class TriggerSettings:
     trades: str = "5 seconds"
     averages: str = "10 seconds"
+    panels: str = "5 seconds"
 
     def __post_init__(self) -> None:
-        for interval in (self.trades, self.averages):
-            if not re.fullmatch(r"\d+ (millisecond|second|minute|hour)s?", interval):
-                raise SettingsError(f"[triggers] needs an interval like '5 seconds': {interval}")
+        for interval in (self.trades, self.averages, self.panels):
+            duration(interval)
+
+
+@dataclass(frozen=True)
+class ProducerSettings:
+    tickers: tuple[str, ...]
+    validate_tickers: bool = False
+    lookups: str = ""
+
+    def __post_init__(self) -> None:
+        if self.validate_tickers and not self.lookups:
+            raise SettingsError("missing setting: [producer] lookups")
 
 
 @dataclass(frozen=True)
@@ -69,6 +95,8 @@ class Settings:
     messages: MessageSettings
     tables: TableSettings
     triggers: TriggerSettings = TriggerSettings()
+    producer: ProducerSettings | None = None
+    aliases: Mapping[str, str] = field(default_factory=dict)
     store: Mapping[str, str] = field(default_factory=dict, repr=False)
     spark: Mapping[str, str] = field(default_factory=dict, repr=False)
 
@@ -89,11 +117,14 @@ def load_settings(
         raise SettingsError(f"cannot read the settings: {error}") from error
     parser.read_dict(overrides or {})
     sections = {name: {k: v for k, v in parser[name].items() if v} for name in parser.sections()}
+    has_producer = "producer" in sections
     settings = Settings(
         topic=_section(TopicSettings, "topic", sections),
         messages=_section(MessageSettings, "messages", sections),
         tables=_section(TableSettings, "tables", sections),
         triggers=_section(TriggerSettings, "triggers", sections),
+        producer=_section(ProducerSettings, "producer", sections) if has_producer else None,
+        aliases=sections.pop("aliases", {}),
         store=sections.pop("store", {}),
         spark=sections.pop("spark", {}),
     )
@@ -101,6 +132,8 @@ def load_settings(
         raise SettingsError(f"unknown sections: {', '.join(sections)}")
     if parser.has_section("store") and "keyspace" not in settings.store:
         raise SettingsError("missing setting: [store] keyspace")
+    if settings.store and settings.tables.stamp_by_append_time:
+        raise SettingsError("[tables] stamp_by_append_time needs Parquet tables, not a [store]")
     check_message_schema(path.parent / settings.messages.schema_file)
     return settings
 
@@ -130,6 +163,13 @@ def _layout(schema: Any) -> str:
     return f"[{_layout(schema['items'])}]" if schema["type"] == "array" else _layout(schema["type"])
 
 
+def _texts(json_list: str) -> tuple[str, ...]:
+    texts = json.loads(json_list)
+    if not isinstance(texts, list) or not all(isinstance(text, str) for text in texts):
+        raise ValueError("not a list of strings")
+    return tuple(texts)
+
+
 def _section(kind: type[Section], name: str, sections: dict[str, dict[str, str]]) -> Section:
     """Take one section out of ``sections`` and convert it to the types of its dataclass."""
     texts, values = sections.pop(name, {}), {}
@@ -142,6 +182,8 @@ def _section(kind: type[Section], name: str, sections: dict[str, dict[str, str]]
         try:
             if setting.type is bool:
                 values[setting.name] = configparser.ConfigParser.BOOLEAN_STATES[text.lower()]
+            elif setting.type == tuple[str, ...]:
+                values[setting.name] = _texts(text)
             else:
                 values[setting.name] = setting.type(text)
         except (KeyError, ValueError) as error:

@@ -6,8 +6,6 @@ from tickloom.operators.trades import priced_trades
 from tickloom.schemas import CAPTURES
 from tickloom.sources.files import literal
 
-ALL_FILES = 2**31 - 1
-
 # When catching up, a batch gives every core about this much to read.
 _CATCH_UP_BYTES_PER_CORE = 512 << 20
 
@@ -31,10 +29,8 @@ def capture_glob(folder: str, name: str) -> str:
     return f"{literal(folder)}/{{{name}}}.parquet"
 
 
-def stream_capture(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    return stream_files(spark, capture_glob(folder, name), CAPTURES[name], files_per_batch)
+def stream_capture(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return stream_files(spark, capture_glob(folder, name), CAPTURES[name])
 
 
 def stream_files(

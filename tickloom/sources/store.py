@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, TimestampType
 
 from tickloom.functions.times import MILLISECOND, slot_start
+from tickloom.sources.files import exists, literal, publish_parquet, write_text_once
 
 CASSANDRA = "org.apache.spark.sql.cassandra"
 
 _SPARK_TYPES = {"text": "string", "uuid": "string"}
+_WRITE_TIME = "write_time"
 
 
 @dataclass(frozen=True)
@@ -73,16 +75,21 @@ def in_store_types(rows: DataFrame) -> DataFrame:
 class StoreTable:
     """A sink that the streaming jobs take in place of a Parquet table.
 
-    ``settings`` go to the connector. For a dry run they name a file ``format`` and a ``folder``.
+    ``settings`` go to the connector. For a dry run they name a ``folder`` instead, which gets the
+    rows as Parquet. A batch that has its receipt in the folder ``receipts`` is not sent again.
     """
 
     def __init__(
-        self, spark: SparkSession, name: str, layout: StoreLayout, settings: Mapping[str, str]
+        self,
+        spark: SparkSession,
+        name: str,
+        layout: StoreLayout,
+        settings: Mapping[str, str],
+        receipts: str,
     ) -> None:
-        self.spark, self.layout = spark, layout
+        self.spark, self.layout, self._receipts = spark, layout, f"{receipts}/{name}"
+        self._dry_run = f"{settings['folder']}/{name}" if "folder" in settings else None
         self._options = {"format": CASSANDRA, **settings, "table": name}
-        if folder := self._options.pop("folder", None):
-            self._options["path"] = f"{folder}/{name}"
 
     def create(self) -> StoreTable:
         """Write no rows, so that a missing connector or table fails before the first batch.
@@ -91,11 +98,35 @@ class StoreTable:
         """
         kinds = self.layout.columns.items()
         columns = [f"{name} {_SPARK_TYPES.get(kind, kind)}" for name, kind in kinds]
-        self.add(self.spark.createDataFrame([], ", ".join(columns)).limit(0), "probe")
+        self._send(self.spark.createDataFrame([], ", ".join(columns)).limit(0), "probe")
         return self
 
+    def has(self, token: str) -> bool:
+        return exists(self.spark, f"{self._dry_run or self._receipts}/{token}")
+
     def add(self, rows: DataFrame, token: str) -> None:
-        in_store_types(rows.select(*self.layout.columns)).write.save(mode="append", **self._options)
+        """Send a batch. The start of a row's ``write_order``, if it has one, is its write time.
+
+        The store keeps the cells with the greatest write time, in whatever order batches come.
+        """
+        if self.has(token):
+            return
+        columns, options = [*self.layout.columns], {}
+        if "write_order" in rows.columns:
+            columns.append(F.col("write_order")[0].alias(_WRITE_TIME))
+            options["writetime"] = _WRITE_TIME
+        self._send(in_store_types(rows.select(*columns)), token, **options)
+        write_text_once(self.spark, f"{self._receipts}/{token}", "sent")
 
     def read(self) -> DataFrame:
-        return self.spark.read.load(**self._options).select(*self.layout.columns)
+        if self._dry_run:
+            rows = self.spark.read.parquet(literal(self._dry_run), recursiveFileLookup=True)
+        else:
+            rows = self.spark.read.load(**self._options)
+        return rows.select(*self.layout.columns)
+
+    def _send(self, rows: DataFrame, token: str, **options: str) -> None:
+        if self._dry_run:
+            publish_parquet(rows, self._dry_run, token)
+        else:
+            rows.write.save(mode="append", **self._options | options)

@@ -9,9 +9,15 @@ from tickloom.settings import TopicSettings
 from tickloom.sources.captures import stream_files
 from tickloom.sources.files import publish_parquet
 
+OFFSET_FETCHING = "spark.sql.streaming.kafka.useDeprecatedOffsetFetching"
+
 
 def stream_topic(spark: SparkSession, topic: TopicSettings) -> DataFrame:
-    """Subscribe to the topic, within its intake limit."""
+    """Subscribe to the topic, within its intake limit.
+
+    A folder is taken in whole files, each counted as ``records_per_file``. Jobs run through
+    ``streaming.intake.consume_topic``, which makes sure that none is larger.
+    """
     limit = topic.max_records_per_batch
     if topic.folder:
         files_per_batch = max(1, limit // topic.records_per_file) if limit else None
@@ -24,10 +30,6 @@ def stream_topic(spark: SparkSession, topic: TopicSettings) -> DataFrame:
     }
     if limit:
         options["maxOffsetsPerTrigger"] = limit
-    # Spark takes this one from the session and ignores it as an option of the source.
-    spark.conf.set(
-        "spark.sql.streaming.kafka.useDeprecatedOffsetFetching", topic.deprecated_offset_fetching
-    )
     return spark.readStream.load(format=topic.format, **options).select(
         F.col("partition").cast("bigint").alias("partition_id"),
         F.col("offset").alias("record_offset"),
@@ -36,6 +38,11 @@ def stream_topic(spark: SparkSession, topic: TopicSettings) -> DataFrame:
     )
 
 
+def subscription_settings(topic: TopicSettings) -> dict[str, str]:
+    """What a query takes from the session as it starts, and not from the source's options."""
+    return {OFFSET_FETCHING: str(topic.deprecated_offset_fetching).lower()}
+
+
 def read_topic_folder(spark: SparkSession, folder: str) -> DataFrame:
     """All records published to a topic folder so far."""
     return spark.read.schema(TOPIC_RECORDS).parquet(folder, recursiveFileLookup=True)

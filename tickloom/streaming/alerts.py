@@ -9,22 +9,25 @@ from tickloom.operators.messages import complete_trades
 from tickloom.operators.series import Series, running_max
 from tickloom.runtime import cached
 from tickloom.sources.table import TableSpec
+from tickloom.streaming.history import SEEN_MESSAGES, unseen_messages
 from tickloom.streaming.job import StreamJob
 
 _TICK = "message_id bigint, trade_index int, symbol string, trade_ts timestamp, price double"
-_ARRIVAL_ORDER = ("message_id", "trade_index")
+_ARRIVAL_ORDER = ("sequence", "trade_index")
 
 ALERTS = TableSpec(f"{_TICK}, previous_price double", time="trade_ts")
-LAST_TICKS = TableSpec(_TICK, keys=("symbol",), version=("trade_ts", *_ARRIVAL_ORDER))
+LAST_TICKS = TableSpec(_TICK, keys=("symbol",), version=("trade_ts",))
 
 
 class PriceJumpAlerts(StreamJob):
     """Alerts when a price is at least ``up`` or at most ``down`` times the one before it.
 
-    New messages must come in order of their ids from batch to batch; redeliveries may come at any
-    time. A trade older than one already seen for its symbol is stale and ignored. The trade to
-    compare with is thus the greatest so far by time and arrival, a running maximum, which splits
-    over tasks for a busy symbol as per-symbol state would not.
+    Every message counts once, in the batch in which it first comes. Within a batch, messages are
+    in the order of their ``sequence`` column if they have one, and else of their ids.
+
+    A trade older than one already seen for its symbol is stale and ignored. The trade to compare
+    with is thus the greatest so far by time and arrival, a running maximum, which splits over tasks
+    for a busy symbol as per-symbol state would not.
     """
 
     every = "5 seconds"
@@ -36,30 +39,36 @@ class PriceJumpAlerts(StreamJob):
         self.up, self.down = up, down
         self.alerts = self.table("alerts", ALERTS)
         self.last_ticks = self.table("last_ticks", LAST_TICKS)
+        self.seen = self.table("seen_messages", SEEN_MESSAGES)
+
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        if "sequence" in messages.columns:
+            return messages
+        return messages.withColumn("sequence", F.array("message_id"))
 
     def write(self, batch: DataFrame, token: str) -> None:
         ticks = (
-            complete_trades(batch, "message_id")
+            complete_trades(unseen_messages(batch, self.seen), "message_id", "sequence")
             .where(is_positive("price"))
-            .select(*_ARRIVAL_ORDER, "symbol", "trade_ts", "price")
-            .distinct()
+            .select("message_id", *_ARRIVAL_ORDER, "symbol", "trade_ts", "price")
         )
         with cached(ticks):
-            self.alerts.add(self._jumps(ticks), token)
-            self.last_ticks.add(last_per_key(ticks, ["symbol"], LAST_TICKS.version), token)
+            if not self.alerts.has(token):
+                self.alerts.add(self._jumps(ticks), token)
+            newest = last_per_key(ticks, ["symbol"], ["trade_ts", *_ARRIVAL_ORDER])
+            self.last_ticks.add(newest, token)
+        self.seen.add(unseen_messages(batch.select("message_id", "arrival_ts"), self.seen), token)
 
     def read(self) -> DataFrame:
         return self.alerts.read().drop("day")
 
     def _jumps(self, ticks: DataFrame) -> DataFrame:
-        remembered = self.last_ticks.read()
-        # A redelivered message beyond this id held only stale trades, which are stale again.
-        seen_up_to = remembered.agg(F.max("message_id")).scalar()
-        new = ticks.where(F.coalesce(F.col("message_id") > seen_up_to, F.lit(True)))
-        newest = running_max(F.struct(*LAST_TICKS.version, "price"), inclusive=False)
+        # The empty sequence comes before any other.
+        remembered = self.last_ticks.read().withColumn("sequence", F.array().cast("array<bigint>"))
+        newest = running_max(F.struct("trade_ts", *_ARRIVAL_ORDER, "price"), inclusive=False)
         ratio = F.col("price") / F.col("before.price")
         return (
-            Series.of(new.unionByName(remembered), ["symbol"], _ARRIVAL_ORDER, spread_like=ticks)
+            Series.of(ticks.unionByName(remembered), ["symbol"], _ARRIVAL_ORDER, spread_like=ticks)
             .scan(before=newest)
             .rows.where(F.col("trade_ts") >= F.col("before.trade_ts"))
             .where((ratio >= self.up) | (ratio <= self.down))

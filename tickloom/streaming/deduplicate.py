@@ -28,6 +28,9 @@ class MessageDeduplicator(StreamJob):
         self.messages = self.table("messages", MESSAGES)
         self.resends = self.table("resends", RESENDS)
 
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return messages.select("message_id", "arrival_ts", "data", "type")
+
     def write(self, batch: DataFrame, token: str) -> None:
         with cached(unseen_messages(batch, self.messages).withColumn("digest", _digest())) as new:
             earlier = read_near(self.messages, new, "arrival_ts", self.tolerance)

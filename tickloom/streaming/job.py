@@ -1,8 +1,10 @@
 """What all streaming jobs share: tables, saved progress, triggers and supervision."""
 
+import time
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,9 @@ class Sink(Protocol):
     def create(self) -> object:
         """Get ready for writes, keeping any data that is there."""
 
+    def has(self, token: str) -> bool:
+        """Whether that batch has been written."""
+
     def add(self, rows: DataFrame, token: str) -> None:
         """Write a batch so that writing it again changes nothing."""
 
@@ -73,7 +78,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", progress)
             .trigger(**trigger)
         )
-        with session_settings(self.spark, self._state_settings()):
+        with session_settings(self.spark, self.state_settings()):
             return writer.start()
 
     def catch_up(self, *sources: DataFrame) -> None:
@@ -84,7 +89,8 @@ class StreamJob(ABC):
         """State that is per symbol and fed by partial aggregates needs few partitions."""
         return min(64, max(2, cores // 8))
 
-    def _state_settings(self) -> dict[str, str]:
+    def state_settings(self) -> dict[str, str]:
+        """What Spark fixes for the state store when the job first starts."""
         if not self.aggregate_mode:
             return {}
         default = self.state_partitions(self.spark.sparkContext.defaultParallelism)
@@ -98,24 +104,39 @@ def add_aggregates(sink: Sink, rows: DataFrame, token: str) -> None:
     Spark saves state only while the batch is computed, so a replay is computed even where the
     table has no use for it.
     """
-    if isinstance(sink, Table) and sink.commit_no(token) is not None:
+    if sink.has(token):
         rows.write.save(format="noop", mode="append")
     else:
         sink.add(rows, token)
 
 
-def supervise(queries: Iterable[StreamingQuery], live: bool = True) -> None:
-    """Wait for queries that belong together; leave none running, and raise the first error.
-
-    Live queries end as soon as one of them does. Queries that are catching up may each finish,
-    unless one fails. ``queries`` may start them lazily: if one cannot start, the others stop.
-    """
+@contextmanager
+def all_started(queries: Iterable[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
+    """Leave none of the queries running. They may start lazily: if one cannot, the others stop."""
     started = []
     try:
         started.extend(queries)
-        running = list(started)
-        while running and (not live or len(running) == len(started)):
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+        yield started
     finally:
         for query in started:
             query.stop()
+
+
+def supervise(
+    queries: Iterable[StreamingQuery],
+    live: bool = True,
+    meanwhile: Callable[[], None] | None = None,
+    every_seconds: float = 5,
+) -> None:
+    """Wait for queries that belong together, and raise the first error.
+
+    Live queries end as soon as one of them does. Queries that are catching up may each finish,
+    unless one fails. While they run, ``meanwhile`` is called at once and then at regular times.
+    """
+    with all_started(queries) as started:
+        running, due = started, time.monotonic()
+        while running and (not live or len(running) == len(started)):
+            if meanwhile and time.monotonic() >= due:
+                due = time.monotonic() + every_seconds
+                meanwhile()
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]

@@ -1,24 +1,28 @@
 """The processor: two queries on one topic, keeping the trades table and the average history."""
 
+from collections.abc import Iterator, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.ids import row_uuid
-from tickloom.functions.times import batch_time
+from tickloom.functions.times import MILLISECOND, batch_time, instant, slot_end
+from tickloom.functions.values import notional
 from tickloom.operators.averages import running_average
-from tickloom.operators.keyed import last_per_key
-from tickloom.operators.messages import complete_trades, decode_records, flatten
-from tickloom.operators.trades import TRADE_KEY
+from tickloom.operators.messages import decode_records, keyed_trades, traded_amounts
+from tickloom.operators.series import Series, previous, running_sum
 from tickloom.runtime import cached
 from tickloom.schemas import TOPIC_RECORDS
-from tickloom.settings import Settings, TableSettings
-from tickloom.sources.market_tables import AVERAGE_HISTORY, TRADES
+from tickloom.settings import Settings, TableSettings, duration
+from tickloom.sources.market_tables import AVERAGE_HISTORY, INTERVAL_HISTORY, TRADES
 from tickloom.sources.store import STORED_AVERAGES, STORED_TRADES, StoreTable
 from tickloom.sources.table import Table, TableSpec
-from tickloom.sources.topic import stream_topic
+from tickloom.streaming.intake import consume_topic
 from tickloom.streaming.job import Sink, StreamJob, add_aggregates, supervise
 
-_PLACE_IN_TOPIC = ("partition_id", "record_offset", "trade_index")
+SYMBOL_TOTALS = TableSpec("symbol string, own_count bigint, own_sum double", keys=("symbol",))
 
 
 class UndecodableRecord(ValueError):
@@ -29,7 +33,12 @@ class TradeIngest(StreamJob):
     """Decodes topic records and upserts their trades by symbol and trade time.
 
     The trade that reached the topic last wins, whichever batch it comes in. Undecodable records go
-    to the dead letters, or stop a ``strict`` job before it writes anything of their batch.
+    to the dead letters, or stop a ``strict`` job before it writes anything of their batch. The
+    wide-column store takes no empty key, so there a record with an empty symbol goes to the dead
+    letters too, while its other trades are stored.
+
+    Trades are stamped with their batch's time, or with the end of the ``interval`` in which their
+    record was appended.
     """
 
     every = "5 seconds"
@@ -41,36 +50,30 @@ class TradeIngest(StreamJob):
         trades: Sink,
         strict: bool = False,
         ordered_by_offset: bool = False,
+        interval: int | None = None,
     ) -> None:
         super().__init__(spark, folder)
         self.trades, self.strict, self.ordered_by_offset = trades, strict, ordered_by_offset
+        self.stamp = slot_end("append_ts", interval) if interval else batch_time()
         self.sinks.append(trades)
         self.dead_letters = self.table("dead_letters", TableSpec(TOPIC_RECORDS))
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return records.withColumn("ingestion_ts", batch_time())
+        return records.withColumn("ingestion_ts", self.stamp)
 
     def write(self, batch: DataFrame, token: str) -> None:
-        is_dead = ~F.col("decoded")
+        is_dead, is_storable = ~F.col("decoded"), F.lit(True)
+        if isinstance(self.trades, StoreTable):
+            is_dead, is_storable = is_dead | F.array_contains("data.s", ""), F.col("symbol") != ""
         records = decode_records(batch).withColumn("value", F.when(is_dead, F.col("value")))
         with cached(records):
-            dead = records.where(is_dead)
-            if self.strict and (record := dead.first()):
+            if self.strict and (record := records.where("not decoded").first()):
                 raise UndecodableRecord(
                     f"partition {record.partition_id}, offset {record.record_offset}"
                 )
-            self.trades.add(self._last_trades(records), token)
-            if not dead.isEmpty():
-                self.dead_letters.add(dead, token)
-
-    def _last_trades(self, records: DataFrame) -> DataFrame:
-        appended = F.lit(0) if self.ordered_by_offset else F.unix_micros("append_ts")
-        place = appended.alias("appended"), "partition_id", "record_offset"
-        trades = complete_trades(records, *place, "type", "ingestion_ts")
-        order = ["appended", *_PLACE_IN_TOPIC]
-        return last_per_key(trades, TRADE_KEY, order).withColumns(
-            {"uuid": row_uuid("record", *_PLACE_IN_TOPIC), "write_order": F.array(*order)}
-        )
+            self.trades.add(keyed_trades(records, self.ordered_by_offset).where(is_storable), token)
+            if not self.dead_letters.has(token) and not records.where(is_dead).isEmpty():
+                self.dead_letters.add(records.where(is_dead), token)
 
 
 class RunningAverage(StreamJob):
@@ -87,50 +90,130 @@ class RunningAverage(StreamJob):
         self.sinks.append(history)
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        trades = flatten(decode_records(records))
-        return running_average(trades).withColumn("ingestion_ts", batch_time())
+        return running_average(traded_amounts(records)).withColumn("ingestion_ts", batch_time())
 
     def write(self, batch: DataFrame, token: str) -> None:
         uuid = row_uuid("average", F.unix_millis("ingestion_ts"), "trade_count", "symbol")
         add_aggregates(self.history, batch.withColumn("uuid", uuid), token)
 
 
+class IntervalAverage(StreamJob):
+    """Keeps the running average at the end of each ``interval`` of append time with a trade.
+
+    The history is a fact about the topic, however batches fall. A batch reads it back only from its
+    own first interval on, which for records in order is the last one written.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, history: Table, interval: int) -> None:
+        super().__init__(spark, folder)
+        self.history, self.interval = history, interval
+        self.sinks.append(history)
+        self.totals = self.table("totals", SYMBOL_TOTALS)
+
+    def write(self, batch: DataFrame, token: str) -> None:
+        trades = traded_amounts(batch, slot_end("append_ts", self.interval).alias("ingestion_ts"))
+        new = trades.groupBy("symbol", "ingestion_ts").agg(
+            F.count("*").alias("own_count"), F.sum(notional()).alias("own_sum")
+        )
+        with cached(new):
+            since = new.agg(F.min(F.unix_micros("ingestion_ts"))).first()[0]
+            if since is not None:
+                totals = self.totals.read().join(new, "symbol", "left_semi")
+                self.history.add(self._history_from(since, new, totals), token)
+                self.totals.add(_added_up(["symbol"], totals, new), token)
+
+    def _history_from(self, since: int, new: DataFrame, totals: DataFrame) -> DataFrame:
+        stored = (
+            self.history.read(F.col("ingestion_ts") >= instant(since), [(since, 2**63)])
+            .join(totals, "symbol", "left_semi")
+            .withColumn("own_count", F.col("trade_count") - F.col("count_before"))
+        )
+        reopened = stored.groupBy("symbol").agg(
+            *(F.min_by(name, "ingestion_ts").alias(name) for name in ("count_before", "sum_before"))
+        )
+        # Everything earlier counts as one interval, just before the first.
+        opening = totals.join(reopened, "symbol", "left").select(
+            "symbol",
+            instant(since - 1).alias("ingestion_ts"),
+            F.coalesce("count_before", "own_count").alias("own_count"),
+            F.coalesce("sum_before", "own_sum").alias("own_sum"),
+        )
+        intervals = _added_up(["symbol", "ingestion_ts"], opening, stored, new)
+        return (
+            Series.of(intervals, ["symbol"], ["ingestion_ts"])
+            .scan(trade_count=running_sum("own_count"), sum=running_sum("own_sum"))
+            .scan(sum_before=previous("sum"))
+            .with_columns(
+                count_before=F.col("trade_count") - F.col("own_count"),
+                sum_before=F.zeroifnull("sum_before"),
+                avg_price_x_volume=F.col("sum") / F.col("trade_count"),
+                uuid=row_uuid("interval", F.unix_millis("ingestion_ts"), "symbol"),
+            )
+            .rows.where(F.col("ingestion_ts") >= instant(since))
+        )
+
+
+def _added_up(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
+    amounts = "own_count", "own_sum"
+    rows = reduce(DataFrame.union, (part.select(*keys, *amounts) for part in parts))
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
+
+
 def market_tables(spark: SparkSession, tables: TableSettings) -> tuple[Table, Table]:
     """The Parquet trades table and average history that the settings name."""
+    history = INTERVAL_HISTORY if tables.stamp_by_append_time else AVERAGE_HISTORY
     return (
         Table(spark, f"{tables.folder}/{tables.trades}", TRADES),
-        Table(spark, f"{tables.folder}/{tables.averages}", AVERAGE_HISTORY),
+        Table(spark, f"{tables.folder}/{tables.averages}", history),
     )
 
 
 def store_tables(spark: SparkSession, settings: Settings) -> tuple[StoreTable, StoreTable]:
     """The same two tables in the wide-column store."""
+    names, receipts = settings.tables, f"{settings.tables.folder}/store_receipts"
     return (
-        StoreTable(spark, settings.tables.trades, STORED_TRADES, settings.store),
-        StoreTable(spark, settings.tables.averages, STORED_AVERAGES, settings.store),
+        StoreTable(spark, names.trades, STORED_TRADES, settings.store, receipts),
+        StoreTable(spark, names.averages, STORED_AVERAGES, settings.store, receipts),
     )
 
 
-def run_processor(spark: SparkSession, settings: Settings, live: bool = True) -> None:
-    """Run both queries side by side, each with its own trigger and progress, until either ends.
-
-    If not ``live``, both work through the records present now and then stop.
-    """
-    tables = settings.tables
+def processor_jobs(spark: SparkSession, settings: Settings) -> tuple[TradeIngest, StreamJob]:
+    """The trade query and the average query, each with its own trigger and progress."""
+    tables, triggers = settings.tables, settings.triggers
     if settings.store:
         trades, averages = store_tables(spark, settings)
     else:
         trades, averages = market_tables(spark, tables)
+
+    def interval(trigger: str) -> int | None:
+        return max(duration(trigger), MILLISECOND) if tables.stamp_by_append_time else None
+
     ingest = TradeIngest(
         spark,
         f"{tables.folder}/trade_query",
         trades,
         settings.messages.strict,
         settings.topic.ordered_by_offset,
+        interval(triggers.trades),
     )
-    average = RunningAverage(spark, f"{tables.folder}/average_query", averages)
-    ingest.every, average.every = settings.triggers.trades, settings.triggers.averages
-    queries = (
-        job.start(stream_topic(spark, settings.topic), live=live) for job in (ingest, average)
-    )
-    supervise(queries, live)
+    folder = f"{tables.folder}/average_query"
+    if tables.stamp_by_append_time:
+        average = IntervalAverage(spark, folder, averages, interval(triggers.averages))
+    else:
+        average = RunningAverage(spark, folder, averages)
+    ingest.every, average.every = triggers.trades, triggers.averages
+    return ingest, average
+
+
+def start_jobs(
+    settings: Settings, jobs: Sequence[StreamJob], live: bool
+) -> Iterator[StreamingQuery]:
+    return consume_topic(settings.topic, jobs, f"{settings.tables.folder}/intake", live)
+
+
+def run_processor(spark: SparkSession, settings: Settings, live: bool = True) -> None:
+    """Run both queries side by side until either ends.
+
+    If not ``live``, both work through the records present now and then stop.
+    """
+    supervise(start_jobs(settings, processor_jobs(spark, settings), live), live)

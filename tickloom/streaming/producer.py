@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tickloom.functions.wire import encode_message
 from tickloom.operators.frames import check_frames, is_valid
 from tickloom.operators.joins import join_lookup
-from tickloom.operators.tickers import INVALID, active_symbols
+from tickloom.operators.tickers import INVALID, active_symbols, check_tickers
 from tickloom.runtime import cached, int_setting
-from tickloom.schemas import FEED_FRAMES
-from tickloom.settings import TopicSettings
+from tickloom.schemas import CAPTURES, FEED_FRAMES
+from tickloom.settings import ProducerSettings, TopicSettings
+from tickloom.sources.files import literal
 from tickloom.sources.table import TableSpec
 from tickloom.sources.topic import publish
 from tickloom.streaming.job import StreamJob
@@ -57,7 +58,6 @@ class Producer(StreamJob):
     def write(self, batch: DataFrame, token: str) -> None:
         checked = check_frames(batch).withColumn("payload", F.when(~is_valid(), F.col("payload")))
         with cached(checked):
-            self.quarantine.add(checked.where(~is_valid()), token)
             records = self._keep_active(checked.where(is_valid())).select(
                 F.lit(0).cast("bigint").alias("partition_id"),
                 F.col("frame_id").alias("record_offset"),
@@ -65,6 +65,8 @@ class Producer(StreamJob):
                 encode_message("data", "type").alias("value"),
             )
             publish(records, self.topic, token)
+            if not checked.where(~is_valid()).isEmpty():
+                self.quarantine.add(checked.where(~is_valid()), token)
 
     def _keep_active(self, messages: DataFrame) -> DataFrame:
         if self._inline_filter is not None:
@@ -82,6 +84,19 @@ class Producer(StreamJob):
         )
 
 
+def listed_tickers(spark: SparkSession, settings: ProducerSettings) -> DataFrame:
+    """The checked tickers of a settings file. The lookups are read only to validate them."""
+    wanted = spark.range(1).select(
+        F.explode(F.lit(list(settings.tickers)).cast("array<string>")).alias("ticker"),
+        F.lit("settings").alias("list_name"),
+        F.lit(int(settings.validate_tickers)).alias("validate_tickers"),
+    )
+    schema = CAPTURES["symbol_lookups"]
+    if settings.validate_tickers:
+        return check_tickers(wanted, spark.read.schema(schema).parquet(literal(settings.lookups)))
+    return check_tickers(wanted, spark.createDataFrame([], schema).limit(0))
+
+
 def _inline_filter(symbols: DataFrame) -> Column | None:
     """``data`` cut down to the symbols by a set in the plan; None if they are too many for that."""
     limit = int_setting(symbols.sparkSession, MAX_INLINE_SYMBOLS, 20_000)

@@ -1,33 +1,26 @@
-"""Replaying a capture in order, and rehearsing the stops that a live job has to survive."""
+"""Rehearsing the stops that a live job has to survive."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.sources.files import publish_parquet
-from tickloom.streaming.job import StreamJob
+from tickloom.streaming.job import StreamJob, all_started
 
 _CRASH = "rehearsed crash between a batch's write and its commit"
 
 
-def deliver_in_order(rows: DataFrame, position: Column, folder: str, parts: int) -> Iterator[int]:
-    """Publish ``rows`` to a folder in rising ranges of a non-null integer, pausing after each."""
-    shares = [part / parts for part in range(1, parts + 1)]
-    cuts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or [0] * parts
-    for part in range(parts):
-        after = position > cuts[part - 1] if part else F.lit(True)
-        up_to = position <= cuts[part] if part < parts - 1 else F.lit(True)
-        publish_parquet(rows.where(after & up_to), folder, f"delivery{part:05d}")
-        yield part
+class CrashAfterWrite(StreamJob):
+    """Lets a job write its next batch and fail before Spark records it, so a restart replays it."""
 
-
-class _CrashAfterWrite(StreamJob):
     def __init__(self, job: StreamJob) -> None:
         super().__init__(job.spark, job.folder)
         self._job, self.sinks, self.aggregate_mode = job, job.sinks, job.aggregate_mode
 
+    def state_settings(self) -> dict[str, str]:
+        return self._job.state_settings()
+
     def prepare(self, *sources: DataFrame) -> DataFrame:
         return self._job.prepare(*sources)
 
@@ -36,10 +29,16 @@ class _CrashAfterWrite(StreamJob):
         raise RuntimeError(_CRASH)
 
 
+def await_crashes(queries: Iterable[StreamingQuery]) -> None:
+    """Wait until each query has had its rehearsed crash or found no input."""
+    with all_started(queries) as started:
+        for query in started:
+            try:
+                query.awaitTermination()
+            except StreamingQueryException as error:
+                if _CRASH not in str(error):
+                    raise
+
+
 def rehearse_crash(job: StreamJob, *sources: DataFrame) -> None:
-    """Let a job write its next batch and fail before Spark records it, so a restart replays it."""
-    try:
-        _CrashAfterWrite(job).catch_up(*sources)
-    except StreamingQueryException as error:
-        if _CRASH not in str(error):
-            raise
+    await_crashes([CrashAfterWrite(job).start(*sources, live=False)])

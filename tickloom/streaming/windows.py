@@ -7,8 +7,9 @@ from tickloom.functions.times import MINUTE, SECOND, shifted, slot_end, slot_sta
 from tickloom.functions.values import notional
 from tickloom.operators.messages import complete_trades
 from tickloom.operators.trades import priced_trades
+from tickloom.runtime import cached
 from tickloom.sources.table import TableSpec
-from tickloom.streaming.history import accumulate, unseen_messages
+from tickloom.streaming.history import SEEN_MESSAGES, accumulate, unseen_messages
 from tickloom.streaming.job import StreamJob, add_aggregates
 
 
@@ -33,13 +34,17 @@ CANDLES = _window_table(
     f"first_tick {_TICK}, last_tick {_TICK}, high_price double, low_price double, volume double, "
     "trade_count bigint",
 )
-LATE_TRADES = TableSpec(
+TRADES_SET_ASIDE = TableSpec(
     "message_id bigint, trade_index int, arrival_ts timestamp, symbol string, trade_ts timestamp, "
     "price double, volume double, trade_conditions array<string>"
 )
-SEEN_MESSAGES = TableSpec(
-    "message_id bigint, arrival_ts timestamp", time="arrival_ts", sort=("arrival_ts",)
-)
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def _window_totals(trades: DataFrame, width: int) -> DataFrame:
@@ -67,7 +72,7 @@ class TumblingAverage(StreamJob):
         super().__init__(spark, folder)
         self.width, self.lateness = width, lateness
         self.windows = self.table("windows", WINDOW_TOTALS)
-        self.late_trades = self.table("late_trades", LATE_TRADES)
+        self.late_trades = self.table("late_trades", TRADES_SET_ASIDE)
 
     def write(self, batch: DataFrame, token: str) -> None:
         trades = complete_trades(batch, "message_id", "arrival_ts")
@@ -88,7 +93,7 @@ class WatermarkedAverage(StreamJob):
 
     Only open windows are kept in state and nothing is revised; trades behind the watermark are
     lost. So that one wrong clock cannot close every window, a trade stamped more than ``max_lead``
-    after its own arrival is left out.
+    after its own arrival goes to the table ``early_trades`` instead.
     """
 
     aggregate_mode = "append"
@@ -104,23 +109,34 @@ class WatermarkedAverage(StreamJob):
         super().__init__(spark, folder)
         self.width, self.lateness, self.max_lead = width, lateness, max_lead
         self.windows = self.table("windows", CLOSED_WINDOWS)
+        self.early_trades = self.table("early_trades", TRADES_SET_ASIDE)
 
     def state_partitions(self, cores: int) -> int:
         """A batch that catches up opens as many windows as its trades fall in."""
         return cores
 
+    def state_settings(self) -> dict[str, str]:
+        return super().state_settings() | _STATE_ON_DISK
+
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return (
-            complete_trades(messages, "arrival_ts")
-            .where(F.col("trade_ts") <= shifted("arrival_ts", self.max_lead))
+        trades = complete_trades(messages, "message_id", "arrival_ts")
+        is_early = F.col("trade_ts") > shifted("arrival_ts", self.max_lead)
+        windows = (
+            trades.where(~is_early)
             .withWatermark("trade_ts", f"{self.lateness} microseconds")
             .groupBy(F.window("trade_ts", f"{self.width} microseconds"), "symbol")
             .agg(F.count("*").alias("trade_count"), F.avg(notional()).alias("avg_price_x_volume"))
             .withColumn("window_start", F.col("window.start"))
+            .drop("window")
         )
+        return windows.unionByName(trades.where(is_early), allowMissingColumns=True)
 
     def write(self, batch: DataFrame, token: str) -> None:
-        add_aggregates(self.windows, batch, token)
+        is_window = F.col("window_start").isNotNull()
+        with cached(batch):
+            add_aggregates(self.windows, batch.where(is_window), token)
+            if not batch.where(~is_window).isEmpty():
+                self.early_trades.add(batch.where(~is_window), token)
 
     def read(self) -> DataFrame:
         return self.windows.read().drop("day")
