@@ -53,6 +53,11 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return join_lookup(docs, dropped.select("doc_id"), ["doc_id"], "left_anti").select(docs["*"])
 
 
+def in_fixed_order(docs: DataFrame) -> DataFrame:
+    """For a step that combines neighbouring rows: a task that runs again must emit the same."""
+    return docs.sortWithinPartitions("doc_id")
+
+
 def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tickloom.llm.arrays import group, mix
@@ -59,14 +60,14 @@ class Parcels:
 
     def _hop(self, rows: DataFrame, produce: Callable, stride: int) -> DataFrame:
         def pack(batches: Batches):
+            sender = TaskContext.get().partitionId()
             for records in in_loads(produce(batches)):
                 order, bounds = group(records["bucket"] // stride)
                 parcels = np.split(records.take(order), bounds[1:-1])
                 packed = [self._pack(parcel) for parcel in parcels]
-                sizes = np.array([len(parcel) for parcel in packed])
                 # Any task of the range will do, and a task that runs again picks the same one.
                 firsts = records["bucket"][order[bounds[:-1]]] // stride * stride
-                tasks = firsts + mix(sizes) % np.minimum(stride, self.buckets - firsts)
+                tasks = firsts + sender % np.minimum(stride, self.buckets - firsts)
                 yield tasks.astype(np.int32), np.diff(bounds), packed
 
         pack.__name__ = produce.__name__
@@ -84,7 +85,8 @@ class Parcels:
                 fields = pa.decompress(parcel.as_buffer(), records.nbytes, "zstd")
                 unread = np.frombuffer(fields, np.uint8)
                 for field in self._field_bytes(records):
-                    field[:], unread = unread[: field.size].reshape(field.shape), unread[field.size :]
+                    field[:] = unread[: field.size].reshape(field.shape)
+                    unread = unread[field.size :]
                 yield records
 
     def _field_bytes(self, records: np.ndarray) -> Iterator[np.ndarray]:

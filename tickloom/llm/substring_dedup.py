@@ -23,6 +23,7 @@ from tickloom.llm.arrays import mix, padded_rows
 from tickloom.llm.corpus import (
     Batches,
     id_and_text,
+    in_fixed_order,
     map_batches,
     task_count,
     text_blocks,
@@ -73,7 +74,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 35) -> DataFrame:
     sample = shared.with_texts(docs, tasks * _SAMPLES_PER_TASK / max(1, shared.count))
     matcher = replace(matcher, salts=_salts(map_batches(sample, matcher.sow, _CANDIDATE), tasks))
 
-    seeded = map_batches(shared.with_texts(docs), matcher.sow, _CANDIDATE)
+    seeded = map_batches(in_fixed_order(shared.with_texts(docs)), matcher.sow, _CANDIDATE)
     extended = map_batches(seeded.repartition(tasks, "key"), matcher.extend, _CANDIDATE)
     repeats = map_batches(extended.repartition(tasks, "key"), matcher.extend, _CANDIDATE)
     schema = f"doc_id long, n_words long, n_removed long, spans {SPANS}, kept_text string"

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import GOLDEN, bounds_of, group, mix, ranges, run_bounds
-from tickloom.llm.corpus import Batches, map_batches, save, text_blocks
+from tickloom.llm.corpus import Batches, in_fixed_order, map_batches, save, text_blocks
 from tickloom.llm.parcels import Parcels, in_loads
 from tickloom.llm.texts import Texts
 
@@ -136,7 +136,8 @@ class SharedAnchors(NamedTuple):
             counts = np.diff(bounds_of(np.bitwise_count(bitmaps))[bounds])
             yield doc_ids, Texts(bitmaps.tobytes(), bounds).to_arrow(), counts
 
-        matched = parcels.send(parcels.send(docs, fingerprint_anchors), match_fingerprints)
+        sighted = parcels.send(in_fixed_order(docs), fingerprint_anchors)
+        matched = parcels.send(sighted, match_fingerprints)
         marks = map_batches(matched, mark_anchors, "doc_id long, shared binary, count long")
         marks = save(marks, "shared-anchors")
         return cls(marks.drop("count"), marks.agg(F.sum("count")).first()[0] or 0)
