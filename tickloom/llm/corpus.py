@@ -15,6 +15,9 @@ from tickloom.sources.files import literal
 
 Batches = Iterator[pa.RecordBatch]
 
+# This also bounds whatever has an entry per task and is sent to all of them, such as splitters.
+MAX_TASKS = 1 << 20
+
 # Rows may be large, so row groups are small and their size is checked often.
 PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -63,8 +66,11 @@ def text_bytes(docs: DataFrame) -> int:
 
 
 def task_count(rows: DataFrame, amount: int, per_task: int) -> int:
-    """Enough tasks to give none more than ``per_task``, and no fewer than a shuffle has."""
-    return max(shuffle_partitions(rows.sparkSession), -(-amount // per_task))
+    """Enough tasks to give none more than ``per_task``, and no fewer than a shuffle has.
+
+    Beyond ``MAX_TASKS`` the tasks grow instead.
+    """
+    return min(MAX_TASKS, max(shuffle_partitions(rows.sparkSession), -(-amount // per_task)))
 
 
 def save(rows: DataFrame, name: str) -> DataFrame:

@@ -82,10 +82,13 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 35) -> DataFrame:
 
 
 def _salts(sample: DataFrame, tasks: int) -> dict[int, int]:
-    """Into how many parts to split each frequent seed. There are a few per task at most."""
+    """Into how many parts to split each frequent seed.
+
+    Any seed beyond the most frequent two per task fills less than half of one.
+    """
     counts = sample.dropna(subset="context").groupBy("key").count()
     frequent = counts.where(F.col("count") > _SAMPLES_PER_SALT).orderBy(F.desc("count"))
-    rows = frequent.take(2 * tasks * _SAMPLES_PER_TASK // _SAMPLES_PER_SALT)
+    rows = frequent.take(2 * tasks)
     return {key: -(-count // _SAMPLES_PER_SALT) for key, count in rows}
 
 
