@@ -13,6 +13,7 @@ from tickloom.llm.toxicity import ToxicityModel, score_toxicity
 from tickloom.llm.training import Sample
 
 INSULTS = ["blockhead", "nincompoop", "schwächling"]
+RESPELT = ["BLOCKHEAD!", "blockhed", "nincompooop", "SCHWÄCHLINGE"]
 
 
 def sample_of(texts: list[str | None], labels: list[int]) -> Sample:
@@ -42,7 +43,7 @@ def quality() -> QualityModel:
     return QualityModel.fit(sample_of(*zip(*map(graded, range(400)), (None, 3))))
 
 
-@pytest.mark.parametrize("word", [*INSULTS, "BLOCKHEAD!", "blockhed", "nincompooop", "SCHWÄCHLINGE"])
+@pytest.mark.parametrize("word", INSULTS + RESPELT)
 def test_insults_are_caught_in_spellings_that_training_never_saw(toxicity, word):
     texts = [with_words(1000, [word] * 3), with_words(1000, ["harmless"] * 3)]
     rude, polite = toxicity.probability(Texts.of(pa.array(texts)))

@@ -44,9 +44,10 @@ def test_plan_matches_its_sql(spark, capture, plan, sql):
 
 def test_toxicity_is_accurate_on_the_held_out_quarter(spark, large_capture):
     scores = by_id(plans.toxicity_scores(spark, large_capture))
-    held_out = [row for row in labels_of(large_capture) if scores[row["doc_id"]]["held_out"]]
-    assert share([scores[row["doc_id"]]["predicted"] for row in held_out if row["toxic"]]) > 0.9
-    assert share([scores[row["doc_id"]]["predicted"] for row in held_out if not row["toxic"]]) < 0.02
+    labelled = (row | scores[row["doc_id"]] for row in labels_of(large_capture))
+    held_out = [row for row in labelled if row["held_out"]]
+    assert share([row["predicted"] for row in held_out if row["toxic"]]) > 0.9
+    assert share([row["predicted"] for row in held_out if not row["toxic"]]) < 0.02
 
 
 def test_held_out_labels_do_not_affect_the_scores(spark, capture, tmp_path):

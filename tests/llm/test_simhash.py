@@ -84,6 +84,6 @@ def test_thresholds_are_the_cheapest_that_miss_nothing():
 
 def test_bits_that_move_together_share_a_partition():
     draw = np.random.default_rng(0)
-    bits = ((draw.random((500, 4)) < 0.5)[:, np.arange(64) % 4] ^ (draw.random((500, 64)) < 0.1)) * 1
+    bits = np.tile(draw.integers(2, size=(500, 4)), 16) ^ (draw.random((500, 64)) < 0.1)
     partitions = group_correlated_bits(bits.T @ bits / 500, [16] * 4)
     assert sorted(map(sorted, partitions)) == [list(range(first, 64, 4)) for first in range(4)]

@@ -102,7 +102,7 @@ def test_weights_hold_until_a_queue_runs_dry(spark, byte_level, large_corpus_rou
     rows = pieces.toArrow().to_pylist()
     sequences = grouped(rows, "sequence_id", "offset")
     early = tokens_by_source([piece for number in range(40) for piece in sequences[number]])
-    assert early["books"] == pytest.approx(1580, abs=2) and early["web"] == pytest.approx(400, abs=2)
+    assert [early["books"], early["web"]] == pytest.approx([1580, 400], abs=2)
     assert all(tokens_by_source(sequences[n]).total() == 50 for n in range(len(sequences) - 1))
 
     again = pack_mixture(docs.repartition(5), byte_level.encoder, 50, weights)
@@ -151,6 +151,7 @@ def test_grammar_decodes_any_range_and_leaves_no_frequent_pair(phrases, data):
     ids = [token for phrase, times in phrases for token in phrase * times]
     grammar = Grammar.of(np.array(ids, np.uint16), min_uses=2)
     start, stop = (data.draw(st.integers(0, len(ids) + 1)) for _ in range(2))
-    assert grammar.decode().tolist() == ids and grammar.decode(start, stop).tolist() == ids[start:stop]
+    assert grammar.decode().tolist() == ids
+    assert grammar.decode(start, stop).tolist() == ids[start:stop]
     rest = "".join(map(chr, grammar.sequence))
     assert all(rest.count(a + b) == 1 for a, b in pairwise(rest))

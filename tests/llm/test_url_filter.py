@@ -51,7 +51,8 @@ def test_junk_branches_are_blocked_on_their_own_host_only(request, spark, routes
     labelled += [(f"a.org/tag/{'q' * n}", True) for n in range(1, 21)]
     labelled += [(f"a.org/s/{n:08}-9abc-4def", True) for n in range(20)]
     labelled += [("a.org/new/1", True), ("a.org/new/2", True)]
-    labelled += [(f"{host}/tag/{n}", host == "c.com") for host in ("b.org", "c.com") for n in range(30)]
+    labelled += [(f"b.org/tag/{n}", False) for n in range(30)]
+    labelled += [(f"c.com/tag/{n}", True) for n in range(30)]
     asked = {
         "a.org/news/777": ("/*/*", "allow"),
         "a.org/sport/777": ("/*/*", "allow"),

@@ -213,7 +213,9 @@ def _columns(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield batch["node"].to_numpy(), batch["fingerprint"].to_numpy().view(np.uint64)
 
 
-def _total(nodes: DataFrame, counts_of: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+def _total(
+    nodes: DataFrame, counts_of: Callable[[np.ndarray], np.ndarray], size: int
+) -> np.ndarray:
     """The sum over all fingerprints of a fixed number of counts."""
 
     def count_bits(batches: Batches):
@@ -263,7 +265,7 @@ def _spanning_forest(
     probing: np.ndarray,
     distance: int,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Check every probe against what its cell stores, and link each node to the least it reaches."""
+    """Check each probe against its cell, and link every node to the least that it reaches."""
     names, node = np.unique(node, return_inverse=True)
     roots = np.arange(len(names))
     entries, probes = np.flatnonzero(stored), np.flatnonzero(probing)

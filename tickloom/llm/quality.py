@@ -97,7 +97,7 @@ class QualityModel:
 def grade_documents(
     docs: DataFrame, model: QualityModel, min_grade: int, min_probability: float = 0.5
 ) -> DataFrame:
-    """For every row ``doc_id``, ``expected_grade``, ``tail_probability`` and whether it is ``kept``.
+    """For every row ``doc_id``, ``expected_grade``, ``tail_probability`` and ``kept``.
 
     A row is kept if it reaches ``min_grade`` with at least ``min_probability``. A null or empty
     text has no features, so the thresholds alone grade it. Repeated rows and rows without an id
@@ -140,7 +140,7 @@ def _features(texts: Texts) -> Bags:
 
 
 def _shapes(words: Words) -> np.ndarray:
-    """Whether each word's first and last two bytes are small or capital letters, digits or signs."""
+    """Each word's first and last two bytes, with small letters, capitals and digits made alike."""
     kinds = np.frombuffer(words.spaced.raw.translate(_SHAPES), np.uint8)
     first, last = words.spaced.bounds[:-1], words.spaced.bounds[1:] - 2
     places = first, np.maximum(first, last - 1), last

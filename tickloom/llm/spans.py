@@ -52,12 +52,13 @@ class Spans(NamedTuple):
     def cut_from(self, texts: Texts) -> Texts:
         """The texts without these merged spans of bytes."""
         bases = texts.bounds[self.text]
-        starts, stops = np.append(0, bases + self.stop), np.append(bases + self.start, len(texts.raw))
+        starts = np.append(0, bases + self.stop)
+        stops = np.append(bases + self.start, len(texts.raw))
         kept = b"".join(texts.between(starts, stops))
         return Texts(kept, bounds_of(texts.sizes - self.covered(len(texts))))
 
 
 def with_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Add to each document the ``spans`` that ``found`` lists by ``doc_id``, ``start``, ``stop``."""
+    """Add to each document its ``spans``, from rows of ``doc_id``, ``start`` and ``stop``."""
     spans = F.collect_list(F.struct("start", "stop")).alias("spans")
     return docs.join(found.groupBy("doc_id").agg(spans), "doc_id", "left")

@@ -94,6 +94,8 @@ def _salts(sample: DataFrame, tasks: int) -> dict[int, int]:
 
 @dataclass(frozen=True)
 class _Matcher:
+    """The steps that tasks run, for windows of ``length`` words and seeds of ``seed`` words."""
+
     length: int
     seed: int
     salts: dict[int, int] = field(default_factory=dict)
@@ -110,7 +112,9 @@ class _Matcher:
             for some in block_slices(anchors.lead + anchors.tail, 1 << 20):
                 yield from self._candidates(block["doc_id"].to_numpy(), words, anchors.take(some))
 
-    def _candidates(self, doc_ids: np.ndarray, words: Words, anchors: Anchors) -> Iterator[Sequence]:
+    def _candidates(
+        self, doc_ids: np.ndarray, words: Words, anchors: Anchors
+    ) -> Iterator[Sequence]:
         start, stop = anchors.position - anchors.lead, anchors.position + anchors.tail
         contexts = Texts.join(words.phrases(start, stop)).to_arrow().dictionary_encode()
         kinds = contexts.indices.to_numpy()

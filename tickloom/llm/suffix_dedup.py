@@ -115,7 +115,8 @@ class _Suffixes:
         if self.seed < 8:
             values, offsets = texts.data, range(self.seed)
         else:
-            values, offsets = octets(texts.data).copy(), [*range(0, self.seed - 8, 8), self.seed - 8]
+            values = octets(texts.data).copy()
+            offsets = [*range(0, self.seed - 8, 8), self.seed - 8]
         hashes = seed_hashes(values, offsets, len(texts.raw))
         return winnow(hashes, texts.bounds, self.seed, self.length)
 
@@ -152,14 +153,15 @@ def _splitters(
             yield [_sort_keys(records[drawn], draws[drawn]).tolist()]
 
     sample = map_batches(shared.with_texts(docs, of_documents), sample_suffixes, "key binary")
-    numbered = save(sample, "suffix-sample").orderBy("key").withColumn(
-        "number", F.monotonically_increasing_id()
-    )
+    in_order = save(sample, "suffix-sample").orderBy("key")
+    numbered = in_order.withColumn("number", F.monotonically_increasing_id())
     chosen = numbered.where(F.col("number") % _SAMPLES_PER_BUCKET == 0).select("key").toArrow()
     return np.sort(np.array(chosen["key"].to_pylist(), f"S{suffixes.length + 8}"))[1:]
 
 
 class _SuffixArray:
+    """The three steps that tasks run, with the two shuffles between them."""
+
     def __init__(self, suffixes: _Suffixes, splitters: np.ndarray) -> None:
         self.suffixes, self.splitters = suffixes, splitters
         self.ranges = Parcels(suffixes.record, len(splitters) + 1)
@@ -212,7 +214,8 @@ class _SuffixArray:
         )
         lost = pending[pending["doc_id"] > pending["doc_id"][first][window]]
         removed = np.concatenate([verdicts.compress(~verdicts["pending"]), lost])
-        yield Spans(removed["doc_id"], removed["start"], removed["start"] + removed["size"]).merged()
+        start = removed["start"]
+        yield Spans(removed["doc_id"], start, start + removed["size"]).merged()
 
     def _at_boundary(self, bucket: int, after: np.ndarray) -> np.ndarray:
         """Which suffixes have the same seed as a splitter on either side of the bucket."""
