@@ -162,12 +162,13 @@ def test_the_watermark_closes_windows_and_drops_what_comes_behind_it(spark, inbo
 def test_the_replayed_watermark_plan_drops_a_trade_that_comes_an_hour_late(spark, tmp_path):
     timely = [message(n, ("A", 600_000 * n, 1.0), arrival=600_000 * n) for n in range(7)]
     late = message(-1, ("A", 1, 99.0), arrival=3_600_001)
-    found = live.watermarked_average_stream(spark, write_tables(tmp_path, trade_messages=[late, *timely]))
+    data_dir = write_tables(tmp_path, trade_messages=[late, *timely])
+    found = live.watermarked_average_stream(spark, data_dir)
     assert_same_rows(found.select("trade_count", "avg_price_x_volume"), [(1, 1.0)] * 6)
 
 
 @pytest.mark.parametrize("batch_size", [20, 7, 1])
-def test_alerts_on_uneven_partitions_do_not_depend_on_batches(spark, odd_market, tmp_path, batch_size):
+def test_alerts_on_uneven_partitions_in_any_batches(spark, odd_market, tmp_path, batch_size):
     """Every fourth record is in a slow partition, and each of those doubles the price."""
 
     def record(n: int) -> tuple:

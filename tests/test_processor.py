@@ -243,7 +243,8 @@ def test_the_last_write_wins_between_stream_merge_and_backfill(spark, inbox, ord
 
     def backfill(price: float) -> None:
         frame = 1, 1, 2 * MIDNIGHT, json.dumps({"data": data(price), "type": "trade"})
-        loading.archive_frames(spark.createDataFrame(table("feed_frames", [frame])), f"{folder}/old")
+        frames = spark.createDataFrame(table("feed_frames", [frame]))
+        loading.archive_frames(frames, f"{folder}/old")
         loading.backfill(spark, f"{folder}/old", trades, f"{folder}/checked")
 
     for price, write in enumerate([merge, stream, merge, stream, backfill, stream]):

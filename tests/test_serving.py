@@ -62,7 +62,7 @@ def test_the_last_refresh_of_a_capture(spark, data_dir):
     assert_same_rows(processing.topic_to_dashboard_stream(spark, data_dir), expected)
 
 
-def test_the_history_by_intervals_survives_shuffled_batches_and_crashes(spark, odd_market, tmp_path):
+def test_the_history_by_intervals_survives_disorder_and_crashes(spark, odd_market, tmp_path):
     inbox = Inbox(odd_market, "topic_records", tmp_path)
     in_order = inbox.rows.sort_by("append_ts")
     inbox.waiting = [in_order[:150], in_order[330:], in_order[150:250], in_order[250:330]]
@@ -95,8 +95,8 @@ def test_a_past_moment_is_served_the_same_after_folds_and_compaction(spark, tmp_
 
     def write(second: int) -> None:
         row = spark.sql(
-            "select 'AX:A-B' symbol, timestamp_seconds(0) trade_ts, :n price, 1 volume, 'trade' type,"
-            " null trade_conditions, '' uuid, timestamp_seconds(:n) ingestion_ts",
+            "select 'AX:A-B' symbol, timestamp_seconds(0) trade_ts, :n price, 1 volume,"
+            " 'trade' type, null trade_conditions, '' uuid, timestamp_seconds(:n) ingestion_ts",
             {"n": second},
         )
         trades.add(row.withColumn("write_order", F.array(F.lit(second // 2))), f"batch{second}")

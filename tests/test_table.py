@@ -163,4 +163,5 @@ def test_expirable_folders_are_found_for_every_table_in_a_folder(spark, tmp_path
         for value in (1, 2):
             Table(spark, str(tmp_path / name), KEYED).replace(rows(spark, {1: value}))
     found = [path for table in tables_under(spark, str(tmp_path)) for path in table.superseded()]
-    assert sorted(found) == sorted(f"file:{path}" for path in tmp_path.rglob("commit=*01-*01-rows*"))
+    replaced = [f"file:{path}" for path in tmp_path.rglob("commit=*01-*01-rows*")]
+    assert sorted(found) == sorted(replaced) and len(found) == 2

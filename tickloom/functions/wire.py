@@ -20,8 +20,9 @@ _DOUBLE_BYTES = 8
 _REGISTRY_HEADER_BYTES = 5
 _BROKEN = (IndexError, ValueError, struct.error)
 
+_CODES = pa.list_(pa.string())
 _TRADE_FIELDS = {
-    "c": pa.list_(pa.string()),
+    "c": _CODES,
     "p": pa.float64(),
     "s": pa.string(),
     "t": pa.int64(),
@@ -169,7 +170,7 @@ def _decode_usual(values: pa.Array, fields: str) -> tuple[np.ndarray, pa.Array]:
     price_at = symbol_at - _DOUBLE_BYTES
 
     types, fine = _read_distinct(data, type_at, bounds[rows + 1], _read_text, pa.string())
-    codes, fine_codes = _read_distinct(data, trade_at, price_at, _read_conditions, _TRADE_FIELDS["c"])
+    codes, fine_codes = _read_distinct(data, trade_at, price_at, _read_conditions, _CODES)
     symbols, fine_symbols = _read_distinct(data, symbol_at, time_at, _read_text, pa.string())
     fine_trades = fine_codes & fine_symbols & (data[volume_at - 1] < 0x80)
     fine[np.repeat(np.arange(len(rows)), counts)[~fine_trades]] = False
@@ -232,7 +233,8 @@ def _possible_trades(data: np.ndarray, octets: np.ndarray) -> list[np.ndarray]:
         code_at = at[unfinished]
         doubled_size, text_at = _short_numbers(octets, code_at + 1)
         is_text = data.take(code_at, mode="clip")
-        at[unfinished], done = np.where(is_text, text_at + (doubled_size >> 1), code_at + 1), done + 1
+        at[unfinished] = np.where(is_text, text_at + (doubled_size >> 1), code_at + 1)
+        done += 1
         unfinished = unfinished[codes[unfinished] > done]
 
     symbol_at = at + (codes > 0) + _DOUBLE_BYTES

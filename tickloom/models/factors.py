@@ -60,7 +60,7 @@ def return_factors(returns: DataFrame, factors: int = 3, min_returns: int = 10)
 
 
 def _scales(returns: DataFrame, minutes: int) -> DataFrame:
-    """For each symbol that is not constant, its deviation over all minutes and its mean in those."""
+    """Each varying symbol's deviation over all minutes, and its mean in units of that."""
     move, filled = F.col("log_return"), F.count("*") / max(minutes, 1)
     deviation = F.sqrt(filled * (F.var_pop(move) + (1 - filled) * F.avg(move) ** 2))
     mean = F.try_divide(filled * F.avg(move), deviation)

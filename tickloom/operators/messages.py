@@ -80,7 +80,8 @@ def keyed_trades(records: DataFrame, ordered_by_offset: bool = False) -> DataFra
     """Decoded and stamped topic records as rows of the trades table: the last trade of each key."""
     appended = F.col("record_offset") if ordered_by_offset else F.unix_micros("append_ts")
     place = "partition_id", "record_offset", "trade_index"
-    trades = complete_trades(records, appended.alias("appended"), *place[:2], "type", "ingestion_ts")
+    carried = appended.alias("appended"), "partition_id", "record_offset", "type", "ingestion_ts"
+    trades = complete_trades(records, *carried)
     return last_per_key(trades, TRADE_KEY, ["appended", *place]).withColumns(
         {"uuid": row_uuid("record", *place), "write_order": F.array("appended", *place)}
     )

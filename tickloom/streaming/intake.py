@@ -17,6 +17,7 @@ from tickloom.sources.topic import stream_topic, subscription_settings
 from tickloom.streaming.job import StreamJob
 
 _APPEND_ORDER = ("append_ts", "partition_id", "record_offset")
+_OFFSET_ORDER = ("record_offset", "partition_id")
 _MAX_ROWS_PER_FILE = 1_000_000
 
 
@@ -25,12 +26,14 @@ class Stager(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, topic: TopicSettings) -> None:
         super().__init__(spark, folder)
-        self.staged = replace(topic, folder=literal(f"{folder}/records"))
-        write_text_once(spark, f"{folder}/records/_source", topic.folder)
+        self._records = f"{folder}/records"
+        self.staged = replace(topic, folder=literal(self._records))
+        # This also makes the folder, which a stream wants to find when it starts.
+        write_text_once(spark, f"{self._records}/_source", topic.folder)
 
     def write(self, batch: DataFrame, token: str) -> None:
-        order = ("record_offset", "partition_id") if self.staged.ordered_by_offset else _APPEND_ORDER
-        _publish_in_order(batch, order, self.staged.records_per_file, f"{self.folder}/records", token)
+        order = _OFFSET_ORDER if self.staged.ordered_by_offset else _APPEND_ORDER
+        _publish_in_order(batch, order, self.staged.records_per_file, self._records, token)
 
 
 def consume_topic(
