@@ -32,6 +32,7 @@ TRADES, AGGREGATES = "trades", "aggregates"
 PANEL_SPAN = 30 * MINUTE
 
 _MAX_SLOTS_PER_REQUEST = 64
+_SLOT_WIDTHS = [MINUTE * 32**level for level in range(7)]
 
 
 def recency_bound(now: Column | str, minutes: Column) -> Column:
@@ -78,17 +79,19 @@ def _rows_per_request(
 
     The join is on symbol and time slot, so a row meets only requests made around its own time. A
     row stamped ahead of its ingestion may concern any earlier slot; such rows share one extra slot
-    that every request asks for.
+    that every request asks for. A request takes the narrowest slots of which it needs only a few,
+    so a long one does not widen those of the others.
     """
     bound = recency_bound("requested_ts", F.coalesce("wait_minutes", F.lit(1)))
-    asked = requests.where(F.col("source_table") == table).withColumn("bound", bound)
-    earliest, newest, longest = asked.agg(
-        F.min(F.unix_micros("bound")),
-        F.max(F.unix_micros("requested_ts")),
-        F.max(F.unix_micros("requested_ts") - F.unix_micros("bound")),
+    reach = (F.unix_micros("requested_ts") - F.unix_micros(bound)) / _MAX_SLOTS_PER_REQUEST
+    narrowest = F.coalesce(*(F.when(reach <= size, F.lit(size)) for size in _SLOT_WIDTHS))
+    asked = requests.where(F.col("source_table") == table).withColumns(
+        {"bound": bound, "width": narrowest}
+    )
+    earliest, newest, widths = asked.agg(
+        F.min(F.unix_micros("bound")), F.max(F.unix_micros("requested_ts")), F.collect_set("width")
     ).first()
-    width = max(MINUTE, (longest or 0) // _MAX_SLOTS_PER_REQUEST)
-    ahead = F.lit(-(2**63))
+    width, ahead = F.col("width"), F.lit(-(2**63))
     last_slot = slot_no("requested_ts", width)
     slots = F.sequence(F.least(slot_no("bound", width), last_slot), last_slot)
     wanted = resolve_choices(asked, aliases).select(
@@ -96,15 +99,19 @@ def _rows_per_request(
         "requested_ts",
         "bound",
         "symbol",
+        width,
         F.explode(F.array_append(slots, ahead)).alias("slot"),
     )
     own_slot = slot_no(time, width)
     is_ahead = own_slot > slot_no("ingestion_ts", width)
-    offered = rows.where(
-        (F.col(time) >= instant(earliest or 0)) & (F.col("ingestion_ts") <= instant(newest or 0))
-    ).withColumn("slot", F.when(is_ahead, ahead).otherwise(own_slot))
+    offered = (
+        rows.where(F.col(time) >= instant(earliest or 0))
+        .where(F.col("ingestion_ts") <= instant(newest or 0))
+        .withColumn("width", F.explode(F.lit(widths).cast("array<bigint>")))
+        .withColumn("slot", F.when(is_ahead, ahead).otherwise(own_slot))
+    )
     return (
-        join_lookup(offered, wanted, ["symbol", "slot"])
+        join_lookup(offered, wanted, ["symbol", "width", "slot"])
         .where((F.col(time) >= F.col("bound")) & (F.col("ingestion_ts") <= F.col("requested_ts")))
         .select("request_id", *rows.columns)
     )
