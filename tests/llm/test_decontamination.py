@@ -61,12 +61,13 @@ def leaks_by_hand(texts: dict[int, str], coverage: float = 1.0) -> dict[int, dic
 
 
 def test_matches_are_those_of_looking_up_every_window(docs, texts, items):
-    assert by_id(decontaminate(docs, items)) == leaks_by_hand(texts)
+    assert by_id(decontaminate(docs, items).drop("longest_match")) == leaks_by_hand(texts)
 
 
 def test_part_of_an_item_counts_and_items_may_fill_several_automata(docs, texts, items):
-    found = decontaminate(docs, items, min_coverage=0.5, max_index_bytes=250)
-    assert by_id(found) == leaks_by_hand(texts, 0.5)
+    found = by_id(decontaminate(docs, items, min_coverage=0.5, max_index_bytes=250))
+    assert max(row.pop("longest_match") for row in found.values()) == 60
+    assert found == leaks_by_hand(texts, 0.5)
 
 
 def test_nine_words_of_a_long_item_stay_and_ten_go(spark, items):
@@ -74,6 +75,7 @@ def test_nine_words_of_a_long_item_stay_and_ten_go(spark, items):
     found = by_id(decontaminate(documents(spark, [(1, f"({nine})"), (2, f"({ten})")]), items))
     assert (found[1]["clean_text"], found[1]["item_ids"]) == (f"({nine})", [])
     assert (found[2]["clean_text"], found[2]["item_ids"]) == ("()", ["10", "2"])
+    assert [found[doc_id]["longest_match"] for doc_id in (1, 2)] == [0, 10]
 
 
 def test_empty_tables(docs, no_docs, texts, items):

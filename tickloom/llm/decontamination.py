@@ -17,13 +17,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.llm.corpus import Batches, id_and_text, map_batches, text_blocks, text_bytes
 from tickloom.llm.spans import SPANS, Spans
 from tickloom.llm.suffix_automaton import ROOT, SuffixAutomaton
 from tickloom.llm.texts import NOT_ALPHANUMERIC, Texts, Words
 
-_HITS = f"doc_id long, spans {SPANS}, item_ids array<string>"
+_HITS = f"doc_id long, spans {SPANS}, item_ids array<string>, longest_match long"
 _RESULT = f"{_HITS}, n_words long, n_hit long, clean_text string"
 
 
@@ -38,8 +39,9 @@ def decontaminate(
 
     ``items`` has ``item_id`` and ``text``. Words are runs of ASCII letters, digits and non-ASCII
     characters, with A to Z in lower case. Returns per document the matched ``spans`` of word
-    numbers, the sorted ``item_ids`` as strings, ``n_words``, ``n_hit``, the ``clean_text`` without
-    the spans, and whether it was ``contaminated``.
+    numbers, the sorted ``item_ids`` as strings, the words of the ``longest_match`` with one item,
+    ``n_words``, ``n_hit``, the ``clean_text`` without the spans, and whether it was
+    ``contaminated``.
 
     A null or empty text or item has no words. An item without an id is matched but not listed, and
     a repeated one counts once. Rows that repeat a ``doc_id`` are one document, and rows without one
@@ -64,7 +66,7 @@ def decontaminate(
     def remove_matches(batches: Batches):
         for block, texts in text_blocks(batches):
             words = _words(texts)
-            spans, item_ids = index.match(words)
+            spans, item_ids, longest = index.match(words)
             spans = Spans(*np.hstack([spans, Spans.of(block["spans"])])).merged()
             for found, more in zip(item_ids, block["item_ids"].to_pylist()):
                 found.update(more or ())
@@ -75,6 +77,7 @@ def decontaminate(
                 block["doc_id"],
                 spans.to_arrow(len(texts)),
                 [sorted(found) for found in item_ids],
+                np.maximum(longest, block["longest_match"].fill_null(0).to_numpy()),
                 words.counts,
                 spans.covered(len(texts)),
                 Spans(spans.text, *edges).cut_from(texts).to_arrow(),
@@ -108,10 +111,10 @@ class ItemIndex:
             here = ((width, frozenset(ids - {None})) for width, ids in own.get(state, {}).items())
             self._windows[state] = (*self._windows[automaton.link[state]], *here)
 
-    def match(self, words: Words) -> tuple[Spans, list[set[str]]]:
-        """The spans of words that lie in a window of an item, and each text's items."""
+    def match(self, words: Words) -> tuple[Spans, list[set[str]], list[int]]:
+        """The spans of words in an item's window, and each text's items and longest match."""
         tokens, spans = self._tokens(words), []
-        holders = [set() for _ in words.counts]
+        holders, longest = [set() for _ in words.counts], [0] * len(words.counts)
         for text, start, stop in self._promising_runs(tokens, words.bounds):
             walk = self._automaton.walk(tokens[start:stop].tolist())
             for end, (state, matched) in enumerate(walk, start - int(words.bounds[text]) + 1):
@@ -119,8 +122,9 @@ class ItemIndex:
                     if width <= matched:
                         spans.append((text, end - width, end))
                         holders[text].add(item_ids)
+                        longest[text] = max(longest[text], matched)
         spans = Spans(*np.array(spans, np.int64).reshape(-1, 3).T).merged()
-        return spans, [set().union(*sets) for sets in holders]
+        return spans, [set().union(*sets) for sets in holders], longest
 
     def _promising_runs(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
         """No match spans two words that are neighbours in no item, so short runs are skipped."""
@@ -150,19 +154,18 @@ def _words(texts: Texts) -> Words:
 def _hits(docs: DataFrame, index: ItemIndex) -> DataFrame:
     def find_matches(batches: Batches):
         for block, texts in text_blocks(batches):
-            spans, item_ids = index.match(_words(texts))
-            yield block["doc_id"], spans.to_arrow(len(texts)), [list(ids) for ids in item_ids]
+            spans, item_ids, longest = index.match(_words(texts))
+            yield block["doc_id"], spans.to_arrow(len(texts)), [*map(list, item_ids)], longest
 
     return map_batches(docs, find_matches, _HITS).where(F.size("spans") > 0)
 
 
 def _with_hits(docs: DataFrame, passes: list[DataFrame]) -> DataFrame:
-    """Add the ``spans`` and ``item_ids`` that earlier passes found."""
+    """Add the hits that earlier passes found, null where there are none."""
     if not passes:
-        nothing = F.lit(None)
-        return docs.withColumns(
-            {"spans": nothing.cast(SPANS), "item_ids": nothing.cast("array<string>")}
-        )
-    joined = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids"))
-    hits = reduce(DataFrame.union, passes).groupBy("doc_id").agg(*joined)
+        _, *fields = StructType.fromDDL(_HITS)
+        return docs.withColumns({field.name: F.lit(None).cast(field.dataType) for field in fields})
+    lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids"))
+    longest = F.max("longest_match").alias("longest_match")
+    hits = reduce(DataFrame.union, passes).groupBy("doc_id").agg(*lists, longest)
     return docs.join(hits, "doc_id", "left")
