@@ -6,11 +6,15 @@ they came with. A null text counts as empty, and no documents give no result. Fr
 on, rows that repeat an id are one document and rows without an id go.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.llm.corpus import save, unique_documents, without
 from tickloom.llm.decontamination import decontaminate
 from tickloom.llm.exact_dedup import find_exact_copies
+from tickloom.llm.packing import assemble_sequences
 from tickloom.llm.plans import WELL_WRITTEN, pack_for_training, read_table, train_quality_model
 from tickloom.llm.quality import select_documents
 from tickloom.llm.simhash import find_near_copies
@@ -58,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = save(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="holds documents, labels and benchmark as <name>.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, one row each")
+    args = parser.parse_args(argv)
+    pieces = run(SparkSession.builder.getOrCreate(), args.tables)
+    assemble_sequences(pieces).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
