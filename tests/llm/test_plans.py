@@ -94,4 +94,5 @@ def test_each_stage_drops_what_it_is_for_and_nothing_clean(spark, capture):
 def test_pipeline_on_empty_tables(spark, capture, tmp_path):
     for name in ("documents.parquet", "labels.parquet", "benchmark.parquet"):
         pq.write_table(pq.read_schema(f"{capture}/{name}").empty_table(), tmp_path / name)
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "sequences")])
+    assert spark.read.parquet(str(tmp_path / "sequences")).collect() == []
