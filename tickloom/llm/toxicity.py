@@ -51,13 +51,14 @@ class ToxicityModel:
         sample: Sample,
         dimensions: int = 16,
         epochs: int = 100,
-        min_evidence: float = 16.0,
+        min_evidence: float = 11.0,
         min_lift: float = 6.0,
     ) -> ToxicityModel:
         """Train the embeddings and the softmax together, by descent on the cross-entropy.
 
-        So that rare words are not learnt by heart, a subword gets an embedding only if one class
-        has it ``min_lift`` times as often as the other, with a G statistic of ``min_evidence``.
+        A subword gets an embedding only if toxic texts have it ``min_lift`` times as often as clean
+        ones, with a G statistic of ``min_evidence``. So rare words are not learnt by heart, and no
+        language or topic comes to count as an excuse.
         """
         toxic = sample.labels > 0
         output = Adam(np.random.default_rng(0).normal(size=(dimensions, 2)), rate=0.7)
@@ -156,7 +157,7 @@ def _bags_of_sample(sample: Sample) -> tuple[Bags, Bags]:
 def _telling_subwords(
     texts: Bags, words: Bags, toxic: np.ndarray, min_evidence: float, min_lift: float
 ) -> np.ndarray:
-    """Which subwords depend on the class. A word counts once per text."""
+    """Which subwords point to the toxic class. A word counts once per text."""
     once = Bags(texts.columns, np.ones(len(texts.columns), np.int8), texts.bounds)
     by_word = (once.transposed_dot(side, len(words.sizes)) for side in (toxic, ~toxic))
     counts = np.stack([words.transposed_dot(side, 1 << _BUCKET_BITS) for side in by_word])
@@ -165,6 +166,6 @@ def _telling_subwords(
     totals = counts.sum(axis=1, keepdims=True, dtype=float) + 1
     surplus = seen / (seen.sum(axis=0) * totals / totals.sum())
     evidence = 2 * (seen * np.log(surplus)).sum(axis=0)
-    lift = surplus.max(axis=0) / surplus.min(axis=0)
+    lift = surplus[0] / surplus[1]
     telling[np.flatnonzero(telling)] = (evidence >= min_evidence) & (lift >= min_lift)
     return telling
