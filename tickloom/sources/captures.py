@@ -34,11 +34,19 @@ def stream_capture(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    files_per_batch: int | None = None,
+    in_order: bool = False,
 ) -> DataFrame:
-    """Parquet files as they arrive, oldest first; by default in batches sized to the cluster."""
-    # Left alone, Spark would skip files that are a week older than the newest one it has seen.
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    """Parquet files as they arrive, oldest first; by default in batches sized to the cluster.
+
+    Spark forgets, and from then on skips, files much older than the newest that it has read. That
+    is allowed only if they are known to be dated ``in_order``.
+    """
+    age = "1h" if in_order else "36500d"
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=age)
     if files_per_batch is not None:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
     batch_bytes = _CATCH_UP_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.times import floor_div
 from tickloom.operators.series import Series, row_no
 from tickloom.runtime import session_settings
+from tickloom.schemas import TOPIC_RECORDS
 from tickloom.settings import TopicSettings
 from tickloom.sources.captures import stream_files
 from tickloom.sources.files import literal, publish_parquet, write_text_once
@@ -26,14 +27,17 @@ class Stager(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, topic: TopicSettings) -> None:
         super().__init__(spark, folder)
-        self._records = f"{folder}/records"
-        self.staged = replace(topic, folder=literal(self._records))
+        self.topic, self._records = topic, f"{folder}/records"
         # This also makes the folder, which a stream wants to find when it starts.
         write_text_once(spark, f"{self._records}/_source", topic.folder)
 
     def write(self, batch: DataFrame, token: str) -> None:
-        order = _OFFSET_ORDER if self.staged.ordered_by_offset else _APPEND_ORDER
-        _publish_in_order(batch, order, self.staged.records_per_file, self._records, token)
+        order = _OFFSET_ORDER if self.topic.ordered_by_offset else _APPEND_ORDER
+        _publish_in_order(batch, order, self.topic.records_per_file, self._records, token)
+
+    def staged(self) -> DataFrame:
+        files = self.topic.max_records_per_batch // self.topic.records_per_file
+        return stream_files(self.spark, literal(self._records), TOPIC_RECORDS, files, in_order=True)
 
 
 def consume_topic(
@@ -51,14 +55,17 @@ def consume_topic(
     if topic.folder and topic.max_records_per_batch:
         stager = Stager(spark, folder, topic)
         stager.every = jobs[0].every
-        records, topic = stream_topic(spark, replace(topic, max_records_per_batch=0)), stager.staged
+        unlimited = stream_topic(spark, replace(topic, max_records_per_batch=0))
         if live:
-            yield stager.start(records)
+            yield stager.start(unlimited)
         else:
-            stager.catch_up(records)
+            stager.catch_up(unlimited)
+        records = stager.staged()
+    else:
+        records = stream_topic(spark, topic)
     for job in jobs:
         with session_settings(spark, subscription_settings(topic)):
-            query = job.start(shape(stream_topic(spark, topic)), live=live)
+            query = job.start(shape(records), live=live)
         yield query
 
 
@@ -74,7 +81,7 @@ def replay_in_order(
     file_rows = min(batch_rows, _MAX_ROWS_PER_FILE)
     _publish_in_order(rows, order, file_rows, folder, "replay")
     files_per_batch = min(batch_rows // file_rows, spark.sparkContext.defaultParallelism)
-    return stream_files(spark, literal(folder), rows.schema.toDDL(), files_per_batch)
+    return stream_files(spark, literal(folder), rows.schema.toDDL(), files_per_batch, in_order=True)
 
 
 def _publish_in_order(
