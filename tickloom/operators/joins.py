@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.runtime import int_setting, materialize, materialize_and_measure, shuffle_partitions
@@ -12,6 +12,10 @@ MAX_BROADCAST_BYTES = "spark.tickloom.lookup.maxBroadcastBytes"
 _SAMPLES_PER_TASK = 100
 
 
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    return int_setting(spark, MAX_BROADCAST_BYTES, 64 << 20)
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -21,7 +25,7 @@ def join_lookup(
     stay where they are. Beyond it both sides are shuffled, with the hot keys of ``rows`` salted.
     """
     lookup, size = materialize_and_measure(lookup, F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    if size <= int_setting(rows.sparkSession, MAX_BROADCAST_BYTES, 64 << 20):
+    if size <= max_broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, how)
 
