@@ -68,12 +68,10 @@ class RoundRobin:
 
     def place_of(self, queues: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """How many tokens of all queues are sent before that one."""
-        cycles, which = np.unique(self.cycle_of(queues, tokens), return_inverse=True)
-        everyone = np.arange(len(self.sizes))
-        before = self.sent(everyone, cycles[:, None])
-        turns = self.sent(everyone, cycles[:, None] + 1) - before
-        others = before.sum(axis=1, keepdims=True) - before + turns.cumsum(axis=1) - turns
-        return others[which, queues] + tokens
+        cycles, places = self.cycle_of(queues, tokens), tokens.copy()
+        for other in range(len(self.sizes)):
+            places += self.sent(other, cycles + (other < queues)) * (other != queues)
+        return places
 
 
 def pack_mixture(
@@ -112,7 +110,7 @@ def pack_mixture(
 
     def cut_pieces(batches: Batches):
         for batch in batches:
-            for rows in text_slices(batch["ids"], (16 << 20) // len(sizes) // 8):
+            for rows in text_slices(batch["ids"]):
                 block = batch[rows]
                 queues, ahead, counts = (
                     block[name].to_numpy() for name in ("queue", "ahead", "doc_tokens")
