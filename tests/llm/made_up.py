@@ -10,7 +10,7 @@ LONG_ID, REPEATED_ID, AMBIGUOUS_ID = 500, 600, 601
 # Names that the operators use for their own columns.
 CLASHING = (
     "count row rank hash chunk recipe kept keep_id score latent spans shared ids queue start "
-    "fingerprint node component_id item_ids n_words key"
+    "fingerprint node component_id item_ids n_words key _salt a.b"
 ).split()
 
 

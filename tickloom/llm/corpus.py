@@ -3,20 +3,21 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickloom.llm.texts import BLOCK_BYTES, Texts, text_slices
-from tickloom.operators.joins import join_lookup
-from tickloom.runtime import run_folder, shuffle_partitions
+from tickloom.operators.joins import max_broadcast_bytes
+from tickloom.runtime import materialize_and_measure, run_folder, shuffle_partitions
 from tickloom.sources.files import literal
 
 Batches = Iterator[pa.RecordBatch]
 
 # This also bounds whatever has an entry per task and is sent to all of them, such as splitters.
 MAX_TASKS = 1 << 20
+_BYTES_PER_ID = 32
 
 # Rows may be large, so row groups are small and their size is checked often.
 PARQUET_OPTIONS = {
@@ -38,7 +39,7 @@ def unique_documents(docs: DataFrame) -> DataFrame:
         return docs
     row = F.struct("*")
     chosen = (
-        join_lookup(docs, repeated, ["doc_id"], "left_semi")
+        _join_ids(docs, repeated, "left_semi")
         .select("doc_id", row.alias("row"), F.struct("text", F.to_json(row)).alias("rank"))
         .groupBy("doc_id")
         .agg(F.max_by("row", "rank").alias("row"))
@@ -53,7 +54,20 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is not in ``dropped``, with their columns in place."""
-    return join_lookup(docs, dropped.select("doc_id"), ["doc_id"], "left_anti").select(docs["*"])
+    return _join_ids(docs, dropped, "left_anti")
+
+
+def _join_ids(docs: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """The ids are counted, and sent to the documents if they are few. Else both are shuffled."""
+    ids, count = materialize_and_measure(others.select("doc_id"), F.count("*"))
+    if count * _BYTES_PER_ID <= max_broadcast_bytes(docs.sparkSession):
+        ids = F.broadcast(ids)
+    return docs.join(ids, "doc_id", how).select(docs["*"])
+
+
+def draw_of_id() -> Column:
+    """A number from 0 to 1 that looks random and is the same for a document in every run."""
+    return F.xxhash64("doc_id") / 2.0**64 + 0.5
 
 
 def in_fixed_order(docs: DataFrame) -> DataFrame:

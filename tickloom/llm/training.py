@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import bounds_of, group, sums
-from tickloom.llm.corpus import id_and_text, save
+from tickloom.llm.corpus import draw_of_id, id_and_text, save
 from tickloom.llm.texts import Texts, block_slices, text_slices
 
 _MAX_LABELS = 100
@@ -44,11 +44,9 @@ class Sample:
 
         chosen = {"doc_id": [], "label": [], "weight": []}
         for value, total in totals.items():
-            room = max_bytes // len(totals)
-            fitting = labelled.where((F.col("label") == value) & (F.col("size") <= room))
-            drawn = fitting.orderBy(F.xxhash64("doc_id"), "doc_id").take(max_rows // len(totals))
-            drawn = drawn[: np.searchsorted(np.cumsum([row.size for row in drawn]), room, "right")]
-            chosen["doc_id"] += [row.doc_id for row in drawn]
+            limits = max_rows // len(totals), max_bytes // len(totals)
+            drawn = _draw_ids(labelled.where(F.col("label") == value), total, *limits)
+            chosen["doc_id"] += drawn
             chosen["label"] += [value for _ in drawn]
             chosen["weight"] += [total / len(drawn) for _ in drawn]
 
@@ -62,6 +60,14 @@ class Sample:
         return (Texts.of(self.texts[rows]) for rows in text_slices(self.texts))
 
 
+def _draw_ids(sizes: DataFrame, total: int, max_rows: int, max_bytes: int) -> list[int]:
+    """The first documents in the draw that fit both limits. Tasks offer only likely ones."""
+    likely = sizes.where((draw_of_id() < 4 * max_rows / total) & (F.col("size") <= max_bytes))
+    drawn = likely.orderBy(draw_of_id(), "doc_id").take(max_rows)
+    fitting = np.searchsorted(np.cumsum([row.size for row in drawn]), max_bytes, "right")
+    return [row.doc_id for row in drawn[:fitting]]
+
+
 @dataclass(frozen=True)
 class Bags:
     """A sparse matrix, row by row."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import GOLDEN, bounds_of, group, mix, ranges, run_bounds
-from tickloom.llm.corpus import Batches, in_fixed_order, map_batches, save, text_blocks
+from tickloom.llm.corpus import Batches, draw_of_id, in_fixed_order, map_batches, save, text_blocks
 from tickloom.llm.parcels import Parcels, in_loads
 from tickloom.llm.texts import Texts
 
@@ -146,7 +146,7 @@ class SharedAnchors(NamedTuple):
         """``doc_id``, ``text`` and ``shared`` of the documents with any, or of a sample of them."""
         if fraction >= 1:
             return docs.join(self.marks, "doc_id")
-        drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < fraction * (1 << 40)
+        drawn = draw_of_id() < fraction
         return docs.where(drawn).join(self.marks.where(drawn), "doc_id")
 
 
