@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.made_up import by_id, documents, runs, texts_by_id
+from tickloom.llm import suffix_dedup
 from tickloom.llm.arrays import bounds_of, mix
 from tickloom.llm.spans import Spans
 from tickloom.llm.substring_dedup import remove_repeated_passages
@@ -75,6 +76,17 @@ def test_equal_suffixes_are_compared_across_bucket_boundaries(spark, large_corpu
     assert by_id(found) == earlier_seen_by_hand(texts_by_id(rows), 14)
 
 
+def test_one_long_monotonous_text_is_spread_over_many_buckets(spark, monkeypatch):
+    def sort_a_bounded_bucket(rows: np.ndarray) -> np.ndarray:
+        assert len(rows) < 8000
+        return multikey_quicksort(rows)
+
+    monkeypatch.setattr(suffix_dedup, "multikey_quicksort", sort_a_bounded_bucket)
+    rows = [(1, "a" * 30_000), (2, "b" + "a" * 60)]
+    found = remove_earlier_seen(documents(spark, rows), bucket_suffixes=4000)
+    assert by_id(found) == earlier_seen_by_hand(texts_by_id(rows), 50)
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_passages, remove_earlier_seen])
 def test_no_documents_give_no_rows(no_docs, remove):
     assert remove(no_docs).collect() == []

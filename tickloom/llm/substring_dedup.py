@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.arrays import mix, padded_rows
 from tickloom.llm.corpus import (
     Batches,
+    draw_of_id,
     id_and_text,
     in_fixed_order,
     map_batches,
@@ -71,7 +72,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 35) -> DataFrame:
         task_count(docs, text_bytes(docs), _TEXT_BYTES_PER_TASK),
     )
     tasks = task_count(docs, shared.count, _ANCHORS_PER_TASK)
-    sample = shared.with_texts(docs, tasks * _SAMPLES_PER_TASK / max(1, shared.count))
+    drawn = draw_of_id() * shared.count <= tasks * _SAMPLES_PER_TASK
+    sample = shared.with_texts(docs.where(drawn))
     matcher = replace(matcher, salts=_salts(map_batches(sample, matcher.sow, _CANDIDATE), tasks))
 
     seeded = map_batches(in_fixed_order(shared.with_texts(docs)), matcher.sow, _CANDIDATE)

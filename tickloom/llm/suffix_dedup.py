@@ -17,12 +17,14 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import bounds_of, mix, octets, owners, padded_rows, ranges
 from tickloom.llm.corpus import (
     Batches,
+    draw_of_id,
     id_and_text,
     map_batches,
     save,
@@ -44,8 +46,6 @@ from tickloom.llm.winnowing import (
 
 _TEXT_BYTES_PER_SUFFIX = 64
 _SAMPLES_PER_BUCKET = 64
-# A sampled document gives only some of its suffixes, so that the sample comes from many.
-_SAMPLED_ONE_IN = 32
 
 
 def remove_earlier_seen(
@@ -120,39 +120,49 @@ class _Suffixes:
         hashes = seed_hashes(values, offsets, len(texts.raw))
         return winnow(hashes, texts.bounds, self.seed, self.length)
 
-    def of(self, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Records of the suffixes, and a hash of each one's place."""
-        for block, texts in text_blocks(batches):
-            shared, data = self.anchors(texts).marked(block["shared"]), texts.data
-            for some in block_slices(shared.tail, 1 << 22):
-                text, _, at, lead, tail, _ = shared.take(some)
-                records = np.zeros(len(at), self.record)
-                records["doc_id"] = block["doc_id"].to_numpy()[text]
-                records["position"] = at - texts.bounds[text]
-                records["lead"], records["tail"] = lead, tail
-                records["after"] = padded_rows(data, at, tail, self.length)
-                reach = self.length - self.seed
-                records["before"] = padded_rows(data[::-1], len(data) - at, lead, reach)
-                yield records, mix(mix(records["doc_id"]) + records["position"].astype(np.uint64))
+    def of(self, block: pa.RecordBatch, texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Records of a block's suffixes, and the number of each one's text."""
+        shared, data = self.anchors(texts).marked(block["shared"]), texts.data
+        reach = self.length - self.seed
+        for some in block_slices(shared.tail, 1 << 22):
+            text, _, at, lead, tail, _ = shared.take(some)
+            records = np.zeros(len(at), self.record)
+            records["doc_id"] = block["doc_id"].to_numpy()[text]
+            records["position"] = at - texts.bounds[text]
+            records["lead"], records["tail"] = lead, tail
+            records["after"] = padded_rows(data, at, tail, self.length)
+            records["before"] = padded_rows(data[::-1], len(data) - at, lead, reach)
+            yield records, text
+
 
+def _place_hashes(records: np.ndarray) -> np.ndarray:
+    return mix(mix(records["doc_id"]) + records["position"].astype(np.uint64))
 
-def _sort_keys(records: np.ndarray, tie_breaks: np.ndarray) -> np.ndarray:
-    return as_strings(np.hstack([records["after"], tie_breaks[:, None].view(np.uint8)]))
+
+def _sort_keys(records: np.ndarray) -> np.ndarray:
+    tie_breaks = _place_hashes(records)[:, None].view(np.uint8)
+    return as_strings(np.hstack([records["after"], tie_breaks]))
 
 
 def _splitters(
     docs: DataFrame, shared: SharedAnchors, suffixes: _Suffixes, buckets: int
 ) -> np.ndarray:
-    """About ``buckets`` evenly spaced sort keys. Spark sorts the sample, and only they return."""
+    """About ``buckets`` evenly spaced sort keys. Spark sorts the sample, and only they return.
+
+    Every suffix is equally likely to be drawn. A longer document is more likely to be read, and
+    gives fewer of its suffixes in return, so none that could fill a bucket is overlooked.
+    """
     rate = min(1.0, buckets * _SAMPLES_PER_BUCKET / max(1, shared.count))
-    of_documents = min(1.0, rate * _SAMPLED_ONE_IN)
+    chance = F.least(F.lit(1), rate * (1 + F.octet_length("text") / _SAMPLES_PER_BUCKET))
+    read = docs.withColumn("chance", chance).where(draw_of_id() <= F.col("chance"))
 
     def sample_suffixes(batches: Batches):
-        for records, draws in suffixes.of(batches):
-            drawn = draws / 2.0**64 <= rate / of_documents
-            yield [_sort_keys(records[drawn], draws[drawn]).tolist()]
+        for block, texts in text_blocks(batches):
+            for records, text in suffixes.of(block, texts):
+                drawn = _place_hashes(records) / 2.0**64 <= rate / block["chance"].to_numpy()[text]
+                yield [_sort_keys(records[drawn]).tolist()]
 
-    sample = map_batches(shared.with_texts(docs, of_documents), sample_suffixes, "key binary")
+    sample = map_batches(shared.with_texts(read), sample_suffixes, "key binary")
     in_order = save(sample, "suffix-sample").orderBy("key")
     numbered = in_order.withColumn("number", F.monotonically_increasing_id())
     chosen = numbered.where(F.col("number") % _SAMPLES_PER_BUCKET == 0).select("key").toArrow()
@@ -171,9 +181,10 @@ class _SuffixArray:
         self.verdicts = Parcels(verdict, len(splitters) + 1)
 
     def deal_suffixes(self, batches: Batches) -> Iterator[np.ndarray]:
-        for records, tie_breaks in self.suffixes.of(batches):
-            records["bucket"] = np.searchsorted(self.splitters, _sort_keys(records, tie_breaks))
-            yield records
+        for block, texts in text_blocks(batches):
+            for records, _ in self.suffixes.of(block, texts):
+                records["bucket"] = np.searchsorted(self.splitters, _sort_keys(records))
+                yield records
 
     def sort_bucket(self, batches: Batches) -> Iterator[np.ndarray]:
         records, length = self.ranges.receive(batches), self.suffixes.length

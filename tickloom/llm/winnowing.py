@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import GOLDEN, bounds_of, group, mix, ranges, run_bounds
-from tickloom.llm.corpus import Batches, draw_of_id, in_fixed_order, map_batches, save, text_blocks
+from tickloom.llm.corpus import Batches, in_fixed_order, map_batches, save, text_blocks
 from tickloom.llm.parcels import Parcels, in_loads
 from tickloom.llm.texts import Texts
 
@@ -142,12 +142,9 @@ class SharedAnchors(NamedTuple):
         marks = save(marks, "shared-anchors")
         return cls(marks.drop("count"), marks.agg(F.sum("count")).first()[0] or 0)
 
-    def with_texts(self, docs: DataFrame, fraction: float = 1.0) -> DataFrame:
-        """``doc_id``, ``text`` and ``shared`` of the documents with any, or of a sample of them."""
-        if fraction >= 1:
-            return docs.join(self.marks, "doc_id")
-        drawn = draw_of_id() < fraction
-        return docs.where(drawn).join(self.marks.where(drawn), "doc_id")
+    def with_texts(self, docs: DataFrame) -> DataFrame:
+        """The documents that have shared anchors, each with its bitmap."""
+        return docs.join(self.marks, "doc_id")
 
 
 def as_strings(rows: np.ndarray) -> np.ndarray:
