@@ -27,6 +27,14 @@ QUICK_SMALL_QUERIES = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
+# Without Hadoop's native library, the default way of saving a stream's progress starts processes.
+QUICK_SMALL_STREAMS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -38,7 +46,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config(map=QUICK_SMALL_QUERIES)
+        .config(map=QUICK_SMALL_QUERIES | QUICK_SMALL_STREAMS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

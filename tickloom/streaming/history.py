@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import HOUR, instant, slot_no, utc_date
+from tickloom.functions.times import HOUR, instant, slot_no
 from tickloom.runtime import cached
 from tickloom.sources.table import Table, TableSpec, TimeSpans
 
