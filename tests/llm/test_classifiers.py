@@ -7,10 +7,10 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.made_up import LONG_ID, corpus_rows, documents, prose
-from tickloom.llm.quality import QualityModel, grade_documents, select_documents
+from tickloom.llm.quality import QualityModel, grade_documents, select_documents, train_quality
 from tickloom.llm.texts import Texts
-from tickloom.llm.toxicity import ToxicityModel, score_toxicity
-from tickloom.llm.training import Sample
+from tickloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from tickloom.llm.training import Sample, draw_sample
 
 INSULTS = ["blockhead", "nincompoop", "schwächling"]
 RESPELT = ["BLOCKHEAD!", "blockhed", "nincompooop", "SCHWÄCHLINGE"]
@@ -84,9 +84,9 @@ def test_every_row_gets_a_grade_and_selection_keeps_all_columns(docs, no_docs, q
 
 def test_models_without_labels_flag_nothing(spark, docs):
     labels = spark.createDataFrame([(1, None, None)], "doc_id long, toxic int, grade int")
-    scores = score_toxicity(docs, ToxicityModel.train(docs, labels))
+    scores = score_toxicity(docs, train_toxicity(docs, labels))
     assert scores.drop("doc_id").distinct().collect() == [(0.0, 0)]
-    grades = grade_documents(docs, QualityModel.train(docs, labels), min_grade=1)
+    grades = grade_documents(docs, train_quality(docs, labels), min_grade=1)
     assert grades.drop("doc_id").distinct().collect() == [(None, 1.0, True)]
 
 
@@ -100,6 +100,6 @@ def test_sample_keeps_its_bounds_and_weighs_each_label_by_its_share(spark):
     docs = documents(spark, [(n, "x" * (100 if n % 10 else 400)) for n in range(200)])
     rows = [(n, int(n % 10 == 0)) for n in range(300)] + [(0, 0), (1, None), (None, 1)]
     labels = spark.createDataFrame(rows, "doc_id long, toxic int")
-    sample = Sample.draw(docs, labels, "toxic", max_rows=30, max_bytes=4000)
+    sample = draw_sample(docs, labels, "toxic", max_rows=30, max_bytes=4000)
     assert np.bincount(sample.labels).tolist() == [15, 5]
     assert np.bincount(sample.labels, sample.weights) == pytest.approx([0.9, 0.1])

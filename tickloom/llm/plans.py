@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from tickloom.llm.decontamination import decontaminate
 from tickloom.llm.exact_dedup import find_exact_copies
 from tickloom.llm.packing import pack_mixture
-from tickloom.llm.quality import QualityModel, grade_documents
+from tickloom.llm.quality import QualityModel, grade_documents, train_quality
 from tickloom.llm.simhash import find_near_copies
 from tickloom.llm.substring_dedup import remove_repeated_passages
 from tickloom.llm.suffix_dedup import remove_earlier_seen
 from tickloom.llm.token_files import read_token_files, write_token_files
 from tickloom.llm.tokenizing import Encoder, tokenizer_file
-from tickloom.llm.toxicity import ToxicityModel, score_toxicity
+from tickloom.llm.toxicity import score_toxicity, train_toxicity
 from tickloom.llm.url_filter import Rule, judge_urls, looks_like_junk
 from tickloom.runtime import run_folder
 from tickloom.sources.files import literal
@@ -43,7 +43,7 @@ def train_quality_model(spark: SparkSession, folder: str) -> QualityModel:
     good = F.when(F.col("toxic") > 0, WELL_WRITTEN).otherwise(WELL_WRITTEN_AND_CIVIL)
     grade = F.when(F.col("quality") > 0, good).when(F.col("quality") <= 0, JUNK)
     ratings = read_table(spark, folder, "labels").select("doc_id", grade.alias("grade"))
-    return QualityModel.train(read_table(spark, folder, "documents"), ratings)
+    return train_quality(read_table(spark, folder, "documents"), ratings)
 
 
 def pack_for_training(docs: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity. A quarter of the ids are held out of training, to measure it."""
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    scores = score_toxicity(docs, ToxicityModel.train(docs, labels.where(~held_out)), threshold=0.3)
+    scores = score_toxicity(docs, train_toxicity(docs, labels.where(~held_out)), threshold=0.3)
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

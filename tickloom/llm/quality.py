@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import group, mix, owners
 from tickloom.llm.texts import Texts, Words
-from tickloom.llm.training import Adam, Bags, Sample, sigmoid, text_score
+from tickloom.llm.training import Adam, Bags, Sample, draw_sample, sigmoid, text_score
 
 _FEATURE_BITS = 18
 # A text is averaged as if it had this many more neutral words, so a few words prove little.
@@ -40,17 +40,6 @@ class QualityModel:
     """Between each grade and the next, ascending."""
     weights: np.ndarray
 
-    @classmethod
-    def train(
-        cls, docs: DataFrame, ratings: DataFrame, max_rows: int = 6000, max_bytes: int = 16 << 20
-    ) -> QualityModel:
-        """Learn from ``ratings``, which has ``doc_id`` and an integer ``grade``; higher is better.
-
-        The model is fitted on a sample of at most ``max_rows`` texts and ``max_bytes``. Null grades
-        are ignored. With a single grade, every text gets it.
-        """
-        return cls.fit(Sample.draw(docs, ratings, "grade", max_rows, max_bytes))
-
     @classmethod
     def fit(cls, sample: Sample, epochs: int = 80) -> QualityModel:
         """Maximise the likelihood of the sample's grades over weights and thresholds together."""
@@ -94,6 +83,17 @@ class QualityModel:
         return sum(gains, F.lit(min(grades, default=None)).cast("double"))
 
 
+def train_quality(
+    docs: DataFrame, ratings: DataFrame, max_rows: int = 6000, max_bytes: int = 16 << 20
+) -> QualityModel:
+    """Learn from ``ratings``, which has ``doc_id`` and an integer ``grade``; higher is better.
+
+    The model is fitted on a sample of at most ``max_rows`` texts and ``max_bytes``. Null grades
+    are ignored. With a single grade, every text gets it.
+    """
+    return QualityModel.fit(draw_sample(docs, ratings, "grade", max_rows, max_bytes))
+
+
 def grade_documents(
     docs: DataFrame, model: QualityModel, min_grade: int, min_probability: float = 0.5
 ) -> DataFrame:

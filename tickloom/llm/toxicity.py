@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import GOLDEN, bounds_of, mix, owners, sums
 from tickloom.llm.texts import NOT_ALPHANUMERIC, Texts, text_slices
-from tickloom.llm.training import Adam, Bags, Sample, sigmoid, text_score
+from tickloom.llm.training import Adam, Bags, Sample, draw_sample, sigmoid, text_score
 
 _BUCKET_BITS = 21
 _GRAM_SIZES = range(3, 7)
@@ -34,17 +34,6 @@ class ToxicityModel:
     """From the mean embedding to the logits of clean and toxic."""
     bias: np.ndarray
 
-    @classmethod
-    def train(
-        cls, docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_bytes: int = 16 << 20
-    ) -> ToxicityModel:
-        """Learn from ``labels``, which has ``doc_id`` and ``toxic`` as 0, 1 or null.
-
-        The model is fitted on a sample of at most ``max_rows`` texts and ``max_bytes``. Without
-        toxic examples it scores every text 0, and with nothing else 1.
-        """
-        return cls.fit(Sample.draw(docs, labels, "toxic", max_rows, max_bytes))
-
     @classmethod
     def fit(
         cls,
@@ -99,6 +88,17 @@ class ToxicityModel:
         return effects
 
 
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_bytes: int = 16 << 20
+) -> ToxicityModel:
+    """Learn from ``labels``, which has ``doc_id`` and ``toxic`` as 0, 1 or null.
+
+    The model is fitted on a sample of at most ``max_rows`` texts and ``max_bytes``. Without
+    toxic examples it scores every text 0, and with nothing else 1.
+    """
+    return ToxicityModel.fit(draw_sample(docs, labels, "toxic", max_rows, max_bytes))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """For every row ``doc_id``, the ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold``.
 

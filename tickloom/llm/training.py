@@ -25,41 +25,41 @@ class Sample:
     weights: np.ndarray
     """The share of all labelled documents that each one stands for."""
 
-    @classmethod
-    def draw(
-        cls, docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_bytes: int
-    ) -> Sample:
-        """At most ``max_rows`` whole texts of ``max_bytes`` in all, in equal parts by label.
-
-        A hash of the id picks them, so partitioning does not matter. Null labels are ignored, and
-        of several for one document the greatest counts.
-        """
-        docs = id_and_text(docs)
-        known = labels.groupBy("doc_id").agg(F.max(F.col(label).cast("long")).alias("label"))
-        sizes = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
-        labelled = save(sizes.join(known.dropna(), "doc_id"), "labelled")
-        totals = dict(labelled.groupBy("label").count().orderBy("label").take(_MAX_LABELS + 1))
-        if len(totals) > _MAX_LABELS:
-            raise ValueError(f"{label} has over {_MAX_LABELS} different values")
-
-        chosen = {"doc_id": [], "label": [], "weight": []}
-        for value, total in totals.items():
-            limits = max_rows // len(totals), max_bytes // len(totals)
-            drawn = _draw_ids(labelled.where(F.col("label") == value), total, *limits)
-            chosen["doc_id"] += drawn
-            chosen["label"] += [value for _ in drawn]
-            chosen["weight"] += [total / len(drawn) for _ in drawn]
-
-        schema = pa.schema({"doc_id": pa.int64(), "label": pa.int64(), "weight": pa.float64()})
-        wanted = docs.sparkSession.createDataFrame(pa.table(chosen, schema))
-        rows = docs.join(F.broadcast(wanted), "doc_id").toArrow().sort_by("doc_id")
-        weights = rows["weight"].to_numpy()
-        return cls(rows["text"].combine_chunks(), rows["label"].to_numpy(), weights / weights.sum())
-
     def blocks(self) -> Iterator[Texts]:
         return (Texts.of(self.texts[rows]) for rows in text_slices(self.texts))
 
 
+def draw_sample(
+    docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_bytes: int
+) -> Sample:
+    """At most ``max_rows`` whole texts of ``max_bytes`` in all, in equal parts by label.
+
+    A hash of the id picks them, so partitioning does not matter. Null labels are ignored, and
+    of several for one document the greatest counts.
+    """
+    docs = id_and_text(docs)
+    known = labels.groupBy("doc_id").agg(F.max(F.col(label).cast("long")).alias("label"))
+    sizes = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
+    labelled = save(sizes.join(known.dropna(), "doc_id"), "labelled")
+    totals = dict(labelled.groupBy("label").count().orderBy("label").take(_MAX_LABELS + 1))
+    if len(totals) > _MAX_LABELS:
+        raise ValueError(f"{label} has over {_MAX_LABELS} different values")
+
+    chosen = {"doc_id": [], "label": [], "weight": []}
+    for value, total in totals.items():
+        limits = max_rows // len(totals), max_bytes // len(totals)
+        drawn = _draw_ids(labelled.where(F.col("label") == value), total, *limits)
+        chosen["doc_id"] += drawn
+        chosen["label"] += [value for _ in drawn]
+        chosen["weight"] += [total / len(drawn) for _ in drawn]
+
+    schema = pa.schema({"doc_id": pa.int64(), "label": pa.int64(), "weight": pa.float64()})
+    wanted = docs.sparkSession.createDataFrame(pa.table(chosen, schema))
+    rows = docs.join(F.broadcast(wanted), "doc_id").toArrow().sort_by("doc_id")
+    weights = rows["weight"].to_numpy()
+    return Sample(rows["text"].combine_chunks(), rows["label"].to_numpy(), weights / weights.sum())
+
+
 def _draw_ids(sizes: DataFrame, total: int, max_rows: int, max_bytes: int) -> list[int]:
     """The first documents in the draw that fit both limits. Tasks offer only likely ones."""
     likely = sizes.where((draw_of_id() < 4 * max_rows / total) & (F.col("size") <= max_bytes))
