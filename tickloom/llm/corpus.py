@@ -10,7 +10,12 @@ from pyspark.sql.types import StructType
 
 from tickloom.llm.texts import BLOCK_BYTES, Texts, text_slices
 from tickloom.operators.joins import max_broadcast_bytes
-from tickloom.runtime import materialize_and_measure, run_folder, shuffle_partitions
+from tickloom.runtime import (
+    materialize_and_measure,
+    run_folder,
+    session_settings,
+    shuffle_partitions,
+)
 from tickloom.sources.files import literal
 
 Batches = Iterator[pa.RecordBatch]
@@ -19,6 +24,9 @@ Batches = Iterator[pa.RecordBatch]
 MAX_TASKS = 1 << 20
 _BYTES_PER_ID = 32
 
+# A batch is held several times over on its way to Python, all of it outside the JVM's heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 # Rows may be large, so row groups are small and their size is checked often.
 PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -90,7 +98,8 @@ def task_count(rows: DataFrame, amount: int, per_task: int) -> int:
 def save(rows: DataFrame, name: str) -> DataFrame:
     """Compute ``rows`` once into a compressed table in the shared folder, and read it back."""
     path = run_folder(rows.sparkSession, name)
-    rows.write.options(**PARQUET_OPTIONS).parquet(path)
+    with session_settings(rows.sparkSession, _SMALL_BATCHES):
+        rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
