@@ -7,24 +7,87 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, records, tuples
-from tests.odd_market import table
+from tests.odd_market import table, write_tables
 from tickloom.analytics import bars, log_quality
 from tickloom.analytics.backtests import breakout_positions
 from tickloom.analytics.capacity import batch_stalls, intake_backlog
-from tickloom.functions.times import HOUR, MINUTE
+from tickloom.functions.times import DAY, HOUR, MILLISECOND, MINUTE, SECOND
 from tickloom.models.factors import return_factors
 from tickloom.operators.trades import minute_closes, stored_trades
 from tickloom.plans import prices
+from tickloom.plans.catalog import PLANS
 from tickloom.sources.captures import read_log, read_trades
 
+# For each plan, writes on the edges of its definition, and its rows without their symbol.
+EDGE_CASES = {
+    "time_weighted_price": (
+        [(1_800_000, 0, 99, 1), (1_800_000, 0, 2, 1), (2_700_000, 0, 4, 1), (4_500_000, 0, 8, 1)],
+        [(0, 1_800_000, 3.0), (HOUR, 3_600_000, 7.0)],
+    ),
+    "order_flow": (
+        [(0, 0, 5, 1), (1, 0, 5, 1), (60_000, 0, 6, 1), (180_000, 0, 6, 3), (180_000, 0, 4, 1)],
+        [
+            (0, 0, 0, 2, 0.0, 0.0, None),
+            (MINUTE, 1, 0, 0, 1.0, 0.0, 1.0),
+            (3 * MINUTE, 1, 1, 0, 3.0, 1.0, 0.75),
+        ],
+    ),
+    "max_drawdown": (
+        [(1000 * n, 0, price, 1) for n, price in enumerate([4, 8, 8, 2, 7, 8, 2])],
+        [(SECOND, 8.0, 3 * SECOND, 2.0, 0.75, 5 * SECOND)],
+    ),
+    "symbol_silences": (
+        [(0, 0, 1, 1), (300_000, 0, 0, 1), (600_001, 0, 1, 1)],
+        [(5 * MINUTE, 10 * MINUTE + MILLISECOND, 300_001, 0)],
+    ),
+    "running_vwap": (
+        [(86_399_999, 0, 2, 1), (86_399_999, 0, 6, 3), (86_400_000, 0, 9, 2)],
+        [
+            (0, DAY - MILLISECOND, 2.0, 1.0, 2.0),
+            (1, DAY - MILLISECOND, 6.0, 4.0, 5.0),
+            (2, DAY, 9.0, 2.0, 9.0),
+        ],
+    ),
+    "trade_tape": (
+        [(2000, 0, 1, 1), (2000, 5000, 2, 1), (1000, 10_000, 0, 1)],
+        [(SECOND, 0.0, 1.0, 1, None, None), (2 * SECOND, 2.0, 1.0, 2, 0.0, 1000)],
+    ),
+    "replay_average_history": (
+        [(0, 9999, 2, 1), (0, 10_000, 4, -1), (0, 30_000, 11, 1)],
+        [(10 * SECOND, 1, 1, 2.0), (20 * SECOND, 1, 2, -1.0), (40 * SECOND, 1, 3, 3.0)],
+    ),
+    "trailing_average_notional": (
+        [(0, 0, 9, 1), (60_000, 0, 1, 1), (60_001, 0, 3, 1)],
+        [
+            (0, 0, 1, 9.0, 9.0, 9.0),
+            (1, MINUTE, 2, 5.0, 9.0, 1.0),
+            (2, MINUTE + MILLISECOND, 2, 2.0, 3.0, 1.0),
+        ],
+    ),
+    "filled_price_grid": (
+        [(59_999, 0, 2, 1), (32 * 60_000, 0, 3, 1)],
+        [*((n * MINUTE, 2.0, n, int(n == 0)) for n in range(31)), (32 * MINUTE, 3.0, 0, 1)],
+    ),
+}
 
-def log_of(spark, *writes: tuple):
+
+def log_rows(writes) -> list[tuple]:
     """Writes of one symbol as (trade time, write time, price, volume), in milliseconds."""
-    rows = [
+    return [
         (number, str(number), None, float(price), "A", traded, written, float(volume), "trade")
         for number, (traded, written, price, volume) in enumerate(writes)
     ]
-    return spark.createDataFrame(table("trade_log", rows))
+
+
+def log_of(spark, *writes: tuple):
+    return spark.createDataFrame(table("trade_log", log_rows(writes)))
+
+
+@pytest.mark.parametrize("name", EDGE_CASES)
+def test_plan_on_the_edges_of_its_definition(spark, tmp_path, name):
+    writes, expected = EDGE_CASES[name]
+    result = PLANS[name](spark, write_tables(tmp_path, trade_log=log_rows(writes)))
+    assert_same_rows(result.drop("symbol"), expected)
 
 
 def test_a_short_stall_under_a_steady_feed_is_a_hold_up(spark):
