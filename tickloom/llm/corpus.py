@@ -28,7 +28,7 @@ _BYTES_PER_ID = 32
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 # Rows may be large, so row groups are small and their size is checked often.
-PARQUET_OPTIONS = {
+_PARQUET_OPTIONS = {
     "compression": "zstd",
     "parquet.block.size": 16 << 20,
     "parquet.page.size.row.check.min": 1,
@@ -95,11 +95,15 @@ def task_count(rows: DataFrame, amount: int, per_task: int) -> int:
     return min(MAX_TASKS, max(shuffle_partitions(rows.sparkSession), -(-amount // per_task)))
 
 
+def write_compressed(rows: DataFrame, path: str) -> None:
+    with session_settings(rows.sparkSession, _SMALL_BATCHES):
+        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+
+
 def save(rows: DataFrame, name: str) -> DataFrame:
     """Compute ``rows`` once into a compressed table in the shared folder, and read it back."""
     path = run_folder(rows.sparkSession, name)
-    with session_settings(rows.sparkSession, _SMALL_BATCHES):
-        rows.write.options(**PARQUET_OPTIONS).parquet(path)
+    write_compressed(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import bounds_of
 from tickloom.llm.corpus import (
-    PARQUET_OPTIONS,
     Batches,
     id_and_text,
     map_batches,
     task_count,
     text_blocks,
     text_bytes,
+    write_compressed,
 )
 from tickloom.llm.grammar import Grammar
 from tickloom.llm.texts import Texts, block_slices
@@ -71,8 +71,7 @@ def write_token_files(
         .sortWithinPartitions("doc_id")
         .withColumn("part", F.spark_partition_id())
     )
-    shards = map_batches(in_order, compress, SHARD)
-    shards.write.options(**PARQUET_OPTIONS).parquet(f"{path}/shards")
+    write_compressed(map_batches(in_order, compress, SHARD), f"{path}/shards")
 
     # This window has one row for each task that wrote.
     sizes = _shards(docs.sparkSession, path).groupBy("part").agg(F.sum("n_tokens").alias("size"))
