@@ -5,7 +5,7 @@ scale into grades: a text reaches a grade with probability ``sigmoid(latent - th
 grades share the weights, so their tail probabilities never cross.
 
 Every word gives four features: itself, its shape, and how far back the word and the pair that it
-ends last occurred. The last three carry over to words and languages that training never saw.
+ends last occurred. The last three, its form, carry over to languages that training never saw.
 """
 
 from __future__ import annotations
@@ -21,9 +21,12 @@ from tickloom.llm.arrays import group, mix, owners
 from tickloom.llm.texts import Texts, Words
 from tickloom.llm.training import Adam, Bags, Sample, draw_sample, sigmoid, text_score
 
-_FEATURE_BITS = 18
-# A text is averaged as if it had this many more neutral words, so a few words prove little.
-_NEUTRAL_WORDS = 4
+# Words hash into the first half of the weights, and the features of their form into the second.
+_HALF = 1 << 17
+# A text is averaged as if it had this many more neutral words. Its form shows within a few words,
+# but two telling words in a short sentence must not weigh like a page full of them.
+_NEUTRAL_FOR_FORM = 4
+_NEUTRAL_FOR_WORDS = 64
 
 _LOWER = string.ascii_lowercase.encode() + bytes(range(128, 256))
 _SHAPES = bytes.maketrans(
@@ -44,7 +47,7 @@ class QualityModel:
     def fit(cls, sample: Sample, epochs: int = 80) -> QualityModel:
         """Maximise the likelihood of the sample's grades over weights and thresholds together."""
         grades, rank = np.unique(sample.labels, return_inverse=True)
-        weights = Adam(np.zeros(1 << _FEATURE_BITS, np.float32), rate=1.0, floor=1e-4)
+        weights = Adam(np.zeros(2 * _HALF, np.float32), rate=1.0, floor=1e-4)
         if len(grades) < 2:
             return cls(grades, np.zeros(0), weights.values)
 
@@ -60,7 +63,7 @@ class QualityModel:
             narrowness = 1 / np.expm1(np.minimum(np.diff(edges), 50))[rank]
             at_lower = sample.weights * (lower + narrowness)
             at_upper = sample.weights * (upper - 1 - narrowness)
-            weights.step(features.transposed_dot(-at_lower - at_upper, 1 << _FEATURE_BITS))
+            weights.step(features.transposed_dot(-at_lower - at_upper, 2 * _HALF))
             at_cuts = np.bincount(rank, at_lower)[1:] + np.bincount(rank, at_upper)[:-1]
             cuts.step(np.cumsum(at_cuts[::-1])[::-1] * np.append(1, np.exp(cuts.values[1:])))
         return cls(grades, _thresholds(cuts.values), weights.values)
@@ -130,12 +133,14 @@ def _features(texts: Texts) -> Bags:
     text, hashes = owners(words.counts), words.spaced.hashes()
     pairs = hashes.copy()
     pairs[1:] += mix(hashes[:-1]) * (text[1:] == text[:-1])
-    kinds = hashes, _shapes(words), _recurrence(hashes, text), _recurrence(pairs, text)
-    features = [mix(mix(values) + kind) >> 64 - _FEATURE_BITS for kind, values in enumerate(kinds)]
+    form = _shapes(words), _recurrence(hashes, text), _recurrence(pairs, text)
+    features = [mix(hashes) % _HALF]
+    features += [_HALF + mix(mix(values) + kind) % _HALF for kind, values in enumerate(form)]
     counts = Bags.of_counts(
-        np.tile(text, len(kinds)), np.concatenate(features).view(np.int64), len(texts)
+        np.tile(text, len(features)), np.concatenate(features).view(np.int64), len(texts)
     )
-    counts.values[:] /= np.repeat(words.counts + _NEUTRAL_WORDS, counts.sizes)
+    neutral = np.where(counts.columns < _HALF, _NEUTRAL_FOR_WORDS, _NEUTRAL_FOR_FORM)
+    counts.values[:] /= np.repeat(words.counts, counts.sizes) + neutral
     return counts
 
 
