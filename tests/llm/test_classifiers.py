@@ -55,6 +55,11 @@ def test_the_end_of_a_long_text_counts(toxicity):
     assert toxicity.probability(Texts.of(pa.array([text])))[0] > 0.5
 
 
+def test_a_lone_insult_is_toxic_and_a_word_that_only_ends_like_one_is_not(toxicity):
+    rude, polite = toxicity.probability(Texts.join([b"Blockhead!", b"Fresh bread."]))
+    assert rude > 0.5 > polite
+
+
 def test_every_row_gets_a_toxicity_score(docs, no_docs, toxicity):
     rows = score_toxicity(docs, toxicity).collect()
     assert [row.doc_id for row in rows] == [doc_id for doc_id, _ in corpus_rows()]
@@ -71,6 +76,15 @@ def test_expected_grades_follow_the_ratings_of_unseen_texts(spark, quality):
     assert [row.kept for row in rows] == [grade >= 3 for grade in grades]
 
 
+def test_words_of_a_middle_grade_do_not_sink_a_short_text_to_the_lowest():
+    extras = [[f"{n}$$$" for n in range(30)], INSULTS, []]
+    grades = [n % 3 for n in range(300)]
+    texts = [with_words(n, extras[grade]) for n, grade in enumerate(grades)]
+    model = QualityModel.fit(sample_of(texts, grades))
+    rude, junk = model.latent(Texts.of(pa.array([" ".join(INSULTS), "7$$$ 8$$$ 9$$$"])))
+    assert junk < model.thresholds[0] < rude
+
+
 def test_every_row_gets_a_grade_and_selection_keeps_all_columns(docs, no_docs, quality):
     rows = grade_documents(docs, quality, min_grade=3).collect()
     assert [row.doc_id for row in rows] == [doc_id for doc_id, _ in corpus_rows()]

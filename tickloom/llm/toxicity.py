@@ -21,6 +21,9 @@ from tickloom.llm.training import Adam, Bags, Sample, draw_sample, sigmoid, text
 
 _BUCKET_BITS = 21
 _GRAM_SIZES = range(3, 7)
+# Every mean takes in this many zero vectors, a sentence or two, so that in a short text a chance
+# resemblance of one word proves little.
+_NEUTRAL_SUBWORDS = 800
 # A softmax over two classes depends only on this difference of its logits.
 _CONTRAST = np.array([-1.0, 1.0])
 
@@ -56,7 +59,7 @@ class ToxicityModel:
             return cls(np.zeros(0, int), np.zeros((0, dimensions)), output.values, certain)
 
         texts, words = _bags_of_sample(sample)
-        sizes = np.maximum(texts.dot(words.sizes), 1)
+        sizes = texts.dot(words.sizes) + _NEUTRAL_SUBWORDS
         telling = _telling_subwords(texts, words, toxic, min_evidence, min_lift)
         words = words.only(telling)
 
@@ -77,8 +80,8 @@ class ToxicityModel:
     def probability(self, texts: Texts) -> np.ndarray:
         counts, vocabulary = _word_counts(texts)
         words = _subwords(vocabulary)
-        logits = counts.dot(words.dot(self._effects)) / np.maximum(counts.dot(words.sizes), 1)
-        return sigmoid(logits + self.bias @ _CONTRAST)
+        sizes = counts.dot(words.sizes) + _NEUTRAL_SUBWORDS
+        return sigmoid(counts.dot(words.dot(self._effects)) / sizes + self.bias @ _CONTRAST)
 
     @cached_property
     def _effects(self) -> np.ndarray:
