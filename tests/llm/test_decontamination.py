@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.made_up import by_id, documents, prose, runs
-from tickloom.llm.decontamination import decontaminate
+from tickloom.llm.decontamination import decontaminate, select_uncontaminated
 from tickloom.llm.suffix_automaton import SuffixAutomaton
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -78,7 +78,25 @@ def test_nine_words_of_a_long_item_stay_and_ten_go(spark, items):
     assert [found[doc_id]["longest_match"] for doc_id in (1, 2)] == [0, 10]
 
 
+@pytest.mark.parametrize("max_index_bytes", [10_000, 250])
+def test_selection_keeps_the_untouched_documents_whole(docs, texts, items, max_index_bytes):
+    kept = select_uncontaminated(docs, items, max_index_bytes=max_index_bytes)
+    clean = [doc_id for doc_id, row in leaks_by_hand(texts).items() if not row["contaminated"]]
+    assert kept.columns == docs.columns
+    found = {doc_id: row["text"] or "" for doc_id, row in by_id(kept).items()}
+    assert found == {doc_id: texts[doc_id] for doc_id in clean}
+
+
+def test_selection_shuffles_no_text_however_many_go(spark, items, large_corpus_routes, capsys):
+    kept = select_uncontaminated(documents(spark, [(1, "two words"), (2, "three words")]), items)
+    kept.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert list(by_id(kept)) == [2]
+
+
 def test_empty_tables(docs, no_docs, texts, items):
+    assert select_uncontaminated(no_docs, items).collect() == []
+    assert by_id(select_uncontaminated(docs, items.limit(0))).keys() == texts.keys()
     assert decontaminate(no_docs, items).collect() == []
     untouched = by_id(decontaminate(docs, items.limit(0)))
     assert {doc_id: row["clean_text"] for doc_id, row in untouched.items()} == texts

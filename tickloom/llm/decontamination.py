@@ -19,7 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.llm.corpus import Batches, id_and_text, map_batches, text_blocks, text_bytes
+from tickloom.llm.corpus import (
+    Batches,
+    id_and_text,
+    map_batches,
+    text_blocks,
+    text_bytes,
+    text_score,
+    unique_documents,
+    without,
+)
 from tickloom.llm.spans import SPANS, Spans
 from tickloom.llm.suffix_automaton import ROOT, SuffixAutomaton
 from tickloom.llm.texts import NOT_ALPHANUMERIC, Texts, Words
@@ -27,13 +36,15 @@ from tickloom.llm.texts import NOT_ALPHANUMERIC, Texts, Words
 _HITS = f"doc_id long, spans {SPANS}, item_ids array<string>, longest_match long"
 _RESULT = f"{_HITS}, n_words long, n_hit long, clean_text string"
 
+_INDEX_BYTES = 2 << 20
+
 
 def decontaminate(
     docs: DataFrame,
     items: DataFrame,
     min_words: int = 10,
     min_coverage: float = 1.0,
-    max_index_bytes: int = 2 << 20,
+    max_index_bytes: int = _INDEX_BYTES,
 ) -> DataFrame:
     """Remove each run of words that matches ``min_words`` of an item, or ``min_coverage`` of it.
 
@@ -50,18 +61,9 @@ def decontaminate(
     One automaton, which is sent to every task, holds about ``max_index_bytes`` of items. More items
     are divided among several, each with a pass of its own, and the result is the same.
     """
-    if min_words < 1 or not 0 < min_coverage <= 1:
-        raise ValueError("a match takes at least one word and at most a whole item")
-    docs = id_and_text(docs)
-    items = items.selectExpr("string(item_id) item_id", "string(text) text").distinct()
-    shares = max(1, -(-text_bytes(items) // max_index_bytes))
-
-    def index_of(share: int) -> ItemIndex:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shares)) == share)
-        return ItemIndex(own.toArrow(), min_words, min_coverage)
-
-    docs = _with_hits(docs, [_hits(docs, index_of(share)) for share in range(1, shares)])
-    index = index_of(0)
+    indexes = _indexes(items, min_words, min_coverage, max_index_bytes)
+    index, docs = next(indexes), id_and_text(docs)
+    docs = _with_hits(docs, [_hits(docs, other) for other in indexes])
 
     def remove_matches(batches: Batches):
         for block, texts in text_blocks(batches):
@@ -86,6 +88,26 @@ def decontaminate(
     return map_batches(docs, remove_matches, _RESULT).withColumn("contaminated", F.col("n_hit") > 0)
 
 
+def select_uncontaminated(
+    docs: DataFrame,
+    items: DataFrame,
+    min_words: int = 10,
+    min_coverage: float = 1.0,
+    max_index_bytes: int = _INDEX_BYTES,
+) -> DataFrame:
+    """The documents that ``decontaminate`` leaves untouched, with all their columns.
+
+    While the items fit one automaton this is a filter on the scan: the texts are read once, and
+    are not shuffled however many documents go.
+    """
+    indexes = _indexes(items, min_words, min_coverage, max_index_bytes)
+    index, docs = next(indexes), unique_documents(docs)
+    texts = docs.selectExpr("bigint(doc_id) doc_id", "string(text) text")
+    if passes := [_hits(texts, other) for other in indexes]:
+        docs = without(docs, reduce(DataFrame.union, passes))
+    return docs.where(text_score(index.words_hit, F.col("text")) == 0)
+
+
 class ItemIndex:
     """The automaton of some items, and for each state the items' windows that end there."""
 
@@ -126,6 +148,10 @@ class ItemIndex:
         spans = Spans(*np.array(spans, np.int64).reshape(-1, 3).T).merged()
         return spans, [set().union(*sets) for sets in holders], longest
 
+    def words_hit(self, texts: Texts) -> np.ndarray:
+        spans, _, _ = self.match(_words(texts))
+        return spans.covered(len(texts))
+
     def _promising_runs(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
         """No match spans two words that are neighbours in no item, so short runs are skipped."""
         if not len(tokens):
@@ -147,6 +173,19 @@ class ItemIndex:
         return tokens[:-1] * (len(self._vocabulary) + 1) + tokens[1:]
 
 
+def _indexes(
+    items: DataFrame, min_words: int, min_coverage: float, max_bytes: int
+) -> Iterator[ItemIndex]:
+    """At least one index, each of about ``max_bytes`` of items and built only when asked for."""
+    if min_words < 1 or not 0 < min_coverage <= 1:
+        raise ValueError("a match takes at least one word and at most a whole item")
+    items = items.selectExpr("string(item_id) item_id", "string(text) text").distinct()
+    shares = max(1, -(-text_bytes(items) // max_bytes))
+    for share in range(shares):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shares)) == share)
+        yield ItemIndex(own.toArrow(), min_words, min_coverage)
+
+
 def _words(texts: Texts) -> Words:
     return texts.lower().words(NOT_ALPHANUMERIC)
 

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import group, mix, owners
+from tickloom.llm.corpus import text_score
 from tickloom.llm.texts import Texts, Words
-from tickloom.llm.training import Adam, Bags, Sample, draw_sample, sigmoid, text_score
+from tickloom.llm.training import Adam, Bags, Sample, draw_sample, sigmoid
 
 # Words hash into the first half of the weights, and the features of their form into the second.
 _HALF = 1 << 17

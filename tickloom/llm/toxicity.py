@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import GOLDEN, bounds_of, mix, owners, sums
+from tickloom.llm.corpus import text_score
 from tickloom.llm.texts import NOT_ALPHANUMERIC, Texts, text_slices
-from tickloom.llm.training import Adam, Bags, Sample, draw_sample, sigmoid, text_score
+from tickloom.llm.training import Adam, Bags, Sample, draw_sample, sigmoid
 
 _BUCKET_BITS = 21
 _GRAM_SIZES = range(3, 7)
