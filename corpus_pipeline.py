@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.llm.corpus import save, unique_documents, without
-from tickloom.llm.decontamination import decontaminate
+from tickloom.llm.decontamination import select_uncontaminated
 from tickloom.llm.exact_dedup import find_exact_copies
 from tickloom.llm.packing import assemble_sequences
 from tickloom.llm.plans import WELL_WRITTEN, pack_for_training, read_table, train_quality_model
@@ -38,8 +38,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every document that quotes a benchmark item, since the rest may hold the answer."""
-    matches = decontaminate(docs, read_table(spark, sf_dir, "benchmark"), min_words=10)
-    return without(unique_documents(docs), matches.where("contaminated"))
+    return select_uncontaminated(docs, read_table(spark, sf_dir, "benchmark"), min_words=10)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
