@@ -71,6 +71,13 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(byte_level, word_leve
             vocabulary.assert_encodes(block)
 
 
+def test_words_of_any_european_letters_are_encoded_as_in_whole_texts(byte_level, word_level):
+    letters = [chr(code) for code in range(0x500) if chr(code).isalpha()]
+    texts = [f"{a} {a}{b} x{a} {b}{a}e's\n{b}" for a, b in pairwise(letters)]
+    for vocabulary in (byte_level, word_level):
+        vocabulary.assert_encodes(texts)
+
+
 def test_an_unfamiliar_tokenizer_gets_whole_texts(spark, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     tokenizer.normalizer = normalizers.Replace("a b", "c")

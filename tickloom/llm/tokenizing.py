@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
 from array import array
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -26,12 +26,15 @@ TOKENIZE_BYTES = 2 << 20
 _CACHE_SLOT_BITS = 21
 _CACHED_WORD_BYTES = 23
 _CACHED_WORD_IDS = 11
-_WORDS_PER_CALL = 512
 
 # First bytes of characters that are certainly no white space and begin no ``<|special|>`` token.
 _VISIBLE = bytes({*range(0x21, 0x7F), *range(0xC3, 0xF5)} - {ord("<"), 0xE1, 0xE2, 0xE3})
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 _PUNCTUATION = bytes(set(string.punctuation.encode()) - set(b"<|>"))
+# Latin and Cyrillic letters, which are normalised the same whatever their neighbours are.
+_PLAIN_LETTERS = "".join(
+    filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100), *range(0x400, 0x460)]))
+)
 
 # The usual two ways of finding the words of a BPE vocabulary, as (normalizer, pre-tokenizer).
 _BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
@@ -103,11 +106,11 @@ class Encoder:
         missing = np.flatnonzero(~found)
         spellings = words.between(words.bounds[missing], words.bounds[missing + 1])
         ids, counts = array("I"), array("q")
-        for asked in batched(spellings, _WORDS_PER_CALL):
-            decoded = [word.decode(errors="replace") for word in asked]
-            for answer in tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
-                ids.fromlist(answer.ids)
-                counts.append(len(answer))
+        ids_of = tokenizer.word_ids if self.wordwise else tokenizer.text_ids
+        for word in spellings:
+            answer = ids_of(word.decode(errors="replace"))
+            ids.fromlist(answer)
+            counts.append(len(answer))
         new_ids, new_counts = np.array(ids, self.dtype), np.array(counts)
         cache.put(keys[missing], new_ids, new_counts)
 
@@ -115,18 +118,48 @@ class Encoder:
         both = Texts(old_ids.tobytes() + new_ids.tobytes(), bounds).to_arrow()
         return both.take(np.where(found, found.cumsum(), len(old_counts) + (~found).cumsum()) - 1)
 
-    def _worker_state(self) -> tuple[Tokenizer, _WordCache]:
+    def _worker_state(self) -> tuple[_WordTokenizer, _WordCache]:
         shared = self.shared.value
         if "state" not in shared:
-            # Spark already runs a task on every core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            tokenizer = Tokenizer.from_str(shared["definition"])
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            shared["state"] = tokenizer, _WordCache(self.dtype)
+            shared["state"] = _WordTokenizer(shared["definition"]), _WordCache(self.dtype)
         return shared["state"]
 
 
+class _WordTokenizer:
+    """The library's tokenizer, which spends most of its time on normalising and splitting.
+
+    A word of plain letters needs no splitting and is normalised letter by letter, so it goes
+    straight to the tokenizer's model.
+    """
+
+    def __init__(self, definition: str) -> None:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._tokens_of = self._tokenizer.model.tokenize
+        self._is_plain = re.compile(f" ?[{_PLAIN_LETTERS}]+").fullmatch
+        self._spellings = {ord(char): self._spelling(char) for char in f" {_PLAIN_LETTERS}"}
+
+    def text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def word_ids(self, word: str) -> list[int]:
+        """The same as ``text_ids``, for a tokenizer that encodes words one by one."""
+        if not self._is_plain(word):
+            return self.text_ids(word)
+        return [token.id for token in self._tokens_of(word.translate(self._spellings))]
+
+    def _spelling(self, char: str) -> str:
+        """What the model receives for a character."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = char if normalizer is None else normalizer.normalize_str(char)
+        if splitter is None:
+            return text
+        return "".join(part for part, _ in splitter.pre_tokenize_str(text))
+
+
 class _WordCache:
     """The ids of short words in a table of fixed size. A new word takes its slot from the old."""
 
